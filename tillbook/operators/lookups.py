@@ -1,0 +1,33 @@
+"""Matching a batch of changes with a table that may be far larger.
+
+The table is first cut down by a semi-join. While the batch is under Spark's broadcast threshold that is a
+plain scan; beyond it, the join shuffles. The batch is read more than once, so pass it materialized.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def matching(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of `table` whose `on` columns occur in `batch`."""
+    return table.join(batch.select(*on), list(on), "left_semi")
+
+
+def look_up(batch: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join. Written directly it would shuffle `table`, as Spark cannot broadcast the kept side."""
+    return batch.join(matching(table, batch, on), list(on), "left")
+
+
+def within_range(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """Restrict `table` to the span of `column` in `batch`, so that its scan skips the files outside it."""
+    bounds = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    low, high = (F.lit(bound).cast(batch.schema[column].dataType) for bound in bounds)
+    return table.where(F.col(column).between(low, high))
+
+
+def unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """The feed rows whose `seq` is not in `seen`, once each. Rows with equal `seq` are copies."""
+    repeats = matching(within_range(seen.select("seq"), batch, "seq"), batch, ["seq"])
+    return batch.join(repeats, "seq", "left_anti").distinct()

@@ -1,0 +1,31 @@
+"""A many-to-many join whose work for one key is spread over many tasks."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+TILE_SIZE = 1024
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The session's partition count. Naming it keeps adaptive execution from merging small but costly ones."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str], *, min_rows: int = 1, tile_size: int = TILE_SIZE) -> DataFrame:
+    """An inner join in which no task meets more than about `tile_size` rows of one key from `right`.
+
+    Adaptive execution splits a key by the size of its input, which misses keys whose output is what is large.
+    Keys with fewer than `min_rows` rows in `right` are skipped.
+    """
+    sizes = right.groupBy(*on).count().where(F.col("count") >= min_rows)
+    tiles = sizes.select(*on, F.ceil(F.col("count") / tile_size).alias("_tiles"))
+
+    def lay_out(rows: DataFrame, own: str, across: str) -> DataFrame:
+        placed = rows.join(tiles, list(on)).withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col("_tiles")))
+        copied = placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
+        return copied.drop("_tiles").repartition(shuffle_width(rows), *on, "_row", "_column")
+
+    joined = lay_out(left, "_row", "_column").join(lay_out(right, "_column", "_row"), [*on, "_row", "_column"])
+    return joined.drop("_row", "_column")

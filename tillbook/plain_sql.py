@@ -1,0 +1,15 @@
+"""Plain statements of what the queries return.
+
+A query `name` may have a `name.sql` beside its module. That is the same result written in the simplest DuckDB
+SQL, with no thought for scale. It documents the query, and the tests hold the query to it.
+"""
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+
+def plain_sql(query: Callable) -> str | None:
+    """The SQL for a query function, or None if its result is estimated, learned or otherwise open."""
+    file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    return file.read_text(encoding="utf-8") if file.exists() else None
