@@ -6,5 +6,5 @@ from decimal import Decimal
 STATE = "TX"
 RECALLED_PRODUCT = "Moss grey Quorvane Standing Desk"
 FRAUD_THRESHOLD = Decimal("9000.00")
-# Stamps updates that carry no time when a stored feed is replayed, so that a replay always gives the same rows.
+# Stamps updates without a time when a stored feed is replayed, so that every replay gives the same rows.
 RUN_TIME = datetime(2025, 2, 1)

@@ -38,5 +38,7 @@ def money_sum(amount: ColumnOrName) -> Column:
 
 def array_money_sum(amounts: Column) -> Column:
     """The sum of an array of amounts; 0 for an empty or null array."""
-    cents = F.aggregate(amounts, F.lit(0).cast("bigint"), lambda total, amount: total + or_zero(to_cents(amount)))
+    cents = F.aggregate(
+        amounts, F.lit(0).cast("bigint"), lambda total, amount: total + or_zero(to_cents(amount))
+    )
     return from_cents(or_zero(cents))

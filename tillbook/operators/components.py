@@ -13,12 +13,14 @@ from tillbook.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each `node` of the undirected (node, neighbour) edges, the `component` named by one of its nodes."""
+    """For each `node` of the undirected (node, neighbour) edges, its `component`: the id of one member."""
     edges = materialize(_between_different_nodes(edges))
     passes = []
     for seed in count():
         passes.append(materialize(_merge_targets(edges, seed)))
-        edges = materialize(_between_different_nodes(_rename(_rename(edges, "node", passes[-1]), "neighbour", passes[-1])))
+        edges = materialize(
+            _between_different_nodes(_rename(_rename(edges, "node", passes[-1]), "neighbour", passes[-1]))
+        )
         if edges.isEmpty():
             break
     components = passes.pop()
@@ -33,7 +35,12 @@ def _between_different_nodes(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("id")) for end in edges.columns))
+    lower_end = F.least(
+        *(
+            F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("id"))
+            for end in edges.columns
+        )
+    )
     offers = edges.select(F.explode(F.array("node", "neighbour")).alias("node"), lower_end.alias("target"))
     return offers.groupBy("node").agg(F.min_by("target.id", "target.rank").alias("component"))
 

@@ -6,28 +6,38 @@ kind. A kind's longest order, its home, is only ever counted or probed, never li
 the whole catalogue, or any number of copies of it, costs no more than its lines.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
-from tillbook.operators.frames import union_all
+from tillbook.operators.frames import spread_by, union_all
+from tillbook.operators.joins import join_in_tiles, skew_join
 from tillbook.operators.nesting import sorted_list
 from tillbook.operators.ranking import top_k_per_group
-from tillbook.operators.tiles import join_in_tiles, shuffle_width
 from tillbook.sources.scratch import materialize
 
 MAX_SHORT = 256
 
 
+@dataclass(frozen=True)
 class Cooccurrence:
-    """Built from (order_id, product_id) rows without repeats."""
+    """`short_pairs` has (product_id, other_id, together) over the short orders, in both directions."""
+
+    short_pairs: DataFrame
+    long: "LongOrders | None"
 
-    def __init__(self, lines: DataFrame, max_short: int = MAX_SHORT):
+    @classmethod
+    def of(cls, lines: DataFrame, max_short: int = MAX_SHORT) -> "Cooccurrence":
+        """From (order_id, product_id) rows without repeats."""
         lines = lines.select("order_id", "product_id")
         sizes = lines.groupBy("order_id").agg(F.count("*").alias("order_size"))
         long_orders = materialize(sizes.where(F.col("order_size") > max_short))
-        self.long = None if long_orders.isEmpty() else LongOrders(materialize(lines.join(long_orders, "order_id")))
-        self.short_pairs = _pairs(lines.join(long_orders, "order_id", "left_anti") if self.long else lines)
+        if long_orders.isEmpty():
+            return cls(_pairs(lines), None)
+        short_lines = lines.join(long_orders, "order_id", "left_anti")
+        return cls(_pairs(short_lines), LongOrders(materialize(lines.join(long_orders, "order_id"))))
 
     def top_partners(self, k: int, min_together: int = 2) -> DataFrame:
         """Per product, the `k` others it shares the most orders with: `place`, `other_id` and `together`."""
@@ -37,13 +47,17 @@ class Cooccurrence:
         frequent = pairs.where(F.col("together") >= min_together)
         return top_k_per_group(frequent, ["product_id"], [F.desc("together"), "other_id"], k)
 
-    def partner_counts(self) -> DataFrame:
-        """Per product that shares any order, the number of others it shares one with: `n_partners`."""
+    def degrees(self) -> DataFrame:
+        """Per product that shares any order: `n_partners`, and as `weight` its `together` with them all."""
         if self.long is None:
-            return self.short_pairs.groupBy("product_id").agg(F.count("*").alias("n_partners"))
-        only_short = self.long.with_shared(self.short_pairs).where(F.col("shared") == 0)
-        counts = union_all([only_short.select("product_id", F.lit(1).alias("n_partners")), self.long.partner_counts()])
-        return counts.groupBy("product_id").agg(F.sum("n_partners").alias("n_partners"))
+            parts = self.short_pairs.withColumn("n_partners", F.lit(1))
+        else:
+            only_in_short = (F.col("shared") == 0).cast("int")
+            short = self.long.with_shared(self.short_pairs).withColumn("n_partners", only_in_short)
+            parts = union_all([short, self.long.degrees()])
+        return parts.groupBy("product_id").agg(
+            F.sum("n_partners").alias("n_partners"), F.sum("together").alias("weight")
+        )
 
 
 class LongOrders:
@@ -51,12 +65,18 @@ class LongOrders:
 
     def __init__(self, lines: DataFrame):
         self.lines = lines
-        fingerprint = F.struct(F.count("*"), *(F.bit_xor(F.xxhash64("order_id", F.lit(seed))) for seed in (1, 2)))
+        fingerprint = F.struct(
+            F.count("*"), *(F.bit_xor(F.xxhash64("order_id", F.lit(seed))) for seed in (1, 2))
+        )
         profiles = lines.groupBy("product_id").agg(
-            fingerprint.alias("fingerprint"), F.max(F.struct("order_size", "order_id")).alias("home")
+            fingerprint.alias("fingerprint"),
+            F.max(F.struct("order_size", "order_id")).alias("home"),
+            F.sum(F.col("order_size") - 1).alias("together"),
+        )
+        kinds = profiles.groupBy("fingerprint").agg(
+            F.min("product_id").alias("kind"), F.count("*").alias("kind_size")
         )
-        kinds = profiles.groupBy("fingerprint").agg(F.min("product_id").alias("kind"), F.count("*").alias("kind_size"))
-        self._members = materialize(profiles.join(kinds, "fingerprint").drop("fingerprint"))
+        self._members = materialize(skew_join(profiles, kinds, ["fingerprint"]).drop("fingerprint"))
         self._kinds = self._members.where(F.col("product_id") == F.col("kind"))
 
         visits = materialize(lines.join(self._kinds, "product_id").select("order_id", "kind", "home"))
@@ -84,15 +104,22 @@ class LongOrders:
         """
         firsts = top_k_per_group(self._members, ["kind"], ["product_id"], k + 1)
         contenders = firsts.select(F.col("kind").alias("other_kind"), F.col("product_id").alias("other_id"))
-        met = self._met_away.join(contenders, "other_kind").select(F.col("kind").alias("product_id"), "other_id")
+        met = self._met_away.join(contenders, "other_kind").select(
+            F.col("kind").alias("product_id"), "other_id"
+        )
         best = top_k_per_group(self.with_shared(met), ["product_id"], [F.desc("shared"), "other_id"], k + 1)
-        offered = self._members.join(best.select(F.col("product_id").alias("kind"), "other_id"), "kind")
-        candidates = union_all([short_pairs, offered.select("product_id", "other_id")])
-        pairs = self.with_shared(candidates.groupBy("product_id", "other_id").agg(F.sum("together").alias("together")))
-        return pairs.select("product_id", "other_id", (or_zero("together") + F.col("shared")).alias("together"))
+        offered = skew_join(
+            self._members, best.select(F.col("product_id").alias("kind"), "other_id"), ["kind"]
+        )
+        others = offered.where(F.col("product_id") != F.col("other_id")).select("product_id", "other_id")
+        candidates = union_all([short_pairs, others]).groupBy("product_id", "other_id")
+        pairs = self.with_shared(candidates.agg(F.sum("together").alias("together")))
+        return pairs.select(
+            "product_id", "other_id", (or_zero("together") + F.col("shared")).alias("together")
+        )
 
-    def partner_counts(self) -> DataFrame:
-        """Per product, the others in its home plus the members of kinds that it meets only elsewhere."""
+    def degrees(self) -> DataFrame:
+        """A product's partners are the others in its home, plus the kinds that it meets only elsewhere."""
         sizes = self._kinds.select(F.col("kind").alias("other_kind"), "kind_size")
         elsewhere = (
             self._met_away.join(self._kinds.select("kind", "home.order_id"), "kind")
@@ -102,17 +129,24 @@ class LongOrders:
             .agg(F.sum("kind_size").alias("elsewhere"))
         )
         n_partners = F.col("home.order_size") - 1 + or_zero("elsewhere")
-        return self._members.join(elsewhere, "kind", "left").select("product_id", n_partners.alias("n_partners"))
+        return skew_join(self._members, elsewhere, ["kind"], "left").select(
+            "product_id", "together", n_partners.alias("n_partners")
+        )
 
 
 def _pairs(short_lines: DataFrame) -> DataFrame:
-    """(product_id, other_id, together) in both directions. Each pair is counted once and then mirrored."""
-    baskets = short_lines.repartition(shuffle_width(short_lines), "order_id").groupBy("order_id").agg(sorted_list(F.col("product_id")).alias("basket"))
+    """Each pair is counted once and then mirrored."""
     counted = (
-        baskets.select("basket", F.posexplode("basket").alias("position", "high"))
+        spread_by(short_lines, "order_id")
+        .groupBy("order_id")
+        .agg(sorted_list(F.col("product_id")).alias("basket"))
+        .select("basket", F.posexplode("basket").alias("position", "high"))
         .select("high", F.explode(F.slice("basket", 1, F.col("position"))).alias("low"))
         .groupBy("low", "high")
         .agg(F.count("*").alias("together"))
     )
-    directions = (F.struct(F.col(a).alias("product_id"), F.col(b).alias("other_id")) for a, b in (("low", "high"), ("high", "low")))
+    directions = (
+        F.struct(F.col(a).alias("product_id"), F.col(b).alias("other_id"))
+        for a, b in (("low", "high"), ("high", "low"))
+    )
     return counted.select(F.inline(F.array(*directions)), "together")

@@ -1,4 +1,4 @@
-"""Putting DataFrames together."""
+"""Making, combining and spreading DataFrames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -13,6 +13,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def spread_by(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition by `key` ahead of costly work. Naming the count keeps small partitions from being merged."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A few report rows as a DataFrame, without starting Python workers to hold them."""
     schema = StructType.fromDDL(ddl)

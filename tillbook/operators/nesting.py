@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import skew_join
 from tillbook.schemas import PAGED
 from tillbook.sources.scratch import materialize
 
@@ -30,7 +31,11 @@ class Pager:
 
     def __init__(self, members: DataFrame, key: Sequence[str], page_size: int = PAGE_SIZE):
         self._key = list(key)
-        pages = members.dropna(subset=self._key).groupBy(*key).agg(F.ceil(F.count("*") / page_size).alias("_pages"))
+        pages = (
+            members.dropna(subset=self._key)
+            .groupBy(*key)
+            .agg(F.ceil(F.count("*") / page_size).alias("_pages"))
+        )
         oversized = materialize(pages.where(F.col("_pages") > 1))
         self._oversized = None if oversized.isEmpty() else oversized
 
@@ -60,6 +65,7 @@ class Pager:
 def sum_over_pages(pages: DataFrame, key: Sequence[str], **shares: Column) -> DataFrame:
     """Add columns that total each page's share over all pages with its key. Only paged rows are grouped."""
     pages = pages.withColumns(shares)
-    totals = pages.where(PAGED).groupBy(*key).agg(F.struct(*(F.sum(n).alias(n) for n in shares)).alias("_totals"))
-    whole = {name: F.coalesce(F.col("_totals")[name], name).cast(pages.schema[name].dataType) for name in shares}
-    return pages.join(totals, list(key), "left").withColumns(whole).drop("_totals")
+    paged = pages.where(PAGED)
+    sums = (F.sum(name).cast(pages.schema[name].dataType).alias(name) for name in shares)
+    totalled = skew_join(paged.drop(*shares), paged.groupBy(*key).agg(*sums), key)
+    return pages.where(~F.col(PAGED)).unionByName(totalled)

@@ -63,7 +63,9 @@ class Ordered:
         return self._reversed().previous(name, value)._reversed()
 
     def _reversed(self) -> "Ordered":
-        return Ordered(self._sliced.withColumns({"_slice": -F.col("_slice"), "_position": -F.col("_position")}))
+        return Ordered(
+            self._sliced.withColumns({"_slice": -F.col("_slice"), "_position": -F.col("_position")})
+        )
 
     def _scan(
         self,

@@ -14,7 +14,9 @@ def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
-def top_k_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:
+def top_k_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], k: int
+) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in `place`."""
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)

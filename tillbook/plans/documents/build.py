@@ -6,11 +6,12 @@ that is never split. Arrays are sorted by id within a page, so equal tables give
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillbook.functions.columns import ColumnOrName, as_column
 from tillbook.functions.labels import customer_name
 from tillbook.functions.money import money_sum, or_zero, unit_sum
 from tillbook.functions.months import month_of
-from tillbook.operators.frames import union_all
 from tillbook.operators.nesting import PAGE_SIZE, Pager, or_empty, sorted_list
 from tillbook.plans.facts import addressed_customers, dated_orders, priced_lines, purchases
 from tillbook.schemas import (
@@ -45,20 +46,28 @@ def product_documents(shop: Shop, page_size: int = PAGE_SIZE) -> DataFrame:
     """Products: every product with its price and its distinct buyers."""
     buyers = purchases(shop).join(shop.customer, "customer_id")
     pager = Pager(shop.orderline, ["product_id"], page_size)
-    pages = pager.nest(shop.product, buyers, "customer_id", "customers", F.struct("customer_id", customer_name()))
+    pages = pager.nest(
+        shop.product, buyers, "customer_id", "customers", F.struct("customer_id", customer_name())
+    )
     return _shaped(pages, PRODUCT_DOCUMENTS, "product_id", "current_price", "product_name", "customers")
 
 
-def customer_documents(shop: Shop, page_size: int = PAGE_SIZE, itemized: DataFrame | None = None) -> DataFrame:
+def customer_documents(
+    shop: Shop, page_size: int = PAGE_SIZE, itemized: DataFrame | None = None
+) -> DataFrame:
     """Customers: every customer with a printed address and all orders, even undated, unshipped or empty."""
     orders = (itemized or itemized_orders(shop)).where(F.isnotnull("customer_id"))
-    entry = F.struct("order_id", F.struct("order_total", "date_placed", "date_shipped", "items").alias("shown"))
+    entry = F.struct(
+        "order_id", F.struct("order_total", "date_placed", "date_shipped", "items").alias("shown")
+    )
     pager = Pager(shop.orders, ["customer_id"], page_size)
     pages = pager.nest(addressed_customers(shop), orders, "order_id", "orders", entry)
     return _shaped(pages, CUSTOMER_DOCUMENTS, "customer_id", *_LABEL, "orders.shown")
 
 
-def manifest_documents(shop: Shop, page_size: int = PAGE_SIZE, itemized: DataFrame | None = None) -> DataFrame:
+def manifest_documents(
+    shop: Shop, page_size: int = PAGE_SIZE, itemized: DataFrame | None = None
+) -> DataFrame:
     """Custom1: a delivery manifest per ship date and state, for customers whose city is known.
 
     A city without a state gives a manifest too, but no order can be routed to it, so it stays empty.
@@ -92,21 +101,36 @@ def demand_documents(shop: Shop, page_size: int = PAGE_SIZE) -> DataFrame:
 
     sums = [unit_sum("quantity").alias("quantity"), money_sum("line_total").alias("line_total")]
     buyer = F.when(F.isnotnull("customer_id"), F.struct("customer_id", "customer_name", "orders"))
-    product = F.struct("product_id", "product_name", "quantity", "line_total", "customers")
+    # Typed field by field, so that a reader who wants only the totals never has the buyers collected.
+    fields = DEMAND_DOCUMENTS.schema["products"].dataType.elementType
+    product = F.struct(*_typed(fields, "product_id", "product_name", "quantity", "line_total", "customers"))
     pieces = (
         pager.spread(priced_lines(shop).join(named_orders, "order_id"), salt="order_id")
         .groupBy(*piece, "customer_id", "customer_name")
-        .agg(*sums, sorted_list(F.struct("order_id", "date_placed", "quantity", "line_total")).alias("orders"))
+        .agg(
+            *sums, sorted_list(F.struct("order_id", "date_placed", "quantity", "line_total")).alias("orders")
+        )
         .groupBy(*piece)
         .agg(*sums, sorted_list(buyer).alias("customers"))
         .select("month", F.array(product).alias("products"), PAGED)
     )
-    idle_months = orders.select("month").distinct().join(sold.select("month").distinct(), "month", "left_anti")
-    months = union_all([pieces, idle_months.withColumn(PAGED, F.lit(False))])
-    return _shaped(months, DEMAND_DOCUMENTS, "month", or_empty("products"))
+    idle_months = (
+        orders.select("month")
+        .distinct()
+        .join(sold.select("month").distinct(), "month", "left_anti")
+    )
+    return pieces.unionByName(
+        _shaped(idle_months.withColumn(PAGED, F.lit(False)), DEMAND_DOCUMENTS, "month", F.array())
+    )
+
+
+def _shaped(pages: DataFrame, shape: Collection, *values: ColumnOrName) -> DataFrame:
+    return pages.select(*_typed(shape.schema, *values), PAGED)
 
 
-def _shaped(pages: DataFrame, shape: Collection, *values: Column | str) -> DataFrame:
-    """Give the values, by position and at every depth, the key spelling and types of `shape`."""
-    named = pages.select(*values, PAGED).toDF(*shape.stored.columns)
-    return named.select(*(F.col(field.name).cast(field.dataType) for field in shape.stored.schema))
+def _typed(fields: StructType, *values: ColumnOrName) -> list[Column]:
+    """Give the values, by position and at every depth, the key spelling and types of `fields`."""
+    return [
+        as_column(value).cast(field.dataType).alias(field.name)
+        for field, value in zip(fields, values, strict=True)
+    ]

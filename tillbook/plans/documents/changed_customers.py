@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillbook import defaults
 from tillbook.functions.columns import differs
 from tillbook.functions.money import array_money_sum, money_sum, or_zero
-from tillbook.operators.lookups import matching
+from tillbook.operators.joins import matching
 from tillbook.plans.documents.build import customer_documents
 from tillbook.plans.facts import priced_lines
 from tillbook.plans.upkeep.catalog import apply_product_updates
@@ -26,7 +26,9 @@ def store_customer_collection(tx: Transaction) -> None:
     tx.replace(_CUSTOMERS, customer_documents(Shop.from_snapshot(tx)))
 
 
-def update_customer_collection(tx: Transaction, line_changes: DataFrame, product_updates: DataFrame, run_time: datetime | None = None) -> DataFrame:
+def update_customer_collection(
+    tx: Transaction, line_changes: DataFrame, product_updates: DataFrame, run_time: datetime | None = None
+) -> DataFrame:
     """Apply both feeds to the tables and replace just the customer documents that they alter.
 
     The stored collection must be current beforehand; it then equals a full rebuild afterwards. Returns each
@@ -38,7 +40,9 @@ def update_customer_collection(tx: Transaction, line_changes: DataFrame, product
     after = Shop.from_snapshot(tx)
 
     orders = matching(after.orders, _changed_orders(before, after, products, lines), ["order_id"])
-    changed = materialize(orders.dropna(subset="customer_id").groupBy("customer_id").agg(F.count("*").alias("changed_orders")))
+    changed = materialize(
+        orders.dropna(subset="customer_id").groupBy("customer_id").agg(F.count("*").alias("changed_orders"))
+    )
     their_orders = materialize(matching(after.orders, changed, ["customer_id"]))
     their_part = replace(
         after,
@@ -50,13 +54,17 @@ def update_customer_collection(tx: Transaction, line_changes: DataFrame, product
 
     def spent(documents: DataFrame, name: str) -> DataFrame:
         theirs = matching(documents.withColumnRenamed("_id", "customer_id"), changed, ["customer_id"])
-        return theirs.groupBy("customer_id").agg(money_sum(array_money_sum(F.col("Orders")["Order Total"])).alias(name))
+        return theirs.groupBy("customer_id").agg(
+            money_sum(array_money_sum(F.col("Orders")["Order Total"])).alias(name)
+        )
 
-    return changed.join(spent(documents_before, "total_before"), "customer_id").join(spent(tx.read(_CUSTOMERS), "total_after"), "customer_id")
+    return changed.join(spent(documents_before, "total_before"), "customer_id").join(
+        spent(tx.read(_CUSTOMERS), "total_after"), "customer_id"
+    )
 
 
 def _changed_orders(before: Shop, after: Shop, products: DataFrame, lines: DataFrame) -> DataFrame:
-    """Orders whose items or total differ, judged from the written `lines` and the lines of written `products`.
+    """Orders whose items or total differ, judged from the changed `lines` and those of changed `products`.
 
     Price changes that cancel out within an order leave its entry as it was.
     """
@@ -64,9 +72,13 @@ def _changed_orders(before: Shop, after: Shop, products: DataFrame, lines: DataF
     other_lines = lines.join(products, "product_id", "left_anti")
 
     def suspects(shop: Shop, name: str) -> DataFrame:
-        picked = matching(shop.orderline, products, ["product_id"]).unionByName(matching(shop.orderline, other_lines, key))
+        picked = matching(shop.orderline, products, ["product_id"]).unionByName(
+            matching(shop.orderline, other_lines, key)
+        )
         return priced_lines(replace(shop, orderline=picked)).select(
-            *key, F.struct("quantity", "product_name").alias(f"{name}_item"), F.col("line_total").alias(f"{name}_total")
+            *key,
+            F.struct("quantity", "product_name").alias(f"{name}_item"),
+            F.col("line_total").alias(f"{name}_total"),
         )
 
     compared = suspects(before, "old").join(suspects(after, "new"), key, "full")

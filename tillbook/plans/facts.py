@@ -25,7 +25,9 @@ def priced_orders(shop: Shop) -> DataFrame:
             money_sum("line_total").alias("order_total"),
         )
     )
-    return shop.orders.join(sums, "order_id", "left").withColumns({name: or_zero(name) for name in sums.columns[1:]})
+    return shop.orders.join(sums, "order_id", "left").withColumns(
+        {name: or_zero(name) for name in sums.columns[1:]}
+    )
 
 
 def dated_orders(shop: Shop) -> DataFrame:

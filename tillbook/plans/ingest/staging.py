@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import unit_sum
+from tillbook.functions.parsing import is_blank, parse_birthdate, parse_order_date
 from tillbook.operators.frames import literal_rows, union_all
 from tillbook.sources.delivery import RAW_TABLES, Delivery
 
@@ -50,6 +51,34 @@ def profile_columns(delivery: Delivery) -> DataFrame:
     )
 
 
+def unreadable_dates(delivery: Delivery) -> DataFrame:
+    """Dates that are filled in but load as null, counted per `layout`: the text with every digit shown as 9.
+
+    A date never fails a load, so this is where a till that has changed its format shows up. Markers made of
+    zeros keep their text.
+    """
+    sources = (
+        ("customer", delivery.customers, ["birthdate"], parse_birthdate),
+        ("orders", delivery.orders, ["ordered", "shipped"], parse_order_date),
+    )
+    lost = union_all(
+        raw.unpivot([], fields, "column_name", "text")
+        .where(~is_blank("text") & parse("text").isNull())
+        .withColumn("table_name", F.lit(table_name))
+        for table_name, raw, fields, parse in sources
+    )
+    text = F.col("text")
+    layout = F.when(text.rlike("[1-9]"), F.regexp_replace(text, "[0-9]", "9")).otherwise(text)
+    return lost.groupBy("table_name", "column_name", layout.alias("layout")).agg(
+        F.count("*").alias("n_rows"), F.min(text).alias("example")
+    )
+
+
+def lost_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of staged dates that a load would turn into null, with an example of each."""
+    return unreadable_dates(Delivery.from_folder(spark, data_dir))
+
+
 def csv_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staged delivery as its four CSV inputs and read every record back as text."""
     folder = Delivery.from_folder(spark, data_dir).to_csv()

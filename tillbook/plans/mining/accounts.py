@@ -4,31 +4,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.components import connected_components
-from tillbook.operators.tiles import join_in_tiles
+from tillbook.operators.joins import join_in_tiles, skew_join
 from tillbook.schemas import CUSTOMER
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
 _BLOCK = ["zip", "birthdate"]
+# The two name columns and a space. Longer names, which no load accepts, are compared directly.
+_LONGEST_NAME = 63
 
 
 def _folded(text: str) -> Column:
     return F.lower(F.trim(text))
 
 
-def likely_duplicates(customers: DataFrame, max_distance: int = 2) -> DataFrame:
+def likely_duplicates(customers: DataFrame, max_distance: int = 2, small_block: int = 32) -> DataFrame:
     """Accounts with the same zip and birthdate whose names are at most `max_distance` edits apart.
 
-    A placeholder zip and birthdate can hold a large share of all accounts, so a block is never compared
-    pair by pair. Two names that close become equal once at most that many characters are deleted from each,
-    and only names that share such a shortened form are measured. Equal names are measured once.
+    A placeholder zip and birthdate can hold a large share of all accounts, so only blocks of up to
+    `small_block` accounts are compared name by name. Two close names become equal once at most `max_distance`
+    characters are deleted from each, and in larger blocks only names that share such a form are measured.
     """
     name = F.concat(_folded("first_name"), F.lit(" "), _folded("last_name"))
     accounts = customers.select("customer_id", *_BLOCK, name.alias("name")).dropna()
-    shared_blocks = accounts.groupBy(*_BLOCK).count().where(F.col("count") > 1)
-    accounts = materialize(accounts.join(shared_blocks, _BLOCK, "left_semi").hint("rebalance", "name"))
+    blocks = accounts.groupBy(*_BLOCK).agg(F.count("*").alias("block_size")).where(F.col("block_size") > 1)
+    accounts = materialize(skew_join(accounts, blocks, _BLOCK))
 
-    forms = materialize(_shortened_forms(accounts.select(*_BLOCK, "name").distinct(), max_distance))
+    forms = materialize(_forms(accounts.drop("customer_id").distinct(), max_distance, small_block))
+    accounts = accounts.drop("block_size")
     met = join_in_tiles(forms, forms.withColumnRenamed("name", "other_name"), [*_BLOCK, "form"], min_rows=2)
     same_name = accounts.select(*_BLOCK, "name", F.col("name").alias("other_name"))
     close = (
@@ -43,15 +46,19 @@ def likely_duplicates(customers: DataFrame, max_distance: int = 2) -> DataFrame:
     return pairs.where(F.col("customer_id") < F.col("other_id")).select("customer_id", "other_id", "distance")
 
 
-def _shortened_forms(names: DataFrame, deletions: int) -> DataFrame:
-    """A row per hashed `form` that a name takes when up to `deletions` characters are deleted."""
-    forms = names.withColumns({"form": F.col("name"), "gap": F.lit(1)})
-    form, gap = F.col("form"), F.col("gap")
+def _forms(names: DataFrame, deletions: int, small_block: int) -> DataFrame:
+    """Rows of name and `form` such that any two close names of a block share a form."""
+    is_small, length = F.col("block_size") <= small_block, F.length("name")
+    direct = names.where(is_small | (length > _LONGEST_NAME)).withColumn("form", F.lit(0))
+
+    shortened = names.where(~is_small & (length <= _LONGEST_NAME + deletions))
+    shortened = shortened.withColumns({"form": F.col("name"), "gap": F.lit(1)})
     for _ in range(deletions):
         # Deletions go from left to right; a gap just past the end deletes nothing.
-        forms = forms.withColumn("gap", F.explode(F.sequence(gap, F.length(form) + 1)))
-        forms = forms.withColumn("form", F.overlay(form, F.lit(""), gap, 1))
-    return forms.select(*names.columns, F.xxhash64(form).alias("form")).distinct()
+        shortened = shortened.withColumn("gap", F.explode(F.sequence("gap", F.length("form") + 1)))
+        shortened = shortened.withColumn("form", F.overlay("form", F.lit(""), F.col("gap"), 1))
+    hashed = shortened.withColumn("form", F.xxhash64("form")).drop("gap")
+    return direct.unionByName(hashed).drop("block_size").distinct()
 
 
 def households(customers: DataFrame, max_email_holders: int = 20) -> DataFrame:
@@ -68,7 +75,7 @@ def households(customers: DataFrame, max_email_holders: int = 20) -> DataFrame:
 
     members = connected_components(by_email.unionByName(by_address).drop("holders"))
     homes = members.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
-    linked = members.join(homes, "component").withColumnRenamed("node", "customer_id")
+    linked = skew_join(members, homes, ["component"]).withColumnRenamed("node", "customer_id")
     return customers.join(linked, "customer_id", "left").select(
         "customer_id",
         F.coalesce("lowest", "customer_id").alias("household_id"),
@@ -79,7 +86,7 @@ def households(customers: DataFrame, max_email_holders: int = 20) -> DataFrame:
 def _to_first_holder(links: DataFrame) -> DataFrame:
     """An edge from each holder of a link to its lowest holder, which connects them with one edge each."""
     firsts = links.groupBy("link").agg(F.min("customer_id").alias("neighbour"), F.count("*").alias("holders"))
-    edges = links.join(firsts.where(F.col("holders") > 1), "link")
+    edges = skew_join(links, firsts.where(F.col("holders") > 1), ["link"])
     return edges.select(F.col("customer_id").alias("node"), "neighbour", "holders")
 
 

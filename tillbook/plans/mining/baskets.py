@@ -8,27 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.cooccurrence import MAX_SHORT, Cooccurrence
-from tillbook.operators.tiles import shuffle_width
+from tillbook.operators.frames import spread_by
+from tillbook.operators.joins import skew_join
 from tillbook.schemas import ORDERLINE
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
 
-def bought_together(lines: DataFrame, k: int = 5, min_together: int = 3, max_short: int = MAX_SHORT) -> DataFrame:
+def bought_together(
+    lines: DataFrame, k: int = 5, min_together: int = 3, max_short: int = MAX_SHORT
+) -> DataFrame:
     """Per product, the `k` others that most often share an order with it, with confidence and lift."""
     held = lines.groupBy("product_id").agg(F.count("*").alias("held"))
     n_orders = lines.agg(F.count_distinct("order_id")).scalar()
     confidence = F.col("together") / F.col("held")
-    return (
-        Cooccurrence(lines, max_short)
-        .top_partners(k, min_together)
-        .join(held, "product_id")
-        .join(held.toDF("other_id", "other_held"), "other_id")
-        .select("product_id", "place", "other_id", "together", confidence.alias("confidence"), (confidence * n_orders / F.col("other_held")).alias("lift"))
+    lift = confidence * n_orders / F.col("other_held")
+    partners = Cooccurrence.of(lines, max_short).top_partners(k, min_together).join(held, "product_id")
+    return skew_join(partners, held.toDF("other_id", "other_held"), ["other_id"]).select(
+        "product_id", "place", "other_id", "together", confidence.alias("confidence"), lift.alias("lift")
     )
 
 
-def frequent_sets(lines: DataFrame, min_orders: int = 5, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
+def frequent_sets(
+    lines: DataFrame, min_orders: int = 5, min_share: Fraction = Fraction(1, 1000)
+) -> DataFrame:
     """Every set of products that at least `min_orders` orders, and `min_share` of all orders, hold wholly.
 
     Rare products cannot be part of such a set and are dropped before baskets are formed. At most the mean
@@ -40,9 +43,11 @@ def frequent_sets(lines: DataFrame, min_orders: int = 5, min_share: Fraction = F
     if common.isEmpty():
         found = common.select(F.array("product_id").alias("items"), F.col("count").alias("freq"))
     else:
-        kept = lines.join(common, "product_id", "left_semi").repartition(shuffle_width(lines), "order_id")
-        baskets = materialize(kept.groupBy("order_id").agg(F.collect_list("product_id").alias("items")).select("items"))
-        # FP-growth rounds share times baskets up; half an order less keeps that clear of floating-point error.
+        kept = spread_by(lines.join(common, "product_id", "left_semi"), "order_id")
+        baskets = materialize(
+            kept.groupBy("order_id").agg(F.collect_list("product_id").alias("items")).select("items")
+        )
+        # FP-growth rounds share times baskets up; half an order less guards against floating-point error.
         found = FPGrowth(minSupport=(threshold - 0.5) / baskets.count()).fit(baskets).freqItemsets
     return found.select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_ids"),

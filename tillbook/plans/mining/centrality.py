@@ -1,10 +1,13 @@
 """Which products anchor the range: weighted PageRank on the graph of products that share orders."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.cooccurrence import MAX_SHORT, Cooccurrence
-from tillbook.operators.tiles import shuffle_width
+from tillbook.operators.frames import spread_by
+from tillbook.operators.joins import skew_join
 from tillbook.schemas import ORDERLINE
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
@@ -25,23 +28,23 @@ def copurchase_rank(
     The edges are shuffled once. Up to `max_broadcast` products, each step broadcasts the scores and needs no
     shuffle at all. Beyond that the scores are shuffled to the edges, and partial sums back.
     """
-    graph = Cooccurrence(lines, max_short)
+    graph = Cooccurrence.of(lines, max_short)
     can_broadcast = lines.select("product_id").distinct().count() <= max_broadcast
-    resident_key = "product_id" if can_broadcast else "other_id"
-    graph.short_pairs = graph.short_pairs.repartition(shuffle_width(lines), resident_key).persist()
+    edges = spread_by(graph.short_pairs, "product_id" if can_broadcast else "other_id").persist()
     try:
-        partners = materialize(graph.partner_counts())
-        n = max(partners.count(), 1)
-        scores = _gather(graph, partners.select("product_id", F.lit(0.0).alias("share")), can_broadcast)
-        scores = scores.withColumn("score", F.lit(1 / n))
+        graph = replace(graph, short_pairs=edges)
+        nodes = materialize(graph.degrees())
+        n = max(nodes.count(), 1)
+        scores = nodes.withColumn("score", F.lit(1 / n))
         for step in range(1, steps + 1):
             shares = scores.select("product_id", (F.col("score") / F.col("weight")).alias("share"))
-            scores = _gather(graph, shares, can_broadcast).withColumn("score", (1 - damping) / n + damping * F.col("received"))
+            gathered = _gather(graph, shares, can_broadcast)
+            scores = gathered.withColumn("score", (1 - damping) / n + damping * F.col("received"))
             if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
                 scores = materialize(scores)
     finally:
-        graph.short_pairs.unpersist()
-    return partners.join(scores, "product_id").select("product_id", "n_partners", "score")
+        edges.unpersist()
+    return nodes.join(scores, "product_id").select("product_id", "n_partners", "score")
 
 
 def _gather(graph: Cooccurrence, shares: DataFrame, can_broadcast: bool) -> DataFrame:
@@ -54,13 +57,20 @@ def _gather(graph: Cooccurrence, shares: DataFrame, can_broadcast: bool) -> Data
     if can_broadcast:
         shares = F.broadcast(shares)
     flows = graph.short_pairs.join(shares.toDF("other_id", "share"), "other_id").select(
-        "product_id", F.col("together").alias("weight"), (F.col("together") * F.col("share")).alias("received")
+        "product_id",
+        F.col("together").alias("weight"),
+        (F.col("together") * F.col("share")).alias("received"),
     )
     if graph.long:
         members = graph.long.lines.join(shares, "product_id")
-        pooled = members.join(members.groupBy("order_id").agg(F.sum("share").alias("pool")), "order_id")
-        flows = flows.union(pooled.select("product_id", F.col("order_size") - 1, F.col("pool") - F.col("share")))
-    return flows.groupBy("product_id").agg(F.sum("weight").alias("weight"), F.sum("received").alias("received"))
+        pools = members.groupBy("order_id").agg(F.sum("share").alias("pool"))
+        pooled = skew_join(members, pools, ["order_id"])
+        flows = flows.union(
+            pooled.select("product_id", F.col("order_size") - 1, F.col("pool") - F.col("share"))
+        )
+    return flows.groupBy("product_id").agg(
+        F.sum("weight").alias("weight"), F.sum("received").alias("received")
+    )
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,42 +7,51 @@ and a pair at 0.3 is missed about once in 500.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.tiles import join_in_tiles, shuffle_width
+from tillbook.operators.frames import spread_by
+from tillbook.operators.joins import join_in_tiles
 from tillbook.plans.facts import purchases
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
 
 _HASHES = 96
+# A pair is measured if its signatures suggest at least this part of the wanted similarity.
+_SAFETY_FACTOR = 0.6
 # The low bits of each hash identify the customer, the high bits decide the minimum.
 _CUSTOMER_BITS = 0xFFFF
 
 
 def similar_products(bought: DataFrame, min_similarity: float = 0.25, min_buyers: int = 10) -> DataFrame:
     """Pairs whose buyers overlap by at least `min_similarity` (Jaccard), from distinct purchases."""
-    bought = materialize(bought.repartition(shuffle_width(bought), "product_id", "customer_id"))
+    bought = materialize(spread_by(bought, "product_id", "customer_id"))
     signatures = materialize(_signatures(bought).where(F.col("n_buyers") >= min_buyers))
+    sizes = F.col("n_buyers"), F.col("other_buyers")
     agreeing = F.array_size(F.array_intersect("signature", "other_signature"))
     candidates = materialize(
         _colliding(signatures)
         .join(signatures, "product_id")
         .join(signatures.toDF("other_id", "other_buyers", "other_signature"), "other_id")
-        .where(agreeing >= _HASHES * min_similarity / 2)
-        .select("product_id", "other_id", "n_buyers", "other_buyers")
+        .where(F.least(*sizes) / F.greatest(*sizes) >= min_similarity)
+        .where(agreeing >= _HASHES * min_similarity * _SAFETY_FACTOR)
+        .select("product_id", "other_id", *sizes)
     )
     shared = (
-        candidates.join(bought, "product_id")
+        bought.join(candidates, "product_id")
         .join(bought.withColumnRenamed("product_id", "other_id"), ["other_id", "customer_id"])
         .groupBy(*candidates.columns)
         .count()
     )
-    similarity = F.col("count") / (F.col("n_buyers") + F.col("other_buyers") - F.col("count"))
-    return shared.where(similarity >= min_similarity).select("product_id", "other_id", similarity.alias("similarity"))
+    similarity = (F.col("count") / (sum(sizes) - F.col("count"))).alias("similarity")
+    return shared.select("product_id", "other_id", similarity).where(F.col("similarity") >= min_similarity)
 
 
 def _signatures(bought: DataFrame) -> DataFrame:
     tagged = bought.withColumn("tag", F.xxhash64("customer_id").bitwiseAND(_CUSTOMER_BITS))
-    minima = ", ".join(f"min(xxhash64({seed}, customer_id) & ~{_CUSTOMER_BITS} | tag)" for seed in range(_HASHES))
-    return tagged.groupBy("product_id").agg(F.count("*").alias("n_buyers"), F.expr(f"array({minima})").alias("signature"))
+    minima = ", ".join(
+        f"min(xxhash64({seed}, customer_id) & ~{_CUSTOMER_BITS} | tag)" for seed in range(_HASHES)
+    )
+    return tagged.groupBy("product_id").agg(
+        F.count("*").alias("n_buyers"), F.expr(f"array({minima})").alias("signature")
+    )
 
 
 def _colliding(signatures: DataFrame) -> DataFrame:
@@ -51,7 +60,9 @@ def _colliding(signatures: DataFrame) -> DataFrame:
     Both must come from different customers. Otherwise one trade customer who buys everything would put the
     whole catalogue into one bucket, although a single shared buyer never makes two products similar.
     """
-    hashes = signatures.select("product_id", "signature", F.posexplode("signature").alias("position", "first"))
+    hashes = signatures.select(
+        "product_id", "signature", F.posexplode("signature").alias("position", "first")
+    )
     second = F.col("signature")[(F.col("position") + 1) % _HASHES]
     two_customers = F.col("first").bitwiseXOR(second).bitwiseAND(_CUSTOMER_BITS) != 0
     buckets = hashes.where(two_customers).select(F.xxhash64("first", second).alias("bucket"), "product_id")

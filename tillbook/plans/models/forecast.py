@@ -2,7 +2,7 @@
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
@@ -27,7 +27,7 @@ def forecast_examples(monthly: DataFrame) -> DataFrame:
     totals = monthly.groupBy("month_number").agg(F.sum("n_lines").alias("n_lines"))
     seasons = totals.select("month_number", F.coalesce(year_ago / past_year, F.lit(1.0)).alias("season"))
 
-    def mean_lines(start: int, end: int):
+    def mean_lines(start: int, end: int) -> Column:
         return F.avg("n_lines").over(by_month.rowsBetween(start, end))
 
     level = mean_lines(-12, -1) * F.col("season")
@@ -46,12 +46,14 @@ def forecast_examples(monthly: DataFrame) -> DataFrame:
 
 
 def forecast_latest_month(shop: Shop, folder: ModelFolder) -> Scored:
-    """Learn from all months but the latest, forecast that one, and compare with repeating the month before."""
+    """Learn from all months but the latest, forecast it, and compare with repeating the month before."""
     monthly = materialize(monthly_units(shop))
     is_held_out = F.col("month_number") == monthly.agg(F.max("month_number")).first()[0]
     examples = materialize(forecast_examples(monthly)).withColumn("features", array_to_vector("features"))
 
-    regression = LinearRegression(labelCol="units", weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal")
+    regression = LinearRegression(
+        labelCol="units", weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal"
+    )
     model = folder.keep(regression.fit(require_examples(examples.where(~is_held_out))))
     forecasts = model.transform(examples.where(is_held_out)).select(
         "product_id",
@@ -60,7 +62,10 @@ def forecast_latest_month(shop: Shop, folder: ModelFolder) -> Scored:
         "previous_units",
         F.greatest("prediction", F.lit(0.0)).alias("forecast_units"),
     )
-    errors = (or_zero(F.sum(F.abs(F.col(name) - F.col("actual_units")))) for name in ("forecast_units", "previous_units"))
+    errors = (
+        or_zero(F.sum(F.abs(F.col(name) - F.col("actual_units"))))
+        for name in ("forecast_units", "previous_units")
+    )
     learned, naive = forecasts.agg(*errors).first()
     return folder.report(forecasts, Quality("absolute error in units", learned, "<", naive))
 

@@ -34,7 +34,8 @@ class Quality:
         return None not in (self.value, self.bar) and _COMPARISONS[self.relation](self.value, self.bar)
 
     def __str__(self) -> str:
-        return f"{self.figure}: {self.value} (bar: {self.relation} {self.bar}, {'met' if self.met else 'NOT met'})"
+        outcome = "met" if self.met else "NOT met"
+        return f"{self.figure}: {self.value} (bar: {self.relation} {self.bar}, {outcome})"
 
 
 class Scored(NamedTuple):
@@ -60,7 +61,9 @@ class ModelFolder:
         return rows.sparkSession.read.schema(rows.schema).parquet(f"{self.model_path}/{name}")
 
     def report(self, rows: DataFrame, *quality: Quality) -> Scored:
-        self.location.create_json("quality.json", [{**asdict(figure), "met": figure.met} for figure in quality])
+        self.location.create_json(
+            "quality.json", [{**asdict(figure), "met": figure.met} for figure in quality]
+        )
         for figure in quality:
             _log.log(logging.INFO if figure.met else logging.WARNING, "%s", figure)
         return Scored(rows, quality)

@@ -1,4 +1,4 @@
-"""Offering customers products that they have not bought, from what is ordered together with those they have."""
+"""Offering customers new products, learned from what is ordered together with those they have."""
 
 from dataclasses import replace
 from typing import NamedTuple
@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.cooccurrence import Cooccurrence
+from tillbook.operators.joins import skew_join
 from tillbook.operators.ordered import Ordered
 from tillbook.operators.ranking import top_k_per_group
-from tillbook.operators.tiles import shuffle_width
 from tillbook.plans.facts import customer_orders, purchases
 from tillbook.plans.models.lifecycle import HOLDOUT, ModelFolder, Quality, Scored, latest_order_date
 from tillbook.session import side_by_side
@@ -27,11 +27,17 @@ class Recommender(NamedTuple):
     popularity: DataFrame
 
     def recommend(self, bought: DataFrame, k: int) -> DataFrame:
-        """`k` new products per customer. Every purchase votes for its neighbours; best sellers fill any gap."""
-        votes = bought.join(self.neighbours, "product_id").select("customer_id", F.col("other_id").alias("product_id"), "weight")
-        scored = votes.groupBy(*_PAIR).agg(F.round(F.sum("weight"), 9).alias("score")).join(bought, _PAIR, "left_anti")
+        """`k` new products per customer. Purchases vote for their neighbours; best sellers fill any gap."""
+        votes = bought.join(self.neighbours, "product_id").select(
+            "customer_id", F.col("other_id").alias("product_id"), "weight"
+        )
+        scored = (
+            votes.groupBy(*_PAIR)
+            .agg(F.round(F.sum("weight"), 9).alias("score"))
+            .join(bought, _PAIR, "left_anti")
+        )
         personal = materialize(_best(scored, k))
-        short_of_k = bought.join(personal.where(F.col("place") == k), "customer_id", "left_anti")
+        short_of_k = skew_join(bought, personal.where(F.col("place") == k), ["customer_id"], "left_anti")
         offers = personal.drop("place").unionByName(self.best_sellers(short_of_k, k).drop("place"))
         return _best(offers.groupBy(*_PAIR).agg(F.max("score").alias("score")), k)
 
@@ -41,7 +47,9 @@ class Recommender(NamedTuple):
         A customer who owns n products finds them among the first n + k, so no more than those are tried.
         """
         owned = bought.groupBy("customer_id").count()
-        tried = owned.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("count") + k)).alias("popularity"))
+        tried = owned.select(
+            "customer_id", F.explode(F.sequence(F.lit(1), F.col("count") + k)).alias("popularity")
+        )
         new = tried.join(self.popularity, "popularity").join(bought, _PAIR, "left_anti")
         return _best(new.select(*_PAIR, (1 / F.col("popularity") - 1).alias("score")), k)
 
@@ -56,8 +64,10 @@ def fit_recommender(lines: DataFrame, bought: DataFrame, folder: ModelFolder) ->
 
     def neighbours() -> DataFrame:
         weight = F.col("together") / F.sum("together").over(Window.partitionBy("product_id"))
-        partners = Cooccurrence(lines).top_partners(_NEIGHBOURS)
-        return folder.keep_table("neighbours", partners.select("product_id", "other_id", weight.alias("weight")))
+        partners = Cooccurrence.of(lines).top_partners(_NEIGHBOURS)
+        return folder.keep_table(
+            "neighbours", partners.select("product_id", "other_id", weight.alias("weight"))
+        )
 
     def popularity() -> DataFrame:
         by_buyers = Ordered.of(bought.groupBy("product_id").count(), [F.desc("count"), "product_id"])
@@ -70,14 +80,19 @@ def recommend_at_cutoff(shop: Shop, folder: ModelFolder, k: int = 10) -> Scored:
     """Recommend as of 180 days before the latest order, and count the offers that were then really bought."""
     orders = customer_orders(shop)
     is_past = F.col("date_placed") <= latest_order_date(shop.orders) - HOLDOUT
-    lines = shop.orderline.join(orders.where(is_past), "order_id", "left_semi")
-    bought = materialize(purchases(replace(shop, orders=orders.where(is_past))).repartitionByRange(shuffle_width(lines), *_PAIR))
+    past, future = (replace(shop, orders=orders.where(period)) for period in (is_past, ~is_past))
+    lines = past.orderline.join(past.orders, "order_id", "left_semi")
+    # Ranges keep most customers in one partition, where their votes are added up before the shuffle.
+    bought = materialize(purchases(past).repartitionByRange(*_PAIR))
     model = fit_recommender(lines, bought, folder)
 
     def hits(offers: DataFrame) -> int:
-        return offers.join(purchases(replace(shop, orders=orders.where(~is_past))), _PAIR, "left_semi").count()
+        return offers.join(purchases(future), _PAIR, "left_semi").count()
 
-    offers, bar = side_by_side(lines.sparkSession, [lambda: materialize(model.recommend(bought, k)), lambda: hits(model.best_sellers(bought, k))])
+    offers, bar = side_by_side(
+        lines.sparkSession,
+        [lambda: materialize(model.recommend(bought, k)), lambda: hits(model.best_sellers(bought, k))],
+    )
     return folder.report(offers, Quality("offers bought after the cutoff", hits(offers), ">", bar))
 
 

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.ordered import Ordered
 from tillbook.plans.facts import customer_orders
-from tillbook.plans.models.lifecycle import HOLDOUT, ModelFolder, Quality, Scored, latest_order_date, require_examples
+from tillbook.plans.models.lifecycle import (
+    HOLDOUT,
+    ModelFolder,
+    Quality,
+    Scored,
+    latest_order_date,
+    require_examples,
+)
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
 
@@ -30,14 +37,20 @@ def customers_as_of(orders: DataFrame, day: date) -> DataFrame:
     # A long silence means more for a frequent buyer: this is how many orders it would usually have held.
     daily_rate = F.col("past_orders") / (F.col("known_days") - F.col("idle_days") + 90)
     missed_orders = daily_rate * F.col("idle_days")
-    habits = F.array(*map(F.log1p, ("past_orders", "idle_days", "known_days", missed_orders)), F.log(daily_rate))
-    described = customers.where(F.col("past_orders") > 0).select("customer_id", "past_orders", "ordered_again", F.concat(habits, "recent").alias("features"))
+    habits = F.array(
+        *map(F.log1p, ("past_orders", "idle_days", "known_days", missed_orders)), F.log(daily_rate)
+    )
+    described = customers.where(F.col("past_orders") > 0).select(
+        "customer_id", "past_orders", "ordered_again", F.concat(habits, "recent").alias("features")
+    )
     return materialize(described).withColumn("features", array_to_vector("features"))
 
 
 def area_under_curve(scored: DataFrame, score: str, outcome: str) -> float | None:
     """The exact chance that a true row outscores a false one, ties counting half."""
-    counts = scored.groupBy(score).agg(F.count_if(outcome).alias("yes"), F.count_if(~F.col(outcome)).alias("no"))
+    counts = scored.groupBy(score).agg(
+        F.count_if(outcome).alias("yes"), F.count_if(~F.col(outcome)).alias("no")
+    )
     ranked = Ordered.of(counts, [score]).sum_before("beaten", "no").rows
     wins = F.sum(F.col("yes") * (F.col("beaten") + F.col("no") / 2))
     return ranked.agg(F.try_divide(F.try_divide(wins, F.sum("yes")), F.sum("no"))).first()[0]
@@ -50,8 +63,14 @@ def predict_repeat_purchases(shop: Shop, folder: ModelFolder) -> Scored:
     """
     orders = customer_orders(shop)
     cutoff = latest_order_date(shop.orders) - HOLDOUT
-    examples = customers_as_of(orders, cutoff - HOLDOUT).withColumn("label", F.col("ordered_again").cast("double"))
-    model = folder.keep(LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4).fit(require_examples(examples)))
+    examples = customers_as_of(orders, cutoff - HOLDOUT).withColumn(
+        "label", F.col("ordered_again").cast("double")
+    )
+    model = folder.keep(
+        LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4).fit(
+            require_examples(examples)
+        )
+    )
     scored = model.transform(customers_as_of(orders, cutoff)).select(
         "customer_id", "past_orders", "ordered_again", vector_to_array("probability")[1].alias("probability")
     )

@@ -31,7 +31,9 @@ def segment_customers(shop: Shop, folder: ModelFolder, k: int = 5, seed: int = 1
     by_spending = sorted(range(len(spending)), key=spending.__getitem__)
     segment = F.array_position(F.lit(by_spending), F.col("prediction")).cast("int")
     placed = model.transform(customers).withColumn("segment", segment)
-    quality = Quality("share of the spread left within segments", _unexplained_spread(placed), "<=", _MAX_UNEXPLAINED_SPREAD)
+    quality = Quality(
+        "share of the spread left within segments", _unexplained_spread(placed), "<=", _MAX_UNEXPLAINED_SPREAD
+    )
     return folder.report(placed.select("customer_id", *_MEASURES, "segment"), quality)
 
 

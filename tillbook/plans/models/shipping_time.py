@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.plans.facts import with_destination
-from tillbook.plans.models.lifecycle import HOLDOUT, ModelFolder, Quality, Scored, latest_order_date, require_examples
+from tillbook.plans.models.lifecycle import (
+    HOLDOUT,
+    ModelFolder,
+    Quality,
+    Scored,
+    latest_order_date,
+    require_examples,
+)
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
 
@@ -21,13 +28,21 @@ def predict_shipping_times(shop: Shop, folder: ModelFolder) -> Scored:
     every combination of the three, which a few stuck orders cannot move and which takes one pass to find.
     """
     cutoff = latest_order_date(shop.orders) - HOLDOUT
-    traits = F.array(F.concat_ws(" ", F.lit("state"), "state"), F.dayname("date_placed"), F.monthname("date_placed"))
+    traits = F.array(
+        F.concat_ws(" ", F.lit("state"), "state"), F.dayname("date_placed"), F.monthname("date_placed")
+    )
     shipped = with_destination(shop.orders.where(F.col("date_shipped") >= F.col("date_placed")), shop)
-    orders = shipped.withColumns({"traits": traits, "actual_days": F.date_diff("date_shipped", "date_placed")})
+    orders = shipped.withColumns(
+        {"traits": traits, "actual_days": F.date_diff("date_shipped", "date_placed")}
+    )
 
-    histogram = materialize(orders.where(F.col("date_shipped") <= cutoff).groupBy("traits", "actual_days").count())
+    histogram = materialize(
+        orders.where(F.col("date_shipped") <= cutoff).groupBy("traits", "actual_days").count()
+    )
     median = F.percentile("actual_days", 0.5, F.col("count"))
-    cells = materialize(histogram.groupBy("traits").agg(median.alias("label"), F.sum("count").alias("orders")))
+    cells = materialize(
+        histogram.groupBy("traits").agg(median.alias("label"), F.sum("count").alias("orders"))
+    )
     stages = [
         CountVectorizer(inputCol="traits", outputCol="features"),
         LinearRegression(weightCol="orders", regParam=1e-3, solver="normal"),
@@ -39,7 +54,9 @@ def predict_shipping_times(shop: Shop, folder: ModelFolder) -> Scored:
     )
     guesses = F.col("predicted_days"), F.lit(histogram.agg(median).first()[0])
     learned, naive = predicted.agg(*(F.avg(F.abs(guess - F.col("actual_days"))) for guess in guesses)).first()
-    return folder.report(predicted, Quality("mean absolute error in days", learned, "<=", naive and naive * _MAX_ERROR_RATIO))
+    return folder.report(
+        predicted, Quality("mean absolute error in days", learned, "<=", naive and naive * _MAX_ERROR_RATIO)
+    )
 
 
 def shipping_time_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

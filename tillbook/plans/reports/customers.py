@@ -20,7 +20,8 @@ from tillbook.sources.warehouse import Transaction
 
 MAILING_LABELS = Table(
     "mailing_labels",
-    "customer_id bigint, state string, customer_name string, printed_address_1 string, printed_address_2 string",
+    """customer_id bigint, state string, customer_name string, printed_address_1 string,
+    printed_address_2 string""",
     partition_by=("state",),
 )
 
@@ -31,13 +32,21 @@ def customer_activity(shop: Shop) -> DataFrame:
         priced_orders(shop)
         .dropna(subset=["customer_id", "date_placed"])
         .groupBy("customer_id")
-        .agg(F.max("date_placed").alias("last_order"), F.count("*").alias("n_orders"), money_sum("order_total").alias("total_spent"))
+        .agg(
+            F.max("date_placed").alias("last_order"),
+            F.count("*").alias("n_orders"),
+            money_sum("order_total").alias("total_spent"),
+        )
     )
 
 
 def store_mailing_labels(tx: Transaction) -> DataFrame:
-    """Store the complete labels in a folder per state. Returns all customers with a state, mailable or not."""
-    labels = addressed_customers(Shop.from_snapshot(tx)).where(F.isnotnull("state")).select(*MAILING_LABELS.columns)
+    """Store the complete labels, a folder per state. Returns all customers with a state, mailable or not."""
+    labels = (
+        addressed_customers(Shop.from_snapshot(tx))
+        .where(F.isnotnull("state"))
+        .select(*MAILING_LABELS.columns)
+    )
     judged = labels.withColumn("mailable", all_of(map(F.isnotnull, labels.columns)))
     tx.replace(MAILING_LABELS, judged.where("mailable"))
     return judged
@@ -57,7 +66,9 @@ def top_customer_by_orders(spark: SparkSession, data_dir: str, k: int = 10) -> D
     return top_k(customers, [F.desc("n_orders"), "customer_id"], k)
 
 
-def recall_contact_list(spark: SparkSession, data_dir: str, product_name: str = defaults.RECALLED_PRODUCT) -> DataFrame:
+def recall_contact_list(
+    spark: SparkSession, data_dir: str, product_name: str = defaults.RECALLED_PRODUCT
+) -> DataFrame:
     """The buyers of each recalled product, with contact details and the units shipped or still to ship."""
     shop = Shop.from_folder(spark, data_dir)
     shipped = F.isnotnull("date_shipped")
@@ -73,17 +84,32 @@ def recall_contact_list(spark: SparkSession, data_dir: str, product_name: str =
             F.max("date_shipped").alias("last_shipped"),
         )
     )
-    return bought.join(shop.customer, "customer_id").select("product_id", "customer_id", customer_name(), "email", *bought.columns[2:])
+    return bought.join(shop.customer, "customer_id").select(
+        "product_id", "customer_id", customer_name(), "email", *bought.columns[2:]
+    )
 
 
-def bulk_purchase_flags(spark: SparkSession, data_dir: str, min_quantity: int = 50, min_price: Decimal = Decimal("100.00")) -> DataFrame:
+def bulk_purchase_flags(
+    spark: SparkSession, data_dir: str, min_quantity: int = 50, min_price: Decimal = Decimal("100.00")
+) -> DataFrame:
     """Order lines on which a customer took many units of one expensive product."""
     shop = Shop.from_folder(spark, data_dir)
-    bulk = priced_lines(shop).where((F.col("quantity") >= min_quantity) & (F.col("current_price") >= min_price))
+    bulk = priced_lines(shop).where(
+        (F.col("quantity") >= min_quantity) & (F.col("current_price") >= min_price)
+    )
     return (
         bulk.join(shop.orders, "order_id")
         .join(shop.customer, "customer_id")
-        .select("order_id", "product_id", "customer_id", customer_name(), "date_placed", "product_name", "quantity", "line_total")
+        .select(
+            "order_id",
+            "product_id",
+            "customer_id",
+            customer_name(),
+            "date_placed",
+            "product_name",
+            "quantity",
+            "line_total",
+        )
     )
 
 
@@ -93,7 +119,11 @@ def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     The exact fifths are found on the distinct values. Scoring is then a comparison with at most 15 bounds.
     """
     activity = materialize(customer_activity(Shop.from_folder(spark, data_dir)))
-    measures = {"recency_score": F.unix_date("last_order"), "frequency_score": F.col("n_orders"), "spend_score": to_cents("total_spent")}
+    measures = {
+        "recency_score": F.unix_date("last_order"),
+        "frequency_score": F.col("n_orders"),
+        "spend_score": to_cents("total_spent"),
+    }
     values = activity.withColumns(measures).unpivot([], list(measures), "measure", "value")
     counts = Ordered.of(values.groupBy("measure", "value").count(), ["value"], within=["measure"])
     fifth = F.expr(f"5 * below DIV {activity.count()}").alias("fifth")
@@ -107,13 +137,20 @@ def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by the month of their first order, and how many of them order in each later month."""
-    monthly = customer_orders(Shop.from_folder(spark, data_dir)).groupBy("customer_id", month_number()).count()
+    monthly = (
+        customer_orders(Shop.from_folder(spark, data_dir))
+        .groupBy("customer_id", month_number())
+        .count()
+    )
     # Both windows hold one row per month.
     cohort = F.min("month_number").over(Window.partitionBy("customer_id"))
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
         monthly.withColumn("cohort", cohort)
-        .groupBy(month_label("cohort").alias("cohort_month"), (F.col("month_number") - F.col("cohort")).alias("months_since"))
+        .groupBy(
+            month_label("cohort").alias("cohort_month"),
+            (F.col("month_number") - F.col("cohort")).alias("months_since"),
+        )
         .agg(F.count("*").alias("active_customers"), F.sum("count").alias("n_orders"))
         .withColumn("cohort_size", cohort_size)
         .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))

@@ -10,7 +10,9 @@ from tillbook.schemas import Table
 from tillbook.sources.tables import Shop, adopt_tables
 from tillbook.sources.warehouse import Snapshot, Transaction
 
-REACH_SKETCHES = Table("customer_reach_sketches", "state string, month_number int, n_orders bigint, customers binary")
+REACH_SKETCHES = Table(
+    "customer_reach_sketches", "state string, month_number int, n_orders bigint, customers binary"
+)
 
 PERCENTILES = (50, 90, 95, 99)
 # A percentile is off by at most one in this many rows.
@@ -28,7 +30,9 @@ def store_reach_sketches(tx: Transaction) -> None:
     shop = Shop.from_snapshot(tx)
     orders = with_destination(customer_orders(shop), shop).where(F.isnotnull("state"))
     per_month = orders.groupBy("state", month_number())
-    tx.replace(REACH_SKETCHES, per_month.agg(F.count("*").alias("n_orders"), _customer_sketch().alias("customers")))
+    tx.replace(
+        REACH_SKETCHES, per_month.agg(F.count("*").alias("n_orders"), _customer_sketch().alias("customers"))
+    )
 
 
 def customer_reach(snapshot: Snapshot) -> DataFrame:
@@ -65,7 +69,9 @@ def approx_buyers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_order_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of order totals per month and over `all` orders, to judge the fraud threshold by."""
     periods = F.explode(F.array_compact(F.array(month_of(), F.lit("all")))).alias("period")
-    totals = priced_orders(Shop.from_folder(spark, data_dir)).select(periods, to_cents("order_total").alias("cents"))
+    totals = priced_orders(Shop.from_folder(spark, data_dir)).select(
+        periods, to_cents("order_total").alias("cents")
+    )
     estimates = F.percentile_approx("cents", [percent / 100 for percent in PERCENTILES], _RANK_ACCURACY)
     by_percent = F.map_from_arrays(F.lit(list(PERCENTILES)), estimates)
     return (

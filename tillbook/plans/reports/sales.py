@@ -24,7 +24,9 @@ MONTHLY_SALES = Table(
 def monthly_units(shop: Shop) -> DataFrame:
     """`units` and `n_lines` per product and `month_number` in which it has a line."""
     sold = shop.orderline.join(dated_orders(shop).select("order_id", month_number()), "order_id")
-    return sold.groupBy("product_id", "month_number").agg(unit_sum().alias("units"), F.count("*").alias("n_lines"))
+    return sold.groupBy("product_id", "month_number").agg(
+        unit_sum().alias("units"), F.count("*").alias("n_lines")
+    )
 
 
 def without_gaps(monthly: DataFrame) -> DataFrame:
@@ -44,7 +46,9 @@ def store_monthly_sales(tx: Transaction) -> None:
     shop = Shop.from_snapshot(tx)
     sold = shop.orderline.join(dated_orders(shop).select("order_id", "customer_id", month_of()), "order_id")
     counted = sold.groupBy("month", "product_id").agg(
-        unit_sum().alias("units"), F.count("*").alias("n_orders"), F.count_distinct("customer_id").alias("n_buyers")
+        unit_sum().alias("units"),
+        F.count("*").alias("n_orders"),
+        F.count_distinct("customer_id").alias("n_buyers"),
     )
     sales = materialize(with_revenue(counted, shop).select(*counted.columns, "revenue"))
     ties = Ordered.of(sales.groupBy("month", "revenue").count(), [F.desc("revenue")], within=["month"])
@@ -60,7 +64,7 @@ def monthly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order with its total, and the number of lines that add nothing for want of a price or quantity."""
+    """Every order with its total, and how many lines add nothing for want of a price or quantity."""
     orders = priced_orders(Shop.from_folder(spark, data_dir))
     return orders.select("order_id", "customer_id", "n_lines", "units", "unpriced_lines", "order_total")
 
@@ -68,9 +72,17 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_overall(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The best products by revenue over all dated orders; ties go to the lower id."""
     shop = Shop.from_folder(spark, data_dir)
-    sold = monthly_units(shop).groupBy("product_id").agg(unit_sum("units").alias("units"), F.count("*").alias("n_months"))
+    sold = (
+        monthly_units(shop)
+        .groupBy("product_id")
+        .agg(unit_sum("units").alias("units"), F.count("*").alias("n_months"))
+    )
     totals = with_revenue(sold, shop).select(
-        "product_id", "product_name", F.col("revenue").alias("total_revenue"), F.col("units").alias("total_units"), "n_months"
+        "product_id",
+        "product_name",
+        F.col("revenue").alias("total_revenue"),
+        F.col("units").alias("total_units"),
+        "n_months",
     )
     return top_k(totals, [F.desc("total_revenue"), "product_id"], k)
 
@@ -94,17 +106,21 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products by falling revenue: class A until 80% of all revenue is reached, B until 95%, then C."""
     shop = Shop.from_folder(spark, data_dir)
     sold = with_revenue(shop.orderline.groupBy("product_id").agg(unit_sum().alias("units")), shop)
-    earners = Ordered.of(sold.where(F.col("revenue") > 0).select("product_id", "revenue"), [F.desc("revenue"), "product_id"])
+    earners = Ordered.of(
+        sold.where(F.col("revenue") > 0).select("product_id", "revenue"), [F.desc("revenue"), "product_id"]
+    )
     total = earners.rows.agg(money_sum("revenue")).scalar()
     ranked = earners.number("place").sum_before("cents_ahead", to_cents("revenue")).rows
     ahead = from_cents("cents_ahead")
     abc_class = F.when(ahead * 100 < total * 80, "A").when(ahead * 100 < total * 95, "B").otherwise("C")
     cumulative = (ahead + F.col("revenue")).cast(MONEY)
-    return ranked.select("product_id", "revenue", "place", cumulative.alias("cumulative_revenue"), abc_class.alias("abc_class"))
+    return ranked.select(
+        "product_id", "revenue", "place", cumulative.alias("cumulative_revenue"), abc_class.alias("abc_class")
+    )
 
 
 def state_month_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, buyers and revenue by state and month, with subtotals. `level` tells those from a null state."""
+    """Orders, buyers and revenue by state and month, with subtotals. `level` tells those from nulls."""
     shop = Shop.from_folder(spark, data_dir)
     per_customer = (
         priced_orders(shop)

@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook import defaults
-from tillbook.functions.money import unit_sum
+from tillbook.functions.money import or_zero, unit_sum
 from tillbook.functions.months import month_of
 from tillbook.operators.ordered import Ordered
 from tillbook.plans.facts import dated_orders, with_destination
 from tillbook.sources.tables import Shop
 
 
-def state_day_pick_list(spark: SparkSession, data_dir: str, state: str = defaults.STATE, day: date | None = None) -> DataFrame:
+def state_day_pick_list(
+    spark: SparkSession, data_dir: str, state: str = defaults.STATE, day: date | None = None
+) -> DataFrame:
     """The units of each product that go to one state, on every ship date or on `day` alone."""
     shop = Shop.from_folder(spark, data_dir)
     shipped = shop.orders.where(F.col("date_shipped") == day if day else F.isnotnull("date_shipped"))
@@ -21,7 +23,9 @@ def state_day_pick_list(spark: SparkSession, data_dir: str, state: str = default
     picks = (
         shop.orderline.join(orders, "order_id")
         .groupBy(F.col("date_shipped").alias("shipping_date"), "product_id")
-        .agg(F.count("*").alias("n_orders"), F.count_distinct("zip").alias("n_zips"), unit_sum().alias("units"))
+        .agg(
+            F.count("*").alias("n_orders"), F.count_distinct("zip").alias("n_zips"), unit_sum().alias("units")
+        )
     )
     named = picks.join(shop.product, "product_id")
     return named.select("shipping_date", "product_id", "product_name", "n_orders", "n_zips", "units")
@@ -32,13 +36,46 @@ def stock_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop.from_folder(spark, data_dir)
     stock = shop.product.where(F.isnotnull("available_quantity")).select("product_id", "available_quantity")
     unshipped = shop.orders.where(F.isnull("date_shipped")).select("order_id", "date_placed")
-    open_lines = shop.orderline.where(F.col("quantity") > 0).join(unshipped, "order_id").join(stock, "product_id")
+    open_lines = (
+        shop.orderline.where(F.col("quantity") > 0)
+        .join(unshipped, "order_id")
+        .join(stock, "product_id")
+    )
     queue = Ordered.of(open_lines, [F.asc_nulls_last("date_placed"), "order_id"], within=["product_id"])
     left = F.greatest(F.col("available_quantity") - F.col("claimed"), F.lit(0))
     return (
         queue.sum_before("claimed", "quantity")
         .rows.where(left < F.col("quantity"))
-        .select("order_id", "product_id", "date_placed", "quantity", left.alias("allotted"), (F.col("quantity") - left).alias("short_units"))
+        .select(
+            "order_id",
+            "product_id",
+            "date_placed",
+            "quantity",
+            left.alias("allotted"),
+            (F.col("quantity") - left).alias("short_units"),
+        )
+    )
+
+
+def stock_cover(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """How many days each product's free stock lasts, at the pace of the last `days` days of sales.
+
+    Free stock is what unshipped orders leave. A product without recent sales has no such figure.
+    """
+    shop = Shop.from_folder(spark, data_dir)
+    sold = shop.orderline.where(F.col("quantity") > 0).join(shop.orders, "order_id")
+    is_recent = F.col("date_placed") > sold.agg(F.date_sub(F.max("date_placed"), days)).scalar()
+    shares = {"open_units": F.isnull("date_shipped"), "recent_units": is_recent}
+    units = sold.withColumns({name: F.when(counts, F.col("quantity")) for name, counts in shares.items()})
+    demand = units.groupBy("product_id").agg(*(F.sum(name).alias(name) for name in shares))
+    stocked = shop.product.where(F.isnotnull("available_quantity")).join(demand, "product_id", "left")
+    free = F.greatest(F.col("available_quantity") - or_zero("open_units"), F.lit(0))
+    return stocked.select(
+        "product_id",
+        "product_name",
+        "available_quantity",
+        *(or_zero(name).alias(name) for name in shares),
+        F.floor(free * days / F.col("recent_units")).alias("days_of_cover"),
     )
 
 
@@ -55,7 +92,9 @@ def shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     days, orders = F.col("days"), F.col("count")
     timed = F.when(days >= 0, orders)
     group = Window.partitionBy("state", "month")
-    running = histogram.withColumns({"reached": F.sum(timed).over(group.orderBy("days")), "n": F.sum(timed).over(group)})
+    running = histogram.withColumns(
+        {"reached": F.sum(timed).over(group.orderBy("days")), "n": F.sum(timed).over(group)}
+    )
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("reached") * 100 >= F.col("n") * percent, days))

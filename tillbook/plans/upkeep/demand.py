@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import unit_sum
 from tillbook.functions.months import month_of
-from tillbook.operators.lookups import matching
+from tillbook.operators.joins import matching
 from tillbook.plans.facts import dated_orders, with_revenue
 from tillbook.schemas import Table
 from tillbook.sources.scratch import materialize
@@ -32,7 +32,9 @@ def update_monthly_demand(tx: Transaction, effects: DataFrame) -> None:
     gains = effects.withColumnsRenamed({"lines_gained": "n_lines", "units_gained": "units"})
     steps = materialize(_add_up(_with_month(gains, shop)))
     stored = matching(tx.read(MONTHLY_DEMAND), steps, MONTHLY_DEMAND.key).drop("revenue")
-    tx.upsert(MONTHLY_DEMAND, with_revenue(_add_up(stored.unionByName(steps)), shop), remove=F.col("n_lines") == 0)
+    tx.upsert(
+        MONTHLY_DEMAND, with_revenue(_add_up(stored.unionByName(steps)), shop), remove=F.col("n_lines") == 0
+    )
 
 
 def reprice_monthly_demand(tx: Transaction, repriced: DataFrame) -> None:
@@ -46,4 +48,6 @@ def _with_month(lines: DataFrame, shop: Shop) -> DataFrame:
 
 
 def _add_up(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*MONTHLY_DEMAND.key).agg(*(unit_sum(name).alias(name) for name in ("n_lines", "units")))
+    return entries.groupBy(*MONTHLY_DEMAND.key).agg(
+        *(unit_sum(name).alias(name) for name in ("n_lines", "units"))
+    )

@@ -10,7 +10,7 @@ from tillbook.sources.tables import read_table
 
 
 def buyers_staleness_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply both feeds, then repair the buyer summary and list the products whose row was missing or stale."""
+    """Apply both feeds, repair the buyer summary, and list the products whose row was missing or stale."""
     warehouse = adopt_with_buyer_summary(spark, data_dir)
     with warehouse.transaction() as tx:
         apply_product_updates(tx, read_table(spark, data_dir, PRODUCT_UPDATES))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook import defaults
 from tillbook.functions.money import line_total, money_sum
-from tillbook.operators.lookups import look_up, matching
+from tillbook.operators.joins import look_up, matching
 from tillbook.plans.facts import priced_orders
 from tillbook.schemas import Table
 from tillbook.sources.scratch import materialize
@@ -26,7 +26,7 @@ EDITED_ORDERS = Table(
 
 def start_watch_list(tx: Transaction, threshold: Decimal = defaults.FRAUD_THRESHOLD) -> None:
     """Begin with an empty list. Line changes keep it current from then on."""
-    tx.empty(EDITED_ORDERS)
+    tx.define(EDITED_ORDERS)
     tx.notes[EDITED_ORDERS.name] = {"threshold": str(threshold)}
 
 
@@ -42,7 +42,9 @@ def update_watch_list(tx: Transaction, effects: DataFrame) -> None:
         .groupBy("order_id")
         .agg(F.max("seq").alias("seq"), money_sum(line_total(quantity="units_gained")).alias("gain"))
     )
-    known = look_up(edits, tx.read(EDITED_ORDERS).select("order_id", "total_before", "last_seq"), ["order_id"])
+    known = look_up(
+        edits, tx.read(EDITED_ORDERS).select("order_id", "total_before", "last_seq"), ["order_id"]
+    )
     history = {
         "total_before": F.coalesce("total_before", F.col("total_after") - F.col("gain")),
         "last_seq": F.greatest("last_seq", "seq"),
@@ -54,7 +56,7 @@ def reprice_watch_list(tx: Transaction, repriced: DataFrame) -> None:
     """Judge again the edited orders that hold a product in `repriced`."""
     lines = matching(Shop.from_snapshot(tx).orderline, repriced, ["product_id"])
     edited = tx.read(EDITED_ORDERS).select("order_id", "total_before", "last_seq")
-    affected = materialize(matching(edited, matching(lines, edited, ["order_id"]), ["order_id"]))
+    affected = materialize(matching(edited, lines, ["order_id"]))
     tx.upsert(EDITED_ORDERS, affected.join(_judge(tx, affected), "order_id"))
 
 

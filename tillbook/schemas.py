@@ -32,7 +32,9 @@ RAW_CUSTOMERS = Table(
     """customer_id string, first_name string, last_name string, city string, state string, zip string,
     address1 string, address2 string, email string, birthdate string""",
 )
-RAW_PRODUCTS = Table("stg_products", "product_id string, product_name string, price string, qty_on_hand string")
+RAW_PRODUCTS = Table(
+    "stg_products", "product_id string, product_name string, price string, qty_on_hand string"
+)
 RAW_ORDERS = Table("stg_orders", "order_id string, customer_id string, ordered string, shipped string")
 RAW_ORDERLINES = Table("stg_orderlines", "order_id string, product_id string")
 
@@ -49,7 +51,8 @@ ORDERS = Table(
 # `last_seq` is the change that last wrote a row, null for rows as loaded. Older changes never overwrite it.
 PRODUCT = Table(
     "pos_product",
-    "product_id bigint, product_name string, current_price decimal(6,2), available_quantity int, last_seq bigint",
+    """product_id bigint, product_name string, current_price decimal(6,2), available_quantity int,
+    last_seq bigint""",
     key=("product_id",),
 )
 ORDERLINE = Table(
@@ -62,6 +65,11 @@ PRICE_HISTORY = Table(
     """history_id bigint, seq bigint, product_id bigint, old_price decimal(6,2), new_price decimal(6,2),
     ts timestamp_ntz""",
 )
+# The live tables under the names that reports use, and the tables whose key each of them refers to.
+LIVE_TABLES = {
+    "city": CITY, "customer": CUSTOMER, "product": PRODUCT, "orders": ORDERS, "orderline": ORDERLINE
+}
+PARENTS = {"customer": ("city",), "orders": ("customer",), "orderline": ("product", "orders")}
 
 LINE_CHANGES = Table(
     "orderline_changes",
@@ -69,7 +77,8 @@ LINE_CHANGES = Table(
 )
 PRODUCT_UPDATES = Table(
     "product_updates",
-    "seq bigint, ts timestamp_ntz, product_id bigint, new_name string, new_price decimal(6,2), new_quantity int",
+    """seq bigint, ts timestamp_ntz, product_id bigint, new_name string, new_price decimal(6,2),
+    new_quantity int""",
 )
 BRANCH_LINES = Table("export_lines", "line_id bigint, export_id bigint, collection string, doc string")
 

@@ -34,7 +34,11 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     if lines.where(F.col("value").rlike(_HAS_BREAK_IN_VALUE)).isEmpty():
         rows = spark.read.schema(table.ddl).options(header=True, **_DIALECT).csv(path)
     else:
-        rows = _records(lines).select(F.from_csv("value", table.ddl, _DIALECT).alias("fields")).select("fields.*")
+        rows = (
+            _records(lines)
+            .select(F.from_csv("value", table.ddl, _DIALECT).alias("fields"))
+            .select("fields.*")
+        )
     return rows.select(*(F.when(F.col(name) != "", F.col(name)).alias(name) for name in table.columns))
 
 
@@ -64,7 +68,9 @@ def _records(lines: DataFrame) -> DataFrame:
         .select("line_number", _checked_record().alias("value"))
     )
     records = counted.where(is_whole).select("line_number", "value").unionByName(joined)
-    bodies = records.where(F.col("line_number") > 1).select(F.regexp_replace("value", r"\r\z", "").alias("value"))
+    bodies = records.where(F.col("line_number") > 1).select(
+        F.regexp_replace("value", r"\r\z", "").alias("value")
+    )
     return bodies.where(F.trim("value") != "")
 
 

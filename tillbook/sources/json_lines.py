@@ -24,7 +24,9 @@ _READING = {"mode": "FAILFAST"}
 _PAGE_BREAK = "\t"
 
 
-def write_documents(pages: DataFrame, shape: Collection, path: str, *, page_lines: bool = False, with_id: bool = True) -> None:
+def write_documents(
+    pages: DataFrame, shape: Collection, path: str, *, page_lines: bool = False, with_id: bool = True
+) -> None:
     """Export documents into a new folder.
 
     One line has to be written by one task. `page_lines` lifts that limit, for readers that can merge pages
@@ -55,6 +57,18 @@ def read_documents(spark: SparkSession, shape: Collection, path: str) -> DataFra
     return union_all(parts)
 
 
+def read_branch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw lines of `<folder>/<export id>/<collection>.json`, each with a `line_id` of its own."""
+    file = F.col("_metadata.file_path")
+    lines = spark.read.text(f"{folder}/*/*.json").select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.split_part(file, F.lit("/"), F.lit(-2)).cast("bigint").alias("export_id"),
+        F.regexp_extract(file, r"([^/]+)\.json\z", 1).alias("collection"),
+        F.col("value").alias("doc"),
+    )
+    return materialize(lines)
+
+
 def _has_data(folder: Location) -> bool:
     return folder.exists() and any(size for _, size, _ in folder.files())
 
@@ -73,7 +87,9 @@ def _write_long_lines(pages: DataFrame, shape: Collection, fields: list[str], pa
     numbered = rendered.withColumns({"n": F.row_number().over(in_line), "more": F.lead("size").over(in_line)})
     before = F.when(F.col("n") == 1, F.concat("opening", F.lit(_PAGE_BREAK))).when(F.col("size") > 0, ",")
     after = F.when(F.col("more").isNull(), _PAGE_BREAK + "]}\n")
-    pieces = numbered.sortWithinPartitions("document", "n").select("document", F.concat_ws("", before, "entries", after))
+    pieces = numbered.sortWithinPartitions("document", "n").select(
+        "document", F.concat_ws("", before, "entries", after)
+    )
     pieces.write.partitionBy("document").text(path, lineSep=_PAGE_BREAK)
 
 
@@ -86,4 +102,6 @@ def _read_long_lines(spark: SparkSession, shape: Collection, path: str) -> DataF
     array = F.concat(F.lit("["), F.ltrim(piece, F.lit(",")), F.lit("]"))
     entries = F.from_json(array, shape.schema[shape.array].dataType, _READING)
     pages = pieces.where(piece.endswith("}")).join(openings, "file")
-    return pages.select(*(F.col("document")[name].alias(name) for name in shape.columns[:-1]), entries.alias(shape.array))
+    return pages.select(
+        *(F.col("document")[name].alias(name) for name in shape.columns[:-1]), entries.alias(shape.array)
+    )

@@ -1,15 +1,13 @@
-"""Reading the shop's tables from a folder with one `<table>.parquet` per table, or from a warehouse."""
+"""Reading the shop's tables from a data folder: one with a `<table>.parquet` each, or a warehouse root."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.schemas import CITY, CUSTOMER, ORDERLINE, ORDERS, PRICE_HISTORY, PRODUCT, Table
+from tillbook.schemas import LIVE_TABLES, PRICE_HISTORY, Table
 from tillbook.sources.files import Location
 from tillbook.sources.warehouse import Snapshot, Warehouse
 
-SHOP_TABLES = (CITY, CUSTOMER, PRODUCT, ORDERS, ORDERLINE)
-
 
 def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
@@ -31,11 +29,14 @@ class Shop:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Shop":
-        return cls(*(read_table(spark, data_dir, table).drop("last_seq") for table in SHOP_TABLES))
+        warehouse = Warehouse(spark, data_dir)
+        if warehouse.version():
+            return cls.from_snapshot(warehouse.snapshot())
+        return cls(*(read_table(spark, data_dir, table).drop("last_seq") for table in LIVE_TABLES.values()))
 
     @classmethod
     def from_snapshot(cls, snapshot: Snapshot) -> "Shop":
-        return cls(*(snapshot.read(table).drop("last_seq") for table in SHOP_TABLES))
+        return cls(*(snapshot.read(table).drop("last_seq") for table in LIVE_TABLES.values()))
 
 
 def adopt_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
@@ -46,8 +47,9 @@ def adopt_tables(spark: SparkSession, data_dir: str, root: str | None = None) ->
     warehouse = Warehouse(spark, root) if root else Warehouse.temporary(spark)
     if warehouse.version():
         raise FileExistsError(f"{warehouse.root} already holds tables.")
+    stored = Warehouse(spark, data_dir).snapshot().folders
     with warehouse.transaction() as tx:
-        for table in SHOP_TABLES:
-            tx.link(table.name, str(Location(spark, table_path(data_dir, table))))
-        tx.ensure(PRICE_HISTORY)
+        for table in LIVE_TABLES.values():
+            tx.define(table, stored.get(table.name, [str(Location(spark, table_path(data_dir, table)))]))
+        tx.define(PRICE_HISTORY, stored.get(PRICE_HISTORY.name, []))
     return warehouse

@@ -6,7 +6,7 @@ earlier tables as they were. An append or upsert adds a folder holding just its
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 
@@ -14,13 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import union_all
+from tillbook.operators.joins import skew_join
 from tillbook.schemas import Table
 from tillbook.sources.files import Location, OwnFolder
 from tillbook.sources.scratch import scratch_path
 
 REMOVED = "_removed"
+# Beyond this many, the folders that were added to a table are merged into one.
 MAX_FOLDERS = 16
 
+_NO_COMMIT = {"tables": {}, "folders": {}, "notes": {}}
+
 
 class Snapshot:
     """The tables as of one commit, with the `notes` that jobs committed along with them."""
@@ -29,6 +33,12 @@ class Snapshot:
         self.spark = spark
         self.folders: dict[str, list[str]] = commit["folders"]
         self.notes: dict = commit["notes"]
+        self._definitions: dict[str, list] = commit["tables"]
+
+    @property
+    def tables(self) -> list[Table]:
+        definitions = self._definitions.items()
+        return [Table(name, ddl, tuple(key), tuple(parts)) for name, (ddl, key, parts) in definitions]
 
     def has(self, table: Table) -> bool:
         return table.name in self.folders
@@ -50,9 +60,11 @@ class Snapshot:
         """For each key, the rows of the last folder that has it."""
         if len(folders) < 2 or not table.key:
             return self._scan(table, *folders)
-        layers = [self._scan(table, folder).withColumn("_layer", F.lit(n)) for n, folder in enumerate(folders)]
+        layers = [
+            self._scan(table, folder).withColumn("_layer", F.lit(n)) for n, folder in enumerate(folders)
+        ]
         latest = union_all(layers[1:]).groupBy(*table.key).agg(F.max("_layer").alias("_latest"))
-        rows = union_all(layers).join(latest, list(table.key), "left")
+        rows = skew_join(union_all(layers), latest, table.key, "left")
         return rows.where(F.col("_layer") == F.coalesce("_latest", F.lit(0))).select(*table.columns, REMOVED)
 
 
@@ -68,24 +80,32 @@ class Transaction(Snapshot):
         return f"{self._folder}/{name}-{uuid.uuid4().hex[:8]}"
 
     def link(self, name: str, path: str) -> None:
-        """Publish existing files under a name, in place of what it stood for. Nothing is copied."""
+        """Publish a folder that is not a table, such as an export, in place of what `name` stood for."""
         self.folders[name] = [path]
 
+    def define(self, table: Table, folders: Sequence[str] = ()) -> None:
+        """Make the table consist of existing Parquet folders, or of nothing. Nothing is copied."""
+        self._definitions[table.name] = [table.ddl, list(table.key), list(table.partition_by)]
+        self.folders[table.name] = list(folders)
+
     def ensure(self, table: Table) -> None:
         """Create the table, empty, unless it exists."""
-        self.folders.setdefault(table.name, [])
+        if not self.has(table):
+            self.define(table)
 
-    def empty(self, table: Table) -> None:
-        self.folders[table.name] = []
+    def drop(self, table: Table) -> None:
+        """Forget the table. Its files stay where they are."""
+        self._definitions.pop(table.name, None)
+        self.folders.pop(table.name, None)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self.link(table.name, self._write(table, rows))
+        self.define(table, [self._write(table, rows)])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         folders = [*self.folders.get(table.name, []), self._write(table, rows)]
         if len(folders) > MAX_FOLDERS:
             folders = [folders[0], self._write(table, self._combine(table, folders[1:]))]
-        self.folders[table.name] = folders
+        self.define(table, folders)
 
     def upsert(self, table: Table, rows: DataFrame, remove: Column | None = None) -> None:
         """Replace the stored rows whose key occurs in `rows`. Where `remove` holds, the key is deleted."""
@@ -139,6 +159,8 @@ class Warehouse:
         folder = OwnFolder(self.root / "data", f"v{version + 1}")
         try:
             yield Transaction(self.spark, commit, str(folder))
+            if self.version() != version:
+                raise FileExistsError(f"Another writer has committed to {self.root}.")
         except BaseException:
             folder.remove()
             raise
@@ -181,4 +203,4 @@ class Warehouse:
         return self.root / f"commits/{version}.json"
 
     def _read_commit(self, version: int) -> dict:
-        return self._commit_file(version).read_json() if version else {"folders": {}, "notes": {}}
+        return self._commit_file(version).read_json() if version else deepcopy(_NO_COMMIT)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.operators.frames import union_all
-from tillbook.operators.lookups import matching, unseen, within_range
+from tillbook.operators.joins import matching, unseen, within_range
 from tillbook.schemas import LINE_CHANGES, PRODUCT_UPDATES, Table
 from tillbook.session import side_by_side
 from tillbook.sources.scratch import materialize
@@ -22,13 +22,17 @@ from tillbook.streaming.runner import catch_up, follow, replay_feed
 REFRESH_INTERVAL = timedelta(minutes=2)
 SESSION_GAP = timedelta(minutes=10)
 
-WINDOWED_CHANGES = Table("windowed_changes", "window_start timestamp_ntz, feed string, seq bigint, op string, product_id bigint")
+WINDOWED_CHANGES = Table(
+    "windowed_changes", "window_start timestamp_ntz, feed string, seq bigint, op string, product_id bigint"
+)
 REFRESH_WINDOWS = Table(
     "refresh_windows",
     "window_start timestamp_ntz, n_inserts bigint, n_deletes bigint, n_updates bigint, n_products bigint",
     key=("window_start",),
 )
-ORDER_EDITS = Table("order_edits", "seq bigint, ts timestamp_ntz, op string, order_id bigint, product_id bigint")
+ORDER_EDITS = Table(
+    "order_edits", "seq bigint, ts timestamp_ntz, op string, order_id bigint, product_id bigint"
+)
 EDIT_SESSIONS = Table(
     "edit_sessions",
     """order_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, n_changes bigint, n_deletes bigint,
@@ -43,15 +47,23 @@ def _window_start(length: timedelta) -> Column:
 
 def follow_refresh_windows(warehouse: Warehouse, changes: DataFrame, updates: DataFrame) -> DataStreamWriter:
     """Keep `refresh_windows` current: how much each refresh of the collections has to pick up."""
-    feeds = union_all([changes.withColumn("feed", F.lit("lines")), updates.withColumn("feed", F.lit("products"))])
+    feeds = union_all(
+        [changes.withColumn("feed", F.lit("lines")), updates.withColumn("feed", F.lit("products"))]
+    )
     windowed = feeds.where(F.isnotnull("ts")).withColumn("window_start", _window_start(REFRESH_INTERVAL))
-    return follow(warehouse, "refresh_windows", windowed.select(*WINDOWED_CHANGES.columns), count_windows, creates=[WINDOWED_CHANGES, REFRESH_WINDOWS])
+    return follow(
+        warehouse,
+        "refresh_windows",
+        windowed.select(*WINDOWED_CHANGES.columns),
+        count_windows,
+        creates=[WINDOWED_CHANGES, REFRESH_WINDOWS],
+    )
 
 
 def count_windows(tx: Transaction, batch: DataFrame) -> None:
     """Recount the windows that the batch falls into. Copies share a window, so they meet and count once."""
-    touched = batch.select("window_start").distinct()
-    earlier = matching(within_range(tx.read(WINDOWED_CHANGES), batch, "window_start"), touched, ["window_start"])
+    nearby = within_range(tx.read(WINDOWED_CHANGES), batch, "window_start")
+    earlier = matching(nearby, batch, ["window_start"])
     counts = (
         batch.unionByName(earlier)
         .distinct()
@@ -63,7 +75,9 @@ def count_windows(tx: Transaction, batch: DataFrame) -> None:
             F.count_distinct("product_id").alias("n_products"),
         )
     )
-    side_by_side(tx.spark, [partial(tx.upsert, REFRESH_WINDOWS, counts), partial(tx.append, WINDOWED_CHANGES, batch)])
+    side_by_side(
+        tx.spark, [partial(tx.upsert, REFRESH_WINDOWS, counts), partial(tx.append, WINDOWED_CHANGES, batch)]
+    )
 
 
 def follow_edit_sessions(warehouse: Warehouse, changes: DataFrame) -> DataStreamWriter:
@@ -75,7 +89,7 @@ def follow_edit_sessions(warehouse: Warehouse, changes: DataFrame) -> DataStream
 def regroup_sessions(tx: Transaction, batch: DataFrame) -> None:
     """Replace all sessions of the orders that the batch touches, since a late change may join two of them."""
     tx.append(ORDER_EDITS, unseen(batch, tx.read(ORDER_EDITS)))
-    edits = matching(tx.read(ORDER_EDITS), batch.select("order_id").distinct(), ["order_id"])
+    edits = matching(tx.read(ORDER_EDITS), batch, ["order_id"])
     tx.upsert(EDIT_SESSIONS, edit_sessions(edits))
 
 

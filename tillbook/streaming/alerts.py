@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook import defaults
-from tillbook.operators.lookups import look_up, unseen
+from tillbook.operators.joins import look_up, unseen
 from tillbook.schemas import LINE_CHANGES, Table
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop, adopt_tables
@@ -21,24 +21,38 @@ RECALL_ALERTS = Table(
 )
 
 
-def follow_recall(warehouse: Warehouse, changes: DataFrame, product_name: str = defaults.RECALLED_PRODUCT) -> DataStreamWriter:
+def follow_recall(
+    warehouse: Warehouse, changes: DataFrame, product_name: str = defaults.RECALLED_PRODUCT
+) -> DataStreamWriter:
     """Append to `recall_alerts` whenever a line for a product of this name is inserted."""
-    return follow(warehouse, "recall", changes, partial(raise_alerts, product_name=product_name), creates=[RECALL_ALERTS])
+    return follow(
+        warehouse,
+        "recall",
+        changes,
+        partial(raise_alerts, product_name=product_name),
+        creates=[RECALL_ALERTS],
+    )
 
 
 def raise_alerts(tx: Transaction, batch: DataFrame, product_name: str) -> None:
-    """One alert per insert, even if it comes twice or its order is unknown. A later delete withdraws nothing."""
+    """One alert per insert, even if it comes twice or its order is unknown. A delete withdraws none."""
     shop = Shop.from_snapshot(tx)
     recalled = shop.product.where(F.col("product_name") == product_name)
     hits = materialize(batch.where(F.col("op") == "insert").join(recalled, "product_id", "left_semi"))
     if hits.isEmpty():
         return
-    owners = materialize(look_up(hits.select("order_id").distinct(), shop.orders.select("order_id", "customer_id"), ["order_id"]))
+    owners = materialize(
+        look_up(
+            hits.select("order_id").distinct(), shop.orders.select("order_id", "customer_id"), ["order_id"]
+        )
+    )
     contacts = look_up(owners, shop.customer.select("customer_id", "email"), ["customer_id"])
     tx.append(RECALL_ALERTS, unseen(hits, tx.read(RECALL_ALERTS)).join(contacts, "order_id"))
 
 
-def stream_recall_alerts(spark: SparkSession, data_dir: str, product_name: str = defaults.RECALLED_PRODUCT) -> DataFrame:
+def stream_recall_alerts(
+    spark: SparkSession, data_dir: str, product_name: str = defaults.RECALLED_PRODUCT
+) -> DataFrame:
     """All alerts once the line feed has streamed past."""
     warehouse = adopt_tables(spark, data_dir)
     catch_up(follow_recall(warehouse, replay_feed(spark, data_dir, LINE_CHANGES), product_name))

@@ -19,11 +19,13 @@ from tillbook.streaming.runner import catch_up, follow, replay_feed
 
 
 def follow_line_changes(warehouse: Warehouse, changes: DataFrame) -> DataStreamWriter:
-    """Keep the order lines current, and with them the buyer summary, monthly demand and watch list if stored."""
+    """Keep the order lines current, and any stored buyer summary, monthly demand and watch list."""
     return follow(warehouse, "line_changes", changes, apply_line_changes)
 
 
-def _after_replay(spark: SparkSession, data_dir: str, store_derived: Callable[[Transaction], None]) -> Snapshot:
+def _after_replay(
+    spark: SparkSession, data_dir: str, store_derived: Callable[[Transaction], None]
+) -> Snapshot:
     warehouse = adopt_tables(spark, data_dir)
     with warehouse.transaction() as tx:
         store_derived(tx)
@@ -41,6 +43,8 @@ def stream_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_replay(spark, data_dir, store_monthly_demand).read(MONTHLY_DEMAND)
 
 
-def stream_high_value_orders(spark: SparkSession, data_dir: str, threshold: Decimal = defaults.FRAUD_THRESHOLD) -> DataFrame:
+def stream_high_value_orders(
+    spark: SparkSession, data_dir: str, threshold: Decimal = defaults.FRAUD_THRESHOLD
+) -> DataFrame:
     """The fraud watch list once the line feed has streamed through it."""
     return read_watch_list(_after_replay(spark, data_dir, partial(start_watch_list, threshold=threshold)))

@@ -1,4 +1,4 @@
-"""A price audit that follows the product update feed and corrects itself when an update arrives late."""
+"""Following the product update feed: the catalogue, and a price audit that late updates correct."""
 
 from dataclasses import replace
 from datetime import datetime
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook import defaults
-from tillbook.operators.lookups import matching, unseen
+from tillbook.operators.frames import union_all
+from tillbook.operators.joins import matching, skew_join, unseen
 from tillbook.operators.ordered import Ordered
 from tillbook.operators.ranking import latest_per_key
+from tillbook.plans.upkeep.catalog import apply_product_updates
 from tillbook.plans.upkeep.prices import is_price_change, opening_prices, price_steps, run_timestamp
 from tillbook.schemas import PRICE_HISTORY, PRODUCT, PRODUCT_UPDATES, Table
 from tillbook.sources.scratch import materialize
@@ -22,12 +24,28 @@ from tillbook.streaming.runner import catch_up, follow, replay_feed
 LIVE_PRICE_HISTORY = replace(PRICE_HISTORY, name="live_price_history", key=("seq",))
 OPENING_PRICES = Table("opening_prices", "product_id bigint, new_price decimal(6,2)")
 # Every update gets its history id on arrival, since a late one can turn any later one into a price change.
-SEEN_UPDATES = Table("seen_price_updates", "history_id bigint, seq bigint, ts timestamp_ntz, product_id bigint, new_price decimal(6,2)")
+SEEN_UPDATES = Table(
+    "seen_price_updates",
+    "history_id bigint, seq bigint, ts timestamp_ntz, product_id bigint, new_price decimal(6,2)",
+)
 
 
-def follow_price_updates(warehouse: Warehouse, updates: DataFrame, run_time: datetime | None = None) -> DataStreamWriter:
+def follow_catalog(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter:
+    """Keep the catalogue current. `price_history` gets the prices it really took on, so no late ones."""
+    return follow(warehouse, "catalog", updates, apply_product_updates)
+
+
+def follow_price_updates(
+    warehouse: Warehouse, updates: DataFrame, run_time: datetime | None = None
+) -> DataStreamWriter:
     """Keep `live_price_history` current, starting from the catalogue as it is when the first batch comes."""
-    return follow(warehouse, "price_updates", updates, partial(audit_price_updates, run_time=run_time), creates=[SEEN_UPDATES, LIVE_PRICE_HISTORY])
+    return follow(
+        warehouse,
+        "price_updates",
+        updates,
+        partial(audit_price_updates, run_time=run_time),
+        creates=[SEEN_UPDATES, LIVE_PRICE_HISTORY],
+    )
 
 
 def audit_price_updates(tx: Transaction, batch: DataFrame, run_time: datetime | None = None) -> None:
@@ -37,9 +55,9 @@ def audit_price_updates(tx: Transaction, batch: DataFrame, run_time: datetime |
     fresh = _remember(tx, batch.withColumn("ts", F.coalesce("ts", run_timestamp(run_time))))
 
     earliest = fresh.groupBy("product_id").agg(F.min("seq").alias("earliest"))
-    seen = tx.read(SEEN_UPDATES).join(earliest, "product_id")
+    seen = skew_join(tx.read(SEEN_UPDATES), earliest, ["product_id"])
     is_settled = F.col("seq") < F.col("earliest")
-    settled = seen.where(is_settled).unionByName(matching(tx.read(OPENING_PRICES), earliest, ["product_id"]), True)
+    settled = union_all([seen.where(is_settled), matching(tx.read(OPENING_PRICES), fresh, ["product_id"])])
     opening = latest_per_key(settled, ["product_id"]).select(*OPENING_PRICES.columns)
     steps = price_steps(opening, seen.where(~is_settled)).rows.withColumn("old_price", F.col("before.price"))
 
@@ -56,8 +74,19 @@ def _remember(tx: Transaction, batch: DataFrame) -> DataFrame:
     return fresh
 
 
-def stream_price_history(spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME) -> DataFrame:
+def stream_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue once the update feed has streamed through it."""
+    warehouse = adopt_tables(spark, data_dir)
+    catch_up(follow_catalog(warehouse, replay_feed(spark, data_dir, PRODUCT_UPDATES)))
+    return warehouse.read(PRODUCT)
+
+
+def stream_price_history(
+    spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME
+) -> DataFrame:
     """The price audit once the update feed has streamed through it."""
     warehouse = adopt_tables(spark, data_dir)
     catch_up(follow_price_updates(warehouse, replay_feed(spark, data_dir, PRODUCT_UPDATES), run_time))
-    return warehouse.read(LIVE_PRICE_HISTORY).select("seq", "history_id", "product_id", "old_price", "new_price", "ts")
+    return warehouse.read(LIVE_PRICE_HISTORY).select(
+        "seq", "history_id", "product_id", "old_price", "new_price", "ts"
+    )

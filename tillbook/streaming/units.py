@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.functions.money import unit_sum
 from tillbook.functions.parsing import is_blank, parse_id
-from tillbook.operators.lookups import matching, within_range
+from tillbook.operators.joins import matching, within_range
 from tillbook.plans.ingest.cleanse import roll_up_units
 from tillbook.schemas import RAW_ORDERLINES, Table
 from tillbook.session import side_by_side
@@ -14,7 +14,9 @@ from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Snapshot, Transaction, Warehouse
 from tillbook.streaming.runner import catch_up, follow, replay_feed
 
-UNIT_COUNTS = Table("unit_counts", "order_id bigint, product_id bigint, quantity int", key=("order_id", "product_id"))
+UNIT_COUNTS = Table(
+    "unit_counts", "order_id bigint, product_id bigint, quantity int", key=("order_id", "product_id")
+)
 REJECTED_UNITS = Table("rejected_units", f"{RAW_ORDERLINES.ddl}, reason string")
 BEST_SELLER_COUNTERS = Table("best_seller_counters", "product_id bigint, units bigint")
 
@@ -56,15 +58,21 @@ def count_best_sellers(tx: Transaction, batch: DataFrame, counters: int = COUNTE
     """Merge a batch into a Misra-Gries summary: add the counts, then take the first surplus one off all."""
     products = batch.where(_has_ids()).groupBy(parse_id("product_id").alias("product_id"))
     sold = materialize(products.agg(F.count("*").alias("units")))
-    merged = sold.unionByName(tx.read(BEST_SELLER_COUNTERS)).groupBy("product_id").agg(F.sum("units").alias("units"))
+    merged = (
+        sold.unionByName(tx.read(BEST_SELLER_COUNTERS))
+        .groupBy("product_id")
+        .agg(F.sum("units").alias("units"))
+    )
     largest = merged.orderBy(F.desc("units"), "product_id").limit(counters + 1)
     surplus = largest.agg(F.when(F.count("*") > counters, F.min("units")).otherwise(0)).scalar()
-    tx.replace(BEST_SELLER_COUNTERS, largest.withColumn("units", F.col("units") - surplus).where(F.col("units") > 0))
+    tx.replace(
+        BEST_SELLER_COUNTERS, largest.withColumn("units", F.col("units") - surplus).where(F.col("units") > 0)
+    )
     tx.notes[BEST_SELLER_COUNTERS.name] = _total_units(tx) + sold.agg(unit_sum("units")).first()[0]
 
 
 def read_best_sellers(snapshot: Snapshot, min_share: float = 0.005) -> DataFrame:
-    """Every product with at least `min_share` of all units, and none that misses it by more than the error."""
+    """Every product with at least `min_share` of all units, and none short of it by more than the error."""
     total = _total_units(snapshot)
     listed = snapshot.read(BEST_SELLER_COUNTERS).where(F.col("units") >= (min_share - 1 / COUNTERS) * total)
     return listed.withColumn("total_units", F.lit(total).cast("bigint"))
