@@ -129,7 +129,8 @@ class LongOrders:
             .agg(F.sum("kind_size").alias("elsewhere"))
         )
         n_partners = F.col("home.order_size") - 1 + or_zero("elsewhere")
-        return skew_join(self._members, elsewhere, ["kind"], "left").select(
+        partnered = self._members.where(F.col("together") > 0)
+        return skew_join(partnered, elsewhere, ["kind"], "left").select(
             "product_id", "together", n_partners.alias("n_partners")
         )
 

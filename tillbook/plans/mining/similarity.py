@@ -23,11 +23,11 @@ _CUSTOMER_BITS = 0xFFFF
 def similar_products(bought: DataFrame, min_similarity: float = 0.25, min_buyers: int = 10) -> DataFrame:
     """Pairs whose buyers overlap by at least `min_similarity` (Jaccard), from distinct purchases."""
     bought = materialize(spread_by(bought, "product_id", "customer_id"))
-    signatures = materialize(_signatures(bought).where(F.col("n_buyers") >= min_buyers))
+    signatures = materialize(signatures_of(bought).where(F.col("n_buyers") >= min_buyers))
     sizes = F.col("n_buyers"), F.col("other_buyers")
     agreeing = F.array_size(F.array_intersect("signature", "other_signature"))
     candidates = materialize(
-        _colliding(signatures)
+        candidate_pairs(signatures)
         .join(signatures, "product_id")
         .join(signatures.toDF("other_id", "other_buyers", "other_signature"), "other_id")
         .where(F.least(*sizes) / F.greatest(*sizes) >= min_similarity)
@@ -44,7 +44,7 @@ def similar_products(bought: DataFrame, min_similarity: float = 0.25, min_buyers
     return shared.select("product_id", "other_id", similarity).where(F.col("similarity") >= min_similarity)
 
 
-def _signatures(bought: DataFrame) -> DataFrame:
+def signatures_of(bought: DataFrame) -> DataFrame:
     tagged = bought.withColumn("tag", F.xxhash64("customer_id").bitwiseAND(_CUSTOMER_BITS))
     minima = ", ".join(
         f"min(xxhash64({seed}, customer_id) & ~{_CUSTOMER_BITS} | tag)" for seed in range(_HASHES)
@@ -54,7 +54,7 @@ def _signatures(bought: DataFrame) -> DataFrame:
     )
 
 
-def _colliding(signatures: DataFrame) -> DataFrame:
+def candidate_pairs(signatures: DataFrame) -> DataFrame:
     """Pairs that agree on two neighbouring hashes.
 
     Both must come from different customers. Otherwise one trade customer who buys everything would put the
