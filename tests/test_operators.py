@@ -9,9 +9,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of, rows
+from tillbook.operators import batches
+from tillbook.operators.batches import Batch
 from tillbook.operators.components import connected_components
 from tillbook.operators.cooccurrence import Cooccurrence
-from tillbook.operators.joins import join_in_tiles, skew_join, unseen, within_range
+from tillbook.operators.frames import with_unique_ids
+from tillbook.operators.joins import join_in_tiles, salted_join, skew_join
 from tillbook.operators.nesting import Pager
 from tillbook.operators.ordered import Ordered
 from tillbook.operators.ranking import latest_per_key
@@ -74,6 +77,24 @@ def test_skew_join_splits_a_hot_key_next_to_an_aggregation(spark, configure):
     assert largest_partition(joined) < 10_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_spreads_a_hot_key_and_null_keys_without_adaptive_execution(spark, configure, how):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
+        }
+    )
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 1000 END AS key"
+    facts = spark.range(900_000).selectExpr("id", key)
+    dimension = spark.range(900).selectExpr("id AS key", "-id AS v")
+    salted = salted_join(facts, dimension, "key", how, salt="id", table=facts)
+    checksum = F.count("*"), F.bit_xor(F.xxhash64("id", "key", "v"))
+    assert salted.agg(*checksum).first() == facts.join(dimension, "key", how).agg(*checksum).first()
+    assert largest_partition(salted) < 100_000
+
+
 def test_tiles_give_every_match_once(spark, many_partitions):
     left = spark.range(90).select(
         (F.col("id") % 40 % 7 * (F.col("id") % 2)).alias("key"), F.col("id").alias("a")
@@ -96,24 +117,37 @@ def test_latest_per_key_prunes_before_the_shuffle(spark):
 def test_unseen_rows_come_once_and_old_files_can_be_skipped(spark):
     seen = materialize(spark.range(10).toDF("seq"))
     batch = spark.createDataFrame([(8,), (12,), (12,)], "seq long")
-    assert rows(unseen(batch, seen)) == [(12,)]
-    assert rows(unseen(batch.limit(0), seen)) == []
-    assert "GreaterThanOrEqual(seq,8)" in plan_of(within_range(seen, batch, "seq"))
+    assert rows(Batch.of(batch).unseen(seen)) == [(12,)]
+    assert rows(Batch.of(batch.limit(0)).unseen(seen)) == []
+    assert "GreaterThanOrEqual(seq,8)" in plan_of(Batch.of(batch).unseen(seen))
+
+
+@pytest.mark.parametrize("limit", [3, 4], ids=["shuffled", "broadcast"])
+def test_a_batch_is_broadcast_only_up_to_its_limit(spark, configure, monkeypatch, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(batches, "MAX_BROADCAST_ROWS", limit)
+    table = spark.range(5).selectExpr("id", "id * 10 AS value")
+    batch = Batch.of(spark.createDataFrame([(1,), (1,), (7,), (None,)], "id long"))
+    results = batch.find_in(table, ["id"]), batch.join_to(table, ["id"]), batch.look_up((table, ["id"]))
+    assert all(("SortMergeJoin" in plan_of(result)) == (limit == 3) for result in results)
+    assert all(("Broadcast" in plan_of(result)) == (limit == 4) for result in results)
+    assert list(map(rows, results)) == [[(1, 10)], [(1, 10)] * 2, [(None, None), (1, 10), (1, 10), (7, None)]]
+
+
+def test_unique_ids_start_above_the_last_and_leave_few_gaps(spark):
+    ids = [key for (key,) in rows(with_unique_ids(spark.range(5000), "key", ["id"], after=70), "key")]
+    assert len(set(ids)) == 5000 and 70 < ids[0] and ids[-1] < 6000
 
 
 def test_pages_are_bounded_and_lose_no_child(spark):
     parents = spark.range(4).toDF("parent")
     children = spark.range(1003).select(F.greatest(F.col("id") - 1000, F.lit(0)).alias("parent"), "id")
-    pages = (
-        Pager(children, ["parent"], page_size=50)
-        .nest(parents, children, "id", "ids", F.col("id"))
-        .collect()
-    )
+    pager = Pager(children.groupBy("parent").count(), ["parent"], page_size=50)
+    pages = pager.nest(parents, pager.spread(children, salt="id"), "ids", F.col("id")).collect()
     assert sorted(child for page in pages for child in page.ids) == list(range(1003))
     assert max(len(page.ids) for page in pages) < 100
-    assert sorted((page.parent, page.ids) for page in pages if not page._paged) == [
-        (1, [1001]), (2, [1002]), (3, [])
-    ]
+    whole = sorted((page.parent, page.ids) for page in pages if not page._paged)
+    assert whole == [(1, [1001]), (2, [1002]), (3, [])]
 
 
 @pytest.mark.parametrize("max_short", [0, 3, 8, 100])
@@ -151,12 +185,9 @@ def test_copies_of_a_huge_order_are_never_paired_up(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
-    edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1100)] + [
-        (-1, -2), (-2, -1), (-7, -7)
-    ]
+    chain, star = [(n, n + 1) for n in range(300)], [(1000, n) for n in range(1001, 1100)]
+    edges = spark.createDataFrame([*chain, *star, (-1, -2), (-2, -1), (-7, -7)], "node long, neighbour long")
     members = defaultdict(list)
-    for node, component in rows(
-        connected_components(spark.createDataFrame(edges, "node long, neighbour long"))
-    ):
+    for node, component in rows(connected_components(edges)):
         members[component].append(node)
     assert sorted(members.values()) == [[-2, -1], list(range(301)), list(range(1000, 1100))]

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +15,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def spread_by(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by `key` ahead of costly work. Naming the count keeps small partitions from being merged."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(shuffle_partitions(rows), *key)
+
+
+def with_unique_ids(rows: DataFrame, name: str, key: Sequence[str], after: int = 0) -> DataFrame:
+    """Give rows with a unique `key` distinct ids above `after`, with few gaps and without a global sort.
+
+    The rows are hashed into n lanes, and each lane hands out every n-th id.
+    """
+    lanes = shuffle_partitions(rows)
+    lane = F.pmod(F.xxhash64(*key), F.lit(lanes))
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("bigint")
+    return rows.withColumn(name, after + turn * lanes - lane)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
@@ -23,3 +34,7 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFr
     schema = StructType.fromDDL(ddl)
     structs = [F.struct(*map(F.lit, row)).cast(schema) for row in rows]
     return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,7 +1,10 @@
-"""Joins for hot keys, for small batches against large tables, and for keys with many rows on both sides.
+"""Joins in which one key may hold a large share of the rows.
 
-None of them forces a broadcast. Spark broadcasts a side while it is under its size threshold, and shuffles
-it beyond that.
+    salted_join     a fact table with a dimension; the hot keys are found first and salted
+    skew_join       rows that are too costly to read twice; adaptive execution splits the hot keys
+    join_in_tiles   keys with many rows on both sides
+
+Spark broadcasts a side while it is under its size threshold, and then no key is hot.
 """
 
 from collections.abc import Sequence
@@ -9,9 +12,41 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import spread_by
+from tillbook.operators.frames import shuffle_partitions, spread_by
 
 TILE_SIZE = 1024
+ROWS_PER_SALT = 16_384
+# The sizes of hot keys are estimated from one row in this many.
+_COUNTING_STEP = 128
+
+
+def salted_join(
+    rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner", *, salt: str, table: DataFrame
+) -> DataFrame:
+    """Join `rows` to a dimension that is unique on `key`, spreading each hot key by the hash of `salt`.
+
+    Hot keys are counted in `table`, the stored table that `rows` come from, and only their dimension rows are
+    copied. The count is an estimate, which can cost balance but never a row.
+    """
+    if _is_broadcast(dimension):
+        return rows.join(dimension, key, how)
+    partitions = shuffle_partitions(rows)
+    n_salts = F.least(F.ceil(F.col("count") * _COUNTING_STEP / ROWS_PER_SALT), F.lit(partitions))
+    # No more keys than there are partitions can each exceed the share of one partition.
+    hot = F.broadcast(
+        table.where(F.isnotnull(key) & (F.hash(key, salt) % _COUNTING_STEP == 0))
+        .groupBy(key)
+        .count()
+        .orderBy(F.desc("count"), key)
+        .limit(partitions)
+        .select(key, n_salts.alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    # Null keys match nothing, so they may go anywhere.
+    one_salt = F.pmod(F.xxhash64(salt), F.when(F.isnull(key), partitions).otherwise(salts))
+    salted = rows.join(hot, key, "left").withColumn("_salt", one_salt)
+    copied = dimension.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [key, "_salt"], how).drop("_salt", "_salts")
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,26 +61,9 @@ def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "
     return left.join(right, [*on, "_own_shuffle"], how).drop("_own_shuffle")
 
 
-def matching(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of `table` whose `on` columns occur in `batch`. For a small batch this is a plain scan."""
-    return skew_join(table, batch.select(*on).distinct(), on, "left_semi")
-
-
-def look_up(batch: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left join. Written directly it would shuffle `table`, as Spark cannot broadcast the kept side."""
-    return skew_join(batch, matching(table, batch, on), on, "left")
-
-
-def within_range(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """Restrict `table` to the span of `column` in `batch`, so that its scan skips the files outside it."""
-    bounds = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    low, high = (F.lit(bound).cast(batch.schema[column].dataType) for bound in bounds)
-    return table.where(F.col(column).between(low, high))
-
-
-def unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """The feed rows whose `seq` is not in `seen`, once each. Rows with equal `seq` are copies."""
-    return batch.distinct().join(within_range(seen.select("seq"), batch, "seq"), "seq", "left_anti")
+def matching(table: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of `table` whose `on` columns occur in `keys`. Either side may have a hot key."""
+    return skew_join(table, keys.select(*on).distinct(), on, "left_semi")
 
 
 def join_in_tiles(
@@ -66,3 +84,9 @@ def join_in_tiles(
 
     by_row, by_column = lay_out(left, "_row", "_column"), lay_out(right, "_column", "_row")
     return by_row.join(by_column, [*on, "_row", "_column"]).drop("_row", "_column")
+
+
+def _is_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size estimate for `rows` is within its broadcast threshold."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.frames import spread_by
 from tillbook.operators.joins import skew_join
 from tillbook.schemas import PAGED
 from tillbook.sources.scratch import materialize
 
-PAGE = "_page"
-PAGE_SIZE = 65_536
+_PAGE = "_page"
 
 
 def sorted_list(entry: Column) -> Column:
@@ -22,44 +22,44 @@ def sorted_list(entry: Column) -> Column:
     return F.sort_array(F.collect_list(entry))
 
 
-def or_empty(array: str) -> Column:
-    return F.coalesce(array, F.array()).alias(array)
+def with_arrays(parents: DataFrame, arrays: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Left-join collected children to their parents; the array `name` is empty for a parent without any.
+
+    Spark takes an array for one entry when it estimates sizes, so it is kept from broadcasting them.
+    """
+    joined = parents.join(arrays.hint("merge"), list(key), "left")
+    return joined.withColumn(name, F.coalesce(name, F.array()))
 
 
 class Pager:
-    """Decides how many pages each parent takes. `members` has a row for every child, or more."""
+    """Decides how many pages each parent takes, from its `key` and a `count` of at least its children."""
 
-    def __init__(self, members: DataFrame, key: Sequence[str], page_size: int = PAGE_SIZE):
+    def __init__(self, counts: DataFrame, key: Sequence[str], page_size: int):
         self._key = list(key)
-        pages = (
-            members.dropna(subset=self._key)
-            .groupBy(*key)
-            .agg(F.ceil(F.count("*") / page_size).alias("_pages"))
-        )
-        oversized = materialize(pages.where(F.col("_pages") > 1))
+        pages = counts.dropna(subset=key).select(*key, F.ceil(F.col("count") / page_size).alias("_pages"))
+        oversized = materialize(pages.where("_pages > 1"))
         self._oversized = None if oversized.isEmpty() else oversized
 
-    def spread(self, children: DataFrame, salt: str) -> DataFrame:
-        """Give each child its `_page` and `_paged`, and bring the children of one page together."""
-        paged = self._with_page(children, F.pmod(F.xxhash64(salt), F.col("_pages")))
-        return paged.repartition(*self.page_key)
-
     @property
     def page_key(self) -> list[str]:
         """The columns that identify a page."""
-        return self._key if self._oversized is None else [*self._key, PAGE]
+        return self._key if self._oversized is None else [*self._key, _PAGE]
 
-    def nest(self, parents: DataFrame, children: DataFrame, salt: str, name: str, entry: Column) -> DataFrame:
-        """`parents` with an array `name` of their children's entries, empty where there are none."""
-        arrays = self.spread(children, salt).groupBy(*self.page_key).agg(sorted_list(entry).alias(name))
+    def spread(self, children: DataFrame, salt: str) -> DataFrame:
+        """Put each child on a page by the hash of `salt`, and bring the children of one page together."""
+        return spread_by(self._with_page(children, F.pmod(F.xxhash64(salt), "_pages")), *self.page_key)
+
+    def nest(self, parents: DataFrame, children: DataFrame, name: str, entry: Column) -> DataFrame:
+        """One row per page of each parent, with an array `name` of the `spread` children on it."""
+        arrays = children.groupBy(*self.page_key).agg(sorted_list(entry).alias(name))
         pages = self._with_page(parents, F.explode(F.sequence(F.lit(0), F.col("_pages") - 1)))
-        return pages.join(arrays, self.page_key, "left").withColumn(name, or_empty(name)).drop(PAGE)
+        return with_arrays(pages, arrays, self.page_key, name).drop(_PAGE)
 
     def _with_page(self, rows: DataFrame, page: Column) -> DataFrame:
         if self._oversized is None:
             return rows.withColumn(PAGED, F.lit(False))
-        counted = rows.join(self._oversized, self._key, "left").fillna({"_pages": 1})
-        return counted.withColumn(PAGE, page).withColumn(PAGED, F.col("_pages") > 1).drop("_pages")
+        counted = skew_join(rows, self._oversized, self._key, "left").fillna({"_pages": 1})
+        return counted.withColumn(_PAGE, page).withColumn(PAGED, F.col("_pages") > 1).drop("_pages")
 
 
 def sum_over_pages(pages: DataFrame, key: Sequence[str], **shares: Column) -> DataFrame:
@@ -69,3 +69,8 @@ def sum_over_pages(pages: DataFrame, key: Sequence[str], **shares: Column) -> Da
     sums = (F.sum(name).cast(pages.schema[name].dataType).alias(name) for name in shares)
     totalled = skew_join(paged.drop(*shares), paged.groupBy(*key).agg(*sums), key)
     return pages.where(~F.col(PAGED)).unionByName(totalled)
+
+
+def without_page_repeats(pages: DataFrame) -> DataFrame:
+    """Fields that every page of a document repeats, once. Only paged rows are shuffled."""
+    return pages.where(~F.col(PAGED)).union(pages.where(PAGED).distinct()).drop(PAGED)

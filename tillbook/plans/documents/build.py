@@ -2,18 +2,24 @@
 
 Builders return pages (see `Collection`). One order, with at most one item per product, is the largest unit
 that is never split. Arrays are sorted by id within a page, so equal tables give equal documents.
+
+`only` is a projection, as in a document store: the entries of the top-level array keep just the fields that
+it names. Spark then leaves out the joins and aggregations that only the other fields needed.
 """
 
+from collections.abc import Container
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.columns import ColumnOrName, as_column
 from tillbook.functions.labels import customer_name
-from tillbook.functions.money import money_sum, or_zero, unit_sum
-from tillbook.functions.months import month_of
-from tillbook.operators.nesting import PAGE_SIZE, Pager, or_empty, sorted_list
-from tillbook.plans.facts import addressed_customers, dated_orders, priced_lines, purchases
+from tillbook.functions.money import line_total, money_sum, or_zero
+from tillbook.functions.months import month_label, month_number
+from tillbook.operators.frames import spread_by
+from tillbook.operators.nesting import Pager, sorted_list, with_arrays
+from tillbook.plans import facts
 from tillbook.schemas import (
     CUSTOMER_DOCUMENTS,
     DEMAND_DOCUMENTS,
@@ -22,110 +28,117 @@ from tillbook.schemas import (
     PRODUCT_DOCUMENTS,
     Collection,
 )
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
 
+Projection = Container[str] | None
+
 _LABEL = ("customer_name", "printed_address_1", "printed_address_2")
 
 
 def itemized_orders(shop: Shop) -> DataFrame:
     """Every order with its `order_total` and `items`. Customer documents and manifests both start here."""
+    item = F.struct("product_id", "quantity", "product_name")
     baskets = (
-        priced_lines(shop)
-        .repartition("order_id")
+        spread_by(facts.priced_lines(shop), "order_id")
         .groupBy("order_id")
-        .agg(
-            money_sum("line_total").alias("order_total"),
-            sorted_list(F.struct("product_id", "quantity", "product_name")).alias("items"),
-        )
+        .agg(money_sum("line_total").alias("order_total"), sorted_list(item).alias("items"))
     )
-    orders = shop.orders.join(baskets, "order_id", "left")
-    return orders.withColumns({"order_total": or_zero("order_total"), "items": or_empty("items")})
+    orders = with_arrays(shop.orders, baskets, ["order_id"], "items")
+    return orders.withColumn("order_total", or_zero("order_total"))
 
 
-def product_documents(shop: Shop, page_size: int = PAGE_SIZE) -> DataFrame:
+def product_documents(shop: Shop, page_size: int | None = None) -> DataFrame:
     """Products: every product with its price and its distinct buyers."""
-    buyers = purchases(shop).join(shop.customer, "customer_id")
-    pager = Pager(shop.orderline, ["product_id"], page_size)
-    pages = pager.nest(
-        shop.product, buyers, "customer_id", "customers", F.struct("customer_id", customer_name())
-    )
-    return _shaped(pages, PRODUCT_DOCUMENTS, "product_id", "current_price", "product_name", "customers")
+    shape, key = PRODUCT_DOCUMENTS, ["product_id"]
+    pager = Pager(shop.orderline.groupBy(*key).count(), key, page_size or shape.page_size)
+    buyers = pager.spread(facts.purchases(shop).join(shop.customer, "customer_id"), salt="customer_id")
+    pages = pager.nest(shop.product, buyers, "buyers", _entry(shape, None, "customer_id", customer_name()))
+    return _shaped(pages, shape, "product_id", "current_price", "product_name", entries="buyers")
 
 
 def customer_documents(
-    shop: Shop, page_size: int = PAGE_SIZE, itemized: DataFrame | None = None
+    shop: Shop, page_size: int | None = None, itemized: DataFrame | None = None, only: Projection = None
 ) -> DataFrame:
     """Customers: every customer with a printed address and all orders, even undated, unshipped or empty."""
-    orders = (itemized or itemized_orders(shop)).where(F.isnotnull("customer_id"))
-    entry = F.struct(
-        "order_id", F.struct("order_total", "date_placed", "date_shipped", "items").alias("shown")
-    )
-    pager = Pager(shop.orders, ["customer_id"], page_size)
-    pages = pager.nest(addressed_customers(shop), orders, "order_id", "orders", entry)
-    return _shaped(pages, CUSTOMER_DOCUMENTS, "customer_id", *_LABEL, "orders.shown")
+    shape, key = CUSTOMER_DOCUMENTS, ["customer_id"]
+    pager = Pager(shop.orders.groupBy(*key).count(), key, page_size or shape.page_size)
+    orders = pager.spread((itemized or itemized_orders(shop)).dropna(subset=key), salt="order_id")
+    # The entries show no order id, but they are sorted by it.
+    shown = _entry(shape, only, "order_total", "date_placed", "date_shipped", "items").alias("shown")
+    pages = pager.nest(facts.with_address(shop.customer, shop), orders, "orders", F.struct("order_id", shown))
+    return _shaped(pages, shape, "customer_id", *_LABEL, entries="orders.shown")
 
 
 def manifest_documents(
-    shop: Shop, page_size: int = PAGE_SIZE, itemized: DataFrame | None = None
+    shop: Shop, page_size: int | None = None, itemized: DataFrame | None = None, only: Projection = None
 ) -> DataFrame:
     """Custom1: a delivery manifest per ship date and state, for customers whose city is known.
 
     A city without a state gives a manifest too, but no order can be routed to it, so it stays empty.
     """
-    recipients = addressed_customers(shop).where("has_city")
-    key = ["date_shipped", "state"]
+    shape, key = MANIFEST_DOCUMENTS, ["date_shipped", "state"]
 
     def deliveries(orders: DataFrame) -> DataFrame:
-        return orders.where(F.isnotnull("date_shipped")).join(recipients, "customer_id")
+        shipped = facts.with_customers(orders.where(F.isnotnull("date_shipped")), shop)
+        return facts.with_address(shipped, shop).where("has_city")
 
-    items = F.transform("items", lambda item: F.struct(item.product_id, item.product_name, item.quantity))
-    entry = F.struct("order_id", *_LABEL, "order_total", items)
-    stops = deliveries(shop.orders).select(*key)
-    orders = deliveries(itemized or itemized_orders(shop))
-    pages = Pager(stops, key, page_size).nest(stops.distinct(), orders, "order_id", "orders", entry)
-    return _shaped(pages, MANIFEST_DOCUMENTS, *key, "orders")
+    # The calendar and the states bound this table.
+    manifests = materialize(deliveries(shop.orders).groupBy(*key).count())
+    pager = Pager(manifests, key, page_size or shape.page_size)
+    routed = deliveries(itemized or itemized_orders(shop)).where(F.isnotnull("state"))
+    items = F.arrays_zip("items.product_id", "items.product_name", "items.quantity")
+    entry = _entry(shape, only, "order_id", *_LABEL, "order_total", items)
+    pages = pager.nest(manifests, pager.spread(routed, salt="order_id"), "orders", entry)
+    return _shaped(pages, shape, *key, entries="orders")
 
 
-def demand_documents(shop: Shop, page_size: int = PAGE_SIZE) -> DataFrame:
+def demand_documents(shop: Shop, page_size: int | None = None, only: Projection = None) -> DataFrame:
     """Custom2: per order month, the products sold, their buyers and each buyer's order lines.
 
     A month holds a fixed share of all sales, so it always comes as one piece per product. A product with more
-    than a page of lines in the month takes several pieces, whose totals add up. Walk-in orders count in the
-    totals but have no buyer to be listed under.
+    than a page of lines in the month takes several pages, which each show its whole totals. Walk-in orders
+    count in the totals but have no buyer to be listed under.
     """
-    orders = dated_orders(shop).withColumn("month", month_of())
-    named_orders = orders.join(shop.customer.select("customer_id", customer_name()), "customer_id", "left")
-    sold = shop.orderline.join(orders, "order_id")
-    pager = Pager(sold, ["month", "product_id"], page_size)
-    piece = [*pager.page_key, "product_name", PAGED]
-
-    sums = [unit_sum("quantity").alias("quantity"), money_sum("line_total").alias("line_total")]
-    buyer = F.when(F.isnotnull("customer_id"), F.struct("customer_id", "customer_name", "orders"))
-    # Typed field by field, so that a reader who wants only the totals never has the buyers collected.
-    fields = DEMAND_DOCUMENTS.schema["products"].dataType.elementType
-    product = F.struct(*_typed(fields, "product_id", "product_name", "quantity", "line_total", "customers"))
-    pieces = (
-        pager.spread(priced_lines(shop).join(named_orders, "order_id"), salt="order_id")
-        .groupBy(*piece, "customer_id", "customer_name")
-        .agg(
-            *sums, sorted_list(F.struct("order_id", "date_placed", "quantity", "line_total")).alias("orders")
-        )
-        .groupBy(*piece)
-        .agg(*sums, sorted_list(buyer).alias("customers"))
-        .select("month", F.array(product).alias("products"), PAGED)
-    )
-    idle_months = (
-        orders.select("month")
-        .distinct()
-        .join(sold.select("month").distinct(), "month", "left_anti")
-    )
-    return pieces.unionByName(
-        _shaped(idle_months.withColumn(PAGED, F.lit(False)), DEMAND_DOCUMENTS, "month", F.array())
+    shape, key = DEMAND_DOCUMENTS, ["product_id", "month_number"]
+    orders = facts.dated_orders(shop).withColumn("month_number", month_number())
+    totals = materialize(facts.monthly_units(shop))
+    pager = Pager(totals.withColumnRenamed("n_lines", "count"), key, page_size or shape.page_size)
+
+    named_orders = facts.with_customers(orders, shop).select(*orders.columns, customer_name())
+    buyers = (
+        pager.spread(shop.orderline.join(named_orders, "order_id"), salt="order_id")
+        .groupBy(*pager.page_key, "customer_id", "customer_name")
+        .agg(sorted_list(F.struct("order_id", "date_placed", "quantity")).alias("lines"))
     )
+    buyer = F.struct("customer_id", "customer_name", "lines")
+    pages = pager.nest(facts.with_revenue(totals, shop), buyers, "buyers", buyer)
+
+    priced_buyers = F.transform("buyers", _with_line_totals)
+    product = _entry(shape, only, "product_id", "product_name", "units", "revenue", priced_buyers)
+    pieces = _shaped(pages, shape, month_label(), entries=F.array(product))
+    months, busy_months = (rows.select("month_number").distinct() for rows in (orders, totals))
+    idle_months = months.join(busy_months, "month_number", "left_anti")
+    return pieces.union(idle_months.select(month_label(), F.array(), F.lit(False)))
+
+
+def _with_line_totals(buyer: Column) -> Column:
+    """Pricing the lines once they are nested under their product spares them a join with the catalogue."""
+
+    def priced(line: Column) -> Column:
+        return line.withField("line_total", line_total(quantity=line["quantity"]))
+
+    return buyer.withField("lines", F.transform(buyer["lines"], priced))
+
+
+def _entry(shape: Collection, only: Projection, *values: ColumnOrName) -> Column:
+    """An entry of the top-level array."""
+    typed = zip(shape.entry.names, _typed(shape.entry, *values))
+    return F.struct(*(value for name, value in typed if only is None or name in only))
 
 
-def _shaped(pages: DataFrame, shape: Collection, *values: ColumnOrName) -> DataFrame:
-    return pages.select(*_typed(shape.schema, *values), PAGED)
+def _shaped(pages: DataFrame, shape: Collection, *values: ColumnOrName, entries: ColumnOrName) -> DataFrame:
+    return pages.select(*_typed(shape.schema[:-1], *values), as_column(entries).alias(shape.array), PAGED)
 
 
 def _typed(fields: StructType, *values: ColumnOrName) -> list[Column]:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tillbook import defaults
 from tillbook.functions.columns import differs
 from tillbook.functions.money import array_money_sum, money_sum, or_zero
-from tillbook.operators.joins import matching
+from tillbook.operators.batches import Batch
+from tillbook.operators.joins import matching, skew_join
 from tillbook.plans.documents.build import customer_documents
 from tillbook.plans.facts import priced_lines
 from tillbook.plans.upkeep.catalog import apply_product_updates
@@ -63,18 +64,20 @@ def update_customer_collection(
     )
 
 
-def _changed_orders(before: Shop, after: Shop, products: DataFrame, lines: DataFrame) -> DataFrame:
+def _changed_orders(before: Shop, after: Shop, products: Batch, lines: Batch) -> DataFrame:
     """Orders whose items or total differ, judged from the changed `lines` and those of changed `products`.
 
     Price changes that cancel out within an order leave its entry as it was.
     """
     key = list(ORDERLINE.key)
-    other_lines = lines.join(products, "product_id", "left_anti")
+    # Stock is not part of a customer's document.
+    is_shown = differs("old.product_name", "product_name") | differs("old.current_price", "current_price")
+    products = products.derive(products.rows.where(is_shown))
+    lines = lines.derive(skew_join(lines.rows, products.rows, ["product_id"], "left_anti"))
 
     def suspects(shop: Shop, name: str) -> DataFrame:
-        picked = matching(shop.orderline, products, ["product_id"]).unionByName(
-            matching(shop.orderline, other_lines, key)
-        )
+        of_products = products.find_in(shop.orderline, ["product_id"])
+        picked = of_products.unionByName(lines.find_in(shop.orderline, key))
         return priced_lines(replace(shop, orderline=picked)).select(
             *key,
             F.struct("quantity", "product_name").alias(f"{name}_item"),

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.labels import city_line, customer_name, street_line
 from tillbook.functions.money import MONEY, line_total, money_sum, or_zero, unit_sum
+from tillbook.functions.months import month_number
+from tillbook.operators.joins import salted_join
 from tillbook.sources.tables import Shop
 
 
 def priced_lines(shop: Shop) -> DataFrame:
     """Order lines with their product's columns and `line_total`."""
-    return shop.orderline.join(shop.product, "product_id").withColumn("line_total", line_total())
+    lines = salted_join(shop.orderline, shop.product, "product_id", salt="order_id", table=shop.orderline)
+    return lines.withColumn("line_total", line_total())
 
 
 def priced_orders(shop: Shop) -> DataFrame:
@@ -45,6 +48,14 @@ def purchases(shop: Shop) -> DataFrame:
     return shop.orderline.join(owned, "order_id").select("product_id", "customer_id").distinct()
 
 
+def monthly_units(shop: Shop) -> DataFrame:
+    """`units` and `n_lines` per product and `month_number` in which it has a line."""
+    sold = shop.orderline.join(dated_orders(shop).select("order_id", month_number()), "order_id")
+    return sold.groupBy("product_id", "month_number").agg(
+        unit_sum().alias("units"), F.count("*").alias("n_lines")
+    )
+
+
 def with_revenue(sales: DataFrame, shop: Shop) -> DataFrame:
     """Add the product's columns and `revenue` to `units` that are already summed per product.
 
@@ -54,15 +65,18 @@ def with_revenue(sales: DataFrame, shop: Shop) -> DataFrame:
     return sales.join(shop.product, "product_id").withColumn("revenue", revenue)
 
 
-def addressed_customers(shop: Shop) -> DataFrame:
-    """Every customer with printed name and address, `zip`, `state` and whether the zip `has_city`."""
+def with_customers(orders: DataFrame, shop: Shop, how: str = "inner") -> DataFrame:
+    """Add the columns of each order's customer. Walk-in orders stay only in a left join."""
+    return salted_join(orders, shop.customer, "customer_id", how, salt="order_id", table=shop.orders)
+
+
+def with_address(customers: DataFrame, shop: Shop) -> DataFrame:
+    """Add to a customer's columns the printed name and address, `state` and whether the zip `has_city`."""
     # Zips are unique and have five digits, so the city table never exceeds 100,000 rows.
     cities = F.broadcast(shop.city.withColumn("has_city", F.lit(True)))
-    return shop.customer.join(cities, "zip", "left").select(
-        "customer_id", customer_name(), street_line(), city_line(), "zip", "state", "has_city"
-    )
+    return customers.join(cities, "zip", "left").select("*", customer_name(), street_line(), city_line())
 
 
 def with_destination(orders: DataFrame, shop: Shop) -> DataFrame:
     """Add the `zip` and `state` of each order's customer, null where they are unknown."""
-    return orders.join(addressed_customers(shop).select("customer_id", "zip", "state"), "customer_id", "left")
+    return with_address(with_customers(orders, shop, "left"), shop).select(*orders.columns, "zip", "state")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
 from tillbook.functions.months import month_label
+from tillbook.plans.facts import monthly_units
 from tillbook.plans.models.lifecycle import ModelFolder, Quality, Scored, require_examples
-from tillbook.plans.reports.sales import monthly_units, without_gaps
+from tillbook.plans.reports.sales import without_gaps
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
 

@@ -10,9 +10,10 @@ from tillbook.functions.columns import all_of
 from tillbook.functions.labels import customer_name
 from tillbook.functions.money import money_sum, or_zero, to_cents, unit_sum
 from tillbook.functions.months import month_label, month_number
+from tillbook.operators.batches import Batch
 from tillbook.operators.ordered import Ordered
 from tillbook.operators.ranking import top_k
-from tillbook.plans.facts import addressed_customers, customer_orders, priced_lines, priced_orders
+from tillbook.plans.facts import customer_orders, priced_lines, priced_orders, with_address, with_customers
 from tillbook.schemas import Table
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop, adopt_tables
@@ -42,11 +43,8 @@ def customer_activity(shop: Shop) -> DataFrame:
 
 def store_mailing_labels(tx: Transaction) -> DataFrame:
     """Store the complete labels, a folder per state. Returns all customers with a state, mailable or not."""
-    labels = (
-        addressed_customers(Shop.from_snapshot(tx))
-        .where(F.isnotnull("state"))
-        .select(*MAILING_LABELS.columns)
-    )
+    shop = Shop.from_snapshot(tx)
+    labels = with_address(shop.customer, shop).where(F.isnotnull("state")).select(*MAILING_LABELS.columns)
     judged = labels.withColumn("mailable", all_of(map(F.isnotnull, labels.columns)))
     tx.replace(MAILING_LABELS, judged.where("mailable"))
     return judged
@@ -72,9 +70,9 @@ def recall_contact_list(
     """The buyers of each recalled product, with contact details and the units shipped or still to ship."""
     shop = Shop.from_folder(spark, data_dir)
     shipped = F.isnotnull("date_shipped")
+    recalled = Batch.of(shop.product.where(F.col("product_name") == product_name))
     bought = (
-        priced_lines(shop)
-        .where(F.col("product_name") == product_name)
+        recalled.find_in(shop.orderline, ["product_id"])
         .join(shop.orders, "order_id")
         .groupBy("product_id", "customer_id")
         .agg(
@@ -94,23 +92,10 @@ def bulk_purchase_flags(
 ) -> DataFrame:
     """Order lines on which a customer took many units of one expensive product."""
     shop = Shop.from_folder(spark, data_dir)
-    bulk = priced_lines(shop).where(
-        (F.col("quantity") >= min_quantity) & (F.col("current_price") >= min_price)
-    )
-    return (
-        bulk.join(shop.orders, "order_id")
-        .join(shop.customer, "customer_id")
-        .select(
-            "order_id",
-            "product_id",
-            "customer_id",
-            customer_name(),
-            "date_placed",
-            "product_name",
-            "quantity",
-            "line_total",
-        )
-    )
+    is_bulk = (F.col("quantity") >= min_quantity) & (F.col("current_price") >= min_price)
+    flagged = with_customers(priced_lines(shop).where(is_bulk).join(shop.orders, "order_id"), shop)
+    details = "date_placed", "product_name", "quantity", "line_total"
+    return flagged.select("order_id", "product_id", "customer_id", customer_name(), *details)
 
 
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,11 +122,8 @@ def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by the month of their first order, and how many of them order in each later month."""
-    monthly = (
-        customer_orders(Shop.from_folder(spark, data_dir))
-        .groupBy("customer_id", month_number())
-        .count()
-    )
+    orders = customer_orders(Shop.from_folder(spark, data_dir))
+    monthly = orders.groupBy("customer_id", month_number()).count()
     # Both windows hold one row per month.
     cohort = F.min("month_number").over(Window.partitionBy("customer_id"))
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))

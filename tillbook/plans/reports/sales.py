@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY, from_cents, money_sum, to_cents, unit_sum
-from tillbook.functions.months import month_label, month_number, month_of
+from tillbook.functions.months import month_label, month_of
 from tillbook.operators.ordered import Ordered
 from tillbook.operators.ranking import top_k
-from tillbook.plans.facts import dated_orders, priced_orders, with_destination, with_revenue
+from tillbook.plans.facts import (
+    dated_orders,
+    monthly_units,
+    priced_orders,
+    with_address,
+    with_destination,
+    with_revenue,
+)
 from tillbook.schemas import Table
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop, adopt_tables
@@ -21,14 +28,6 @@ MONTHLY_SALES = Table(
 )
 
 
-def monthly_units(shop: Shop) -> DataFrame:
-    """`units` and `n_lines` per product and `month_number` in which it has a line."""
-    sold = shop.orderline.join(dated_orders(shop).select("order_id", month_number()), "order_id")
-    return sold.groupBy("product_id", "month_number").agg(
-        unit_sum().alias("units"), F.count("*").alias("n_lines")
-    )
-
-
 def without_gaps(monthly: DataFrame) -> DataFrame:
     """Fill each product's series with zeros, from its first month to the latest month of any product."""
     latest = monthly.agg(F.max("month_number")).scalar()
@@ -129,13 +128,17 @@ def state_month_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_orders"), money_sum("order_total").alias("revenue"))
     )
     levels = F.array(*map(F.lit, ("state_month", "state", "month", "all")))
-    totals = with_destination(per_customer, shop).cube("state", "month").agg(
-        levels[F.grouping_id().cast("int")].alias("level"),
-        F.sum("n_orders").alias("n_orders"),
-        F.count_distinct("customer_id").alias("n_buyers"),
-        money_sum("revenue").alias("revenue"),
+    return (
+        with_address(per_customer.join(shop.customer, "customer_id", "left"), shop)
+        .cube("state", "month")
+        .agg(
+            levels[F.grouping_id().cast("int")].alias("level"),
+            F.sum("n_orders").alias("n_orders"),
+            F.count_distinct("customer_id").alias("n_buyers"),
+            money_sum("revenue").alias("revenue"),
+        )
+        .select("level", "state", "month", "n_orders", "n_buyers", "revenue")
     )
-    return totals.select("level", "state", "month", "n_orders", "n_buyers", "revenue")
 
 
 def collections_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

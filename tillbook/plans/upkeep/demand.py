@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import unit_sum
-from tillbook.functions.months import month_of
-from tillbook.operators.joins import matching
-from tillbook.plans.facts import dated_orders, with_revenue
+from tillbook.functions.money import line_total, or_zero, unit_sum
+from tillbook.functions.months import month_label, month_of
+from tillbook.operators.batches import Batch
+from tillbook.operators.frames import union_all
+from tillbook.plans.facts import monthly_units, with_revenue
 from tillbook.schemas import Table
-from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
 from tillbook.sources.warehouse import Transaction
 
@@ -22,32 +22,32 @@ MONTHLY_DEMAND = Table(
 def store_monthly_demand(tx: Transaction) -> None:
     """Build the table at today's prices. Line changes keep it current from then on."""
     shop = Shop.from_snapshot(tx)
-    lines = shop.orderline.withColumns({"n_lines": F.lit(1), "units": F.col("quantity")})
-    tx.replace(MONTHLY_DEMAND, with_revenue(_add_up(_with_month(lines, shop)), shop))
+    tx.replace(MONTHLY_DEMAND, with_revenue(monthly_units(shop), shop).withColumn("month", month_label()))
 
 
-def update_monthly_demand(tx: Transaction, effects: DataFrame) -> None:
+def update_monthly_demand(tx: Transaction, effects: Batch) -> None:
     """Add the effects of line changes to the entries that they touch. An entry without lines disappears."""
-    shop = Shop.from_snapshot(tx)
-    gains = effects.withColumnsRenamed({"lines_gained": "n_lines", "units_gained": "units"})
-    steps = materialize(_add_up(_with_month(gains, shop)))
-    stored = matching(tx.read(MONTHLY_DEMAND), steps, MONTHLY_DEMAND.key).drop("revenue")
-    tx.upsert(
-        MONTHLY_DEMAND, with_revenue(_add_up(stored.unionByName(steps)), shop), remove=F.col("n_lines") == 0
+    gains = effects.rows.where(F.isnotnull("date_placed")).select(
+        month_of(),
+        "product_id",
+        "current_price",
+        F.col("lines_gained").alias("n_lines"),
+        F.col("units_gained").alias("units"),
     )
+    stored = effects.derive(gains).find_in(tx.read(MONTHLY_DEMAND), MONTHLY_DEMAND.key)
+    sums = (unit_sum(name).alias(name) for name in ("n_lines", "units"))
+    entries = (
+        union_all([stored, gains])
+        .groupBy(*MONTHLY_DEMAND.key)
+        .agg(*sums, F.max("current_price").alias("current_price"))
+    )
+    tx.upsert(MONTHLY_DEMAND, _priced(entries), remove=F.col("n_lines") == 0)
 
 
-def reprice_monthly_demand(tx: Transaction, repriced: DataFrame) -> None:
-    """Restate the revenue of the products in `repriced` at their new price."""
-    entries = matching(tx.read(MONTHLY_DEMAND), repriced, ["product_id"])
-    tx.upsert(MONTHLY_DEMAND, with_revenue(entries, Shop.from_snapshot(tx)))
-
-
-def _with_month(lines: DataFrame, shop: Shop) -> DataFrame:
-    return lines.join(dated_orders(shop).select("order_id", month_of()), "order_id")
+def reprice_monthly_demand(tx: Transaction, repriced: Batch) -> None:
+    """Restate the revenue of the products in `repriced` at their new `current_price`."""
+    tx.upsert(MONTHLY_DEMAND, _priced(repriced.join_to(tx.read(MONTHLY_DEMAND), ["product_id"])))
 
 
-def _add_up(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*MONTHLY_DEMAND.key).agg(
-        *(unit_sum(name).alias(name) for name in ("n_lines", "units"))
-    )
+def _priced(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("revenue", or_zero(line_total(quantity="units")))

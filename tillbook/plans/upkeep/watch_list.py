@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tillbook import defaults
 from tillbook.functions.money import line_total, money_sum
-from tillbook.operators.joins import look_up, matching
-from tillbook.plans.facts import priced_orders
-from tillbook.schemas import Table
+from tillbook.operators.batches import Batch
+from tillbook.operators.frames import union_all
+from tillbook.operators.joins import matching
+from tillbook.plans.facts import priced_lines
+from tillbook.schemas import ORDERLINE, Table
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
 from tillbook.sources.warehouse import Snapshot, Transaction
@@ -35,36 +37,34 @@ def read_watch_list(snapshot: Snapshot) -> DataFrame:
     return snapshot.read(EDITED_ORDERS).where("listed").drop("listed")
 
 
-def update_watch_list(tx: Transaction, effects: DataFrame) -> None:
+def update_watch_list(tx: Transaction, effects: Batch) -> None:
     """Price the orders that line changes touched, and list or unlist them."""
-    edits = materialize(
-        effects.join(Shop.from_snapshot(tx).product, "product_id")
-        .groupBy("order_id")
-        .agg(F.max("seq").alias("seq"), money_sum(line_total(quantity="units_gained")).alias("gain"))
-    )
-    known = look_up(
-        edits, tx.read(EDITED_ORDERS).select("order_id", "total_before", "last_seq"), ["order_id"]
-    )
-    history = {
-        "total_before": F.coalesce("total_before", F.col("total_after") - F.col("gain")),
-        "last_seq": F.greatest("last_seq", "seq"),
-    }
-    tx.upsert(EDITED_ORDERS, known.join(_judge(tx, edits), "order_id").withColumns(history))
+    gain = line_total(quantity="units_gained").alias("gain")
+    edits = effects.rows.select("order_id", "customer_id", F.col("seq").alias("last_seq"), gain)
+    _judge(tx, effects.derive(edits))
 
 
-def reprice_watch_list(tx: Transaction, repriced: DataFrame) -> None:
+def reprice_watch_list(tx: Transaction, repriced: Batch) -> None:
     """Judge again the edited orders that hold a product in `repriced`."""
-    lines = matching(Shop.from_snapshot(tx).orderline, repriced, ["product_id"])
-    edited = tx.read(EDITED_ORDERS).select("order_id", "total_before", "last_seq")
-    affected = materialize(matching(edited, lines, ["order_id"]))
-    tx.upsert(EDITED_ORDERS, affected.join(_judge(tx, affected), "order_id"))
+    lines = repriced.find_in(tx.read(ORDERLINE), ["product_id"])
+    affected = matching(tx.read(EDITED_ORDERS), lines, ["order_id"])
+    _judge(tx, Batch.of(materialize(affected.select("order_id", F.lit(0).alias("gain")))))
 
 
-def _judge(tx: Transaction, orders: DataFrame) -> DataFrame:
+def _judge(tx: Transaction, edits: Batch) -> None:
+    """Bring each edited order's lines, edits and stored row together in a single aggregation."""
     shop = Shop.from_snapshot(tx)
-    part = {name: matching(getattr(shop, name), orders, ["order_id"]) for name in ("orders", "orderline")}
-    threshold = Decimal(tx.notes[EDITED_ORDERS.name]["threshold"])
-    total = F.col("order_total")
-    return priced_orders(replace(shop, **part)).select(
-        "order_id", "customer_id", total.alias("total_after"), (total > threshold).alias("listed")
+    lines = priced_lines(replace(shop, orderline=edits.find_in(shop.orderline, ["order_id"])))
+    stored = edits.find_in(tx.read(EDITED_ORDERS), ["order_id"])
+    total, threshold = money_sum("line_total"), Decimal(tx.notes[EDITED_ORDERS.name]["threshold"])
+    judged = (
+        union_all([lines.select("order_id", "line_total"), edits.rows, stored])
+        .groupBy("order_id")
+        .agg(
+            *(F.max(name).alias(name) for name in ("customer_id", "last_seq")),
+            F.coalesce(F.max("total_before"), total - money_sum("gain")).alias("total_before"),
+            total.alias("total_after"),
+            (total > threshold).alias("listed"),
+        )
     )
+    tx.upsert(EDITED_ORDERS, judged)

@@ -36,6 +36,5 @@ def _is_query(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
     signature = inspect.signature(member)
-    return list(
-        signature.parameters
-    )[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+    required = [name for name, value in signature.parameters.items() if value.default is value.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame

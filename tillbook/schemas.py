@@ -67,7 +67,11 @@ PRICE_HISTORY = Table(
 )
 # The live tables under the names that reports use, and the tables whose key each of them refers to.
 LIVE_TABLES = {
-    "city": CITY, "customer": CUSTOMER, "product": PRODUCT, "orders": ORDERS, "orderline": ORDERLINE
+    "city": CITY,
+    "customer": CUSTOMER,
+    "product": PRODUCT,
+    "orders": ORDERS,
+    "orderline": ORDERLINE,
 }
 PARENTS = {"customer": ("city",), "orders": ("customer",), "orderline": ("product", "orders")}
 
@@ -90,16 +94,22 @@ class Collection(Table):
     """The shape of one kind of document. Its last field is its top-level array.
 
     In DataFrames and in storage a very long document takes several rows, called pages. Each page repeats
-    the document's other fields, holds a part of the array and has `_paged` set.
-    `amount` names the money field of the array's entries.
+    the document's other fields, holds a part of the array and has `_paged` set. `page_size` is how many
+    children make a page of a few megabytes. `amount` names the money field of the array's entries.
     """
 
+    page_size: int
     amount: str | None = None
 
     @property
     def array(self) -> str:
         return self.columns[-1]
 
+    @property
+    def entry(self) -> StructType:
+        """The fields of an entry of the top-level array."""
+        return self.schema[self.array].dataType.elementType
+
     @cached_property
     def stored(self) -> Table:
         return Table(self.name, f"{self.ddl}, {PAGED} boolean", self.key)
@@ -110,6 +120,7 @@ PRODUCT_DOCUMENTS = Collection(
     """ProductID bigint, currentPrice decimal(6,2), productName string,
     customers array<struct<CustomerID: bigint, `Customer Name`: string>>""",
     key=("ProductID",),
+    page_size=65_536,
 )
 CUSTOMER_DOCUMENTS = Collection(
     "Customers",
@@ -118,6 +129,7 @@ CUSTOMER_DOCUMENTS = Collection(
         `Order Total`: decimal(18,2), `Order Date`: date, `Shipping Date`: date,
         Items: array<struct<`Product ID`: bigint, Quantity: int, `Product Name`: string>>>>""",
     key=("_id",),
+    page_size=8_192,
     amount="Order Total",
 )
 MANIFEST_DOCUMENTS = Collection(
@@ -128,6 +140,7 @@ MANIFEST_DOCUMENTS = Collection(
         order_total: decimal(18,2),
         items: array<struct<ProductID: bigint, productName: string, quantity: int>>>>""",
     key=("shipping_date", "state"),
+    page_size=8_192,
     amount="order_total",
 )
 DEMAND_DOCUMENTS = Collection(
@@ -140,6 +153,7 @@ DEMAND_DOCUMENTS = Collection(
             orders: array<struct<
                 OrderID: bigint, `Order Date`: date, Quantity: int, `Line Total`: decimal(18,2)>>>>>>""",
     key=("month",),
+    page_size=32_768,
     amount="total_revenue",
 )
 COLLECTIONS = (PRODUCT_DOCUMENTS, CUSTOMER_DOCUMENTS, MANIFEST_DOCUMENTS, DEMAND_DOCUMENTS)

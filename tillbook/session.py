@@ -10,14 +10,22 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Joins on a best-selling product or a trade customer rely on adaptive execution to split the hot partition.
 SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Adaptive execution splits the hot keys that are not salted.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.nonEmptyPartitionRatioForBroadcastJoin": "0",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
+    # Beyond 2,000 partitions Spark reports only the mean size of shuffle blocks, which would hide the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # An export writes to two folders, and need not sort its documents to do so.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A micro-batch compiles more than the default of 100 classes, and the next one needs the same again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a call site for every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

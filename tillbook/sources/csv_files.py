@@ -1,22 +1,22 @@
 """CSV files with one header line, optional double quotes and inner quotes doubled.
 
 Spark's `multiLine` mode gives each file to a single task, rewrites CRLF inside values and loses records when
-line endings are mixed. So files are always read in splits here, and records that span lines are put together
-again afterwards.
+line endings are mixed. So files are always read in splits here. If a value holds a line break, the lines of
+its split are shuffled to put such records together again.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.nesting import sorted_list
-from tillbook.operators.ordered import Ordered
 from tillbook.schemas import Table
+from tillbook.sources.scratch import materialize
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 _OPEN_FIELD = '"(?:[^"]++|"")*+'
 _FIELD = f'(?:{_OPEN_FIELD}"|(?!")[^,\\n]*+)'
-_HAS_BREAK_IN_VALUE = rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z|\r(?!\z)"
+_HAS_BREAK_IN_VALUE = rf"\A(?:(?:{_FIELD},)*+{_OPEN_FIELD}\z|[^\r]*+\r(?!\z))"
 _WHOLE_RECORD = rf"\A(?:{_FIELD},)*+{_FIELD}\r?\z"
 
 
@@ -26,20 +26,16 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read a file, or a folder of files, as text columns bound by position. Empty fields become null.
+    """Parse a file, or a folder of files, and stage it in scratch space as text columns bound by position.
 
-    Records may end in LF or CRLF, and quoted values may hold either.
+    Records may end in LF or CRLF, and quoted values may hold either. Empty fields become null.
     """
     lines = spark.read.text(path, lineSep="\n")
     if lines.where(F.col("value").rlike(_HAS_BREAK_IN_VALUE)).isEmpty():
         rows = spark.read.schema(table.ddl).options(header=True, **_DIALECT).csv(path)
     else:
-        rows = (
-            _records(lines)
-            .select(F.from_csv("value", table.ddl, _DIALECT).alias("fields"))
-            .select("fields.*")
-        )
-    return rows.select(*(F.when(F.col(name) != "", F.col(name)).alias(name) for name in table.columns))
+        rows = _records(lines).select(F.from_csv("value", table.ddl, _DIALECT).alias("row")).select("row.*")
+    return materialize(rows.replace("", None))
 
 
 def _records(lines: DataFrame) -> DataFrame:
@@ -48,33 +44,47 @@ def _records(lines: DataFrame) -> DataFrame:
     A line with an odd number of quotes opens or closes a value that spans lines, so counting those lines
     from the top of the file tells which record a line belongs to.
     """
-    placed = lines.select(
+    placed = lines.selectExpr(
         "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS position",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
     )
-    in_file_order = Ordered.of(placed, ["split", "line"], within=["file"])
-    counted = in_file_order.sum_before("odd_before", "odd").number("line_number").rows
-    is_whole = (F.col("odd") == 0) & (F.col("odd_before") % 2 == 0)
+    # Written out because a second scan may be split differently once executors have come or gone.
+    placed = materialize(placed)
+    in_file = Window.partitionBy("file").orderBy("split")
+    # One row per split, so no more than the list of splits that Spark holds to plan the scan.
+    splits = F.broadcast(
+        placed.groupBy("file", "split")
+        .agg(F.sum("odd").alias("odd_in_split"))
+        .withColumn("odd_before", F.sum("odd_in_split").over(in_file) - F.col("odd_in_split"))
+    )
+    located = placed.join(splits, ["file", "split"])
+    is_plain = F.expr("split > 0 AND odd_in_split = 0 AND odd_before % 2 = 0")
+    records = located.where(is_plain).select("value").union(_rejoin(located.where(~is_plain)))
+    return records.select(F.regexp_replace("value", r"\r\z", "").alias("value")).where("trim(value) != ''")
+
+
+def _rejoin(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record that has several, and drop the first record of each file."""
+    in_split = Window.partitionBy("file", "split").orderBy("position")
+    odd_before = F.col("odd_before") + F.sum("odd").over(in_split) - F.col("odd")
+    counted = lines.withColumns({"odd_before": odd_before, "line": F.row_number().over(in_split)})
+    is_whole = F.expr("odd = 0 AND odd_before % 2 = 0")
     joined = (
         counted.where(~is_whole)
-        .groupBy("file", F.floor(F.col("odd_before") / 2))
-        .agg(
-            F.min("line_number").alias("line_number"),
-            F.array_join(sorted_list(F.struct("line_number", "value"))["value"], "\n").alias("value"),
-        )
-        .select("line_number", _checked_record().alias("value"))
-    )
-    records = counted.where(is_whole).select("line_number", "value").unionByName(joined)
-    bodies = records.where(F.col("line_number") > 1).select(
-        F.regexp_replace("value", r"\r\z", "").alias("value")
+        .groupBy("file", F.expr("odd_before DIV 2"))
+        .agg(sorted_list(F.struct("split", "line", "value")).alias("parts"))
+        .selectExpr("file", "parts[0] AS first", r"array_join(parts.value, '\n') AS value")
+        .select("first.split", "first.line", _checked_record().alias("value"))
     )
-    return bodies.where(F.trim("value") != "")
+    records = counted.where(is_whole).select(*joined.columns).union(joined)
+    return records.where("split > 0 OR line > 1").select("value")
 
 
 def _checked_record() -> Column:
     """Fail on a stray quote, which would otherwise swallow the records after it."""
-    complaint = F.format_string("Unbalanced quote in %s, line %d", "file", "line_number")
+    place = "file", "first.line", "first.split"
+    complaint = F.format_string("Unbalanced quote in %s, line %d after byte %d", *place)
     return F.when(F.col("value").rlike(_WHOLE_RECORD), F.col("value")).otherwise(F.raise_error(complaint))

@@ -16,9 +16,10 @@ class Location:
         given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
+        self._uri = self._path.toString()
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._uri
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self}/{name}")
@@ -67,5 +68,8 @@ class OwnFolder(Location):
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
+    def remove_subfolder(self, name: str) -> None:
+        self._fs.delete((self / name)._path, True)
+
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)

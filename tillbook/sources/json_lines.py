@@ -2,9 +2,9 @@
 
 An export has up to three subfolders, and any JSON-lines reader can take all their files:
 
-    whole/   documents that fit one page
-    long/    one file per longer document, still on a single line
-    pages/   instead of long/ on request: every page on a line of its own
+    form=whole/   documents that fit one page
+    form=long/    one file per longer document, still on a single line
+    form=pages/   instead of that on request: every page on a line of its own
 
 A long line is never held in memory. Its pages are rendered in parallel and streamed into the file with a tab
 between them. To JSON that is white space, and it cannot occur inside a string, so the import splits the line
@@ -16,44 +16,45 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.frames import union_all
 from tillbook.schemas import PAGED, Collection
-from tillbook.sources.files import Location
+from tillbook.sources.files import Location, OwnFolder
 from tillbook.sources.scratch import materialize
 
+_WHOLE, _LONG, _PAGES = "form=whole", "form=long", "form=pages"
 _WRITING = {"ignoreNullFields": "false"}
 _READING = {"mode": "FAILFAST"}
 _PAGE_BREAK = "\t"
 
 
 def write_documents(
-    pages: DataFrame, shape: Collection, path: str, *, page_lines: bool = False, with_id: bool = True
+    pages: DataFrame, shape: Collection, folder: OwnFolder, *, page_lines: bool = False, with_id: bool = True
 ) -> None:
-    """Export documents into a new folder.
+    """Export documents into an empty folder, computing them once.
 
     One line has to be written by one task. `page_lines` lifts that limit, for readers that can merge pages
     by key. `with_id=False` leaves `_id` out, for document stores that make their own.
     """
     fields = [name for name in shape.columns if with_id or name != "_id"]
-    if page_lines and not set(shape.key) <= set(fields):
-        raise ValueError("Pages on lines of their own need their key to be merged again.")
-    pages.where(~F.col(PAGED)).select(*fields).write.options(**_WRITING).json(f"{path}/whole")
-    if page_lines:
-        pages.where(PAGED).select(*fields).write.options(**_WRITING).json(f"{path}/pages")
-    else:
-        _write_long_lines(pages.where(PAGED), shape, fields, f"{path}/long")
+    line = F.to_json(F.struct(*shape.columns), _WRITING)
+    if fields != shape.columns:
+        if page_lines:
+            raise ValueError("Pages on lines of their own need their key to be merged again.")
+        line = F.when(F.col(PAGED), line).otherwise(F.to_json(F.struct(*fields), _WRITING))
+    form = F.when(F.col(PAGED), "pages").otherwise("whole")
+    pages.select(line, form.alias("form")).write.mode("append").partitionBy("form").text(str(folder))
+
+    if not page_lines and (folder / _PAGES).exists():
+        written = _read_lines(pages.sparkSession, shape, folder / _PAGES)
+        _write_long_lines(written, shape, fields, str(folder / _LONG))
+        folder.remove_subfolder(_PAGES)
 
 
 def read_documents(spark: SparkSession, shape: Collection, path: str) -> DataFrame:
     """Import an export with its declared schema, so that money and dates keep their types."""
     export = Location(spark, path)
-
-    def lines_in(folder: str) -> DataFrame:
-        return spark.read.schema(shape.ddl).options(**_READING).json(f"{export}/{folder}")
-
-    parts = [lines_in("whole").withColumn(PAGED, F.lit(False))]
-    if _has_data(export / "pages"):
-        parts.append(lines_in("pages").withColumn(PAGED, F.lit(True)))
-    if _has_data(export / "long"):
-        parts.append(_read_long_lines(spark, shape, f"{export}/long").withColumn(PAGED, F.lit(True)))
+    parts = [_read_lines(spark, shape, export / _WHOLE).withColumn(PAGED, F.lit(False))]
+    for form, read in ((_PAGES, _read_lines), (_LONG, _read_long_lines)):
+        if (export / form).exists():
+            parts.append(read(spark, shape, export / form).withColumn(PAGED, F.lit(True)))
     return union_all(parts)
 
 
@@ -69,8 +70,8 @@ def read_branch_files(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(lines)
 
 
-def _has_data(folder: Location) -> bool:
-    return folder.exists() and any(size for _, size, _ in folder.files())
+def _read_lines(spark: SparkSession, shape: Collection, folder: Location) -> DataFrame:
+    return spark.read.schema(shape.ddl).options(**_READING).json([str(folder)] if folder.exists() else [])
 
 
 def _write_long_lines(pages: DataFrame, shape: Collection, fields: list[str], path: str) -> None:
@@ -93,8 +94,8 @@ def _write_long_lines(pages: DataFrame, shape: Collection, fields: list[str], pa
     pieces.write.partitionBy("document").text(path, lineSep=_PAGE_BREAK)
 
 
-def _read_long_lines(spark: SparkSession, shape: Collection, path: str) -> DataFrame:
-    text = spark.read.text(path, lineSep=_PAGE_BREAK, recursiveFileLookup=True)
+def _read_long_lines(spark: SparkSession, shape: Collection, folder: Location) -> DataFrame:
+    text = spark.read.text(str(folder), lineSep=_PAGE_BREAK, recursiveFileLookup=True)
     pieces = text.select("value", F.col("_metadata.file_path").alias("file"))
     piece = F.col("value")
     opening = F.from_json(F.concat(piece, F.lit("]}")), shape.schema, _READING)

@@ -5,39 +5,43 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.files import Location, OwnFolder
 
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> Location:
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="tillbook-")
-        context.setCheckpointDir(folder)
-    return Location(spark, folder)
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
+    return context.getCheckpointDir()
+
+
+@lru_cache(maxsize=1)
+def _application_folder(spark: SparkSession, shared_folder: str) -> OwnFolder:
+    folder = OwnFolder(Location(spark, shared_folder), "tillbook")
+    folder.remove_on_exit()
+    return folder
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path. Its data lasts until the enclosing `scratch_scope`, or else the application, ends."""
-    if scope := _scope.get():
-        return f"{scope}/{uuid.uuid4().hex}"
-    folder = OwnFolder(_shared_folder(spark), "tillbook")
-    folder.remove_on_exit()
-    return f"{folder}/data"
+    folder = _scope.get() or _application_folder(spark, _shared_folder(spark))
+    return f"{folder}/{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch data made inside the block when it ends, whether or not it succeeds."""
-    folder = OwnFolder(_shared_folder(spark), "tillbook")
-    token = _scope.set(str(folder))
+    folder = OwnFolder(Location(spark, _shared_folder(spark)), "tillbook")
+    token = _scope.set(folder)
     try:
         yield
     finally:

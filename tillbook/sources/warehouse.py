@@ -9,11 +9,11 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import union_all
 from tillbook.operators.joins import skew_join
 from tillbook.schemas import Table
 from tillbook.sources.files import Location, OwnFolder
@@ -23,17 +23,26 @@ REMOVED = "_removed"
 # Beyond this many, the folders that were added to a table are merged into one.
 MAX_FOLDERS = 16
 
+# Written with every row: the position of its folder in the table.
+_LAYER = "_layer"
 _NO_COMMIT = {"tables": {}, "folders": {}, "notes": {}}
+# Parquet first checks the size of a row group after 100 rows, which is late for rows that are whole pages.
+_WRITING = {"parquet.page.size.row.check.min": "10"}
+
+
+class WriteConflict(FileExistsError):
+    """Another job has changed a table that this one used. Nothing was published, so it can run again."""
 
 
 class Snapshot:
     """The tables as of one commit, with the `notes` that jobs committed along with them."""
 
-    def __init__(self, spark: SparkSession, commit: dict):
-        self.spark = spark
+    def __init__(self, warehouse: "Warehouse", commit: dict):
+        self.spark = warehouse.spark
         self.folders: dict[str, list[str]] = commit["folders"]
         self.notes: dict = commit["notes"]
         self._definitions: dict[str, list] = commit["tables"]
+        self._read_folders = warehouse.read_folders
 
     @property
     def tables(self) -> list[Table]:
@@ -44,44 +53,30 @@ class Snapshot:
         return table.name in self.folders
 
     def read(self, table: Table) -> DataFrame:
-        return self.read_with_removed(table).where(~F.col(REMOVED)).drop(REMOVED)
+        return self.read_with_removed(table).where(f"NOT {REMOVED}").drop(REMOVED)
 
     def read_with_removed(self, table: Table) -> DataFrame:
         """The table together with the last image of each removed row, told apart by `_removed`."""
         if not self.has(table):
             raise LookupError(f"The warehouse has no table {table.name}.")
-        return self._combine(table, self.folders[table.name])
-
-    def _scan(self, table: Table, *folders: str) -> DataFrame:
-        rows = self.spark.read.schema(f"{table.ddl}, {REMOVED} boolean").parquet(*folders)
-        return rows.select(*table.columns, F.coalesce(REMOVED, F.lit(False)).alias(REMOVED))
-
-    def _combine(self, table: Table, folders: list[str]) -> DataFrame:
-        """For each key, the rows of the last folder that has it."""
-        if len(folders) < 2 or not table.key:
-            return self._scan(table, *folders)
-        layers = [
-            self._scan(table, folder).withColumn("_layer", F.lit(n)) for n, folder in enumerate(folders)
-        ]
-        latest = union_all(layers[1:]).groupBy(*table.key).agg(F.max("_layer").alias("_latest"))
-        rows = skew_join(union_all(layers), latest, table.key, "left")
-        return rows.where(F.col("_layer") == F.coalesce("_latest", F.lit(0))).select(*table.columns, REMOVED)
+        return self._read_folders(table, *self.folders[table.name])
 
 
 class Transaction(Snapshot):
-    """A snapshot that also sees its own writes. Different tables may be written from different threads."""
+    """A snapshot that also sees its own writes. Different tables may be written from different threads.
 
-    def __init__(self, spark: SparkSession, commit: dict, folder: str):
-        super().__init__(spark, commit)
-        self._folder = folder
+    The tables it reads must still be current when it commits. Reading them from `start` waives that.
+    """
 
-    def new_path(self, name: str) -> str:
-        """Where to write files that `link` will publish."""
-        return f"{self._folder}/{name}-{uuid.uuid4().hex[:8]}"
+    def __init__(self, warehouse: "Warehouse", commit: dict, folder: OwnFolder):
+        super().__init__(warehouse, commit)
+        self.start = Snapshot(warehouse, deepcopy(commit))
+        self.relied_on: set[str] = set()
+        self._folder = folder
 
-    def link(self, name: str, path: str) -> None:
-        """Publish a folder that is not a table, such as an export, in place of what `name` stood for."""
-        self.folders[name] = [path]
+    def has(self, table: Table) -> bool:
+        self.relied_on.add(table.name)
+        return super().has(table)
 
     def define(self, table: Table, folders: Sequence[str] = ()) -> None:
         """Make the table consist of existing Parquet folders, or of nothing. Nothing is copied."""
@@ -99,12 +94,19 @@ class Transaction(Snapshot):
         self.folders.pop(table.name, None)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self.define(table, [self._write(table, rows)])
+        self.define(table, [self._write(table, rows, layer=0)])
+
+    def replace_files(self, name: str) -> OwnFolder:
+        """An empty folder for files that are no table, such as an export, in place of the last one."""
+        folder = OwnFolder(self._folder, name)
+        self.folders[name] = [str(folder)]
+        return folder
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        folders = [*self.folders.get(table.name, []), self._write(table, rows)]
+        earlier = self.folders.get(table.name, [])
+        folders = [*earlier, self._write(table, rows, layer=len(earlier))]
         if len(folders) > MAX_FOLDERS:
-            folders = [folders[0], self._write(table, self._combine(table, folders[1:]))]
+            folders[1:] = [self._write(table, self._read_folders(table, *folders[1:]), layer=1)]
         self.define(table, folders)
 
     def upsert(self, table: Table, rows: DataFrame, remove: Column | None = None) -> None:
@@ -114,25 +116,29 @@ class Transaction(Snapshot):
         self.append(table, rows if remove is None else rows.withColumn(REMOVED, remove))
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table as one folder, which is the fastest to read."""
-        self.replace(table, self.read_with_removed(table))
+        """Rewrite the table as one folder in key order, which is the fastest to read and to search."""
+        rows = self.read_with_removed(table)
+        self.replace(table, in_key_order(rows, table) if table.key else rows.hint("rebalance"))
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
+    def _write(self, table: Table, rows: DataFrame, layer: int) -> str:
         columns = [F.col(field.name).cast(field.dataType) for field in table.schema]
-        rows = rows.select(*columns, *{REMOVED}.intersection(rows.columns))
+        removed = [REMOVED] if REMOVED in rows.columns else []
+        rows = rows.select(*columns, *removed, F.lit(layer).alias(_LAYER))
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
-        path = self.new_path(table.name)
-        rows.write.parquet(path, partitionBy=list(table.partition_by))
+        path = f"{self._folder}/{table.name}-{uuid.uuid4().hex[:8]}"
+        rows.write.options(**_WRITING).parquet(path, partitionBy=list(table.partition_by))
         return path
 
 
 class Warehouse:
-    """The tables kept under one root folder, for any number of readers and one writer at a time."""
+    """The tables kept under one root folder. Jobs that use different tables can write at the same time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
+        # Published folders never change, so their file listings are kept from one micro-batch to the next.
+        self.read_folders = lru_cache(maxsize=32)(self._read_folders)
         self._exposed: set[Table] = set()
         self._known_version = 0
 
@@ -142,33 +148,30 @@ class Warehouse:
         return cls(spark, scratch_path(spark))
 
     def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self._read_commit(self.version()))
+        return Snapshot(self, self._read_commit(self.version()))
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Publish everything written in the block in one step, or nothing if the block fails.
-
-        Raises `FileExistsError` if another writer committed in the meantime.
-        """
+        """Publish everything written in the block in one step, or nothing if it fails or conflicts."""
         version = self.version()
         before = self._read_commit(version)
         commit = deepcopy(before)
         folder = OwnFolder(self.root / "data", f"v{version + 1}")
+        tx = Transaction(self, commit, folder)
         try:
-            yield Transaction(self.spark, commit, str(folder))
-            if self.version() != version:
-                raise FileExistsError(f"Another writer has committed to {self.root}.")
+            yield tx
         except BaseException:
             folder.remove()
             raise
         if commit == before:
             folder.remove()
-            return
-        (self.root / "commits").create_json(f"{version + 1}.json", commit)
-        if self._exposed:
+        elif not self._publish(before, commit, tx.relied_on, str(folder)):
+            folder.remove()
+            raise WriteConflict(f"Another job has changed the same tables in {self.root}.")
+        elif self._exposed:
             self.expose()
 
     def expose(self, *tables: Table) -> None:
@@ -190,17 +193,59 @@ class Warehouse:
         return version
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
-        """Folders that the latest commits do not use. Removing them is left to the operator."""
-        latest = self.version()
-        kept = [self._read_commit(version) for version in range(max(latest - keep_versions, 0) + 1, latest)]
-        kept.append(self._read_commit(latest))
+        """Folders that finished jobs wrote and the latest commits do not use. They are not removed."""
+        commits = [self._read_commit(version + 1) for version in range(self.version())]
+        kept = commits[-max(keep_versions, 1) :]
         in_use = {path for commit in kept for paths in commit["folders"].values() for path in paths}
-        being_written = f"{self.root}/data/v{latest + 1}-"
-        finished = [f for f in (self.root / "data").children() if not str(f).startswith(being_written)]
-        return sorted({str(child) for folder in finished for child in folder.children()} - in_use)
+        written = (Location(self.spark, commit["written"]) for commit in commits)
+        return sorted({str(child) for folder in written for child in folder.children()} - in_use)
+
+    def _publish(self, before: dict, after: dict, relied_on: set[str], written: str) -> bool:
+        """Commit the changes from `before` to `after` on top of other jobs' commits, unless they overlap."""
+        changes = _changes(before, after)
+        used = relied_on | {name for _, name in changes}
+        while True:
+            version = self.version()
+            commit = self._read_commit(version)
+            if any(name in used for _, name in _changes(before, commit)):
+                return False
+            for section, name in changes:
+                commit[section].pop(name, None)
+                if name in after[section]:
+                    commit[section][name] = after[section][name]
+            try:
+                (self.root / "commits").create_json(f"{version + 1}.json", {**commit, "written": written})
+                return True
+            except FileExistsError:
+                if self.version() == version:
+                    raise
+
+    def _read_folders(self, table: Table, *folders: str) -> DataFrame:
+        """For each key, the rows of the last folder that has it."""
+        reader = self.spark.read.schema(f"{table.ddl}, {REMOVED} boolean, {_LAYER} int")
+        rows = reader.parquet(*folders)
+        if table.key and len(folders) > 1:
+            latest = reader.parquet(*folders[1:]).groupBy(*table.key).agg(F.max(_LAYER).alias("_latest"))
+            rows = skew_join(rows, latest, table.key, "left").where(f"_latest IS NULL OR {_LAYER} = _latest")
+        return rows.selectExpr(*table.columns, f"{REMOVED} IS TRUE AS {REMOVED}")
 
     def _commit_file(self, version: int) -> Location:
         return self.root / f"commits/{version}.json"
 
     def _read_commit(self, version: int) -> dict:
         return self._commit_file(version).read_json() if version else deepcopy(_NO_COMMIT)
+
+
+def in_key_order(rows: DataFrame, table: Table) -> DataFrame:
+    """Give each file its own range of keys, so that a search for a span of keys skips the others."""
+    return rows.repartitionByRange(*table.key).sortWithinPartitions(*table.key)
+
+
+def _changes(before: dict, after: dict) -> set[tuple[str, str]]:
+    """The (section, name) of every entry in which two commits differ."""
+    return {
+        (section, name)
+        for section in _NO_COMMIT
+        for name in before[section].keys() | after[section].keys()
+        if before[section].get(name) != after[section].get(name)
+    }

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillbook.operators.batches import Batch
 from tillbook.operators.frames import union_all
-from tillbook.operators.joins import matching, unseen, within_range
+from tillbook.operators.joins import skew_join
 from tillbook.schemas import LINE_CHANGES, PRODUCT_UPDATES, Table
 from tillbook.session import side_by_side
 from tillbook.sources.scratch import materialize
@@ -21,9 +22,11 @@ from tillbook.streaming.runner import catch_up, follow, replay_feed
 
 REFRESH_INTERVAL = timedelta(minutes=2)
 SESSION_GAP = timedelta(minutes=10)
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
+# `window_no` counts refresh intervals from 1970.
 WINDOWED_CHANGES = Table(
-    "windowed_changes", "window_start timestamp_ntz, feed string, seq bigint, op string, product_id bigint"
+    "windowed_changes", "window_no bigint, feed string, seq bigint, op string, product_id bigint"
 )
 REFRESH_WINDOWS = Table(
     "refresh_windows",
@@ -41,43 +44,42 @@ EDIT_SESSIONS = Table(
 )
 
 
-def _window_start(length: timedelta) -> Column:
-    return F.window("ts", f"{int(length.total_seconds())} seconds")["start"]
+def _window_number(length: timedelta) -> Column:
+    """The tumbling window of this length that holds `ts`."""
+    start = F.window("ts", f"{int(length.total_seconds())} seconds")["start"]
+    return (F.timestamp_diff("SECOND", F.expr(_EPOCH), start) / length.total_seconds()).cast("bigint")
 
 
 def follow_refresh_windows(warehouse: Warehouse, changes: DataFrame, updates: DataFrame) -> DataStreamWriter:
     """Keep `refresh_windows` current: how much each refresh of the collections has to pick up."""
-    feeds = union_all(
-        [changes.withColumn("feed", F.lit("lines")), updates.withColumn("feed", F.lit("products"))]
-    )
-    windowed = feeds.where(F.isnotnull("ts")).withColumn("window_start", _window_start(REFRESH_INTERVAL))
-    return follow(
-        warehouse,
-        "refresh_windows",
-        windowed.select(*WINDOWED_CHANGES.columns),
-        count_windows,
-        creates=[WINDOWED_CHANGES, REFRESH_WINDOWS],
+    feeds = {"lines": changes, "products": updates}
+    windowed = (
+        union_all(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
+        .where(F.isnotnull("ts"))
+        .withColumn("window_no", _window_number(REFRESH_INTERVAL))
+        .select(*WINDOWED_CHANGES.columns)
     )
+    tables = [WINDOWED_CHANGES, REFRESH_WINDOWS]
+    return follow(warehouse, "refresh_windows", windowed, count_windows, creates=tables)
 
 
-def count_windows(tx: Transaction, batch: DataFrame) -> None:
-    """Recount the windows that the batch falls into. Copies share a window, so they meet and count once."""
-    nearby = within_range(tx.read(WINDOWED_CHANGES), batch, "window_start")
-    earlier = matching(nearby, batch, ["window_start"])
+def count_windows(tx: Transaction, changes: DataFrame) -> None:
+    """Recount the windows that a batch falls into. Copies share a window, so they meet and count once."""
+    earlier = Batch.of(changes).find_in(tx.read(WINDOWED_CHANGES), ["window_no"])
     counts = (
-        batch.unionByName(earlier)
+        changes.unionByName(earlier)
         .distinct()
-        .groupBy("window_start")
+        .groupBy("window_no")
         .agg(
             F.count_if(F.col("op") == "insert").alias("n_inserts"),
             F.count_if(F.col("op") == "delete").alias("n_deletes"),
             F.count_if(F.col("feed") == "products").alias("n_updates"),
             F.count_distinct("product_id").alias("n_products"),
         )
+        .withColumn("window_start", F.expr(_EPOCH) + F.col("window_no") * F.lit(REFRESH_INTERVAL))
     )
-    side_by_side(
-        tx.spark, [partial(tx.upsert, REFRESH_WINDOWS, counts), partial(tx.append, WINDOWED_CHANGES, batch)]
-    )
+    writes = [partial(tx.upsert, REFRESH_WINDOWS, counts), partial(tx.append, WINDOWED_CHANGES, changes)]
+    side_by_side(tx.spark, writes)
 
 
 def follow_edit_sessions(warehouse: Warehouse, changes: DataFrame) -> DataStreamWriter:
@@ -86,11 +88,12 @@ def follow_edit_sessions(warehouse: Warehouse, changes: DataFrame) -> DataStream
     return follow(warehouse, "edit_sessions", timed, regroup_sessions, creates=[ORDER_EDITS, EDIT_SESSIONS])
 
 
-def regroup_sessions(tx: Transaction, batch: DataFrame) -> None:
-    """Replace all sessions of the orders that the batch touches, since a late change may join two of them."""
-    tx.append(ORDER_EDITS, unseen(batch, tx.read(ORDER_EDITS)))
-    edits = matching(tx.read(ORDER_EDITS), batch, ["order_id"])
-    tx.upsert(EDIT_SESSIONS, edit_sessions(edits))
+def regroup_sessions(tx: Transaction, changes: DataFrame) -> None:
+    """Replace all sessions of the orders that a batch touches, since a late change may join two of them."""
+    earlier = Batch.of(changes).find_in(tx.read(ORDER_EDITS), ["order_id"])
+    sessions = edit_sessions(materialize(changes.unionByName(earlier).distinct()))
+    writes = [partial(tx.upsert, EDIT_SESSIONS, sessions), partial(tx.append, ORDER_EDITS, changes)]
+    side_by_side(tx.spark, writes)
 
 
 def edit_sessions(edits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -99,29 +102,24 @@ def edit_sessions(edits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     Changes within one stretch of that length always share a session. So they are added up per stretch first,
     and only the stretches of an order, which the calendar bounds, are put in order.
     """
-    measures = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
-    per_product = materialize(
-        edits.withColumn("stretch", _window_start(gap))
-        .groupBy("order_id", "stretch", "product_id")
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("n_changes"),
-            F.count_if(F.col("op") == "delete").alias("n_deletes"),
-        )
-    )
+    edits = edits.withColumn("stretch", _window_number(gap))
+    span = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     in_time = Window.partitionBy("order_id").orderBy("stretch")
     sessions = (
-        per_product.groupBy("order_id", "stretch")
-        .agg(*measures)
+        edits.groupBy("order_id", "stretch")
+        .agg(*span)
         .withColumn("after_pause", F.col("first_ts") > F.lag("last_ts").over(in_time) + gap)
         .select("order_id", "stretch", F.count_if("after_pause").over(in_time).alias("session"))
     )
-    counts = [F.sum(name).alias(name) for name in ("n_changes", "n_deletes")]
     return (
-        per_product.join(sessions, ["order_id", "stretch"])
+        skew_join(edits, sessions, ["order_id", "stretch"])
         .groupBy("order_id", "session")
-        .agg(*measures, *counts, F.count_distinct("product_id").alias("n_products"))
+        .agg(
+            *span,
+            F.count("*").alias("n_changes"),
+            F.count_if(F.col("op") == "delete").alias("n_deletes"),
+            F.count_distinct("product_id").alias("n_products"),
+        )
         .drop("session")
     )
 

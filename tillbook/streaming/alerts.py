@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook import defaults
-from tillbook.operators.joins import look_up, unseen
-from tillbook.schemas import LINE_CHANGES, Table
+from tillbook.operators.batches import Batch
+from tillbook.operators.joins import skew_join
+from tillbook.schemas import CUSTOMER, LINE_CHANGES, ORDERS, Table
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop, adopt_tables
 from tillbook.sources.warehouse import Transaction, Warehouse
@@ -25,35 +26,25 @@ def follow_recall(
     warehouse: Warehouse, changes: DataFrame, product_name: str = defaults.RECALLED_PRODUCT
 ) -> DataStreamWriter:
     """Append to `recall_alerts` whenever a line for a product of this name is inserted."""
-    return follow(
-        warehouse,
-        "recall",
-        changes,
-        partial(raise_alerts, product_name=product_name),
-        creates=[RECALL_ALERTS],
-    )
+    apply = partial(raise_alerts, product_name=product_name)
+    return follow(warehouse, "recall", changes.where(F.col("op") == "insert"), apply, creates=[RECALL_ALERTS])
 
 
-def raise_alerts(tx: Transaction, batch: DataFrame, product_name: str) -> None:
+def raise_alerts(tx: Transaction, inserts: DataFrame, product_name: str) -> None:
     """One alert per insert, even if it comes twice or its order is unknown. A delete withdraws none."""
-    shop = Shop.from_snapshot(tx)
+    shop = Shop.from_snapshot(tx.start)
     recalled = shop.product.where(F.col("product_name") == product_name)
-    hits = materialize(batch.where(F.col("op") == "insert").join(recalled, "product_id", "left_semi"))
-    if hits.isEmpty():
-        return
-    owners = materialize(
-        look_up(
-            hits.select("order_id").distinct(), shop.orders.select("order_id", "customer_id"), ["order_id"]
-        )
-    )
-    contacts = look_up(owners, shop.customer.select("customer_id", "email"), ["customer_id"])
-    tx.append(RECALL_ALERTS, unseen(hits, tx.read(RECALL_ALERTS)).join(contacts, "order_id"))
+    hits = Batch.of(materialize(skew_join(inserts, recalled, ["product_id"], "left_semi")))
+    if hits.size:
+        new = hits.derive(hits.unseen(tx.read(RECALL_ALERTS)))
+        owned = hits.derive(new.look_up((shop.orders, ORDERS.key)))
+        tx.append(RECALL_ALERTS, owned.look_up((shop.customer, CUSTOMER.key)))
 
 
 def stream_recall_alerts(
     spark: SparkSession, data_dir: str, product_name: str = defaults.RECALLED_PRODUCT
 ) -> DataFrame:
-    """All alerts once the line feed has streamed past."""
+    """All alerts once the line feed has streamed past, each with the customer and email to contact."""
     warehouse = adopt_tables(spark, data_dir)
     catch_up(follow_recall(warehouse, replay_feed(spark, data_dir, LINE_CHANGES), product_name))
     return warehouse.read(RECALL_ALERTS)

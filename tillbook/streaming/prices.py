@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook import defaults
-from tillbook.operators.frames import union_all
-from tillbook.operators.joins import matching, skew_join, unseen
-from tillbook.operators.ordered import Ordered
+from tillbook.operators.batches import Batch
+from tillbook.operators.frames import union_all, with_unique_ids
 from tillbook.operators.ranking import latest_per_key
 from tillbook.plans.upkeep.catalog import apply_product_updates
 from tillbook.plans.upkeep.prices import is_price_change, opening_prices, price_steps, run_timestamp
@@ -39,39 +38,38 @@ def follow_price_updates(
     warehouse: Warehouse, updates: DataFrame, run_time: datetime | None = None
 ) -> DataStreamWriter:
     """Keep `live_price_history` current, starting from the catalogue as it is when the first batch comes."""
-    return follow(
-        warehouse,
-        "price_updates",
-        updates,
-        partial(audit_price_updates, run_time=run_time),
-        creates=[SEEN_UPDATES, LIVE_PRICE_HISTORY],
-    )
+    apply = partial(audit_price_updates, run_time=run_time)
+    return follow(warehouse, "price_updates", updates, apply, creates=[SEEN_UPDATES, LIVE_PRICE_HISTORY])
 
 
 def audit_price_updates(tx: Transaction, batch: DataFrame, run_time: datetime | None = None) -> None:
     """Work out each product's history again from its earliest new update on, and store what that changes."""
     if not tx.has(OPENING_PRICES):
-        tx.replace(OPENING_PRICES, opening_prices(tx.read(PRODUCT)))
+        tx.replace(OPENING_PRICES, opening_prices(tx.start.read(PRODUCT)))
     fresh = _remember(tx, batch.withColumn("ts", F.coalesce("ts", run_timestamp(run_time))))
 
-    earliest = fresh.groupBy("product_id").agg(F.min("seq").alias("earliest"))
-    seen = skew_join(tx.read(SEEN_UPDATES), earliest, ["product_id"])
+    if not fresh.size:
+        return
+
+    earliest = fresh.derive(fresh.rows.groupBy("product_id").agg(F.min("seq").alias("earliest")))
+    seen = earliest.join_to(tx.read(SEEN_UPDATES), ["product_id"])
     is_settled = F.col("seq") < F.col("earliest")
-    settled = union_all([seen.where(is_settled), matching(tx.read(OPENING_PRICES), fresh, ["product_id"])])
+    settled = union_all([seen.where(is_settled), fresh.find_in(tx.read(OPENING_PRICES), ["product_id"])])
     opening = latest_per_key(settled, ["product_id"]).select(*OPENING_PRICES.columns)
     steps = price_steps(opening, seen.where(~is_settled)).rows.withColumn("old_price", F.col("before.price"))
 
-    may_be_stored = F.col("history_id") < fresh.agg(F.min("history_id")).scalar()
+    first_id, last_id = fresh.spans["history_id"]
+    may_be_stored = F.col("history_id") < first_id
     tx.upsert(LIVE_PRICE_HISTORY, steps.where(is_price_change() | may_be_stored), remove=~is_price_change())
+    tx.notes[SEEN_UPDATES.name] = last_id
 
 
-def _remember(tx: Transaction, batch: DataFrame) -> DataFrame:
-    n_seen = tx.notes.get(SEEN_UPDATES.name, 0)
-    new = unseen(batch.select("seq", "ts", "product_id", "new_price"), tx.read(SEEN_UPDATES))
-    fresh = materialize(Ordered.of(new, ["seq"]).number("history_id", n_seen + 1).rows)
+def _remember(tx: Transaction, updates: DataFrame) -> Batch:
+    """Store the updates that have not been seen yet, each with an id above all earlier ones."""
+    new = Batch.of(updates.select("seq", "ts", "product_id", "new_price")).unseen(tx.read(SEEN_UPDATES))
+    fresh = materialize(with_unique_ids(new, "history_id", ["seq"], after=tx.notes.get(SEEN_UPDATES.name, 0)))
     tx.append(SEEN_UPDATES, fresh)
-    tx.notes[SEEN_UPDATES.name] = n_seen + fresh.count()
-    return fresh
+    return Batch.of(fresh)
 
 
 def stream_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +82,8 @@ def stream_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_history(
     spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME
 ) -> DataFrame:
-    """The price audit once the update feed has streamed through it."""
+    """The price audit once the update feed has streamed through it: that of `price_history`, ids aside."""
     warehouse = adopt_tables(spark, data_dir)
     catch_up(follow_price_updates(warehouse, replay_feed(spark, data_dir, PRODUCT_UPDATES), run_time))
-    return warehouse.read(LIVE_PRICE_HISTORY).select(
-        "seq", "history_id", "product_id", "old_price", "new_price", "ts"
-    )
+    history = warehouse.read(LIVE_PRICE_HISTORY)
+    return history.select("seq", "history_id", "product_id", "old_price", "new_price", "ts")

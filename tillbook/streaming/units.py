@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.functions.money import unit_sum
 from tillbook.functions.parsing import is_blank, parse_id
-from tillbook.operators.joins import matching, within_range
+from tillbook.operators.batches import Batch
 from tillbook.plans.ingest.cleanse import roll_up_units
 from tillbook.schemas import RAW_ORDERLINES, Table
 from tillbook.session import side_by_side
@@ -37,10 +37,9 @@ def add_unit_rows(tx: Transaction, batch: DataFrame) -> None:
     """Add a batch's units to the quantities of the lines it names."""
 
     def count() -> None:
-        added = materialize(roll_up_units(batch))
-        stored = matching(within_range(tx.read(UNIT_COUNTS), added, "order_id"), added, UNIT_COUNTS.key)
-        lines = added.unionByName(stored).groupBy(*UNIT_COUNTS.key).agg(F.sum("quantity").alias("quantity"))
-        tx.upsert(UNIT_COUNTS, lines)
+        added = Batch.of(materialize(roll_up_units(batch)))
+        lines = added.rows.unionByName(added.find_in(tx.read(UNIT_COUNTS), UNIT_COUNTS.key))
+        tx.upsert(UNIT_COUNTS, lines.groupBy(*UNIT_COUNTS.key).agg(F.sum("quantity").alias("quantity")))
 
     def set_aside() -> None:
         reason = F.when(is_blank("order_id") | is_blank("product_id"), "blank_id").otherwise("bad_id")
