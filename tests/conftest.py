@@ -12,11 +12,11 @@ from tillbook.sources.warehouse import Warehouse
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

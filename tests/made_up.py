@@ -40,7 +40,10 @@ CORNER_DELIVERY = {
 # What that delivery loads as.
 CORNER_SHOP = {
     schemas.CITY: [
-        (501, "Holtsville", "NY"), (73301, "Austin", "TX"), (74001, "TXVILLE", "OK"), (99999, "Nowhere", None)
+        (501, "Holtsville", "NY"),
+        (73301, "Austin", "TX"),
+        (74001, "TXVILLE", "OK"),
+        (99999, "Nowhere", None),
     ],
     schemas.CUSTOMER: [
         (2, "Ana", "Ruiz", "ana@example.com", "1 Oak St", "4B", None, date(1990, 3, 7), 73301),
@@ -64,7 +67,13 @@ CORNER_SHOP = {
         (105, None, None, 10),
     ],
     schemas.ORDERLINE: [
-        (100, 1, 1), (100, 2, 1), (101, 1, 2), (102, 1, 1), (102, 3, 1), (103, 2, 1), (105, 2, 1)
+        (100, 1, 1),
+        (100, 2, 1),
+        (101, 1, 2),
+        (102, 1, 1),
+        (102, 3, 1),
+        (103, 2, 1),
+        (105, 2, 1),
     ],
 }
 
@@ -205,7 +214,11 @@ def _delivery(rng):
             "00/00/0000",
         ]
         timed = [
-            "2024-01-02 23:59:59", "1/2/2024 24:00:00", "2024-01-02T10:00:00", "2024-01-02\r", "2024-01-02\n"
+            "2024-01-02 23:59:59",
+            "1/2/2024 24:00:00",
+            "2024-01-02T10:00:00",
+            "2024-01-02\r",
+            "2024-01-02\n",
         ]
         return mostly(rng.choice(["2024-01-05", "02/03/2024", *odd, *timed]))
 
@@ -258,7 +271,10 @@ def _branch_lines(rng):
     def order():
         items = some(lambda: {"Product ID": 1, "Quantity": pick([2, None]), "Product Name": pick(_NAMES)})
         return {
-            "Order Total": money(), "Order Date": pick(["2024-01-05", None]), "Items": items, "extra": [1]
+            "Order Total": money(),
+            "Order Date": pick(["2024-01-05", None]),
+            "Items": items,
+            "extra": [1],
         }
 
     def product():
@@ -279,7 +295,15 @@ def _branch_lines(rng):
         collection = pick(list(makers))
         doc = json.dumps(makers[collection]())
         spoiled = [
-            doc[:-1], doc[: len(doc) // 2], doc + doc, f"{doc},{doc}", f"[{doc}]", "null", "", None, "{}"
+            doc[:-1],
+            doc[: len(doc) // 2],
+            doc + doc,
+            f"{doc},{doc}",
+            f"[{doc}]",
+            "null",
+            "",
+            None,
+            "{}",
         ]
         lines.append((line_id, _skewed(rng, range(40)), collection, pick([doc] * 30 + spoiled)))
     return lines

@@ -1,9 +1,7 @@
 """Helpers for comparing results."""
 
-import io
 import json
 from collections import Counter
-from contextlib import redirect_stdout
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -59,6 +57,5 @@ def exported_documents(folder):
 
 
 def plan_of(frame):
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    """What `explain("formatted")` prints. Capturing that would not be safe while other tests run."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")

@@ -11,7 +11,23 @@ from tillbook.sources.csv_files import read_csv, write_csv
 
 PAIR = Table("pair", "a string, b string")
 ON_ONE_LINE = [
-    " a ", "007", '"', '""', 'a"b', '",', "\\", '\\"', "a,b", "\t", "#c", "\\N", " ", "😀", " ", "", None
+    " a ",
+    "007",
+    '"',
+    '""',
+    'a"b',
+    '",',
+    "\\",
+    '\\"',
+    "a,b",
+    "\t",
+    "#c",
+    "\\N",
+    " ",
+    "😀",
+    " ",
+    "",
+    None,
 ]
 WITH_BREAKS = [*ON_ONE_LINE, "a\nb", "a\r\nb", "x\r", "\r", "\n", "\n\n", '",\n"', '\n"\n']
 
@@ -44,6 +60,11 @@ def test_mixed_endings_and_a_row_that_looks_like_the_header(spark, tmp_path, las
     assert rows(read_csv(spark, str(tmp_path / "mixed.csv"), PAIR)) == [("1", "2"), ("3", last), ("a", "b")]
 
 
+def test_a_marker_can_stand_for_null(spark, tmp_path):
+    (tmp_path / "dump.csv").write_text("a,b\n\\N,\\No\n")
+    assert rows(read_csv(spark, str(tmp_path / "dump.csv"), PAIR, null_text="\\N")) == [(None, "\\No")]
+
+
 def test_a_quote_that_never_closes_fails_the_read(spark, tmp_path):
     (tmp_path / "open.csv").write_text('a,b\n1,2\n3,"cut\n5,6\n')
     with pytest.raises(Exception, match="Unbalanced quote in .*open.csv, line 3"):

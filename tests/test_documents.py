@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows, exported_documents, plan_of, rows
 from tillbook import defaults
+from tillbook.operators.frames import literal_rows
 from tillbook.plans.documents import branch_files, build, export, flatten, questions
 from tillbook.plans.documents import refresh as refresh_module
 from tillbook.plans.documents.changed_customers import store_customer_collection, update_customer_collection
@@ -66,16 +67,20 @@ def test_exports_spell_keys_exactly_and_write_out_nulls_and_empty_arrays(publish
         exported_documents(export_folder(published, shape)) for shape in KINDS
     )
     assert {"ProductID": 4, "currentPrice": "10.00", "productName": "Rug", "customers": []} in products
-    assert {"CustomerID": 11, "Customer Name": None} in next(
-        p for p in products if p["ProductID"] == 2
-    )["customers"]
+    (lamp_buyers,) = [product["customers"] for product in products if product["ProductID"] == 2]
+    assert {"CustomerID": 11, "Customer Name": None} in lamp_buyers
     label = {
-        "customer_name": None, "printed_address_1": "3 Ash St", "printed_address_2": "Holtsville, NY   00501"
+        "customer_name": None,
+        "printed_address_1": "3 Ash St",
+        "printed_address_2": "Holtsville, NY   00501",
     }
     lamp = 'Lamp, 12" shade'
     items = [{"Product ID": 2, "Quantity": 1, "Product Name": lamp}]
     order = {
-        "Order Total": "19.99", "Order Date": "2024-02-02", "Shipping Date": "2024-02-03", "Items": items
+        "Order Total": "19.99",
+        "Order Date": "2024-02-02",
+        "Shipping Date": "2024-02-03",
+        "Items": items,
     }
     assert {"_id": 11, **label, "Orders": [order]} in customers
     stop = {
@@ -131,12 +136,11 @@ def test_the_id_can_be_left_out(corner):
 
 def test_answers_do_not_depend_on_paging(paged, awkward_dir):
     products, customers, manifests, demand = (paged.read(shape.stored) for shape in KINDS)
+    recalled = questions.buyers_by_name(customers, defaults.RECALLED_PRODUCT)
     answers = {
         questions.campaign_preview: questions.search_addresses(customers, "TX", limit=10),
         questions.top_customer: questions.best_customers(customers, 1),
-        questions.product_recall: questions.buyers_by_name(
-            customers, defaults.RECALLED_PRODUCT
-        ).drop("customer_id"),
+        questions.product_recall: recalled.drop("customer_id"),
         questions.recalled_product_buyers: questions.buyers_of_products(products, defaults.RECALLED_PRODUCT),
         questions.high_value_orders: questions.suspicious_customers(customers, defaults.FRAUD_THRESHOLD),
         questions.state_shipments: questions.manifest_recipients(manifests, "TX"),
@@ -158,7 +162,9 @@ def test_questions_take_their_parameters(published):
     assert rows(questions.manifest_recipients(manifests, "NY")) == [(date(2024, 2, 3), "NY", 1, None)]
     assert questions.manifest_recipients(manifests, "TX", limit=1).count() == 2
     assert rows(questions.best_product_months(demand, 3), "place", "product_name") == [
-        (1, "Desk"), (2, "Sofa"), (3, "Desk")
+        (1, "Desk"),
+        (2, "Sofa"),
+        (3, "Desk"),
     ]
 
 
@@ -177,6 +183,11 @@ def test_questions_read_only_the_fields_they_need(published):
         assert scans and not any(field in scan for scan in scans)
 
 
+def test_a_projection_spares_the_work_for_the_other_fields(awkward_shop):
+    assert "pos_orderline" not in plan_of(build.manifest_documents(awkward_shop, only=["customer_name"]))
+    assert "collect_list" not in plan_of(build.demand_documents(awkward_shop, only=["total_revenue"]))
+
+
 def test_a_refresh_replaces_collections_whole_or_not_at_all(corner, monkeypatch):
     refresh(corner)
     with corner.transaction() as tx:
@@ -190,10 +201,25 @@ def test_a_refresh_replaces_collections_whole_or_not_at_all(corner, monkeypatch)
     refresh(corner)
     assert rows(corner.read(PRODUCT_DOCUMENTS.stored), "ProductID") == [(1,), (2,), (3,)]
     assert [run.outcome for run in read_run_log(corner).orderBy("started").collect()] == [
-        "succeeded", "failed", "succeeded"
+        "succeeded",
+        "failed",
+        "succeeded",
     ]
 
 
+def test_tables_may_change_while_a_refresh_runs(corner, monkeypatch):
+    import_collections = refresh_module.import_collections
+
+    def import_after_a_change(tx):
+        with corner.transaction() as other:
+            other.replace(PRODUCT, other.read(PRODUCT).where("product_id < 4"))
+        import_collections(tx)
+
+    monkeypatch.setattr(refresh_module, "import_collections", import_after_a_change)
+    refresh(corner)
+    assert (corner.read(PRODUCT).count(), corner.read(PRODUCT_DOCUMENTS.stored).count()) == (3, 4)
+
+
 def test_updated_customers_equal_a_rebuild_and_a_rerun_changes_none(spark, awkward_dir):
     warehouse = adopt_tables(spark, awkward_dir)
     feeds = [read_table(spark, awkward_dir, feed) for feed in (LINE_CHANGES, PRODUCT_UPDATES)]
@@ -210,12 +236,9 @@ def test_price_changes_that_cancel_out_leave_an_order_alone(spark, corner):
     updates = [(1, None, 1, "Desk", Decimal("4501.00"), 5), (2, None, 3, "Sofa", Decimal("8999.01"), 0)]
     with corner.transaction() as tx:
         store_customer_collection(tx)
-        feeds = spark.createDataFrame([], LINE_CHANGES.ddl), spark.createDataFrame(
-            updates, PRODUCT_UPDATES.ddl
-        )
-        assert rows(
-            update_customer_collection(tx, *feeds), "customer_id", "changed_orders"
-        ) == [(2, 1), (10, 1)]
+        feeds = spark.createDataFrame([], LINE_CHANGES.ddl), literal_rows(spark, updates, PRODUCT_UPDATES.ddl)
+        changed = update_customer_collection(tx, *feeds)
+        assert rows(changed, "customer_id", "changed_orders") == [(2, 1), (10, 1)]
 
 
 def test_an_import_quarantines_raw_text_and_replaces_the_last_one(spark, warehouse):

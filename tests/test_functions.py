@@ -14,12 +14,10 @@ SHAPE = "name string, price decimal(6,2), day date, lines array<struct<n: int>>"
 CASES = {
     parsing.parse_id: {" 007 ": 7, str(2**63 - 1): 2**63 - 1, "0" * 30 + "1": 1}
     | dict.fromkeys([str(2**63), "-1", "+1", "1.0", "1\t", "1\n", "٣", "", None]),
-    parsing.parse_quantity: {" -4 ": -4, "+2147483647": 2**31 - 1} | dict.fromkeys(
-        ["2147483648", "1,000", "1.5"]
-    ),
-    parsing.parse_zip: {
-        "501": 501, " 00501-0417": 501, "123456": 12345, "0": 0
-    } | dict.fromkeys(["12 45", "n/a", " "]),
+    parsing.parse_quantity: {" -4 ": -4, "+2147483647": 2**31 - 1}
+    | dict.fromkeys(["2147483648", "1,000", "1.5"]),
+    parsing.parse_zip: {"501": 501, " 00501-0417": 501, "123456": 12345, "0": 0}
+    | dict.fromkeys(["12 45", "n/a", " "]),
     parsing.parse_price: {
         "$ 1,299.5": Decimal("1299.50"),
         "19.995": Decimal("20.00"),
@@ -29,7 +27,9 @@ CASES = {
     }
     | dict.fromkeys(["9999.995", "1e2", ".", "$", "1.2.3", "€5", "9" * 50]),
     parsing.parse_birthdate: {
-        " 3/7/1990 ": date(1990, 3, 7), "1985-2-1": date(1985, 2, 1), "0001-01-01": date.min
+        " 3/7/1990 ": date(1990, 3, 7),
+        "1985-2-1": date(1985, 2, 1),
+        "0001-01-01": date.min,
     }
     | dict.fromkeys(["0000-00-00", "0000-01-01", "2/30/1990", "4/5/88", "1990-03-07 00:00:00", "19900307"]),
     parsing.parse_order_date: {"2/29/2024 23:59:59": date(2024, 2, 29), "2024-01-05": date(2024, 1, 5)}

@@ -1,19 +1,26 @@
 """Loading deliveries. The faulty rows are made up for the tests."""
 
 import json
-from dataclasses import replace
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
 
 from tests.made_up import CORNER_SHOP, write_delivery
-from tests.support import local_path, rows
+from tests.support import assert_same_rows, local_path, rows
 from tillbook.plans.ingest import first_run as first_run_module
 from tillbook.plans.ingest.first_run import first_run
+from tillbook.plans.ingest.impact import load_fault_impact
 from tillbook.plans.ingest.integrity import check_constraints
-from tillbook.plans.ingest.load import LOAD_QUARANTINE, LOAD_VIOLATIONS, load_delivery, load_strict
+from tillbook.plans.ingest.load import (
+    LOAD_QUARANTINE,
+    LOAD_VIOLATIONS,
+    judge_delivery,
+    load_delivery,
+    load_strict,
+)
 from tillbook.plans.upkeep.buyers import read_buyer_summary, store_buyer_summary
-from tillbook.schemas import CUSTOMER_DOCUMENTS, PRICE_HISTORY
+from tillbook.schemas import CUSTOMER_DOCUMENTS, PARENTS, PRICE_HISTORY
 from tillbook.sources.delivery import Delivery
 from tillbook.sources.run_log import read_run_log
 from tillbook.sources.tables import Shop
@@ -28,8 +35,8 @@ def assert_is_corner_shop(warehouse):
 def test_a_strict_load_publishes_a_sound_delivery_and_leaves_no_staging(warehouse, tmp_path, monkeypatch):
     staged, read = [], Delivery.from_csv
 
-    def remember(spark, folder):
-        delivery = read(spark, folder)
+    def remember(*source):
+        delivery = read(*source)
         staged.extend(file for table in delivery for file in table.inputFiles())
         return delivery
 
@@ -82,6 +89,25 @@ def test_faults_cascade_into_quarantine(warehouse, tmp_path):
     ]
 
 
+def test_losses_are_traced_to_their_first_fault(spark, awkward_dir):
+    judged = judge_delivery(Delivery.from_folder(spark, awkward_dir))
+    customers, orders, lines = (judged[name].where("verdict = 'orphan'").collect() for name in PARENTS)
+    causes = {("customer", row.customer_id): ("city", row.zip) for row in customers}
+    causes |= {("orders", row.order_id): ("customer", row.customer_id) for row in orders}
+    for row in lines:
+        lacks_product = "product" in row.reason
+        causes["orderline", row] = ("product", row.product_id) if lacks_product else ("orders", row.order_id)
+
+    losses = defaultdict(Counter)
+    for (table_name, _), fault in causes.items():
+        while fault in causes:
+            fault = causes[fault]
+        losses[fault][table_name] += 1
+    assert {table_name for table_name, _ in losses} == {"city", "customer", "orders", "product"}
+    expected = [(*fault, *(lost[name] for name in PARENTS)) for fault, lost in losses.items()]
+    assert_same_rows(load_fault_impact(spark, awkward_dir), expected)
+
+
 def test_a_reload_keeps_every_constraint_and_rebuilds_what_is_derived(spark, corner, awkward_dir):
     with corner.transaction() as tx:
         store_buyer_summary(tx)
@@ -96,11 +122,12 @@ def test_a_reload_keeps_every_constraint_and_rebuilds_what_is_derived(spark, cor
 
 def test_broken_constraints_are_counted(corner):
     shop = Shop.from_snapshot(corner.snapshot())
-    damaged = replace(
-        shop, city=shop.city.union(shop.city.where("zip = 501")), product=shop.product.where("product_id > 1")
+    damaged = shop.with_tables(
+        city=shop.city.union(shop.city.where("zip = 501")), product=shop.product.where("product_id > 1")
     )
     assert rows(check_constraints(damaged).where("broken_rows > 0")) == [
-        ("city", "primary key", 5, 2), ("orderline", "refers to product", 7, 3)
+        ("city", "primary key", 5, 2),
+        ("orderline", "refers to product", 7, 3),
     ]
 
 

@@ -2,8 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
-from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -28,7 +27,7 @@ def columns(frame, *names):
 
 
 def reported(folder):
-    (figure,) = json.loads((folder / "quality.json").read_text())
+    figure = json.loads((folder / "quality.json").read_text())
     assert figure["met"]
     return figure["value"], figure["bar"]
 
@@ -71,7 +70,7 @@ def test_the_forecast_beats_last_month_without_seeing_the_latest(spark, shop, me
 
     latest = shop.orders.where(F.date_format("date_placed", "yyyy-MM") == result.first().month)
     thinned = shop.orderline.join(latest.where("order_id % 2 = 0"), "order_id", "left_anti")
-    blind = forecast.forecast_latest_month(replace(shop, orderline=thinned), ModelFolder(spark)).rows
+    blind = forecast.forecast_latest_month(shop.with_tables(orderline=thinned), ModelFolder(spark)).rows
     assert_same_rows(
         blind.select("product_id", "forecast_units"), rows(result, "product_id", "forecast_units")
     )
@@ -106,7 +105,8 @@ def test_repeat_purchases_are_ranked_well_without_seeing_later_orders(spark, sho
     assert area >= 0.85 and reported(tmp_path) == pytest.approx((area, 0.85))
 
     anonymous = shop.orders.withColumn("customer_id", F.when(~is_after_cutoff(shop), F.col("customer_id")))
-    blind = repeat_purchase.predict_repeat_purchases(replace(shop, orders=anonymous), ModelFolder(spark)).rows
+    without_future = shop.with_tables(orders=anonymous)
+    blind = repeat_purchase.predict_repeat_purchases(without_future, ModelFolder(spark)).rows
     assert columns(blind, "customer_id", "probability") == pytest.approx(
         columns(result, "customer_id", "probability")
     )
@@ -128,7 +128,7 @@ def test_shipping_times_beat_the_median_without_seeing_later_shipments(spark, sh
     delayed = shop.orders.withColumn(
         "date_shipped", F.date_add("date_shipped", is_after_cutoff(shop).cast("int"))
     )
-    blind = shipping_time.predict_shipping_times(replace(shop, orders=delayed), ModelFolder(spark)).rows
+    blind = shipping_time.predict_shipping_times(shop.with_tables(orders=delayed), ModelFolder(spark)).rows
     assert_same_rows(
         blind.join(result, "order_id", "left_semi").drop("actual_days"), rows(result.drop("actual_days"))
     )
@@ -154,7 +154,7 @@ def test_planted_orders_rank_high_although_they_are_under_the_fixed_threshold(sp
     planted = [row.order_id for row in modest.orderBy(F.xxhash64("order_id")).take(20)]
     quantity = F.col("quantity") * F.when(F.col("order_id").isin(planted), 30).otherwise(1)
     scored = fraud.score_orders(
-        replace(shop, orderline=shop.orderline.withColumn("quantity", quantity)), ModelFolder(spark)
+        shop.with_tables(orderline=shop.orderline.withColumn("quantity", quantity)), ModelFolder(spark)
     )
 
     ranked = rows(scored, "place", "order_id", "order_total", "stands_out")
@@ -171,7 +171,7 @@ def test_an_order_is_judged_by_its_own_customer(spark, corner):
         "4L AS product_id",
         "int(if(order_id BETWEEN 30 AND 58, 1, 40) + order_id % 2) AS quantity",
     )
-    shop = replace(Shop.from_snapshot(corner.snapshot()), orders=orders, orderline=lines)
+    shop = Shop.from_snapshot(corner.snapshot()).with_tables(orders=orders, orderline=lines)
     assert fraud.score_orders(shop, ModelFolder(spark)).where("place = 1").first().order_id == 59
 
 
@@ -190,6 +190,24 @@ def test_outputs_are_finite_on_awkward_tables(spark, awkward_dir, query, output)
     assert np.isfinite(values).all() and values.min() >= 0
 
 
-def test_too_short_a_history_is_refused(spark, corner_dir):
-    with pytest.raises(ValueError, match="too short"):
-        repeat_purchase.repeat_purchase_model(spark, corner_dir)
+def test_one_freak_month_does_not_spoil_the_forecast(spark, shop):
+    # Made-up mishap: a third of all orders are keyed in under one day.
+    placed = F.when(F.col("order_id") % 3 == 0, date(2024, 3, 5)).otherwise(F.col("date_placed"))
+    misdated = shop.with_tables(orders=shop.orders.withColumn("date_placed", placed))
+    assert forecast.forecast_latest_month(misdated, ModelFolder(spark)).quality.met
+
+
+def test_a_history_too_short_to_learn_from_gives_the_prior_and_says_so(spark, corner, caplog):
+    shop = Shop.from_snapshot(corner.snapshot())
+    placed = F.when(F.col("order_id") < 102, date(2024, 1, 5)).otherwise(date(2024, 9, 1))
+    orders = shop.orders.withColumns({"date_placed": placed, "date_shipped": F.date_add(placed, 3)})
+    young = shop.with_tables(orders=orders)
+
+    repeats = repeat_purchase.predict_repeat_purchases(young, ModelFolder(spark))
+    assert rows(repeats.rows, "customer_id", "probability") == [(2, 0.5), (10, 0.5)]
+    assert not repeats.quality.met and "too short" in caplog.text
+    shipping = shipping_time.predict_shipping_times(young, ModelFolder(spark))
+    assert rows(shipping.rows, "predicted_days") == [(3.0,)] * 4
+    assert rows(forecast.forecast_latest_month(young, ModelFolder(spark)).rows, "product_id") == [(1,), (2,)]
+    alike = young.with_tables(orders=orders.where("customer_id = 2"))
+    assert rows(segments.segment_customers(alike, ModelFolder(spark)).rows, "segment") == [(1,)]

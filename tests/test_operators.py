@@ -70,9 +70,8 @@ def test_skew_join_splits_a_hot_key_next_to_an_aggregation(spark, configure):
     )
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000)
     facts = spark.range(0, 60_000, numPartitions=12).withColumn("key", key)
-    joined = skew_join(
-        facts, facts.groupBy("key").agg(F.max("id").alias("last")), ["key"]
-    ).where("id <= last")
+    last_ids = facts.groupBy("key").agg(F.max("id").alias("last"))
+    joined = skew_join(facts, last_ids, ["key"]).where("id <= last")
     assert joined.count() == 60_000
     assert largest_partition(joined) < 10_000
 
@@ -89,7 +88,7 @@ def test_salting_spreads_a_hot_key_and_null_keys_without_adaptive_execution(spar
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 1000 END AS key"
     facts = spark.range(900_000).selectExpr("id", key)
     dimension = spark.range(900).selectExpr("id AS key", "-id AS v")
-    salted = salted_join(facts, dimension, "key", how, salt="id", table=facts)
+    salted = salted_join(facts, dimension, ["key"], how, salt=["id"])
     checksum = F.count("*"), F.bit_xor(F.xxhash64("id", "key", "v"))
     assert salted.agg(*checksum).first() == facts.join(dimension, "key", how).agg(*checksum).first()
     assert largest_partition(salted) < 100_000

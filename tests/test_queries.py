@@ -1,21 +1,61 @@
-"""Every query that has a plain SQL statement of its result is held to it."""
+"""Every query that has a plain SQL statement of its result is held to it, in three settings.
+
+    samples   the sample tables
+    awkward   made-up tables full of nulls, ties and hot keys, in a time zone that is not UTC
+    as_large  the same tables, sent down the paths that only large data takes: salted and never broadcast
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_matches_sql, plan_of
+from tillbook.operators import batches, joins
 from tillbook.queries import all_queries, plain_sql
 
 EXACT = {name: query for name, query in all_queries().items() if plain_sql(query)}
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+SETTINGS = {
+    "samples": {},
+    "awkward": {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "7",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    },
+    "as_large": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"},
+}
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_tables(spark, small_dir, name):
-    result = EXACT[name](spark, small_dir)
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan_of(result)]
-    assert_matches_sql(result, small_dir, plain_sql(EXACT[name]))
+def check(query, session, data_dir):
+    result = query(session, data_dir)
+    plan = plan_of(result)
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    assert_matches_sql(result, data_dir, plain_sql(query))
+
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def checks(request, spark):
+    """Starts the selected checks of one setting together, as one small query leaves most cores idle."""
+    session = spark.newSession()
+    for key, value in SETTINGS[request.param].items():
+        session.conf.set(key, value)
+    data_dir = request.getfixturevalue("small_dir" if request.param == "samples" else "awkward_dir")
+    selected = [test.callspec.params for test in request.session.items if "checks" in test.fixturenames]
+    names = [params["name"] for params in selected if params["checks"] == request.param]
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
+        if request.param == "as_large":
+            patch.setattr(batches, "MAX_BROADCAST_ROWS", 0)
+            patch.setattr(joins, "ROWS_PER_SALT", 8)
+            patch.setattr(joins, "COUNTING_STEP", 2)
+        yield {name: pool.submit(check, EXACT[name], session, data_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_tables(spark, awkward_dir, many_partitions, name):
-    assert_matches_sql(EXACT[name](spark, awkward_dir), awkward_dir, plain_sql(EXACT[name]))
+def test_a_query_equals_its_sql(checks, name):
+    checks[name].result()
+
+
+def test_helpers_that_need_more_arguments_are_not_queries():
+    assert "replay_feed" not in all_queries()

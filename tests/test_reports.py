@@ -30,7 +30,8 @@ def test_one_month_can_be_read_alone_and_emptied_months_disappear(corner):
         tx.replace(ORDERLINE, tx.read(ORDERLINE).where("order_id < 102"))
         sales.store_monthly_sales(tx)
     assert rows(corner.read(sales.MONTHLY_SALES), "month", "product_id", "revenue_rank") == [
-        ("2024-01", 1, 1), ("2024-01", 2, 2)
+        ("2024-01", 1, 1),
+        ("2024-01", 2, 2),
     ]
 
 

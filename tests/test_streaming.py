@@ -19,10 +19,14 @@ JOBS = {
     units.stream_orderline_rollup: (units.follow_unit_rows, [RAW_ORDERLINES], units.UNIT_COUNTS),
     alerts.stream_recall_alerts: (alerts.follow_recall, [LINE_CHANGES], alerts.RECALL_ALERTS),
     activity.stream_order_edit_sessions: (
-        activity.follow_edit_sessions, [LINE_CHANGES], activity.EDIT_SESSIONS
+        activity.follow_edit_sessions,
+        [LINE_CHANGES],
+        activity.EDIT_SESSIONS,
     ),
     activity.stream_refresh_windows: (
-        activity.follow_refresh_windows, [LINE_CHANGES, PRODUCT_UPDATES], activity.REFRESH_WINDOWS
+        activity.follow_refresh_windows,
+        [LINE_CHANGES, PRODUCT_UPDATES],
+        activity.REFRESH_WINDOWS,
     ),
 }
 
@@ -33,11 +37,8 @@ def run_with_a_crash(warehouse, follow_job, feeds, folder):
     for part in range(2):
         for feed in feeds:
             made_up.write_parquet(folder / feed.name / f"{part}.parquet", feed, tables[feed][part::2])
-        catch_up(
-            follow_job(
-                warehouse, *(read_feed(warehouse.spark, str(folder / feed.name), feed) for feed in feeds)
-            )
-        )
+        streams = [read_feed(warehouse.spark, str(folder / feed.name), feed) for feed in feeds]
+        catch_up(follow_job(warehouse, *streams))
         if part == 0:
             markers = list(local_path(warehouse.root).glob("checkpoints/*/commits/*"))
             assert markers
@@ -81,17 +82,25 @@ def test_a_batch_that_fails_halfway_is_applied_whole_on_restart(spark, warehouse
     assert rows(warehouse.read(units.REJECTED_UNITS)) == [("1", " ", "blank_id"), ("x", "2", "bad_id")]
 
 
+def test_a_batch_of_csv_files_is_tried_again_after_a_conflict(spark, warehouse, tmp_path):
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed/till.csv").write_text('Order,Product\n1,2\n"01",2\n')
+    stream, attempts = read_feed(spark, str(tmp_path / "feed"), RAW_ORDERLINES, file_format="csv"), []
+
+    def add_beside_a_rival(tx, batch):
+        units.add_unit_rows(tx, batch)
+        if not attempts:
+            with warehouse.transaction() as rival:
+                units.add_unit_rows(rival, batch.limit(1))
+        attempts.append(tx)
+
+    catch_up(follow(warehouse, "unit_rows", stream, add_beside_a_rival, creates=[units.UNIT_COUNTS]))
+    assert len(attempts) == 2 and rows(warehouse.read(units.UNIT_COUNTS)) == [(1, 2, 3)]
+
+
 def test_a_replay_delivers_every_row_in_several_batches(spark, warehouse, awkward_dir):
-    sizes = []
-    catch_up(
-        follow(
-            warehouse,
-            "count",
-            replay_feed(spark, awkward_dir, LINE_CHANGES),
-            lambda _,
-            batch: sizes.append(batch.count()),
-        )
-    )
+    sizes, stream = [], replay_feed(spark, awkward_dir, LINE_CHANGES)
+    catch_up(follow(warehouse, "count", stream, lambda _, batch: sizes.append(batch.count())))
     assert len(sizes) == 3 and sum(sizes) == len(made_up.awkward_tables(seed=1)[LINE_CHANGES])
 
 

@@ -11,9 +11,10 @@ from tillbook.schemas import Table
 from tillbook.session import side_by_side
 from tillbook.sources import warehouse as warehouse_module
 from tillbook.sources.scratch import materialize, scratch_path, scratch_scope
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import Warehouse, WriteConflict
 
 STOCK = Table("stock", "item bigint, units int", key=("item",))
+COPY = Table("stock_copy", STOCK.ddl)
 
 
 def stock(tx, *items):
@@ -46,13 +47,30 @@ def test_a_failed_transaction_leaves_no_trace(stocked):
 
 
 def test_the_slower_of_two_writers_is_refused(spark, stocked):
-    with pytest.raises(FileExistsError), stocked.transaction() as slow:
+    with pytest.raises(WriteConflict), stocked.transaction() as slow:
         slow.replace(STOCK, stock(slow, (8, 80)))
         with Warehouse(spark, str(stocked.root)).transaction() as fast:
             fast.replace(STOCK, stock(fast, (9, 90)))
     assert rows(stocked.read(STOCK)) == [(9, 90)]
 
 
+def test_a_table_is_not_derived_from_one_that_has_changed_meanwhile(stocked):
+    with pytest.raises(WriteConflict), stocked.transaction() as slow:
+        slow.replace(COPY, slow.read(STOCK))
+        with stocked.transaction() as fast:
+            fast.upsert(STOCK, stock(fast, (9, 90)))
+    assert not stocked.snapshot().has(COPY)
+
+
+def test_writers_of_different_tables_both_commit(stocked):
+    with stocked.transaction() as slow:
+        slow.replace(COPY, slow.start.read(STOCK))
+        with stocked.transaction() as fast:
+            fast.upsert(STOCK, stock(fast, (9, 90)))
+        assert stocked.superseded_folders(keep_versions=1) == []
+    assert (stocked.read(COPY).count(), stocked.read(STOCK).count()) == (3, 4)
+
+
 def test_upserts_survive_merging_and_compaction(stocked, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 3)
     for change in ([(1, 11), (1, 12), (2, None)], [(4, 40), (3, None)], [(3, 31)], [(4, None)]):

@@ -33,6 +33,7 @@ from tillbook.schemas import (
     MANIFEST_DOCUMENTS,
     ORDERLINE,
     PRODUCT,
+    PRODUCT_DOCUMENTS,
     PRODUCT_UPDATES,
     RAW_ORDERLINES,
     RAW_PRODUCTS,
@@ -62,11 +63,11 @@ class DeliveryRefused(Exception):
     """A strict load found errors and published nothing. Its argument is the report."""
 
 
-def _load(warehouse: Warehouse, input_folder: str, strict: bool = False) -> DataFrame:
+def _load(warehouse: Warehouse, input_folder: str, strict: bool = False, null_text: str = "") -> DataFrame:
     """Load a CSV delivery, setting faulty rows aside; with --strict, refuse it if it has any."""
     if not strict:
-        return load_delivery(warehouse, input_folder)
-    published, report = load_strict(warehouse, input_folder)
+        return load_delivery(warehouse, input_folder, null_text)
+    published, report = load_strict(warehouse, input_folder, null_text)
     if not published:
         raise DeliveryRefused(report)
     return report
@@ -144,14 +145,15 @@ def _follow(
     feeds: str,
     every: str | None = None,
     files_per_batch: int | None = None,
+    file_format: str = "parquet",
     product_name: str = defaults.RECALLED_PRODUCT,
 ) -> None:
-    """Stream the Parquet files in FEEDS/<feed name>/: what has arrived, or --every '2 minutes'."""
+    """Stream the files in FEEDS/<feed name>/: what has arrived, or --every '2 minutes'."""
 
     def feed(table: Table) -> DataFrame:
-        return read_feed(warehouse.spark, f"{feeds}/{table.name}", table, files_per_batch)
+        return read_feed(warehouse.spark, f"{feeds}/{table.name}", table, files_per_batch, file_format)
 
-    writer = {
+    jobs = {
         "lines": lambda: lines.follow_line_changes(warehouse, feed(LINE_CHANGES)),
         "catalog": lambda: prices.follow_catalog(warehouse, feed(PRODUCT_UPDATES)),
         "prices": lambda: prices.follow_price_updates(warehouse, feed(PRODUCT_UPDATES)),
@@ -162,7 +164,8 @@ def _follow(
             warehouse, feed(LINE_CHANGES), feed(PRODUCT_UPDATES)
         ),
         "sessions": lambda: activity.follow_edit_sessions(warehouse, feed(LINE_CHANGES)),
-    }[job]()
+    }
+    writer = jobs[job]()
     if every:
         writer.trigger(processingTime=every).start().awaitTermination()
     else:
@@ -171,7 +174,9 @@ def _follow(
 
 def _ask(
     warehouse: Warehouse,
-    question: Literal["address", "best-customers", "recall", "large-orders", "shipments", "best-products"],
+    question: Literal[
+        "address", "best-customers", "recall", "buyers", "large-orders", "shipments", "best-products"
+    ],
     pattern: str = defaults.STATE,
     state: str = defaults.STATE,
     product_name: str = defaults.RECALLED_PRODUCT,
@@ -180,14 +185,16 @@ def _ask(
     limit: int | None = None,
 ) -> DataFrame:
     """Answer a business question from the stored collections."""
-    shape, answer, *settings = {
+    answers = {
         "address": (CUSTOMER_DOCUMENTS, questions.search_addresses, pattern, limit),
         "best-customers": (CUSTOMER_DOCUMENTS, questions.best_customers, k),
         "recall": (CUSTOMER_DOCUMENTS, questions.buyers_by_name, product_name),
+        "buyers": (PRODUCT_DOCUMENTS, questions.buyers_of_products, product_name),
         "large-orders": (CUSTOMER_DOCUMENTS, questions.suspicious_customers, threshold),
         "shipments": (MANIFEST_DOCUMENTS, questions.manifest_recipients, state, limit),
         "best-products": (DEMAND_DOCUMENTS, questions.best_product_months, k),
-    }[question]
+    }
+    shape, answer, *settings = answers[question]
     return answer(warehouse.read(shape.stored), *settings)
 
 
@@ -281,9 +288,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 0, or `REFUSED` for a refused delivery."""
     arguments = vars(build_parser().parse_args(argv))
-    function, output, rows = arguments.pop("function"), arguments.pop(
-        "output", None
-    ), arguments.pop("rows", 0)
+    function = arguments.pop("function")
+    output, rows = arguments.pop("output", None), arguments.pop("rows", 0)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
 

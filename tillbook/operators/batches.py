@@ -47,11 +47,11 @@ class Batch:
             return table.join(F.broadcast(self.rows.select(*on)), list(on), "left_semi")
         return matching(table, self.rows, on)
 
-    def join_to(self, table: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The inner join of `table` with the batch."""
+    def join_to(self, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """`table` joined with the batch, which must be unique on `on`."""
         if self.is_small:
-            return table.join(F.broadcast(self.rows), list(on))
-        return skew_join(table, self.rows, on)
+            return table.join(F.broadcast(self.rows), list(on), how)
+        return skew_join(table, self.rows, on, how)
 
     def look_up(self, *lookups: tuple[DataFrame, Sequence[str]]) -> DataFrame:
         """The batch's rows, left-joined with each (table, key). A key must be unique in its table."""

@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import salted_join
 from tillbook.sources.scratch import materialize
 
 
@@ -18,15 +19,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     for seed in count():
         passes.append(materialize(_merge_targets(edges, seed)))
-        edges = materialize(
-            _between_different_nodes(_rename(_rename(edges, "node", passes[-1]), "neighbour", passes[-1]))
-        )
+        edges = materialize(_between_different_nodes(_rename(edges, passes[-1], "node", "neighbour")))
         if edges.isEmpty():
             break
     components = passes.pop()
     while passes:
-        components = _rename(passes.pop(), "component", components)
-    return materialize(components)
+        components = materialize(_rename(passes.pop(), components, "component"))
+    return components
 
 
 def _between_different_nodes(edges: DataFrame) -> DataFrame:
@@ -35,16 +34,17 @@ def _between_different_nodes(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(
-        *(
-            F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("id"))
-            for end in edges.columns
-        )
-    )
+    ends = (F.expr(f"struct(xxhash64({end}, {seed}) AS rank, {end} AS id)") for end in edges.columns)
+    lower_end = F.least(*ends)
     offers = edges.select(F.explode(F.array("node", "neighbour")).alias("node"), lower_end.alias("target"))
     return offers.groupBy("node").agg(F.min_by("target.id", "target.rank").alias("component"))
 
 
-def _rename(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
-    renamed = rows.join(targets.toDF(column, "_target"), column, "left")
-    return renamed.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
+def _rename(rows: DataFrame, targets: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in `columns` by their targets. A node without one stays."""
+    renamed = rows
+    for column in columns:
+        target = targets.toDF(column, f"new_{column}")
+        renamed = salted_join(renamed, target, [column], "left", salt=rows.columns, source=rows)
+    new_names = {column: F.coalesce(f"new_{column}", column) for column in columns}
+    return renamed.withColumns(new_names).select(*rows.columns)

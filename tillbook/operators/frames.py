@@ -18,6 +18,11 @@ def spread_by(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *key)
 
 
+def spread_in_ranges(rows: DataFrame, *key: str) -> DataFrame:
+    """Like `spread_by`, but rows that agree on the first column stay together unless they are too many."""
+    return rows.repartitionByRange(shuffle_partitions(rows), *key)
+
+
 def with_unique_ids(rows: DataFrame, name: str, key: Sequence[str], after: int = 0) -> DataFrame:
     """Give rows with a unique `key` distinct ids above `after`, with few gaps and without a global sort.
 

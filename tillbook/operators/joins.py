@@ -12,41 +12,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import any_of
 from tillbook.operators.frames import shuffle_partitions, spread_by
 
 TILE_SIZE = 1024
-ROWS_PER_SALT = 16_384
+ROWS_PER_SALT = 4096
 # The sizes of hot keys are estimated from one row in this many.
-_COUNTING_STEP = 128
+COUNTING_STEP = 128
 
 
 def salted_join(
-    rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner", *, salt: str, table: DataFrame
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    salt: Sequence[str],
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to a dimension that is unique on `key`, spreading each hot key by the hash of `salt`.
+    """Join `rows` to a dimension that is unique on `on`, spreading each hot key by the hash of `salt`.
 
-    Hot keys are counted in `table`, the stored table that `rows` come from, and only their dimension rows are
-    copied. The count is an estimate, which can cost balance but never a row.
+    Only the dimension rows of hot keys are copied. Finding them takes a second read of `rows`, or of the
+    stored table that they come from if it is given as `source`.
     """
     if _is_broadcast(dimension):
-        return rows.join(dimension, key, how)
-    partitions = shuffle_partitions(rows)
-    n_salts = F.least(F.ceil(F.col("count") * _COUNTING_STEP / ROWS_PER_SALT), F.lit(partitions))
-    # No more keys than there are partitions can each exceed the share of one partition.
-    hot = F.broadcast(
-        table.where(F.isnotnull(key) & (F.hash(key, salt) % _COUNTING_STEP == 0))
-        .groupBy(key)
-        .count()
-        .orderBy(F.desc("count"), key)
-        .limit(partitions)
-        .select(key, n_salts.alias("_salts"))
-    )
-    salts = F.coalesce("_salts", F.lit(1))
+        return rows.join(dimension, list(on), how)
+    hot, salts = F.broadcast(_hot_keys(source or rows, on, salt)), F.coalesce("_salts", F.lit(1))
     # Null keys match nothing, so they may go anywhere.
-    one_salt = F.pmod(F.xxhash64(salt), F.when(F.isnull(key), partitions).otherwise(salts))
-    salted = rows.join(hot, key, "left").withColumn("_salt", one_salt)
-    copied = dimension.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [key, "_salt"], how).drop("_salt", "_salts")
+    choices = F.when(any_of(map(F.isnull, on)), shuffle_partitions(rows)).otherwise(salts)
+    one_salt, every_salt = F.pmod(F.xxhash64(*salt), choices), F.explode(F.sequence(F.lit(0), salts - 1))
+    salted = rows.join(hot, list(on), "left").withColumn("_salt", one_salt)
+    copied = dimension.join(hot, list(on), "left").withColumn("_salt", every_salt)
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt", "_salts")
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -86,6 +83,24 @@ def join_in_tiles(
     return by_row.join(by_column, [*on, "_row", "_column"]).drop("_row", "_column")
 
 
+def _hot_keys(rows: DataFrame, on: Sequence[str], salt: Sequence[str]) -> DataFrame:
+    """The most frequent keys, with the `_salts` that each needs. A poor estimate costs balance, never a row.
+
+    There are at most as many as there are partitions, since no more can each exceed one partition's share.
+    """
+    partitions = shuffle_partitions(rows)
+    needed = F.ceil(F.col("count") * COUNTING_STEP / ROWS_PER_SALT)
+    return (
+        rows.dropna(subset=list(on))
+        .where(F.hash(*on, *salt) % COUNTING_STEP == 0)
+        .groupBy(*on)
+        .count()
+        .orderBy(F.desc("count"), *on)
+        .limit(partitions)
+        .select(*on, F.least(needed, F.lit(partitions)).alias("_salts"))
+    )
+
+
 def _is_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate for `rows` is within its broadcast threshold."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

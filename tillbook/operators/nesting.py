@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.batches import Batch
 from tillbook.operators.frames import spread_by
 from tillbook.operators.joins import skew_join
 from tillbook.schemas import PAGED
@@ -37,13 +38,12 @@ class Pager:
     def __init__(self, counts: DataFrame, key: Sequence[str], page_size: int):
         self._key = list(key)
         pages = counts.dropna(subset=key).select(*key, F.ceil(F.col("count") / page_size).alias("_pages"))
-        oversized = materialize(pages.where("_pages > 1"))
-        self._oversized = None if oversized.isEmpty() else oversized
+        self._oversized = Batch.of(materialize(pages.where("_pages > 1")))
 
     @property
     def page_key(self) -> list[str]:
         """The columns that identify a page."""
-        return self._key if self._oversized is None else [*self._key, _PAGE]
+        return [*self._key, _PAGE] if self._oversized.size else self._key
 
     def spread(self, children: DataFrame, salt: str) -> DataFrame:
         """Put each child on a page by the hash of `salt`, and bring the children of one page together."""
@@ -56,9 +56,9 @@ class Pager:
         return with_arrays(pages, arrays, self.page_key, name).drop(_PAGE)
 
     def _with_page(self, rows: DataFrame, page: Column) -> DataFrame:
-        if self._oversized is None:
+        if not self._oversized.size:
             return rows.withColumn(PAGED, F.lit(False))
-        counted = skew_join(rows, self._oversized, self._key, "left").fillna({"_pages": 1})
+        counted = self._oversized.join_to(rows, self._key, "left").fillna({"_pages": 1})
         return counted.withColumn(_PAGE, page).withColumn(PAGED, F.col("_pages") > 1).drop("_pages")
 
 

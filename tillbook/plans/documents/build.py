@@ -63,13 +63,20 @@ def customer_documents(
     """Customers: every customer with a printed address and all orders, even undated, unshipped or empty."""
     shape, key = CUSTOMER_DOCUMENTS, ["customer_id"]
     pager = Pager(shop.orders.groupBy(*key).count(), key, page_size or shape.page_size)
-    orders = pager.spread((itemized or itemized_orders(shop)).dropna(subset=key), salt="order_id")
+    orders = itemized or (itemized_orders(shop) if _keeps(only, "Items") else facts.priced_orders(shop))
+    orders = pager.spread(orders.dropna(subset=key), salt="order_id")
     # The entries show no order id, but they are sorted by it.
     shown = _entry(shape, only, "order_total", "date_placed", "date_shipped", "items").alias("shown")
     pages = pager.nest(facts.with_address(shop.customer, shop), orders, "orders", F.struct("order_id", shown))
     return _shaped(pages, shape, "customer_id", *_LABEL, entries="orders.shown")
 
 
+def customer_headers(shop: Shop) -> DataFrame:
+    """Customers without the `Orders` array, for readers that want only names and addresses."""
+    header = _typed(CUSTOMER_DOCUMENTS.schema[:-1], "customer_id", *_LABEL)
+    return facts.with_address(shop.customer, shop).select(*header, F.lit(False).alias(PAGED))
+
+
 def manifest_documents(
     shop: Shop, page_size: int | None = None, itemized: DataFrame | None = None, only: Projection = None
 ) -> DataFrame:
@@ -102,7 +109,7 @@ def demand_documents(shop: Shop, page_size: int | None = None, only: Projection
     """
     shape, key = DEMAND_DOCUMENTS, ["product_id", "month_number"]
     orders = facts.dated_orders(shop).withColumn("month_number", month_number())
-    totals = materialize(facts.monthly_units(shop))
+    totals = materialize(facts.with_revenue(facts.monthly_units(shop), shop))
     pager = Pager(totals.withColumnRenamed("n_lines", "count"), key, page_size or shape.page_size)
 
     named_orders = facts.with_customers(orders, shop).select(*orders.columns, customer_name())
@@ -112,7 +119,7 @@ def demand_documents(shop: Shop, page_size: int | None = None, only: Projection
         .agg(sorted_list(F.struct("order_id", "date_placed", "quantity")).alias("lines"))
     )
     buyer = F.struct("customer_id", "customer_name", "lines")
-    pages = pager.nest(facts.with_revenue(totals, shop), buyers, "buyers", buyer)
+    pages = pager.nest(totals, buyers, "buyers", buyer)
 
     priced_buyers = F.transform("buyers", _with_line_totals)
     product = _entry(shape, only, "product_id", "product_name", "units", "revenue", priced_buyers)
@@ -131,10 +138,14 @@ def _with_line_totals(buyer: Column) -> Column:
     return buyer.withField("lines", F.transform(buyer["lines"], priced))
 
 
+def _keeps(only: Projection, field: str) -> bool:
+    return only is None or field in only
+
+
 def _entry(shape: Collection, only: Projection, *values: ColumnOrName) -> Column:
     """An entry of the top-level array."""
     typed = zip(shape.entry.names, _typed(shape.entry, *values))
-    return F.struct(*(value for name, value in typed if only is None or name in only))
+    return F.struct(*(value for name, value in typed if _keeps(only, name)))
 
 
 def _shaped(pages: DataFrame, shape: Collection, *values: ColumnOrName, entries: ColumnOrName) -> DataFrame:

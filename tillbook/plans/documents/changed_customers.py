@@ -1,6 +1,5 @@
 """Bringing the Customers collection up to date without rebuilding it."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tillbook import defaults
 from tillbook.functions.columns import differs
-from tillbook.functions.money import array_money_sum, money_sum, or_zero
+from tillbook.functions.money import MONEY, line_total, money_sum, or_zero
 from tillbook.operators.batches import Batch
-from tillbook.operators.joins import matching, skew_join
 from tillbook.plans.documents.build import customer_documents
-from tillbook.plans.facts import priced_lines
+from tillbook.plans.documents.questions import customer_spending
 from tillbook.plans.upkeep.catalog import apply_product_updates
 from tillbook.plans.upkeep.lines import apply_line_changes
 from tillbook.schemas import CUSTOMER_DOCUMENTS, LINE_CHANGES, ORDERLINE, PRODUCT_UPDATES
@@ -35,69 +33,67 @@ def update_customer_collection(
     The stored collection must be current beforehand; it then equals a full rebuild afterwards. Returns each
     altered customer with the number of changed orders and the sum of all order totals before and after.
     """
-    before, documents_before = Shop.from_snapshot(tx), tx.read(_CUSTOMERS)
+    lines_before = tx.read(ORDERLINE)
     products = apply_product_updates(tx, product_updates, run_time)
-    lines = apply_line_changes(tx, line_changes)
-    after = Shop.from_snapshot(tx)
+    effects = apply_line_changes(tx, line_changes)
+    shop = Shop.from_snapshot(tx)
 
-    orders = matching(after.orders, _changed_orders(before, after, products, lines), ["order_id"])
     changed = materialize(
-        orders.dropna(subset="customer_id").groupBy("customer_id").agg(F.count("*").alias("changed_orders"))
+        _changed_orders(lines_before, products, effects)
+        .join(shop.orders.dropna(subset="customer_id"), "order_id")
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("changed_orders"), money_sum("gain").alias("gain"))
     )
-    their_orders = materialize(matching(after.orders, changed, ["customer_id"]))
-    their_part = replace(
-        after,
-        customer=matching(after.customer, changed, ["customer_id"]),
-        orders=their_orders,
-        orderline=matching(after.orderline, their_orders, ["order_id"]),
+    tx.upsert(_CUSTOMERS, customer_documents(_part_of(shop, Batch.of(changed))))
+    return changed.join(customer_spending(tx.read(_CUSTOMERS)), "customer_id").select(
+        "customer_id",
+        "changed_orders",
+        (F.col("total_spent") - F.col("gain")).cast(MONEY).alias("total_before"),
+        F.col("total_spent").alias("total_after"),
     )
-    tx.upsert(_CUSTOMERS, customer_documents(their_part))
 
-    def spent(documents: DataFrame, name: str) -> DataFrame:
-        theirs = matching(documents.withColumnRenamed("_id", "customer_id"), changed, ["customer_id"])
-        return theirs.groupBy("customer_id").agg(
-            money_sum(array_money_sum(F.col("Orders")["Order Total"])).alias(name)
-        )
 
-    return changed.join(spent(documents_before, "total_before"), "customer_id").join(
-        spent(tx.read(_CUSTOMERS), "total_after"), "customer_id"
-    )
-
-
-def _changed_orders(before: Shop, after: Shop, products: Batch, lines: Batch) -> DataFrame:
-    """Orders whose items or total differ, judged from the changed `lines` and those of changed `products`.
+def _changed_orders(lines_before: DataFrame, products: Batch, effects: Batch) -> DataFrame:
+    """Orders whose items or total differ, with the `gain` in their total.
 
+    The gain is what the new prices add to the old lines, plus what the line changes add at the new prices.
     Price changes that cancel out within an order leave its entry as it was.
     """
-    key = list(ORDERLINE.key)
-    # Stock is not part of a customer's document.
-    is_shown = differs("old.product_name", "product_name") | differs("old.current_price", "current_price")
-    products = products.derive(products.rows.where(is_shown))
-    lines = lines.derive(skew_join(lines.rows, products.rows, ["product_id"], "left_anti"))
-
-    def suspects(shop: Shop, name: str) -> DataFrame:
-        of_products = products.find_in(shop.orderline, ["product_id"])
-        picked = of_products.unionByName(lines.find_in(shop.orderline, key))
-        return priced_lines(replace(shop, orderline=picked)).select(
-            *key,
-            F.struct("quantity", "product_name").alias(f"{name}_item"),
-            F.col("line_total").alias(f"{name}_total"),
-        )
-
-    compared = suspects(before, "old").join(suspects(after, "new"), key, "full")
+    rise = or_zero("current_price") - or_zero("old.current_price")
+    is_renamed = differs("old.product_name", "product_name")
+    shown = products.rows.select("product_id", rise.alias("rise"), is_renamed.alias("item_differs"))
+    by_product = (
+        products.derive(shown.where("item_differs OR rise != 0"))
+        .join_to(lines_before, ["product_id"])
+        .select("order_id", "item_differs", line_total("rise").alias("gain"))
+    )
+    is_requantified = (F.col("op") == "insert") & differs("old_quantity", "quantity")
+    by_line = effects.rows.select(
+        "order_id", (F.col("lines_gained") != 0) | is_requantified, line_total(quantity="units_gained")
+    )
     return (
-        compared.where(differs("old_item", "new_item") | differs("old_total", "new_total"))
+        by_product.union(by_line)
         .groupBy("order_id")
-        .agg(
-            F.bool_or(differs("old_item", "new_item")).alias("items_differ"),
-            money_sum(or_zero("new_total") - or_zero("old_total")).alias("difference"),
-        )
-        .where(F.col("items_differ") | (F.col("difference") != 0))
+        .agg(F.bool_or("item_differs").alias("items_differ"), money_sum("gain").alias("gain"))
+        .where("items_differ OR gain != 0")
+    )
+
+
+def _part_of(shop: Shop, customers: Batch) -> Shop:
+    """The shop with only these customers, their orders and their lines."""
+    orders = Batch.of(materialize(customers.find_in(shop.orders, ["customer_id"])))
+    return shop.with_tables(
+        customer=customers.find_in(shop.customer, ["customer_id"]),
+        orders=orders.rows,
+        orderline=orders.find_in(shop.orderline, ["order_id"]),
     )
 
 
 def refresh_changed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the Customers collection, apply both change feeds, and list the documents that were replaced."""
+    """Store the Customers collection, apply both change feeds, and list the documents that were replaced.
+
+    One row per customer with an order whose total or items changed.
+    """
     warehouse = adopt_tables(spark, data_dir)
     with warehouse.transaction() as tx:
         store_customer_collection(tx)

@@ -10,27 +10,30 @@ from tillbook.operators.joins import salted_join
 from tillbook.sources.tables import Shop
 
 
+def with_products(lines: DataFrame, shop: Shop, how: str = "inner") -> DataFrame:
+    """Add the columns of each order line's product."""
+    return salted_join(lines, shop.product, ["product_id"], how, salt=["order_id"], source=shop.orderline)
+
+
 def priced_lines(shop: Shop) -> DataFrame:
     """Order lines with their product's columns and `line_total`."""
-    lines = salted_join(shop.orderline, shop.product, "product_id", salt="order_id", table=shop.orderline)
-    return lines.withColumn("line_total", line_total())
+    return with_products(shop.orderline, shop).withColumn("line_total", line_total())
 
 
 def priced_orders(shop: Shop) -> DataFrame:
     """Every order with `n_lines`, `units`, `unpriced_lines` and `order_total`, all 0 for an empty one."""
     sums = (
-        priced_lines(shop)
+        with_products(shop.orderline, shop, "left")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("n_lines"),
             unit_sum().alias("units"),
-            F.count_if(F.col("line_total").isNull()).alias("unpriced_lines"),
-            money_sum("line_total").alias("order_total"),
+            F.count_if(line_total().isNull()).alias("unpriced_lines"),
+            money_sum(line_total()).alias("order_total"),
         )
     )
-    return shop.orders.join(sums, "order_id", "left").withColumns(
-        {name: or_zero(name) for name in sums.columns[1:]}
-    )
+    zero_if_empty = {name: or_zero(name) for name in sums.columns[1:]}
+    return shop.orders.join(sums, "order_id", "left").withColumns(zero_if_empty)
 
 
 def dated_orders(shop: Shop) -> DataFrame:
@@ -66,8 +69,9 @@ def with_revenue(sales: DataFrame, shop: Shop) -> DataFrame:
 
 
 def with_customers(orders: DataFrame, shop: Shop, how: str = "inner") -> DataFrame:
-    """Add the columns of each order's customer. Walk-in orders stay only in a left join."""
-    return salted_join(orders, shop.customer, "customer_id", how, salt="order_id", table=shop.orders)
+    """Add the columns of each order's customer, and `has_customer`. Walk-ins stay only in a left join."""
+    customers = shop.customer.withColumn("has_customer", F.lit(True))
+    return salted_join(orders, customers, ["customer_id"], how, salt=["order_id"], source=shop.orders)
 
 
 def with_address(customers: DataFrame, shop: Shop) -> DataFrame:
@@ -79,4 +83,5 @@ def with_address(customers: DataFrame, shop: Shop) -> DataFrame:
 
 def with_destination(orders: DataFrame, shop: Shop) -> DataFrame:
     """Add the `zip` and `state` of each order's customer, null where they are unknown."""
-    return with_address(with_customers(orders, shop, "left"), shop).select(*orders.columns, "zip", "state")
+    addressed = with_address(with_customers(orders, shop, "left"), shop)
+    return addressed.select(*orders.columns, "has_customer", "zip", "state")

@@ -15,8 +15,8 @@ from tillbook.sources.tables import Shop
 
 def check_constraints(shop: Shop) -> DataFrame:
     """One row per primary key and reference, with the rows it applies to and the rows that break it."""
-    tables, rows = vars(shop), F.col("count")
-    findings = []
+    tables = {name: shop.read(table) for name, table in LIVE_TABLES.items()}
+    rows, findings = F.col("count"), []
 
     def report(counted: DataFrame, table_name: str, rule: str, is_broken: Column) -> None:
         findings.append(

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import join_in_tiles, skew_join
-from tillbook.schemas import CUSTOMER
+from tillbook.operators.frames import spread_by
+from tillbook.operators.joins import join_in_tiles, salted_join
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import Shop
 
 _BLOCK = ["zip", "birthdate"]
 # The two name columns and a space. Longer names, which no load accepts, are compared directly.
@@ -28,7 +28,7 @@ def likely_duplicates(customers: DataFrame, max_distance: int = 2, small_block:
     name = F.concat(_folded("first_name"), F.lit(" "), _folded("last_name"))
     accounts = customers.select("customer_id", *_BLOCK, name.alias("name")).dropna()
     blocks = accounts.groupBy(*_BLOCK).agg(F.count("*").alias("block_size")).where(F.col("block_size") > 1)
-    accounts = materialize(skew_join(accounts, blocks, _BLOCK))
+    accounts = materialize(salted_join(accounts, blocks, _BLOCK, salt=["customer_id"]))
 
     forms = materialize(_forms(accounts.drop("customer_id").distinct(), max_distance, small_block))
     accounts = accounts.drop("block_size")
@@ -49,16 +49,15 @@ def likely_duplicates(customers: DataFrame, max_distance: int = 2, small_block:
 def _forms(names: DataFrame, deletions: int, small_block: int) -> DataFrame:
     """Rows of name and `form` such that any two close names of a block share a form."""
     is_small, length = F.col("block_size") <= small_block, F.length("name")
-    direct = names.where(is_small | (length > _LONGEST_NAME)).withColumn("form", F.lit(0))
+    direct = names.where(is_small | (length > _LONGEST_NAME)).select(*_BLOCK, "name", F.lit(0).alias("form"))
 
-    shortened = names.where(~is_small & (length <= _LONGEST_NAME + deletions))
+    shortened = spread_by(names.where(~is_small & (length <= _LONGEST_NAME + deletions)), *_BLOCK, "name")
     shortened = shortened.withColumns({"form": F.col("name"), "gap": F.lit(1)})
     for _ in range(deletions):
         # Deletions go from left to right; a gap just past the end deletes nothing.
         shortened = shortened.withColumn("gap", F.explode(F.sequence("gap", F.length("form") + 1)))
         shortened = shortened.withColumn("form", F.overlay("form", F.lit(""), F.col("gap"), 1))
-    hashed = shortened.withColumn("form", F.xxhash64("form")).drop("gap")
-    return direct.unionByName(hashed).drop("block_size").distinct()
+    return direct.union(shortened.select(*_BLOCK, "name", F.xxhash64("form")).distinct())
 
 
 def households(customers: DataFrame, max_email_holders: int = 20) -> DataFrame:
@@ -75,8 +74,8 @@ def households(customers: DataFrame, max_email_holders: int = 20) -> DataFrame:
 
     members = connected_components(by_email.unionByName(by_address).drop("holders"))
     homes = members.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
-    linked = skew_join(members, homes, ["component"]).withColumnRenamed("node", "customer_id")
-    return customers.join(linked, "customer_id", "left").select(
+    linked = salted_join(members, homes, ["component"], salt=["node"])
+    return customers.join(linked.withColumnRenamed("node", "customer_id"), "customer_id", "left").select(
         "customer_id",
         F.coalesce("lowest", "customer_id").alias("household_id"),
         F.coalesce("size", F.lit(1)).alias("household_size"),
@@ -86,15 +85,18 @@ def households(customers: DataFrame, max_email_holders: int = 20) -> DataFrame:
 def _to_first_holder(links: DataFrame) -> DataFrame:
     """An edge from each holder of a link to its lowest holder, which connects them with one edge each."""
     firsts = links.groupBy("link").agg(F.min("customer_id").alias("neighbour"), F.count("*").alias("holders"))
-    edges = skew_join(links, firsts.where(F.col("holders") > 1), ["link"])
+    edges = salted_join(links, firsts.where(F.col("holders") > 1), ["link"], salt=["customer_id"])
     return edges.select(F.col("customer_id").alias("node"), "neighbour", "holders")
 
 
 def duplicate_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts that probably belong to one person, despite misspelt names."""
-    return likely_duplicates(read_table(spark, data_dir, CUSTOMER))
+    """Pairs of accounts that probably belong to one person, despite misspelt names.
+
+    One row per pair with the same zip and birthdate and a name `distance` of at most two edits.
+    """
+    return likely_duplicates(Shop.from_folder(spark, data_dir).customer)
 
 
 def customer_households(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts grouped into households, so that a mailing goes out once."""
-    return households(read_table(spark, data_dir, CUSTOMER))
+    """Every account with its household, by shared emails and addresses, so that a mailing goes out once."""
+    return households(Shop.from_folder(spark, data_dir).customer)

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tillbook.operators.cooccurrence import MAX_SHORT, Cooccurrence
 from tillbook.operators.frames import spread_by
 from tillbook.operators.joins import skew_join
-from tillbook.schemas import ORDERLINE
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import Shop
 
 
 def bought_together(
@@ -58,10 +57,14 @@ def frequent_sets(
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """For each product, the others that are most often ordered with it."""
-    return bought_together(read_table(spark, data_dir, ORDERLINE), k)
+    """For each product, the `k` others that share the most orders with it, and at least three.
+
+    `confidence` is the share of the product's orders that hold the other too, and `lift` is that over the
+    other's share of all orders.
+    """
+    return bought_together(Shop.from_folder(spark, data_dir).orderline, k)
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of products, of any size, that are often ordered together: candidates for bundles."""
-    return frequent_sets(read_table(spark, data_dir, ORDERLINE))
+    return frequent_sets(Shop.from_folder(spark, data_dir).orderline)

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.operators.cooccurrence import MAX_SHORT, Cooccurrence
 from tillbook.operators.frames import spread_by
 from tillbook.operators.joins import skew_join
-from tillbook.schemas import ORDERLINE
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import Shop
 
 MAX_BROADCAST_PRODUCTS = 2_000_000
 _STEPS_PER_CHECKPOINT = 5
@@ -74,5 +73,5 @@ def _gather(graph: Cooccurrence, shares: DataFrame, can_broadcast: bool) -> Data
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each product is among the products that are ordered together."""
-    return copurchase_rank(read_table(spark, data_dir, ORDERLINE))
+    """How central each product is among those ordered together: its PageRank after 20 steps."""
+    return copurchase_rank(Shop.from_folder(spark, data_dir).orderline)

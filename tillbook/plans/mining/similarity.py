@@ -7,7 +7,7 @@ and a pair at 0.3 is missed about once in 500.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import spread_by
+from tillbook.operators.frames import spread_in_ranges
 from tillbook.operators.joins import join_in_tiles
 from tillbook.plans.facts import purchases
 from tillbook.sources.scratch import materialize
@@ -22,7 +22,8 @@ _CUSTOMER_BITS = 0xFFFF
 
 def similar_products(bought: DataFrame, min_similarity: float = 0.25, min_buyers: int = 10) -> DataFrame:
     """Pairs whose buyers overlap by at least `min_similarity` (Jaccard), from distinct purchases."""
-    bought = materialize(spread_by(bought, "product_id", "customer_id"))
+    # With each product's buyers together, a task sends on one signature per product, not one per purchase.
+    bought = materialize(spread_in_ranges(bought, "product_id", "customer_id"))
     signatures = materialize(signatures_of(bought).where(F.col("n_buyers") >= min_buyers))
     sizes = F.col("n_buyers"), F.col("other_buyers")
     agreeing = F.array_size(F.array_intersect("signature", "other_signature"))
@@ -45,6 +46,7 @@ def similar_products(bought: DataFrame, min_similarity: float = 0.25, min_buyers
 
 
 def signatures_of(bought: DataFrame) -> DataFrame:
+    """Per product, `n_buyers` and the lowest value that each hash function takes on them."""
     tagged = bought.withColumn("tag", F.xxhash64("customer_id").bitwiseAND(_CUSTOMER_BITS))
     minima = ", ".join(
         f"min(xxhash64({seed}, customer_id) & ~{_CUSTOMER_BITS} | tag)" for seed in range(_HASHES)
@@ -71,5 +73,5 @@ def candidate_pairs(signatures: DataFrame) -> DataFrame:
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that share about a quarter of their buyers or more."""
+    """Pairs of products that share about a quarter of their buyers or more, among those with ten buyers."""
     return similar_products(purchases(Shop.from_folder(spark, data_dir)))

@@ -1,4 +1,10 @@
-"""Forecasting each product's units for a month from the months before it."""
+"""Forecasting each product's units for a month from the months before it.
+
+The model learns a product's share of the shop's business. How busy the shop will be is judged separately and
+from medians, so that one freak month does not spoil the forecasts of the year after it.
+"""
+
+from statistics import median
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -8,69 +14,87 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import or_zero
 from tillbook.functions.months import month_label
 from tillbook.plans.facts import monthly_units
-from tillbook.plans.models.lifecycle import ModelFolder, Quality, Scored, require_examples
+from tillbook.plans.models.lifecycle import ModelFolder, Quality, Scored, or_prior
 from tillbook.plans.reports.sales import without_gaps
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
 
+# First and last month, relative to the one forecast, of the periods that a product's share is averaged over.
+_PAST_YEAR = (-12, -1)
+_PERIODS = (_PAST_YEAR, (-3, -1), (-1, -1), (-12, -12), (-13, -11), (-24, -24))
+
+
+def expected_shop_lines(volumes: DataFrame, month: int) -> float:
+    """The middle of three guesses: last month, and this month one and two years ago, allowing for growth."""
+    recent = volumes.where(F.col("month_number").between(month - 24, month - 1))
+    ago = {month - number: lines for number, lines in recent.collect()}
+    growth = median([ago[n] / ago[n + 12] for n in ago if n + 12 in ago] or [1])
+    return median([ago[n] * growth ** (n // 12) for n in (1, 12, 24) if n in ago] or [0])
+
 
-def forecast_examples(monthly: DataFrame) -> DataFrame:
-    """For each product and month after its first, `features` that use earlier months only.
+def forecast_examples(monthly: DataFrame, held_out: int) -> DataFrame:
+    """For each product and month after its first, the lines that its earlier shares would amount to.
 
-    Most features count lines, not units, so one bulk order does not look like lasting demand. They are scaled
-    by how the whole shop did in the same month a year earlier.
+    Lines are counted instead of units, so one bulk order does not look like lasting demand.
     """
-    # These windows hold one row per month.
-    shop_months = Window.orderBy("month_number")
+    volumes = monthly.groupBy("month_number").agg(F.sum("n_lines").alias("shop_lines"))
+    is_past = F.col("month_number") < held_out
+    volume = F.when(is_past, or_zero("shop_lines")).otherwise(expected_shop_lines(volumes, held_out))
+    # One row per month, so the calendar bounds each product's window.
     by_month = Window.partitionBy("product_id").orderBy("month_number")
 
-    year_ago, past_year = (F.avg("n_lines").over(shop_months.rangeBetween(-12, end)) for end in (-12, -1))
-    totals = monthly.groupBy("month_number").agg(F.sum("n_lines").alias("n_lines"))
-    seasons = totals.select("month_number", F.coalesce(year_ago / past_year, F.lit(1.0)).alias("season"))
+    def lines_at_share_of(period: tuple[int, int]) -> Column:
+        return F.avg("share").over(by_month.rowsBetween(*period)) * volume
 
-    def mean_lines(start: int, end: int) -> Column:
-        return F.avg("n_lines").over(by_month.rowsBetween(start, end))
-
-    level = mean_lines(-12, -1) * F.col("season")
-    same_season = [F.coalesce(mean_lines(*months), level) for months in ((-12, -12), (-13, -11), (-24, -24))]
-    features = F.array(level, mean_lines(-3, -1) * F.col("season"), mean_lines(-1, -1), *same_season)
-    examples = without_gaps(monthly).join(seasons, "month_number", "left").fillna({"season": 1.0}).select(
-        "product_id",
-        "month_number",
-        "units",
-        F.lag("units").over(by_month).alias("previous_units"),
-        features.alias("features"),
-        # The variance of demand grows with its level.
-        (1 / (1 + level)).alias("weight"),
+    level = lines_at_share_of(_PAST_YEAR)
+    return (
+        without_gaps(monthly)
+        .join(volumes, "month_number", "left")
+        .withColumn("share", or_zero(F.col("n_lines") / F.col("shop_lines")))
+        .select(
+            "product_id",
+            "month_number",
+            "units",
+            F.lag("units").over(by_month).alias("previous_units"),
+            F.array(*(F.coalesce(lines_at_share_of(period), level) for period in _PERIODS)).alias("features"),
+            # The variance of demand grows with its level.
+            (1 / (1 + level)).alias("weight"),
+        )
+        .where(F.isnotnull("previous_units"))
     )
-    return examples.where(F.isnotnull("previous_units"))
 
 
 def forecast_latest_month(shop: Shop, folder: ModelFolder) -> Scored:
     """Learn from all months but the latest, forecast it, and compare with repeating the month before."""
     monthly = materialize(monthly_units(shop))
-    is_held_out = F.col("month_number") == monthly.agg(F.max("month_number")).first()[0]
-    examples = materialize(forecast_examples(monthly)).withColumn("features", array_to_vector("features"))
+    latest = monthly.agg(or_zero(F.max("month_number"))).first()[0]
+    examples = materialize(forecast_examples(monthly, latest))
+    examples = examples.withColumn("features", array_to_vector("features"))
 
+    past = examples.where(F.col("month_number") < latest)
+    steady_demand = [
+        {"features": array_to_vector(F.lit([units] * len(_PERIODS))), "units": units, "weight": 1.0}
+        for units in (1.0, 2.0)
+    ]
     regression = LinearRegression(
         labelCol="units", weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal"
     )
-    model = folder.keep(regression.fit(require_examples(examples.where(~is_held_out))))
-    forecasts = model.transform(examples.where(is_held_out)).select(
+    model = folder.keep(regression.fit(or_prior(past, "units", steady_demand)))
+    forecasts = model.transform(examples.where(F.col("month_number") == latest)).select(
         "product_id",
         month_label(),
         F.col("units").alias("actual_units"),
         "previous_units",
         F.greatest("prediction", F.lit(0.0)).alias("forecast_units"),
     )
-    errors = (
-        or_zero(F.sum(F.abs(F.col(name) - F.col("actual_units"))))
-        for name in ("forecast_units", "previous_units")
-    )
-    learned, naive = forecasts.agg(*errors).first()
+    errors = (F.abs(F.col(guess) - F.col("actual_units")) for guess in ("forecast_units", "previous_units"))
+    learned, naive = forecasts.agg(*map(F.sum, errors)).first()
     return folder.report(forecasts, Quality("absolute error in units", learned, "<", naive))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Each product's forecast for the latest month, next to what it really sold."""
+    """Each product's forecast for the latest month, next to what it sold then and in the month before.
+
+    One row per product that had sold before that month. Nothing from the month itself enters a forecast.
+    """
     return forecast_latest_month(Shop.from_folder(spark, data_dir), ModelFolder(spark, model_dir)).rows

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.labels import customer_name
 from tillbook.functions.money import or_zero
-from tillbook.operators.joins import skew_join
+from tillbook.operators.joins import salted_join
 from tillbook.operators.ordered import Ordered
-from tillbook.plans.facts import priced_orders
+from tillbook.plans.facts import priced_orders, with_customers
 from tillbook.plans.models.lifecycle import ModelFolder
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
@@ -35,23 +35,20 @@ def score_orders(shop: Shop, folder: ModelFolder) -> DataFrame:
     orders = materialize(priced_orders(shop).select("order_id", "customer_id", *_MEASURES))
     filled = orders.where(F.col("n_lines") > 0)
     sums = (F.sum(_size(name)).alias(f"sum_{name}") for name in _MEASURES)
-    habits = folder.keep_table(
-        "habits", filled.groupBy("customer_id").agg(F.count("*").alias("n_orders"), *sums)
-    )
-    compared = _with_gaps(orders, habits)
+    habits = filled.groupBy("customer_id").agg(F.count("*").alias("n_orders"), *sums)
+    compared = _with_gaps(orders, folder.keep_table("habits", habits))
 
     gaps = [F.col(f"gap_{name}") for name in _MEASURES]
     moments = F.array(*(F.array(*(or_zero(F.avg(a * b)) for b in gaps)) for a in gaps)).alias("covariance")
-    covariance = np.array(
-        folder.keep_table("spread", compared.agg(moments)).first()[0]
-    ) + 1e-6 * np.eye(len(gaps))
+    spread = folder.keep_table("spread", compared.agg(moments))
+    covariance = np.array(spread.first()[0]) + 1e-6 * np.eye(len(gaps))
     whitening = np.linalg.inv(np.linalg.cholesky(covariance)).tolist()
     length = F.sqrt(sum(sum(weight * gap for weight, gap in zip(row, gaps)) ** 2 for row in whitening))
     deviations = (
         F.struct((F.abs(gap) / float(np.sqrt(variance))).alias("size"), F.lit(name).alias("measure"))
         for name, gap, variance in zip(_MEASURES, gaps, covariance.diagonal())
     )
-    scored = compared.join(shop.customer, "customer_id", "left").select(
+    scored = with_customers(compared, shop, "left").select(
         "order_id",
         "customer_id",
         customer_name(),
@@ -64,9 +61,8 @@ def score_orders(shop: Shop, folder: ModelFolder) -> DataFrame:
 
 def _with_gaps(orders: DataFrame, habits: DataFrame) -> DataFrame:
     """Add, per measure, how far the order lies from what its customer's other orders lead one to expect."""
-    shop_means = habits.agg(
-        *(or_zero(F.sum(f"sum_{name}") / F.sum("n_orders")) for name in _MEASURES)
-    ).first()
+    means = (or_zero(F.sum(f"sum_{name}") / F.sum("n_orders")) for name in _MEASURES)
+    shop_means = habits.agg(*means).first()
 
     def gap(name: str, shop_mean: float) -> Column:
         others = or_zero(F.col(f"sum_{name}") - _size(name))
@@ -74,9 +70,9 @@ def _with_gaps(orders: DataFrame, habits: DataFrame) -> DataFrame:
         return F.when(F.col("n_lines") > 0, _size(name) - expected)
 
     gaps = {f"gap_{name}": gap(name, mean) for name, mean in zip(_MEASURES, shop_means)}
-    return skew_join(orders, habits, ["customer_id"], "left").withColumns(gaps)
+    return salted_join(orders, habits, ["customer_id"], "left", salt=["order_id"]).withColumns(gaps)
 
 
 def order_fraud_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """All orders, ranked by how unusual they are for their customer."""
+    """All orders, ranked by how unusual they are for their customer. `place` 1 is the most unusual."""
     return score_orders(Shop.from_folder(spark, data_dir), ModelFolder(spark, model_dir))

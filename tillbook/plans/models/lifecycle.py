@@ -2,6 +2,7 @@
 
 import logging
 import operator
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 from typing import NamedTuple, TypeVar
@@ -10,6 +11,7 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.frames import union_all
 from tillbook.sources.files import Location
 from tillbook.sources.scratch import scratch_path
 
@@ -40,7 +42,7 @@ class Quality:
 
 class Scored(NamedTuple):
     rows: DataFrame
-    quality: tuple[Quality, ...]
+    quality: Quality
 
 
 class ModelFolder:
@@ -60,23 +62,22 @@ class ModelFolder:
         rows.write.parquet(f"{self.model_path}/{name}")
         return rows.sparkSession.read.schema(rows.schema).parquet(f"{self.model_path}/{name}")
 
-    def report(self, rows: DataFrame, *quality: Quality) -> Scored:
-        self.location.create_json(
-            "quality.json", [{**asdict(figure), "met": figure.met} for figure in quality]
-        )
-        for figure in quality:
-            _log.log(logging.INFO if figure.met else logging.WARNING, "%s", figure)
+    def report(self, rows: DataFrame, quality: Quality) -> Scored:
+        """Log the quality figure next to its bar, and save both with the model."""
+        self.location.create_json("quality.json", {**asdict(quality), "met": quality.met})
+        _log.log(logging.INFO if quality.met else logging.WARNING, "%s", quality)
         return Scored(rows, quality)
 
 
 def latest_order_date(orders: DataFrame) -> date:
-    latest = orders.agg(F.max("date_placed")).first()[0]
-    if latest is None:
-        raise ValueError("There is no dated order to learn from.")
-    return latest
+    """The day that cutoffs are counted back from. Without a dated order any day will do."""
+    return orders.agg(F.max("date_placed")).first()[0] or date.today()
 
 
-def require_examples(examples: DataFrame) -> DataFrame:
-    if examples.isEmpty():
-        raise ValueError("The order history is too short to learn from.")
-    return examples
+def or_prior(examples: DataFrame, label: str, prior: Sequence[Mapping[str, object]]) -> DataFrame:
+    """The examples, unless their `label` never varies. Then the rows of `prior`, which say what to assume."""
+    if examples.agg(F.min(label) < F.max(label)).first()[0]:
+        return examples
+    _log.warning("The order history is too short to learn from, so the model holds only its prior.")
+    one_row = examples.sparkSession.range(1)
+    return union_all(one_row.withColumns({name: F.lit(row[name]) for name in row}) for row in prior)

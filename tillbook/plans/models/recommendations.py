@@ -1,12 +1,13 @@
 """Offering customers new products, learned from what is ordered together with those they have."""
 
-from dataclasses import replace
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.cooccurrence import Cooccurrence
+from tillbook.operators.frames import spread_by, spread_in_ranges, union_all
 from tillbook.operators.joins import skew_join
 from tillbook.operators.ordered import Ordered
 from tillbook.operators.ranking import top_k_per_group
@@ -17,6 +18,10 @@ from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
 
 _NEIGHBOURS = 20
+# Multiples of a power of two add up exactly, so scores do not depend on the order of the votes.
+_WEIGHT_STEP = 2**-20
+# A customer's best sellers are tried in blocks of this many, so a trade customer's are spread out.
+_BLOCK = 4096
 _PAIR = ["customer_id", "product_id"]
 
 
@@ -28,15 +33,18 @@ class Recommender(NamedTuple):
 
     def recommend(self, bought: DataFrame, k: int) -> DataFrame:
         """`k` new products per customer. Purchases vote for their neighbours; best sellers fill any gap."""
-        votes = bought.join(self.neighbours, "product_id").select(
-            "customer_id", F.col("other_id").alias("product_id"), "weight"
-        )
+        # A product votes itself down for good, so that nobody is offered what they already have.
+        veto = F.array(F.struct(F.col("product_id").alias("other_id"), F.lit(-math.inf).alias("weight")))
+        vote = F.struct("other_id", "weight")
+        ballots = self.neighbours.groupBy("product_id").agg(F.collect_list(vote).alias("votes"))
+        # Ranges keep most customers in one partition, where their votes are added up before the shuffle.
         scored = (
-            votes.groupBy(*_PAIR)
-            .agg(F.round(F.sum("weight"), 9).alias("score"))
-            .join(bought, _PAIR, "left_anti")
+            spread_in_ranges(skew_join(bought, ballots, ["product_id"], "left"), *_PAIR)
+            .select("customer_id", F.inline(F.concat(veto, F.coalesce("votes", F.array()))))
+            .groupBy("customer_id", F.col("other_id").alias("product_id"))
+            .agg(F.sum("weight").alias("score"))
         )
-        personal = materialize(_best(scored, k))
+        personal = materialize(_best(scored.where("score > 0"), k))
         short_of_k = skew_join(bought, personal.where(F.col("place") == k), ["customer_id"], "left_anti")
         offers = personal.drop("place").unionByName(self.best_sellers(short_of_k, k).drop("place"))
         return _best(offers.groupBy(*_PAIR).agg(F.max("score").alias("score")), k)
@@ -46,11 +54,11 @@ class Recommender(NamedTuple):
 
         A customer who owns n products finds them among the first n + k, so no more than those are tried.
         """
-        owned = bought.groupBy("customer_id").count()
-        tried = owned.select(
-            "customer_id", F.explode(F.sequence(F.lit(1), F.col("count") + k)).alias("popularity")
-        )
-        new = tried.join(self.popularity, "popularity").join(bought, _PAIR, "left_anti")
+        limits = bought.groupBy("customer_id").agg((F.count("*") + k).alias("last"))
+        blocks = limits.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_BLOCK))))
+        ranks = F.sequence("first", F.least("last", F.col("first") + _BLOCK - 1))
+        tried = spread_by(blocks, "customer_id", "first").withColumn("popularity", F.explode(ranks))
+        new = skew_join(tried, self.popularity, ["popularity"]).join(bought, _PAIR, "left_anti")
         return _best(new.select(*_PAIR, (1 / F.col("popularity") - 1).alias("score")), k)
 
 
@@ -63,11 +71,10 @@ def fit_recommender(lines: DataFrame, bought: DataFrame, folder: ModelFolder) ->
     """Learn from order lines and the distinct purchases in them, and return the saved copy."""
 
     def neighbours() -> DataFrame:
-        weight = F.col("together") / F.sum("together").over(Window.partitionBy("product_id"))
+        share = F.col("together") / F.sum("together").over(Window.partitionBy("product_id"))
+        weight = (F.ceil(share / _WEIGHT_STEP) * _WEIGHT_STEP).alias("weight")
         partners = Cooccurrence.of(lines).top_partners(_NEIGHBOURS)
-        return folder.keep_table(
-            "neighbours", partners.select("product_id", "other_id", weight.alias("weight"))
-        )
+        return folder.keep_table("neighbours", partners.select("product_id", "other_id", weight))
 
     def popularity() -> DataFrame:
         by_buyers = Ordered.of(bought.groupBy("product_id").count(), [F.desc("count"), "product_id"])
@@ -80,22 +87,21 @@ def recommend_at_cutoff(shop: Shop, folder: ModelFolder, k: int = 10) -> Scored:
     """Recommend as of 180 days before the latest order, and count the offers that were then really bought."""
     orders = customer_orders(shop)
     is_past = F.col("date_placed") <= latest_order_date(shop.orders) - HOLDOUT
-    past, future = (replace(shop, orders=orders.where(period)) for period in (is_past, ~is_past))
+    past, future = (shop.with_tables(orders=orders.where(period)) for period in (is_past, ~is_past))
     lines = past.orderline.join(past.orders, "order_id", "left_semi")
-    # Ranges keep most customers in one partition, where their votes are added up before the shuffle.
-    bought = materialize(purchases(past).repartitionByRange(*_PAIR))
+    bought = materialize(purchases(past))
     model = fit_recommender(lines, bought, folder)
 
-    def hits(offers: DataFrame) -> int:
-        return offers.join(purchases(future), _PAIR, "left_semi").count()
-
-    offers, bar = side_by_side(
-        lines.sparkSession,
-        [lambda: materialize(model.recommend(bought, k)), lambda: hits(model.best_sellers(bought, k))],
-    )
-    return folder.report(offers, Quality("offers bought after the cutoff", hits(offers), ">", bar))
+    offers = materialize(model.recommend(bought, k))
+    rivals = union_all([offers.withColumn("is_learned", F.lit(True)), model.best_sellers(bought, k)])
+    hits = rivals.join(purchases(future), _PAIR, "left_semi")
+    learned, bar = hits.agg(F.count("is_learned"), F.count_if(F.isnull("is_learned"))).first()
+    return folder.report(offers, Quality("offers bought after the cutoff", learned, ">", bar))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Ten products to offer each customer who had bought something by the cutoff."""
+    """Ten products to offer each customer who had bought something by the cutoff.
+
+    One row per customer and `place`. The cutoff is 180 days before the latest order.
+    """
     return recommend_at_cutoff(Shop.from_folder(spark, data_dir), ModelFolder(spark, model_dir)).rows

@@ -1,6 +1,7 @@
 """How likely a customer is to order again within 180 days."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -9,18 +10,13 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.ordered import Ordered
 from tillbook.plans.facts import customer_orders
-from tillbook.plans.models.lifecycle import (
-    HOLDOUT,
-    ModelFolder,
-    Quality,
-    Scored,
-    latest_order_date,
-    require_examples,
-)
+from tillbook.plans.models.lifecycle import HOLDOUT, ModelFolder, Quality, Scored, latest_order_date, or_prior
+from tillbook.session import side_by_side
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
 
 _MIN_AREA_UNDER_CURVE = 0.85
+_N_FEATURES = 8
 
 
 def customers_as_of(orders: DataFrame, day: date) -> DataFrame:
@@ -63,15 +59,14 @@ def predict_repeat_purchases(shop: Shop, folder: ModelFolder) -> Scored:
     """
     orders = customer_orders(shop)
     cutoff = latest_order_date(shop.orders) - HOLDOUT
-    examples = customers_as_of(orders, cutoff - HOLDOUT).withColumn(
-        "label", F.col("ordered_again").cast("double")
-    )
-    model = folder.keep(
-        LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4).fit(
-            require_examples(examples)
-        )
-    )
-    scored = model.transform(customers_as_of(orders, cutoff)).select(
+    views = (partial(customers_as_of, orders, day) for day in (cutoff - HOLDOUT, cutoff))
+    earlier, current = side_by_side(orders.sparkSession, views)
+
+    examples = earlier.withColumn("label", F.col("ordered_again").cast("double"))
+    even_odds = [{"features": array_to_vector(F.lit([0.0] * _N_FEATURES)), "label": n} for n in (0.0, 1.0)]
+    regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4)
+    model = folder.keep(regression.fit(or_prior(examples, "label", even_odds)))
+    scored = model.transform(current).select(
         "customer_id", "past_orders", "ordered_again", vector_to_array("probability")[1].alias("probability")
     )
     area = area_under_curve(scored, "probability", "ordered_again")
@@ -79,5 +74,9 @@ def predict_repeat_purchases(shop: Shop, folder: ModelFolder) -> Scored:
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Each customer's chance of ordering again, to find those who are drifting away."""
+    """Each customer's chance of ordering again, to find those who are drifting away.
+
+    One row per customer with an order by the cutoff, 180 days before the latest order. `ordered_again` is
+    what really happened afterwards.
+    """
     return predict_repeat_purchases(Shop.from_folder(spark, data_dir), ModelFolder(spark, model_dir)).rows

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.plans.models.lifecycle import ModelFolder, Quality, Scored, latest_order_date, require_examples
+from tillbook.plans.models.lifecycle import ModelFolder, Quality, Scored, latest_order_date, or_prior
 from tillbook.plans.reports.customers import customer_activity
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
@@ -21,10 +21,13 @@ def segment_customers(shop: Shop, folder: ModelFolder, k: int = 5, seed: int = 1
     recency = F.date_diff(F.lit(latest_order_date(shop.orders)), "last_order")
     activity = materialize(customer_activity(shop).withColumn("recency_days", recency))
     logarithms = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES))
-    customers = require_examples(activity).withColumn("logarithms", array_to_vector(logarithms))
+    customers = activity.withColumns({"point": logarithms, "logarithms": array_to_vector(logarithms)})
+    all_alike = [{"logarithms": array_to_vector(F.lit([0.0] * len(_MEASURES)))}]
+    examples = or_prior(customers, "point", all_alike)
 
-    scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True).fit(customers)
-    clusters = KMeans(k=k, seed=seed, maxIter=50, tol=5e-3).fit(scaler.transform(customers))
+    scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True).fit(examples)
+    # The row solver also copes with fewer distinct customers than segments.
+    clusters = KMeans(k=k, seed=seed, maxIter=50, tol=5e-3, solver="row").fit(scaler.transform(examples))
     model = folder.keep(PipelineModel([scaler, clusters]))
 
     spending = [centre[-1] for centre in model.stages[-1].clusterCenters()]
@@ -41,7 +44,7 @@ def _unexplained_spread(placed: DataFrame) -> float:
     point = vector_to_array("features")
     squared_distances = F.count("*") * sum(F.var_pop(point[axis]) for axis in range(len(_MEASURES)))
     spread = dict(placed.rollup("segment").agg(squared_distances).collect())
-    overall = spread.pop(None)
+    overall = spread.pop(None, 0)
     return sum(spread.values()) / overall if overall else 0.0
 
 

@@ -6,15 +6,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import or_zero
 from tillbook.plans.facts import with_destination
-from tillbook.plans.models.lifecycle import (
-    HOLDOUT,
-    ModelFolder,
-    Quality,
-    Scored,
-    latest_order_date,
-    require_examples,
-)
+from tillbook.plans.models.lifecycle import HOLDOUT, ModelFolder, Quality, Scored, latest_order_date, or_prior
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
 
@@ -32,31 +26,27 @@ def predict_shipping_times(shop: Shop, folder: ModelFolder) -> Scored:
         F.concat_ws(" ", F.lit("state"), "state"), F.dayname("date_placed"), F.monthname("date_placed")
     )
     shipped = with_destination(shop.orders.where(F.col("date_shipped") >= F.col("date_placed")), shop)
-    orders = shipped.withColumns(
-        {"traits": traits, "actual_days": F.date_diff("date_shipped", "date_placed")}
-    )
+    days = F.date_diff("date_shipped", "date_placed")
+    orders = shipped.withColumns({"traits": traits, "actual_days": days})
 
-    histogram = materialize(
-        orders.where(F.col("date_shipped") <= cutoff).groupBy("traits", "actual_days").count()
-    )
+    past = orders.where(F.col("date_shipped") <= cutoff)
+    histogram = materialize(past.groupBy("traits", "actual_days").count())
     median = F.percentile("actual_days", 0.5, F.col("count"))
-    cells = materialize(
-        histogram.groupBy("traits").agg(median.alias("label"), F.sum("count").alias("orders"))
-    )
+    usual_days = histogram.agg(or_zero(median)).first()[0]
+    cells = histogram.groupBy("traits").agg(median.alias("label"), F.sum("count").alias("orders"))
+    always_usual = [{"traits": ["any order"], "label": usual_days, "orders": 1}]
     stages = [
         CountVectorizer(inputCol="traits", outputCol="features"),
         LinearRegression(weightCol="orders", regParam=1e-3, solver="normal"),
     ]
-    model = folder.keep(Pipeline(stages=stages).fit(require_examples(cells)))
+    model = folder.keep(Pipeline(stages=stages).fit(or_prior(materialize(cells), "label", always_usual)))
 
     predicted = model.transform(orders.where(F.col("date_placed") > cutoff)).select(
         "order_id", "actual_days", F.greatest("prediction", F.lit(0.0)).alias("predicted_days")
     )
-    guesses = F.col("predicted_days"), F.lit(histogram.agg(median).first()[0])
-    learned, naive = predicted.agg(*(F.avg(F.abs(guess - F.col("actual_days"))) for guess in guesses)).first()
-    return folder.report(
-        predicted, Quality("mean absolute error in days", learned, "<=", naive and naive * _MAX_ERROR_RATIO)
-    )
+    learned, naive = (F.abs(F.col("actual_days") - guess) for guess in (F.col("predicted_days"), usual_days))
+    error, bar = predicted.agg(F.avg(learned), F.avg(naive) * _MAX_ERROR_RATIO).first()
+    return folder.report(predicted, Quality("mean absolute error in days", error, "<=", bar))
 
 
 def shipping_time_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ WITH totals AS (
     FROM pos_order LEFT JOIN pos_orderline USING (order_id) LEFT JOIN pos_product USING (product_id)
     GROUP BY ALL
 ), placed AS (
-    SELECT *, customer_id IS NOT NULL AS known, date_shipped IS NOT NULL AS sent
+    SELECT *, pos_customer.customer_id IS NOT NULL AS known, date_shipped IS NOT NULL AS sent
     FROM totals LEFT JOIN pos_customer USING (customer_id) LEFT JOIN pos_city USING (zip)
 )
 SELECT strftime(date_placed, '%Y-%m') AS month, sum(order_total)::DECIMAL(18, 2) AS all_orders,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY, from_cents, money_sum, to_cents, unit_sum
 from tillbook.functions.months import month_label, month_of
+from tillbook.operators.frames import spread_by, union_all
 from tillbook.operators.ordered import Ordered
 from tillbook.operators.ranking import top_k
 from tillbook.plans.facts import (
@@ -34,7 +35,8 @@ def without_gaps(monthly: DataFrame) -> DataFrame:
     first = monthly.groupBy("product_id").agg(F.min("month_number").alias("first"))
     months = first.select("product_id", F.sequence("first", latest).alias("months"))
     calendar = months.select("product_id", F.explode("months").alias("month_number"))
-    return calendar.join(monthly, ["product_id", "month_number"], "left").fillna(0)
+    series = spread_by(union_all([calendar, monthly]), "product_id").groupBy("product_id", "month_number")
+    return series.agg(*(unit_sum(name).alias(name) for name in ("units", "n_lines")))
 
 
 def store_monthly_sales(tx: Transaction) -> None:
@@ -142,10 +144,14 @@ def state_month_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collections_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per order month, the revenue that each collection shows and why the rest is missing from it."""
+    """Per order month, the revenue that each collection shows and why the rest is missing from it.
+
+    Each order counts in the first that applies of `no_customer`, `unshipped`, `no_state` and `in_manifests`.
+    Undated orders share a null month.
+    """
     shop = Shop.from_folder(spark, data_dir)
     fate = (
-        F.when(F.isnull("customer_id"), "no_customer")
+        F.when(F.isnull("has_customer"), "no_customer")
         .when(F.isnull("date_shipped"), "unshipped")
         .when(F.isnull("state"), "no_state")
         .otherwise("in_manifests")
@@ -153,7 +159,7 @@ def collections_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = {
         "all_orders": F.lit(True),
         **{name: fate == name for name in ("no_customer", "unshipped", "no_state", "in_manifests")},
-        "in_customers": F.isnotnull("customer_id"),
+        "in_customers": F.col("has_customer"),
         "in_demand": F.isnotnull("date_placed"),
     }
     sums = (money_sum(F.when(counts, F.col("order_total"))).alias(name) for name, counts in shares.items())

@@ -9,7 +9,7 @@ from tillbook import defaults
 from tillbook.functions.money import or_zero, unit_sum
 from tillbook.functions.months import month_of
 from tillbook.operators.ordered import Ordered
-from tillbook.plans.facts import dated_orders, with_destination
+from tillbook.plans.facts import dated_orders, with_destination, with_products
 from tillbook.sources.tables import Shop
 
 
@@ -34,12 +34,11 @@ def state_day_pick_list(
 def stock_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allot stock to unshipped orders, oldest first and undated last, and list the lines it cannot fill."""
     shop = Shop.from_folder(spark, data_dir)
-    stock = shop.product.where(F.isnotnull("available_quantity")).select("product_id", "available_quantity")
-    unshipped = shop.orders.where(F.isnull("date_shipped")).select("order_id", "date_placed")
+    unshipped = shop.orders.where(F.isnull("date_shipped"))
     open_lines = (
-        shop.orderline.where(F.col("quantity") > 0)
-        .join(unshipped, "order_id")
-        .join(stock, "product_id")
+        with_products(shop.orderline.join(unshipped, "order_id"), shop)
+        .where((F.col("quantity") > 0) & F.isnotnull("available_quantity"))
+        .select("order_id", "product_id", "date_placed", "quantity", "available_quantity")
     )
     queue = Ordered.of(open_lines, [F.asc_nulls_last("date_placed"), "order_id"], within=["product_id"])
     left = F.greatest(F.col("available_quantity") - F.col("claimed"), F.lit(0))

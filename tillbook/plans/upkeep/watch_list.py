@@ -1,6 +1,5 @@
 """A fraud watch list: the edited orders whose total is above a threshold right now."""
 
-from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -54,7 +53,7 @@ def reprice_watch_list(tx: Transaction, repriced: Batch) -> None:
 def _judge(tx: Transaction, edits: Batch) -> None:
     """Bring each edited order's lines, edits and stored row together in a single aggregation."""
     shop = Shop.from_snapshot(tx)
-    lines = priced_lines(replace(shop, orderline=edits.find_in(shop.orderline, ["order_id"])))
+    lines = priced_lines(shop.with_tables(orderline=edits.find_in(shop.orderline, ["order_id"])))
     stored = edits.find_in(tx.read(EDITED_ORDERS), ["order_id"])
     total, threshold = money_sum("line_total"), Decimal(tx.notes[EDITED_ORDERS.name]["threshold"])
     judged = (

@@ -20,8 +20,6 @@ SETTINGS = {
     "spark.sql.adaptive.nonEmptyPartitionRatioForBroadcastJoin": "0",
     # Beyond 2,000 partitions Spark reports only the mean size of shuffle blocks, which would hide the skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # An export writes to two folders, and need not sort its documents to do so.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A micro-batch compiles more than the default of 100 classes, and the next one needs the same again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for every column expression takes longer than building it.

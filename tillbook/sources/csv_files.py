@@ -12,30 +12,35 @@ from tillbook.operators.nesting import sorted_list
 from tillbook.schemas import Table
 from tillbook.sources.scratch import materialize
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 _OPEN_FIELD = '"(?:[^"]++|"")*+'
 _FIELD = f'(?:{_OPEN_FIELD}"|(?!")[^,\\n]*+)'
-_HAS_BREAK_IN_VALUE = rf"\A(?:(?:{_FIELD},)*+{_OPEN_FIELD}\z|[^\r]*+\r(?!\z))"
+_ENDS_INSIDE_VALUE = rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z"
 _WHOLE_RECORD = rf"\A(?:{_FIELD},)*+{_FIELD}\r?\z"
+_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write text columns so that every value reads back unchanged."""
-    rows.write.options(header=True, quoteAll=True, **_DIALECT).csv(path)
+    rows.write.options(header=True, quoteAll=True, **CSV_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: Table, null_text: str = "") -> DataFrame:
     """Parse a file, or a folder of files, and stage it in scratch space as text columns bound by position.
 
-    Records may end in LF or CRLF, and quoted values may hold either. Empty fields become null.
+    Records may end in LF or CRLF, and quoted values may hold either. Fields that are empty or equal to
+    `null_text` become null.
     """
     lines = spark.read.text(path, lineSep="\n")
-    if lines.where(F.col("value").rlike(_HAS_BREAK_IN_VALUE)).isEmpty():
-        rows = spark.read.schema(table.ddl).options(header=True, **_DIALECT).csv(path)
+    opens_value = F.expr(f"{_ODD_QUOTES} = 1") & F.col("value").rlike(_ENDS_INSIDE_VALUE)
+    holds_return = F.left("value", F.length("value") - 1).contains("\r")
+    if lines.where(opens_value | holds_return).isEmpty():
+        rows = spark.read.schema(table.ddl).options(header=True, **CSV_DIALECT).csv(path)
     else:
-        rows = _records(lines).select(F.from_csv("value", table.ddl, _DIALECT).alias("row")).select("row.*")
-    return materialize(rows.replace("", None))
+        fields = F.from_csv("value", table.ddl, CSV_DIALECT)
+        rows = _records(lines).select(fields.alias("fields")).select("fields.*")
+    return materialize(rows.replace(list({"", null_text}), None))
 
 
 def _records(lines: DataFrame) -> DataFrame:
@@ -49,7 +54,7 @@ def _records(lines: DataFrame) -> DataFrame:
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS position",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
+        f"{_ODD_QUOTES} AS odd",
     )
     # Written out because a second scan may be split differently once executors have come or gone.
     placed = materialize(placed)

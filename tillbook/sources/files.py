@@ -2,7 +2,6 @@
 
 import json
 import uuid
-from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -31,13 +30,6 @@ class Location:
         listing = self._fs.listStatus(self._path) if self.exists() else []
         return [Location(self._spark, status.getPath().toString()) for status in listing]
 
-    def files(self) -> Iterator[tuple[str, int, int]]:
-        """URI, size and modification time of every file at or below this path."""
-        listing = self._fs.listFiles(self._path, True)
-        while listing.hasNext():
-            status = listing.next()
-            yield status.getPath().toString(), status.getLen(), status.getModificationTime()
-
     def read_json(self) -> Any:
         stream = self._fs.open(self._path)
         try:

@@ -23,6 +23,7 @@ _WHOLE, _LONG, _PAGES = "form=whole", "form=long", "form=pages"
 _WRITING = {"ignoreNullFields": "false"}
 _READING = {"mode": "FAILFAST"}
 _PAGE_BREAK = "\t"
+_CONCURRENT_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def write_documents(
@@ -75,6 +76,8 @@ def _read_lines(spark: SparkSession, shape: Collection, folder: Location) -> Dat
 
 
 def _write_long_lines(pages: DataFrame, shape: Collection, fields: list[str], path: str) -> None:
+    if int(pages.sparkSession.conf.get(_CONCURRENT_WRITERS)):
+        raise ValueError(f"{_CONCURRENT_WRITERS} may reorder the pages of a line. Set it to 0.")
     entries = F.col(shape.array)
     without_entries = F.struct(*fields[:-1], F.slice(entries, 1, 0).alias(shape.array))
     rendered = pages.select(

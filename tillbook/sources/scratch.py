@@ -24,7 +24,7 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=8)
 def _application_folder(spark: SparkSession, shared_folder: str) -> OwnFolder:
     folder = OwnFolder(Location(spark, shared_folder), "tillbook")
     folder.remove_on_exit()

@@ -1,10 +1,11 @@
 """Reading the shop's tables from a data folder: one with a `<table>.parquet` each, or a warehouse root."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.schemas import LIVE_TABLES, PRICE_HISTORY, Table
+from tillbook.schemas import CITY, CUSTOMER, LIVE_TABLES, ORDERLINE, ORDERS, PRICE_HISTORY, PRODUCT, Table
 from tillbook.sources.files import Location
 from tillbook.sources.warehouse import Snapshot, Warehouse
 
@@ -17,26 +18,50 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
 
 
-@dataclass(frozen=True)
 class Shop:
-    """One state of the five live tables. Keys are filled and unique, and references find their row."""
+    """One state of the five live tables. Keys are filled and unique, and references find their row.
 
-    city: DataFrame
-    customer: DataFrame
-    product: DataFrame
-    orders: DataFrame
-    orderline: DataFrame
+    A table is opened when it is first used, since just listing the files of a large one takes a while.
+    """
+
+    def __init__(self, read: Callable[[Table], DataFrame]):
+        self.read = cache(lambda table: read(table).drop("last_seq"))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Shop":
         warehouse = Warehouse(spark, data_dir)
         if warehouse.version():
             return cls.from_snapshot(warehouse.snapshot())
-        return cls(*(read_table(spark, data_dir, table).drop("last_seq") for table in LIVE_TABLES.values()))
+        return cls(partial(read_table, spark, data_dir))
 
     @classmethod
     def from_snapshot(cls, snapshot: Snapshot) -> "Shop":
-        return cls(*(snapshot.read(table).drop("last_seq") for table in LIVE_TABLES.values()))
+        return cls(snapshot.read)
+
+    def with_tables(self, **tables: DataFrame) -> "Shop":
+        """The shop with other rows in place of the named tables."""
+        given = {LIVE_TABLES[name]: rows for name, rows in tables.items()}
+        return Shop(lambda table: given[table] if table in given else self.read(table))
+
+    @property
+    def city(self) -> DataFrame:
+        return self.read(CITY)
+
+    @property
+    def customer(self) -> DataFrame:
+        return self.read(CUSTOMER)
+
+    @property
+    def product(self) -> DataFrame:
+        return self.read(PRODUCT)
+
+    @property
+    def orders(self) -> DataFrame:
+        return self.read(ORDERS)
+
+    @property
+    def orderline(self) -> DataFrame:
+        return self.read(ORDERLINE)
 
 
 def adopt_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:

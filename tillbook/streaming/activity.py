@@ -47,7 +47,7 @@ EDIT_SESSIONS = Table(
 def _window_number(length: timedelta) -> Column:
     """The tumbling window of this length that holds `ts`."""
     start = F.window("ts", f"{int(length.total_seconds())} seconds")["start"]
-    return (F.timestamp_diff("SECOND", F.expr(_EPOCH), start) / length.total_seconds()).cast("bigint")
+    return F.call_function("div", start - F.expr(_EPOCH), F.lit(length))
 
 
 def follow_refresh_windows(warehouse: Warehouse, changes: DataFrame, updates: DataFrame) -> DataStreamWriter:
@@ -133,7 +133,7 @@ def stream_refresh_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The till sessions of each order once the line feed has streamed in."""
+    """The till sessions of each order once the line feed has streamed in. A long pause ends one."""
     warehouse = Warehouse.temporary(spark)
     catch_up(follow_edit_sessions(warehouse, replay_feed(spark, data_dir, LINE_CHANGES)))
     return warehouse.read(EDIT_SESSIONS)

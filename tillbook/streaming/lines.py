@@ -46,5 +46,5 @@ def stream_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_high_value_orders(
     spark: SparkSession, data_dir: str, threshold: Decimal = defaults.FRAUD_THRESHOLD
 ) -> DataFrame:
-    """The fraud watch list once the line feed has streamed through it."""
+    """The fraud watch list once the line feed has streamed through it: edited orders above `threshold`."""
     return read_watch_list(_after_replay(spark, data_dir, partial(start_watch_list, threshold=threshold)))
