@@ -125,6 +125,12 @@ def test_pages_can_go_on_lines_of_their_own(awkward_shop, awkward_dir, warehouse
     )
 
 
+def test_a_few_long_orders_are_paged_too(spark, corner):
+    lines = spark.range(2000).selectExpr("100 + id % 2 * 2 AS order_id", "id AS product_id", "1 AS quantity")
+    shop = Shop.from_snapshot(corner.snapshot()).with_tables(orderline=lines)
+    assert rows(build.customer_documents(shop, page_size=10).where(PAGED).select("_id").distinct()) == [(2,)]
+
+
 def test_the_id_can_be_left_out(corner):
     with corner.transaction() as tx:
         export_documents(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import any_of
 from tillbook.operators.frames import shuffle_partitions, spread_by
+from tillbook.sources.scratch import materialize
 
 TILE_SIZE = 1024
 ROWS_PER_SALT = 4096
@@ -21,6 +22,12 @@ ROWS_PER_SALT = 4096
 COUNTING_STEP = 128
 
 
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size estimate for `rows` is within its broadcast threshold."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def salted_join(
     rows: DataFrame,
     dimension: DataFrame,
@@ -35,7 +42,7 @@ def salted_join(
     Only the dimension rows of hot keys are copied. Finding them takes a second read of `rows`, or of the
     stored table that they come from if it is given as `source`.
     """
-    if _is_broadcast(dimension):
+    if is_broadcast(dimension):
         return rows.join(dimension, list(on), how)
     hot, salts = F.broadcast(_hot_keys(source or rows, on, salt)), F.coalesce("_salts", F.lit(1))
     # Null keys match nothing, so they may go anywhere.
@@ -72,7 +79,7 @@ def join_in_tiles(
     Keys with fewer than `min_rows` rows in `right` are skipped.
     """
     sizes = right.groupBy(*on).count().where(F.col("count") >= min_rows)
-    tiles = sizes.select(*on, F.ceil(F.col("count") / tile_size).alias("_tiles"))
+    tiles = materialize(sizes.select(*on, F.ceil(F.col("count") / tile_size).alias("_tiles")))
 
     def lay_out(rows: DataFrame, own: str, across: str) -> DataFrame:
         placed = skew_join(rows, tiles, on).withColumn(own, F.pmod(F.xxhash64(*rows.columns), "_tiles"))
@@ -99,9 +106,3 @@ def _hot_keys(rows: DataFrame, on: Sequence[str], salt: Sequence[str]) -> DataFr
         .limit(partitions)
         .select(*on, F.least(needed, F.lit(partitions)).alias("_salts"))
     )
-
-
-def _is_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate for `rows` is within its broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

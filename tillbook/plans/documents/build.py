@@ -34,6 +34,8 @@ from tillbook.sources.tables import Shop
 Projection = Container[str] | None
 
 _LABEL = ("customer_name", "printed_address_1", "printed_address_2")
+# Page sizes are set for ordinary orders. A long order counts as one more for each this many items.
+_ITEMS_PER_ORDER = 16
 
 
 def itemized_orders(shop: Shop) -> DataFrame:
@@ -62,8 +64,10 @@ def customer_documents(
 ) -> DataFrame:
     """Customers: every customer with a printed address and all orders, even undated, unshipped or empty."""
     shape, key = CUSTOMER_DOCUMENTS, ["customer_id"]
-    pager = Pager(shop.orders.groupBy(*key).count(), key, page_size or shape.page_size)
-    orders = itemized or (itemized_orders(shop) if _keeps(only, "Items") else facts.priced_orders(shop))
+    with_items = _keeps(only, "Items")
+    sizes = _weighed_orders(shop, with_items).groupBy(*key).agg(F.sum("weight").alias("count"))
+    pager = Pager(sizes, key, page_size or shape.page_size)
+    orders = itemized or (itemized_orders(shop) if with_items else facts.priced_orders(shop))
     orders = pager.spread(orders.dropna(subset=key), salt="order_id")
     # The entries show no order id, but they are sorted by it.
     shown = _entry(shape, only, "order_total", "date_placed", "date_shipped", "items").alias("shown")
@@ -90,8 +94,8 @@ def manifest_documents(
         shipped = facts.with_customers(orders.where(F.isnotnull("date_shipped")), shop)
         return facts.with_address(shipped, shop).where("has_city")
 
-    # The calendar and the states bound this table.
-    manifests = materialize(deliveries(shop.orders).groupBy(*key).count())
+    weighed = deliveries(_weighed_orders(shop, _keeps(only, "items")))
+    manifests = materialize(weighed.groupBy(*key).agg(F.sum("weight").alias("count")))
     pager = Pager(manifests, key, page_size or shape.page_size)
     routed = deliveries(itemized or itemized_orders(shop)).where(F.isnotnull("state"))
     items = F.arrays_zip("items.product_id", "items.product_name", "items.quantity")
@@ -129,6 +133,14 @@ def demand_documents(shop: Shop, page_size: int | None = None, only: Projection
     return pieces.union(idle_months.select(month_label(), F.array(), F.lit(False)))
 
 
+def _weighed_orders(shop: Shop, with_items: bool) -> DataFrame:
+    """Every order with its `weight`: the room that it takes on a page, in ordinary orders."""
+    if not with_items:
+        return shop.orders.withColumn("weight", F.lit(1))
+    weights = shop.orderline.groupBy("order_id").agg(F.ceil(F.count("*") / _ITEMS_PER_ORDER).alias("weight"))
+    return shop.orders.join(weights.where("weight > 1"), "order_id", "left").fillna({"weight": 1})
+
+
 def _with_line_totals(buyer: Column) -> Column:
     """Pricing the lines once they are nested under their product spares them a join with the catalogue."""
 

@@ -14,7 +14,8 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import skew_join
+from tillbook.operators import batches
+from tillbook.operators.joins import is_broadcast, skew_join
 from tillbook.schemas import Table
 from tillbook.sources.files import Location, OwnFolder
 from tillbook.sources.scratch import scratch_path
@@ -225,8 +226,13 @@ class Warehouse:
         reader = self.spark.read.schema(f"{table.ddl}, {REMOVED} boolean, {_LAYER} int")
         rows = reader.parquet(*folders)
         if table.key and len(folders) > 1:
-            latest = reader.parquet(*folders[1:]).groupBy(*table.key).agg(F.max(_LAYER).alias("_latest"))
-            rows = skew_join(rows, latest, table.key, "left").where(f"_latest IS NULL OR {_LAYER} = _latest")
+            changes = reader.parquet(*folders[1:])
+            latest = changes.groupBy(*table.key).agg(F.max(_LAYER).alias("_latest"))
+            if is_broadcast(latest) or changes.count() <= batches.MAX_BROADCAST_ROWS:
+                rows = rows.join(F.broadcast(latest), list(table.key), "left")
+            else:
+                rows = skew_join(rows, latest, table.key, "left")
+            rows = rows.where(f"_latest IS NULL OR {_LAYER} = _latest")
         return rows.selectExpr(*table.columns, f"{REMOVED} IS TRUE AS {REMOVED}")
 
     def _commit_file(self, version: int) -> Location:
