@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import all_of
-from tillbook.operators.joins import matching, skew_join
+from tillbook.operators.joins import is_broadcast, matching, skew_join
+from tillbook.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -70,3 +71,10 @@ class Batch:
 
     def _within_spans(self, table: DataFrame, on: Sequence[str]) -> DataFrame:
         return table.where(all_of(F.col(n).between(*self.spans[n]) for n in on if n in self.spans))
+
+
+def join_measured(rows: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join `rows` with a result that is usually small. If Spark's estimate doubts that, it is measured."""
+    if is_broadcast(few):
+        return rows.join(F.broadcast(few), list(on))
+    return Batch.of(materialize(few)).join_to(rows, on)

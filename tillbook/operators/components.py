@@ -6,7 +6,7 @@ factor whatever its shape, so a chain of n nodes takes about log n passes, each
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import salted_join
@@ -34,8 +34,16 @@ def _between_different_nodes(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = (F.expr(f"struct(xxhash64({end}, {seed}) AS rank, {end} AS id)") for end in edges.columns)
-    lower_end = F.least(*ends)
+    """Each node's lowest-ranked neighbour, or itself.
+
+    The first pass ranks by id, which collapses at once every star around a group's lowest member.
+    """
+
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(end, F.lit(seed)) if seed else F.col(end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("id"))
+
+    lower_end = F.least(ranked("node"), ranked("neighbour"))
     offers = edges.select(F.explode(F.array("node", "neighbour")).alias("node"), lower_end.alias("target"))
     return offers.groupBy("node").agg(F.min_by("target.id", "target.rank").alias("component"))
 

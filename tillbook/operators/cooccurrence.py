@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
+from tillbook.operators.batches import Batch
 from tillbook.operators.frames import spread_by, union_all
 from tillbook.operators.joins import join_in_tiles, skew_join
 from tillbook.operators.nesting import sorted_list
@@ -61,13 +62,18 @@ class Cooccurrence:
 
 
 class LongOrders:
-    """What the long orders contribute. `lines` has order_id, product_id and order_size."""
+    """What the long orders contribute. `lines` has order_id, product_id and order_size.
+
+    Three tables are kept: each product's kind and home, the kinds present in each order, and how often two
+    kinds meet away from the first one's home. Two products share those meetings, plus that home if the second
+    is present in it.
+    """
 
     def __init__(self, lines: DataFrame):
         self.lines = lines
-        fingerprint = F.struct(
-            F.count("*"), *(F.bit_xor(F.xxhash64("order_id", F.lit(seed))) for seed in (1, 2))
-        )
+        # 128 bits of hash stand for a product's set of long orders, which is too large to collect.
+        hashes = (F.bit_xor(F.xxhash64("order_id", F.lit(seed))) for seed in (1, 2))
+        fingerprint = F.struct(F.count("*"), *hashes)
         profiles = lines.groupBy("product_id").agg(
             fingerprint.alias("fingerprint"),
             F.max(F.struct("order_size", "order_id")).alias("home"),
@@ -76,41 +82,35 @@ class LongOrders:
         kinds = profiles.groupBy("fingerprint").agg(
             F.min("product_id").alias("kind"), F.count("*").alias("kind_size")
         )
-        self._members = materialize(skew_join(profiles, kinds, ["fingerprint"]).drop("fingerprint"))
-        self._kinds = self._members.where(F.col("product_id") == F.col("kind"))
+        self._members = Batch.of(materialize(skew_join(profiles, kinds, ["fingerprint"]).drop("fingerprint")))
+        self._kinds = self._members.rows.where(F.col("product_id") == F.col("kind"))
 
         visits = materialize(lines.join(self._kinds, "product_id").select("order_id", "kind", "home"))
-        self._present = visits.select("order_id", F.col("kind").alias("other_kind"))
+        self._present = Batch.of(visits.selectExpr("order_id", "kind AS other_kind", "1 AS at_home"))
         away = visits.where(F.col("order_id") != F.col("home.order_id")).select("order_id", "kind")
-        met = join_in_tiles(away, self._present, ["order_id"])
-        self._met_away = materialize(met.groupBy("kind", "other_kind").agg(F.count("*").alias("away")))
+        met = join_in_tiles(away, self._present.rows, ["order_id"]).groupBy("kind", "other_kind")
+        self._met_away = Batch.of(materialize(met.agg(F.count("*").alias("away"))))
 
     def with_shared(self, pairs: DataFrame) -> DataFrame:
         """Add `shared`, the number of long orders that hold both product_id and other_id."""
-        own = self._members.select("product_id", "kind", "home.order_id")
-        other = self._members.select(F.col("product_id").alias("other_id"), F.col("kind").alias("other_kind"))
-        return (
-            pairs.join(own, "product_id", "left")
-            .join(other, "other_id", "left")
-            .join(self._met_away, ["kind", "other_kind"], "left")
-            .join(self._present.withColumn("at_home", F.lit(1)), ["order_id", "other_kind"], "left")
-            .select(*pairs.columns, (or_zero("away") + or_zero("at_home")).alias("shared"))
-        )
+        own = self._members.rows.select("product_id", "kind", "home.order_id")
+        other = self._members.rows.selectExpr("product_id AS other_id", "kind AS other_kind")
+        located = self._members.derive(own).join_to(pairs, ["product_id"], "left")
+        located = self._members.derive(other).join_to(located, ["other_id"], "left")
+        located = self._met_away.join_to(located, ["kind", "other_kind"], "left")
+        located = self._present.join_to(located, ["order_id", "other_kind"], "left")
+        return located.select(*pairs.columns, (or_zero("away") + or_zero("at_home")).alias("shared"))
 
     def add_to(self, short_pairs: DataFrame, k: int) -> DataFrame:
         """Full counts for the short pairs and for every other pair that can be among a product's best `k`.
 
         Partners of one kind tie on long orders and ties go to the lower id, so only its first few can win.
         """
-        firsts = top_k_per_group(self._members, ["kind"], ["product_id"], k + 1)
+        firsts = top_k_per_group(self._members.rows, ["kind"], ["product_id"], k + 1)
         contenders = firsts.select(F.col("kind").alias("other_kind"), F.col("product_id").alias("other_id"))
-        met = self._met_away.join(contenders, "other_kind").select(
-            F.col("kind").alias("product_id"), "other_id"
-        )
+        met = self._met_away.rows.join(contenders, "other_kind").selectExpr("kind AS product_id", "other_id")
         best = top_k_per_group(self.with_shared(met), ["product_id"], [F.desc("shared"), "other_id"], k + 1)
-        offered = skew_join(
-            self._members, best.select(F.col("product_id").alias("kind"), "other_id"), ["kind"]
-        )
+        offered = skew_join(self._members.rows, best.selectExpr("product_id AS kind", "other_id"), ["kind"])
         others = offered.where(F.col("product_id") != F.col("other_id")).select("product_id", "other_id")
         candidates = union_all([short_pairs, others]).groupBy("product_id", "other_id")
         pairs = self.with_shared(candidates.agg(F.sum("together").alias("together")))
@@ -122,14 +122,14 @@ class LongOrders:
         """A product's partners are the others in its home, plus the kinds that it meets only elsewhere."""
         sizes = self._kinds.select(F.col("kind").alias("other_kind"), "kind_size")
         elsewhere = (
-            self._met_away.join(self._kinds.select("kind", "home.order_id"), "kind")
-            .join(self._present, ["order_id", "other_kind"], "left_anti")
+            self._met_away.rows.join(self._kinds.select("kind", "home.order_id"), "kind")
+            .join(self._present.rows, ["order_id", "other_kind"], "left_anti")
             .join(sizes, "other_kind")
             .groupBy("kind")
             .agg(F.sum("kind_size").alias("elsewhere"))
         )
         n_partners = F.col("home.order_size") - 1 + or_zero("elsewhere")
-        partnered = self._members.where(F.col("together") > 0)
+        partnered = self._members.rows.where(F.col("together") > 0)
         return skew_join(partnered, elsewhere, ["kind"], "left").select(
             "product_id", "together", n_partners.alias("n_partners")
         )

@@ -9,9 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.batches import Batch
+from tillbook.operators.batches import Batch, join_measured
 from tillbook.operators.frames import spread_by
-from tillbook.operators.joins import skew_join
 from tillbook.schemas import PAGED
 from tillbook.sources.scratch import materialize
 
@@ -67,7 +66,7 @@ def sum_over_pages(pages: DataFrame, key: Sequence[str], **shares: Column) -> Da
     pages = pages.withColumns(shares)
     paged = pages.where(PAGED)
     sums = (F.sum(name).cast(pages.schema[name].dataType).alias(name) for name in shares)
-    totalled = skew_join(paged.drop(*shares), paged.groupBy(*key).agg(*sums), key)
+    totalled = join_measured(paged.drop(*shares), paged.groupBy(*key).agg(*sums), key)
     return pages.where(~F.col(PAGED)).unionByName(totalled)
 
 

@@ -43,9 +43,7 @@ def frequent_sets(
         found = common.select(F.array("product_id").alias("items"), F.col("count").alias("freq"))
     else:
         kept = spread_by(lines.join(common, "product_id", "left_semi"), "order_id")
-        baskets = materialize(
-            kept.groupBy("order_id").agg(F.collect_list("product_id").alias("items")).select("items")
-        )
+        baskets = materialize(kept.groupBy("order_id").agg(F.collect_list("product_id").alias("items")))
         # FP-growth rounds share times baskets up; half an order less guards against floating-point error.
         found = FPGrowth(minSupport=(threshold - 0.5) / baskets.count()).fit(baskets).freqItemsets
     return found.select(

@@ -14,6 +14,7 @@ at the tabs and parses the pages in parallel again.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.batches import Batch
 from tillbook.operators.frames import union_all
 from tillbook.schemas import PAGED, Collection
 from tillbook.sources.files import Location, OwnFolder
@@ -102,10 +103,10 @@ def _read_long_lines(spark: SparkSession, shape: Collection, folder: Location) -
     pieces = text.select("value", F.col("_metadata.file_path").alias("file"))
     piece = F.col("value")
     opening = F.from_json(F.concat(piece, F.lit("]}")), shape.schema, _READING)
-    openings = materialize(pieces.where(piece.endswith("[")).select("file", opening.alias("document")))
+    openings = pieces.where(piece.endswith("[")).select("file", opening.alias("document"))
     array = F.concat(F.lit("["), F.ltrim(piece, F.lit(",")), F.lit("]"))
     entries = F.from_json(array, shape.schema[shape.array].dataType, _READING)
-    pages = pieces.where(piece.endswith("}")).join(openings, "file")
+    pages = Batch.of(materialize(openings)).join_to(pieces.where(piece.endswith("}")), ["file"])
     return pages.select(
         *(F.col("document")[name].alias(name) for name in shape.columns[:-1]), entries.alias(shape.array)
     )
