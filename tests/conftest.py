@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }

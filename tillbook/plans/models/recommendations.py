@@ -39,7 +39,7 @@ class Recommender(NamedTuple):
         ballots = self.neighbours.groupBy("product_id").agg(F.collect_list(vote).alias("votes"))
         # Ranges keep most customers in one partition, where their votes are added up before the shuffle.
         scored = (
-            spread_in_ranges(skew_join(bought, ballots, ["product_id"], "left"), *_PAIR)
+            skew_join(spread_in_ranges(bought, *_PAIR), ballots, ["product_id"], "left")
             .select("customer_id", F.inline(F.concat(veto, F.coalesce("votes", F.array()))))
             .groupBy("customer_id", F.col("other_id").alias("product_id"))
             .agg(F.sum("weight").alias("score"))
