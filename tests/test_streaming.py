@@ -119,6 +119,13 @@ def test_the_streamed_price_audit_equals_the_batch_one(spark, small_dir):
     assert_is_price_history(prices.stream_price_history(spark, small_dir), small_dir)
 
 
+def test_best_sellers_count_a_replayed_batch_once(warehouse, awkward_dir, tmp_path):
+    run_with_a_crash(warehouse, units.follow_best_sellers, [RAW_ORDERLINES], tmp_path)
+    sql = f"""SELECT product_id, sum(quantity) AS units, sum(sum(quantity)) OVER () AS total_units
+        FROM ({plain_sql(units.stream_orderline_rollup)}) GROUP BY product_id"""
+    assert_matches_sql(units.read_best_sellers(warehouse.snapshot(), min_share=0), awkward_dir, sql)
+
+
 def test_best_sellers_keep_their_bounds_when_counters_run_out(spark, tmp_path):
     # Product 2 only just qualifies and comes first, so every later batch wears its counter down.
     sold = [2] * 150 + [3] * 119 + [1] * 10_000 + [10 + n % 5000 for n in range(19_731)]

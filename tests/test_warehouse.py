@@ -85,6 +85,17 @@ def test_upserts_survive_merging_and_compaction(stocked, monkeypatch):
     assert stocked.snapshot().read_with_removed(STOCK).count() == 5
 
 
+def test_small_appends_do_not_rewrite_a_large_earlier_one(spark, stocked, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 3)
+    with stocked.transaction() as tx:
+        tx.upsert(STOCK, spark.range(20_000).selectExpr("id AS item", "0 AS units"))
+        earlier = tx.folders[STOCK.name]
+        for units in (1, 2, 3):
+            tx.upsert(STOCK, stock(tx, (7, units)))
+    assert tx.folders[STOCK.name][:-1] == earlier
+    assert rows(stocked.read(STOCK).where("item = 7 OR units > 0")) == [(7, 3)]
+
+
 def test_superseded_folders_are_listed_but_kept(spark, stocked):
     first = stocked.snapshot().folders[STOCK.name]
     for units in range(2):

@@ -26,6 +26,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def children(self) -> list["Location"]:
         listing = self._fs.listStatus(self._path) if self.exists() else []
         return [Location(self._spark, status.getPath().toString()) for status in listing]

@@ -21,7 +21,7 @@ from tillbook.sources.files import Location, OwnFolder
 from tillbook.sources.scratch import scratch_path
 
 REMOVED = "_removed"
-# Beyond this many, the folders that were added to a table are merged into one.
+# Beyond this many, the newest folders of a table are merged into one.
 MAX_FOLDERS = 16
 
 # Written with every row: the position of its folder in the table.
@@ -107,7 +107,7 @@ class Transaction(Snapshot):
         earlier = self.folders.get(table.name, [])
         folders = [*earlier, self._write(table, rows, layer=len(earlier))]
         if len(folders) > MAX_FOLDERS:
-            folders[1:] = [self._write(table, self._read_folders(table, *folders[1:]), layer=1)]
+            folders = self._merge_newest(table, folders)
         self.define(table, folders)
 
     def upsert(self, table: Table, rows: DataFrame, remove: Column | None = None) -> None:
@@ -121,6 +121,14 @@ class Transaction(Snapshot):
         rows = self.read_with_removed(table)
         self.replace(table, in_key_order(rows, table) if table.key else rows.hint("rebalance"))
 
+    def _merge_newest(self, table: Table, folders: list[str]) -> list[str]:
+        """A folder is rewritten only once those after it are as large, so old rows are rarely copied."""
+        sizes = [Location(self.spark, folder).size() for folder in folders]
+        first = len(folders) - 2
+        while first > 1 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return [*folders[:first], self._write(table, self._read_folders(table, *folders[first:]), first)]
+
     def _write(self, table: Table, rows: DataFrame, layer: int) -> str:
         columns = [F.col(field.name).cast(field.dataType) for field in table.schema]
         removed = [REMOVED] if REMOVED in rows.columns else []
