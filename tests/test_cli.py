@@ -71,6 +71,13 @@ def test_queries_read_a_warehouse_and_take_options(spark, run, corner, tmp_path)
     assert rows(spark.read.parquet(str(tmp_path / "picks")), "product_name", "units") == [("Lamp", 1)]
 
 
+def test_a_saved_model_predicts_for_the_open_orders(spark, run, corner, small_dir, tmp_path):
+    run("query", "shipping_time_model", small_dir, "--model-dir", tmp_path / "model")
+    run("predict", corner.root, "shipping-times", tmp_path / "model", "--output", tmp_path / "days")
+    ((order_id, _, days),) = rows(spark.read.parquet(str(tmp_path / "days")))
+    assert order_id == 102 and 0 < days < 30
+
+
 @pytest.mark.parametrize(
     "arguments", [[], ["query", "unheard_of", "."], ["watch", ".", "--threshold", "lots"]]
 )

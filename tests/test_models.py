@@ -6,7 +6,6 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows, run_sql
@@ -66,7 +65,6 @@ def test_the_forecast_beats_last_month_without_seeing_the_latest(spark, shop, me
     errors = np.abs(predicted - actual).sum(), np.abs(previous - actual).sum()
     assert predicted.min() >= 0 and errors[0] < errors[1]
     assert reported(tmp_path) == pytest.approx(errors)
-    assert LinearRegressionModel.load(str(tmp_path / "model")).numFeatures
 
     latest = shop.orders.where(F.date_format("date_placed", "yyyy-MM") == result.first().month)
     thinned = shop.orderline.join(latest.where("order_id % 2 = 0"), "order_id", "left_anti")
@@ -75,8 +73,12 @@ def test_the_forecast_beats_last_month_without_seeing_the_latest(spark, shop, me
         blind.select("product_id", "forecast_units"), rows(result, "product_id", "forecast_units")
     )
 
+    a_month_earlier = shop.with_tables(orderline=shop.orderline.join(latest, "order_id", "left_anti"))
+    coming = forecast.forecast_coming_month(a_month_earlier, ModelFolder(spark, str(tmp_path)))
+    assert_same_rows(coming, rows(result.drop("actual_units")))
 
-def test_recommendations_beat_best_sellers(spark, medium_dir, tmp_path):
+
+def test_recommendations_beat_best_sellers(spark, shop, medium_dir, tmp_path):
     owned, later = purchases_around_cutoff(medium_dir)
     offers = checked_offers(recommendations.product_recommendations(spark, medium_dir, str(tmp_path)), owned)
     buyers = Counter(product for products in owned.values() for product in products)
@@ -87,6 +89,10 @@ def test_recommendations_beat_best_sellers(spark, medium_dir, tmp_path):
     )
     assert hits[0] > hits[1] and reported(tmp_path) == hits
 
+    then = shop.with_tables(orders=shop.orders.where(~is_after_cutoff(shop)))
+    from_saved_model = recommendations.recommend_now(then, ModelFolder(spark, str(tmp_path)))
+    assert checked_offers(from_saved_model, owned) == offers
+
 
 def test_recommendations_when_few_products_are_left(spark, awkward_dir):
     owned, _ = purchases_around_cutoff(awkward_dir)
@@ -111,6 +117,10 @@ def test_repeat_purchases_are_ranked_well_without_seeing_later_orders(spark, sho
         columns(result, "customer_id", "probability")
     )
 
+    then = shop.with_tables(orders=shop.orders.where(~is_after_cutoff(shop)))
+    from_saved_model = repeat_purchase.score_customers_now(then, ModelFolder(spark, str(tmp_path)))
+    assert_same_rows(from_saved_model, rows(result.drop("ordered_again")))
+
 
 def test_shipping_times_beat_the_median_without_seeing_later_shipments(spark, shop, medium_dir, tmp_path):
     result = shipping_time.shipping_time_model(spark, medium_dir, str(tmp_path))

@@ -17,6 +17,8 @@ from tillbook.plans.documents.export import export_folder
 from tillbook.plans.documents.refresh import export_collections, refresh
 from tillbook.plans.ingest.first_run import first_run
 from tillbook.plans.ingest.load import load_delivery, load_strict
+from tillbook.plans.models import forecast, recommendations, repeat_purchase, shipping_time
+from tillbook.plans.models.lifecycle import ModelFolder
 from tillbook.plans.reports.customers import store_mailing_labels
 from tillbook.plans.reports.estimates import store_reach_sketches
 from tillbook.plans.reports.sales import store_monthly_sales
@@ -43,7 +45,7 @@ from tillbook.session import build_session
 from tillbook.sources.csv_files import read_csv
 from tillbook.sources.json_lines import read_branch_files
 from tillbook.sources.run_log import read_run_log
-from tillbook.sources.tables import adopt_tables
+from tillbook.sources.tables import Shop, adopt_tables
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming import activity, alerts, lines, prices, units
 from tillbook.streaming.runner import catch_up, read_feed
@@ -57,6 +59,12 @@ _DERIVED = {
     "mailing-labels": store_mailing_labels,
     "reach-sketches": store_reach_sketches,
 }
+_PREDICTIONS = {
+    "demand": forecast.forecast_coming_month,
+    "offers": recommendations.recommend_now,
+    "repeat-purchases": repeat_purchase.score_customers_now,
+    "shipping-times": shipping_time.predict_open_orders,
+}
 
 
 class DeliveryRefused(Exception):
@@ -198,6 +206,12 @@ def _ask(
     return answer(warehouse.read(shape.stored), *settings)
 
 
+def _predict(warehouse: Warehouse, what: Literal[*_PREDICTIONS], model_dir: str) -> DataFrame:
+    """Apply a model that a query saved with --model-dir to the tables as they are now."""
+    shop = Shop.from_snapshot(warehouse.snapshot())
+    return _PREDICTIONS[what](shop, ModelFolder(warehouse.spark, model_dir))
+
+
 def _sql(warehouse: Warehouse, statement: str) -> DataFrame:
     """Run Spark SQL on the stored tables, the product_buyers view and run_log."""
     snapshot = warehouse.snapshot()
@@ -232,6 +246,7 @@ _COMMANDS = {
     "import-branches": _import_branches,
     "follow": _follow,
     "ask": _ask,
+    "predict": _predict,
     "sql": _sql,
     "compact": _compact,
 }

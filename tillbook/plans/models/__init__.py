@@ -1 +1,6 @@
-"""Learned models. Each is saved, scored from the saved copy and judged against a stated bar."""
+"""Learned models.
+
+Each query fits a model, saves it, scores from the saved copy and reports its quality where there is a bar.
+The predictive ones learn from the past alone and are judged on what followed. Their modules can also apply a
+saved model to the shop as it is now.
+"""

@@ -7,7 +7,7 @@ from medians, so that one freak month does not spoil the forecasts of the year a
 from statistics import median
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,14 +32,14 @@ def expected_shop_lines(volumes: DataFrame, month: int) -> float:
     return median([ago[n] * growth ** (n // 12) for n in (1, 12, 24) if n in ago] or [0])
 
 
-def forecast_examples(monthly: DataFrame, held_out: int) -> DataFrame:
-    """For each product and month after its first, the lines that its earlier shares would amount to.
+def forecast_examples(monthly: DataFrame, target: int) -> DataFrame:
+    """Per product and month up to `target`, the lines that its earlier shares would amount to.
 
     Lines are counted instead of units, so one bulk order does not look like lasting demand.
     """
     volumes = monthly.groupBy("month_number").agg(F.sum("n_lines").alias("shop_lines"))
-    is_past = F.col("month_number") < held_out
-    volume = F.when(is_past, or_zero("shop_lines")).otherwise(expected_shop_lines(volumes, held_out))
+    is_past = F.col("month_number") < target
+    volume = F.when(is_past, or_zero("shop_lines")).otherwise(expected_shop_lines(volumes, target))
     # One row per month, so the calendar bounds each product's window.
     by_month = Window.partitionBy("product_id").orderBy("month_number")
 
@@ -48,7 +48,7 @@ def forecast_examples(monthly: DataFrame, held_out: int) -> DataFrame:
 
     level = lines_at_share_of(_PAST_YEAR)
     return (
-        without_gaps(monthly)
+        without_gaps(monthly, until=target)
         .join(volumes, "month_number", "left")
         .withColumn("share", or_zero(F.col("n_lines") / F.col("shop_lines")))
         .select(
@@ -67,7 +67,7 @@ def forecast_examples(monthly: DataFrame, held_out: int) -> DataFrame:
 def forecast_latest_month(shop: Shop, folder: ModelFolder) -> Scored:
     """Learn from all months but the latest, forecast it, and compare with repeating the month before."""
     monthly = materialize(monthly_units(shop))
-    latest = monthly.agg(or_zero(F.max("month_number"))).first()[0]
+    latest = _latest_month(monthly)
     examples = materialize(forecast_examples(monthly, latest))
     examples = examples.withColumn("features", array_to_vector("features"))
 
@@ -80,16 +80,32 @@ def forecast_latest_month(shop: Shop, folder: ModelFolder) -> Scored:
         labelCol="units", weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal"
     )
     model = folder.keep(regression.fit(or_prior(past, "units", steady_demand)))
-    forecasts = model.transform(examples.where(F.col("month_number") == latest)).select(
+    forecasts = _forecasts(model, examples, latest)
+    errors = (F.abs(F.col(guess) - F.col("actual_units")) for guess in ("forecast_units", "previous_units"))
+    learned, naive = forecasts.agg(*map(F.sum, errors)).first()
+    return folder.report(forecasts, Quality("absolute error in units", learned, "<", naive))
+
+
+def forecast_coming_month(shop: Shop, folder: ModelFolder) -> DataFrame:
+    """Apply a saved model to the month after the latest one with a sale."""
+    monthly = materialize(monthly_units(shop))
+    coming = _latest_month(monthly) + 1
+    examples = forecast_examples(monthly, coming).withColumn("features", array_to_vector("features"))
+    return _forecasts(LinearRegressionModel.load(folder.model_path), examples, coming).drop("actual_units")
+
+
+def _latest_month(monthly: DataFrame) -> int:
+    return monthly.agg(or_zero(F.max("month_number"))).first()[0]
+
+
+def _forecasts(model: LinearRegressionModel, examples: DataFrame, month: int) -> DataFrame:
+    return model.transform(examples.where(F.col("month_number") == month)).select(
         "product_id",
         month_label(),
         F.col("units").alias("actual_units"),
         "previous_units",
         F.greatest("prediction", F.lit(0.0)).alias("forecast_units"),
     )
-    errors = (F.abs(F.col(guess) - F.col("actual_units")) for guess in ("forecast_units", "previous_units"))
-    learned, naive = forecasts.agg(*map(F.sum, errors)).first()
-    return folder.report(forecasts, Quality("absolute error in units", learned, "<", naive))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

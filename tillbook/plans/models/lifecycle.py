@@ -46,9 +46,10 @@ class Scored(NamedTuple):
 
 
 class ModelFolder:
-    """A new folder for one fitted model and its `quality.json`; in scratch space unless a path is given."""
+    """The folder of one fitted model and its `quality.json`; in scratch space unless a path is given."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
+        self._spark = spark
         self.location = Location(spark, path or scratch_path(spark))
         self.model_path = f"{self.location}/model"
 
@@ -60,7 +61,10 @@ class ModelFolder:
     def keep_table(self, name: str, rows: DataFrame) -> DataFrame:
         """The same for a model, or a part of one, that is a table."""
         rows.write.parquet(f"{self.model_path}/{name}")
-        return rows.sparkSession.read.schema(rows.schema).parquet(f"{self.model_path}/{name}")
+        return self.table(name)
+
+    def table(self, name: str) -> DataFrame:
+        return self._spark.read.parquet(f"{self.model_path}/{name}")
 
     def report(self, rows: DataFrame, quality: Quality) -> Scored:
         """Log the quality figure next to its bar, and save both with the model."""

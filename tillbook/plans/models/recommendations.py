@@ -99,6 +99,12 @@ def recommend_at_cutoff(shop: Shop, folder: ModelFolder, k: int = 10) -> Scored:
     return folder.report(offers, Quality("offers bought after the cutoff", learned, ">", bar))
 
 
+def recommend_now(shop: Shop, folder: ModelFolder, k: int = 10) -> DataFrame:
+    """Apply a saved model to everything that customers have bought so far."""
+    model = Recommender(*map(folder.table, Recommender._fields))
+    return model.recommend(materialize(purchases(shop)), k)
+
+
 def product_recommendations(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Ten products to offer each customer who had bought something by the cutoff.
 

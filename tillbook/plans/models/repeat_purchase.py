@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,13 +66,22 @@ def predict_repeat_purchases(shop: Shop, folder: ModelFolder) -> Scored:
     even_odds = [{"features": array_to_vector(F.lit([0.0] * _N_FEATURES)), "label": n} for n in (0.0, 1.0)]
     regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4)
     model = folder.keep(regression.fit(or_prior(examples, "label", even_odds)))
-    scored = model.transform(current).select(
-        "customer_id", "past_orders", "ordered_again", vector_to_array("probability")[1].alias("probability")
-    )
+    scored = _scored(model, current)
     area = area_under_curve(scored, "probability", "ordered_again")
     return folder.report(scored, Quality("area under the ROC curve", area, ">=", _MIN_AREA_UNDER_CURVE))
 
 
+def score_customers_now(shop: Shop, folder: ModelFolder) -> DataFrame:
+    """Apply a saved model to every customer, as of the latest order."""
+    customers = customers_as_of(customer_orders(shop), latest_order_date(shop.orders))
+    return _scored(LogisticRegressionModel.load(folder.model_path), customers).drop("ordered_again")
+
+
+def _scored(model: LogisticRegressionModel, customers: DataFrame) -> DataFrame:
+    chance = vector_to_array("probability")[1].alias("probability")
+    return model.transform(customers).select("customer_id", "past_orders", "ordered_again", chance)
+
+
 def repeat_purchase_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each customer's chance of ordering again, to find those who are drifting away.
 

@@ -1,13 +1,13 @@
 """Predicting, when an order is placed, how many days it will take to ship."""
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
-from tillbook.plans.facts import with_destination
+from tillbook.plans.facts import dated_orders, with_destination
 from tillbook.plans.models.lifecycle import HOLDOUT, ModelFolder, Quality, Scored, latest_order_date, or_prior
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
@@ -22,12 +22,8 @@ def predict_shipping_times(shop: Shop, folder: ModelFolder) -> Scored:
     every combination of the three, which a few stuck orders cannot move and which takes one pass to find.
     """
     cutoff = latest_order_date(shop.orders) - HOLDOUT
-    traits = F.array(
-        F.concat_ws(" ", F.lit("state"), "state"), F.dayname("date_placed"), F.monthname("date_placed")
-    )
-    shipped = with_destination(shop.orders.where(F.col("date_shipped") >= F.col("date_placed")), shop)
-    days = F.date_diff("date_shipped", "date_placed")
-    orders = shipped.withColumns({"traits": traits, "actual_days": days})
+    shipped = shop.orders.withColumn("actual_days", F.date_diff("date_shipped", "date_placed"))
+    orders = _with_traits(shipped.where("actual_days >= 0"), shop)
 
     past = orders.where(F.col("date_shipped") <= cutoff)
     histogram = materialize(past.groupBy("traits", "actual_days").count())
@@ -41,14 +37,29 @@ def predict_shipping_times(shop: Shop, folder: ModelFolder) -> Scored:
     ]
     model = folder.keep(Pipeline(stages=stages).fit(or_prior(materialize(cells), "label", always_usual)))
 
-    predicted = model.transform(orders.where(F.col("date_placed") > cutoff)).select(
-        "order_id", "actual_days", F.greatest("prediction", F.lit(0.0)).alias("predicted_days")
-    )
+    predicted = _predicted(model, orders.where(F.col("date_placed") > cutoff), "actual_days")
     learned, naive = (F.abs(F.col("actual_days") - guess) for guess in (F.col("predicted_days"), usual_days))
     error, bar = predicted.agg(F.avg(learned), F.avg(naive) * _MAX_ERROR_RATIO).first()
     return folder.report(predicted, Quality("mean absolute error in days", error, "<=", bar))
 
 
+def predict_open_orders(shop: Shop, folder: ModelFolder) -> DataFrame:
+    """Apply a saved model to the dated orders that have not shipped yet."""
+    waiting = _with_traits(dated_orders(shop).where(F.isnull("date_shipped")), shop)
+    return _predicted(PipelineModel.load(folder.model_path), waiting, "date_placed")
+
+
+def _with_traits(orders: DataFrame, shop: Shop) -> DataFrame:
+    state = F.concat_ws(" ", F.lit("state"), "state")
+    traits = F.array(state, F.dayname("date_placed"), F.monthname("date_placed"))
+    return with_destination(orders, shop).withColumn("traits", traits)
+
+
+def _predicted(model: PipelineModel, orders: DataFrame, *shown: str) -> DataFrame:
+    days = F.greatest("prediction", F.lit(0.0)).alias("predicted_days")
+    return model.transform(orders).select("order_id", *shown, days)
+
+
 def shipping_time_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predicted and actual days to ship for the orders of the last 180 days."""
     return predict_shipping_times(Shop.from_folder(spark, data_dir), ModelFolder(spark, model_dir)).rows

@@ -29,9 +29,9 @@ MONTHLY_SALES = Table(
 )
 
 
-def without_gaps(monthly: DataFrame) -> DataFrame:
-    """Fill each product's series with zeros, from its first month to the latest month of any product."""
-    latest = monthly.agg(F.max("month_number")).scalar()
+def without_gaps(monthly: DataFrame, until: int | None = None) -> DataFrame:
+    """Fill each product's series with zeros, from its first month to `until` or else the latest of all."""
+    latest = monthly.agg(F.max("month_number")).scalar() if until is None else F.lit(until)
     first = monthly.groupBy("product_id").agg(F.min("month_number").alias("first"))
     months = first.select("product_id", F.sequence("first", latest).alias("months"))
     calendar = months.select("product_id", F.explode("months").alias("month_number"))
