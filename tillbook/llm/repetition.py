@@ -93,9 +93,9 @@ def _measure(texts: pa.Array) -> list[np.ndarray]:
         if n >= WINDOW:
             found[f"dup_{n}gram_share"] = covered(starts[~is_first], n, chars_before)
         else:
-            # A repeat adds only the words that the occurrence before it does not reach.
-            fresh = np.where(is_first, starts + n, np.maximum(starts, np.roll(starts, 1) + n))
-            added = chars_before[starts + n] - chars_before[fresh]
+            # A repeat adds only the words that the repeat before it does not reach.
+            fresh = np.where(np.roll(is_first, 1), starts, np.maximum(starts, np.roll(starts, 1) + n))
+            added = (chars_before[starts + n] - chars_before[fresh]) * ~is_first
             top = found[f"top_{n}gram_share"] = np.zeros(len(texts), np.int64)
             np.maximum.at(top, doc[starts[is_first]], np.add.reduceat(added, np.flatnonzero(is_first)))
     whole = np.maximum(found["word_chars"], 1)

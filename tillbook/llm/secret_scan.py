@@ -89,7 +89,7 @@ def fit_secret_tagger(docs: DataFrame, sample_size: int = 4000, excerpt_length:
 
 
 def scan_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
-    """Add the `spans` of the secrets in each whole `text`: their kind, start and exclusive end in code points.
+    """Add the `spans` of the secrets in each whole `text`: kind, start and exclusive end in code points.
 
     They are ordered by start, then by kind: assign, access, hex, tagged. Every span of a rule stays, even
     where kinds overlap; a tagged one is added unless a rule's span contains it. A null or empty text has no
