@@ -65,8 +65,8 @@ def test_no_near_repeat_is_missed_at_any_length_or_in_any_tile(spark, edits, til
 
 
 def test_odd_rows_with_built_in_functions_only(spark, monkeypatch):
-    plans, materialize = [], line_dedup.materialize
-    monkeypatch.setattr(line_dedup, "materialize", lambda df: plans.append(plan_of(df)) or materialize(df))
+    plans, finish_step = [], line_dedup.finish_step
+    monkeypatch.setattr(line_dedup, "finish_step", lambda df: plans.append(plan_of(df)) or finish_step(df))
     cleaned = drop_repeated_lines(documents(spark, [*ODD_ROWS, (None, "y" + "x" * 99_999 + "z\nend")]))
     expected = [*((n, "" if n == 8 else text, int(n == 8)) for n, text in ODD_ROWS), (None, "end", 1)]
     assert rows(cleaned, "doc_id", "text", "n_removed") == in_order(expected)

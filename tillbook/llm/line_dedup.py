@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.columns import unpack
 from tillbook.llm.edit_distance import bigram_parity, may_be_within_edits, within_edits
+from tillbook.llm.steps import finish_step
 from tillbook.operators.frames import spread_by
 from tillbook.operators.joins import skew_join
-from tillbook.sources.scratch import materialize
 
 # A row is known by its id and the hash of its text, since ids may be null or repeated.
 DOCUMENT = ["doc", "version"]
@@ -85,8 +85,8 @@ def drop_repeated_lines(
         F.struct("*").alias("row"),
     )
     texts = rows.select(*DOCUMENT, F.make_valid_utf8("row.text").alias("text"))
-    firsts = materialize(_first_occurrences(texts, min_length, Segments(edits, min_near_length)))
-    candidates = materialize(_with_lines(_in_shared_buckets(firsts, edits, tile_size), texts))
+    firsts = finish_step(_first_occurrences(texts, min_length, Segments(edits, min_near_length)))
+    candidates = finish_step(_with_lines(_in_shared_buckets(firsts, edits, tile_size), texts))
     kept = _line_numbers(firsts, "firsts").join(
         _line_numbers(_near_repeats(candidates, edits), "repeats"), DOCUMENT, "left"
     )

@@ -8,7 +8,8 @@ No list of candidate pairs is ever made, since a group of copies may hold a thir
 3. A circle is split into blocks of bounded size, each with a copy of the leader. A block is sorted into
    classes exactly and returns one link per document. Most circles are a single block, and are then done.
 4. In the others, whatever joined the leader is connected already. Only the rest, the *strays*, meet
-   the other blocks, in tiles of bounded size, so no link between two members of a bucket is lost.
+   the other blocks, in tiles of bounded size, so no link between two members of a bucket is lost. Texts that
+   merely share boilerplate are ruled out beforehand, by how much of them is their own.
 5. The connected components of all links are the classes.
 """
 
@@ -22,13 +23,14 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import arrays, darts
 from tillbook.llm.columns import unpack, whole_text, with_computed
+from tillbook.llm.steps import finish_step
 from tillbook.operators.components import connected_components
 from tillbook.operators.frames import spread_by, union_all
 from tillbook.operators.joins import skew_join
 from tillbook.operators.ranking import top_k_per_group
-from tillbook.sources.scratch import materialize
 
 BLOCK_BYTES = 1 << 21
+ROUNDING = 1e-10
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ class Similarity:
             weights[ids[own]] = sets.weights[own]
             shared = arrays.row_sums(np.minimum(weights[ids], sets.weights), sets.offsets)
             weights[ids[own]] = 0
-            similar = classes[shared / (totals + totals[probe] - shared) >= self.threshold - 1e-12]
+            similar = classes[shared / (totals + totals[probe] - shared) >= self.threshold - ROUNDING]
             classes[np.isin(classes, similar)] = similar.min()
         return classes
 
@@ -108,21 +110,22 @@ def _linked_documents(docs: DataFrame, similarity: Similarity, block_size: int)
     """(doc_id, class_id, class_size) of the documents that have a duplicate."""
     texts = docs.select("doc_id", "text").dropna()
     texts = texts.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    signed = materialize(
+    signed = finish_step(
         with_computed(texts, F.col("text"), similarity.buckets, "buckets array<bigint>").select(
             "doc_id", "buckets", F.unhex(F.sha2("text", 256)).alias("digest"), _bytes()
         )
     )
     originals = signed.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
     copies = skew_join(signed, originals.where(F.col("copies") > 1), ["digest"])
-    copies = materialize(copies.where(F.col("doc_id") != F.col("original")).drop("buckets"))
+    copies = finish_step(copies.where(F.col("doc_id") != F.col("original")).drop("buckets"))
 
     seats = _seats(signed.join(copies, ["doc_id", "digest"], "left_anti"), block_size)
-    blocks = materialize(_settle_blocks(texts.join(seats, "doc_id"), similarity))
+    blocks = finish_step(_settle_blocks(texts.join(seats, "doc_id"), similarity))
+    contested = finish_step(_without_loners(blocks.where(F.col("blocks") > 1), similarity))
     links = [
         copies.select("doc_id", "original"),
         blocks.select("doc_id", "class"),
-        _settle_strays(blocks.where(F.col("blocks") > 1), similarity, block_size),
+        _settle_strays(contested, similarity, block_size),
     ]
     components = connected_components(union_all(part.toDF("node", "neighbour") for part in links))
     names = F.min("node").alias("class_id"), F.count("*").alias("class_size")
@@ -135,7 +138,7 @@ def _seats(signed: DataFrame, block_size: int) -> DataFrame:
     placed = signed.select("doc_id", "bytes", F.explode("buckets").alias("bucket"))
     ends = placed.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     shared = skew_join(placed, ends.where(F.col("leader") < F.col("last")), ["bucket"])
-    members = materialize(shared.select("leader", "doc_id", "bytes").distinct())
+    members = finish_step(shared.select("leader", "doc_id", "bytes").distinct())
     circles = members.groupBy("leader").agg(_blocks_needed(block_size).alias("blocks"))
     seated = skew_join(members, circles, ["leader"])
     return seated.groupBy("doc_id").agg(F.collect_set(F.struct("leader", "blocks")).alias("circles"))
@@ -158,6 +161,35 @@ def _settle_blocks(seated: DataFrame, similarity: Similarity) -> DataFrame:
     return blocks.applyInArrow(settle, ddl)
 
 
+def _without_loners(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out the members that match no other, as too much of their weight is in shingles of their own."""
+
+    def weigh(texts: pa.Array) -> list[pa.Array]:
+        sets = similarity.sets(texts)
+        shares = sets.weights / arrays.row_sums(sets.weights, sets.offsets)[arrays.owners(sets.offsets)]
+        # A shingle that several texts of a chunk hold is listed once, with no share.
+        _, first, holders = np.unique(sets.elements, return_index=True, return_counts=True)
+        shares[first[holders > 1]] = 0
+        first.sort()
+        ids = sets.elements[first].view(np.int64)
+        listed = pa.StructArray.from_arrays([ids, shares[first]], ["id", "share"])
+        return [arrays.list_values(listed, np.searchsorted(first, sets.offsets))]
+
+    members = members.withColumn("version", F.xxhash64("text"))
+    texts = members.select("doc_id", "version", "text").distinct()
+    loners = (
+        with_computed(texts, F.col("text"), weigh, "shingles array<struct<id: bigint, share: double>>")
+        .select("doc_id", "version", F.inline("shingles"))
+        .groupBy("id")
+        .agg(F.count("*").alias("n"), *(F.max(name).alias(name) for name in ("doc_id", "version", "share")))
+        .where(F.col("n") == 1)
+        .groupBy("doc_id", "version")
+        .agg(F.sum("share").alias("own"))
+        .where(F.col("own") > 1 - similarity.threshold + ROUNDING)
+    )
+    return skew_join(members, loners, ["doc_id", "version"], "left_anti")
+
+
 def _settle_strays(members: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     """Links between the classes of different blocks. A tile holds one block and one `batch` of strays."""
 
