@@ -65,12 +65,12 @@ def test_households_follow_chains_but_not_placeholder_emails(spark):
     assert rows(homes.drop("customer_id").distinct()) == expected
 
 
-@pytest.mark.parametrize("max_short, max_broadcast", [(4, 1000), (256, 0)])
-def test_rank_is_the_same_with_long_orders_and_without_broadcasts(
-    awkward_shop, awkward_dir, max_short, max_broadcast
+@pytest.mark.parametrize("max_short, edges_per_salt", [(4, 1000), (256, 5)])
+def test_rank_is_the_same_with_long_orders_and_with_salted_hubs(
+    awkward_shop, awkward_dir, max_short, edges_per_salt
 ):
     ranked = centrality.copurchase_rank(
-        awkward_shop.orderline, max_short=max_short, max_broadcast=max_broadcast
+        awkward_shop.orderline, max_short=max_short, edges_per_salt=edges_per_salt
     )
     assert_matches_sql(ranked, awkward_dir, plain_sql(centrality.product_copurchase_rank))
 

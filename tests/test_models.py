@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows, run_sql
 from tillbook.plans.models import forecast, fraud, recommendations, repeat_purchase, segments, shipping_time
-from tillbook.plans.models.lifecycle import ModelFolder, latest_order_date
+from tillbook.plans.models.lifecycle import ModelFolder, Quality, latest_order_date
 from tillbook.sources.tables import Shop
 
 CUTOFF = "(SELECT max(date_placed) - 180 FROM pos_order)"
@@ -221,3 +221,14 @@ def test_a_history_too_short_to_learn_from_gives_the_prior_and_says_so(spark, co
     assert rows(forecast.forecast_latest_month(young, ModelFolder(spark)).rows, "product_id") == [(1,), (2,)]
     alike = young.with_tables(orders=orders.where("customer_id = 2"))
     assert rows(segments.segment_customers(alike, ModelFolder(spark)).rows, "segment") == [(1,)]
+
+
+def test_a_model_can_be_fitted_again_into_its_folder(spark, tmp_path):
+    for fit, is_finished in ((1, True), (2, True), (3, False)):
+        folder = ModelFolder(spark, str(tmp_path))
+        weights = folder.keep_table("weights", folder.or_prior(spark.range(fit), "id", [{"id": 7}]))
+        if is_finished:
+            folder.report(weights, Quality("rows", fit, ">", 0))
+    assert rows(ModelFolder(spark, str(tmp_path)).table("weights")) == [(0,), (1,)]
+    findings = (json.loads((tmp_path / name).read_text()) for name in ("quality.json", "quality-2.json"))
+    assert [figure["prior_only"] for figure in findings] == [True, False]

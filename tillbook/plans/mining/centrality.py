@@ -1,17 +1,15 @@
 """Which products anchor the range: weighted PageRank on the graph of products that share orders."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.cooccurrence import MAX_SHORT, Cooccurrence
-from tillbook.operators.frames import spread_by
+from tillbook.operators.frames import shuffle_partitions, spread_by
 from tillbook.operators.joins import skew_join
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
 
-MAX_BROADCAST_PRODUCTS = 2_000_000
+EDGES_PER_SALT = 65_536
 _STEPS_PER_CHECKPOINT = 5
 
 
@@ -20,24 +18,27 @@ def copurchase_rank(
     steps: int = 20,
     damping: float = 0.85,
     max_short: int = MAX_SHORT,
-    max_broadcast: int = MAX_BROADCAST_PRODUCTS,
+    edges_per_salt: int = EDGES_PER_SALT,
 ) -> DataFrame:
     """Scores that add up to 1, for the products that share an order with another, and their `n_partners`.
 
-    The edges are shuffled once. Up to `max_broadcast` products, each step broadcasts the scores and needs no
-    shuffle at all. Beyond that the scores are shuffled to the edges, and partial sums back.
+    The edges are shuffled once, and those of a hub are salted over as many tasks as they need. Each step
+    sends the scores to the edges, one copy per salt, and partial sums back.
     """
     graph = Cooccurrence.of(lines, max_short)
-    can_broadcast = lines.select("product_id").distinct().count() <= max_broadcast
-    edges = spread_by(graph.short_pairs, "product_id" if can_broadcast else "other_id").persist()
+    nodes = materialize(graph.degrees())
+    # A product's weight is at least its number of edges.
+    salts = F.least(F.ceil(F.col("weight") / edges_per_salt), F.lit(shuffle_partitions(lines))).alias("salts")
+    hubs = nodes.select(F.col("product_id").alias("other_id"), salts).where(F.col("salts") > 1)
+    salt = F.pmod(F.xxhash64("product_id"), F.coalesce("salts", F.lit(1)))
+    edges = skew_join(graph.short_pairs, hubs, ["other_id"], "left").withColumn("salt", salt).drop("salts")
+    edges = spread_by(edges, "other_id", "salt").persist()
     try:
-        graph = replace(graph, short_pairs=edges)
-        nodes = materialize(graph.degrees())
         n = max(nodes.count(), 1)
         scores = nodes.withColumn("score", F.lit(1 / n))
         for step in range(1, steps + 1):
-            shares = scores.select("product_id", (F.col("score") / F.col("weight")).alias("share"))
-            gathered = _gather(graph, shares, can_broadcast)
+            shares = scores.select("product_id", (F.col("score") / F.col("weight")).alias("share"), salts)
+            gathered = _gather(graph, edges, shares)
             scores = gathered.withColumn("score", (1 - damping) / n + damping * F.col("received"))
             if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
                 scores = materialize(scores)
@@ -46,16 +47,16 @@ def copurchase_rank(
     return nodes.join(scores, "product_id").select("product_id", "n_partners", "score")
 
 
-def _gather(graph: Cooccurrence, shares: DataFrame, can_broadcast: bool) -> DataFrame:
+def _gather(graph: Cooccurrence, edges: DataFrame, shares: DataFrame) -> DataFrame:
     """Per product, the `weight` of all its edges and what it has `received` of its partners' shares.
 
     A long order has no edges. It pools the shares of its products, and each takes out all but its own.
     """
     if graph.long:
         shares = materialize(shares)
-    if can_broadcast:
-        shares = F.broadcast(shares)
-    flows = graph.short_pairs.join(shares.toDF("other_id", "share"), "other_id").select(
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+    copies = shares.select(F.col("product_id").alias("other_id"), "share", every_salt)
+    flows = edges.join(copies, ["other_id", "salt"]).select(
         "product_id",
         F.col("together").alias("weight"),
         (F.col("together") * F.col("share")).alias("received"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import or_zero
 from tillbook.functions.months import month_label
 from tillbook.plans.facts import monthly_units
-from tillbook.plans.models.lifecycle import ModelFolder, Quality, Scored, or_prior
+from tillbook.plans.models.lifecycle import ModelFolder, Quality, Scored
 from tillbook.plans.reports.sales import without_gaps
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
@@ -79,7 +79,7 @@ def forecast_latest_month(shop: Shop, folder: ModelFolder) -> Scored:
     regression = LinearRegression(
         labelCol="units", weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal"
     )
-    model = folder.keep(regression.fit(or_prior(past, "units", steady_demand)))
+    model = folder.keep(regression.fit(folder.or_prior(past, "units", steady_demand)))
     forecasts = _forecasts(model, examples, latest)
     errors = (F.abs(F.col(guess) - F.col("actual_units")) for guess in ("forecast_units", "previous_units"))
     learned, naive = forecasts.agg(*map(F.sum, errors)).first()

@@ -2,6 +2,7 @@
 
 import logging
 import operator
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
@@ -46,20 +47,40 @@ class Scored(NamedTuple):
 
 
 class ModelFolder:
-    """The folder of one fitted model and its `quality.json`; in scratch space unless a path is given."""
+    """The folder of a fitted model and its `quality.json`; in scratch space unless a path is given.
+
+    Fitting again adds `model-2` and `quality-2.json`, and so on. Readers get the latest fit that was
+    finished.
+    """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self._spark = spark
         self.location = Location(spark, path or scratch_path(spark))
-        self.model_path = f"{self.location}/model"
+        self._fit, self._next_fit = self._latest("quality") or 1, self._latest("quality|model") + 1
+        self._is_prior = False
+
+    @property
+    def model_path(self) -> str:
+        return f"{self.location}/{self._numbered('model')}"
+
+    def or_prior(self, examples: DataFrame, label: str, prior: Sequence[Mapping[str, object]]) -> DataFrame:
+        """The examples, unless their `label` never varies. Then the rows of `prior` say what to assume."""
+        if examples.agg(F.min(label) < F.max(label)).first()[0]:
+            return examples
+        self._is_prior = True
+        _log.warning("The order history is too short to learn from, so the model holds only its prior.")
+        one_row = self._spark.range(1)
+        return union_all(one_row.withColumns({name: F.lit(row[name]) for name in row}) for row in prior)
 
     def keep(self, model: Model) -> Model:
         """Save the model and return the saved copy, so that what is judged is what others will load."""
+        self._fit = self._next_fit
         model.save(self.model_path)
         return type(model).load(self.model_path)
 
     def keep_table(self, name: str, rows: DataFrame) -> DataFrame:
         """The same for a model, or a part of one, that is a table."""
+        self._fit = self._next_fit
         rows.write.parquet(f"{self.model_path}/{name}")
         return self.table(name)
 
@@ -68,20 +89,21 @@ class ModelFolder:
 
     def report(self, rows: DataFrame, quality: Quality) -> Scored:
         """Log the quality figure next to its bar, and save both with the model."""
-        self.location.create_json("quality.json", {**asdict(quality), "met": quality.met})
+        self._fit = self._next_fit
+        findings = {**asdict(quality), "met": quality.met, "prior_only": self._is_prior}
+        self.location.create_json(f"{self._numbered('quality')}.json", findings)
         _log.log(logging.INFO if quality.met else logging.WARNING, "%s", quality)
         return Scored(rows, quality)
 
+    def _numbered(self, name: str) -> str:
+        return name if self._fit == 1 else f"{name}-{self._fit}"
+
+    def _latest(self, names: str) -> int:
+        pattern = re.compile(rf"(?:{names})(?:-(\d+))?(?:\.json)?")
+        found = (pattern.fullmatch(child.name) for child in self.location.children())
+        return max((int(match[1] or 1) for match in found if match), default=0)
+
 
 def latest_order_date(orders: DataFrame) -> date:
     """The day that cutoffs are counted back from. Without a dated order any day will do."""
     return orders.agg(F.max("date_placed")).first()[0] or date.today()
-
-
-def or_prior(examples: DataFrame, label: str, prior: Sequence[Mapping[str, object]]) -> DataFrame:
-    """The examples, unless their `label` never varies. Then the rows of `prior`, which say what to assume."""
-    if examples.agg(F.min(label) < F.max(label)).first()[0]:
-        return examples
-    _log.warning("The order history is too short to learn from, so the model holds only its prior.")
-    one_row = examples.sparkSession.range(1)
-    return union_all(one_row.withColumns({name: F.lit(row[name]) for name in row}) for row in prior)

@@ -17,7 +17,7 @@ from tillbook.session import side_by_side
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
 
-_NEIGHBOURS = 20
+NEIGHBOURS = 20
 # Multiples of a power of two add up exactly, so scores do not depend on the order of the votes.
 _WEIGHT_STEP = 2**-20
 # A customer's best sellers are tried in blocks of this many, so a trade customer's are spread out.
@@ -67,13 +67,18 @@ def _best(offers: DataFrame, k: int) -> DataFrame:
     return best.select("customer_id", "place", "product_id", "score")
 
 
-def fit_recommender(lines: DataFrame, bought: DataFrame, folder: ModelFolder) -> Recommender:
-    """Learn from order lines and the distinct purchases in them, and return the saved copy."""
+def fit_recommender(
+    lines: DataFrame, bought: DataFrame, folder: ModelFolder, n_neighbours: int = NEIGHBOURS
+) -> Recommender:
+    """Learn from order lines and the distinct purchases in them, and return the saved copy.
+
+    This is an item-based nearest-neighbour model: a product votes for its `n_neighbours` closest partners.
+    """
 
     def neighbours() -> DataFrame:
         share = F.col("together") / F.sum("together").over(Window.partitionBy("product_id"))
         weight = (F.ceil(share / _WEIGHT_STEP) * _WEIGHT_STEP).alias("weight")
-        partners = Cooccurrence.of(lines).top_partners(_NEIGHBOURS)
+        partners = Cooccurrence.of(lines).top_partners(n_neighbours)
         return folder.keep_table("neighbours", partners.select("product_id", "other_id", weight))
 
     def popularity() -> DataFrame:
@@ -83,14 +88,16 @@ def fit_recommender(lines: DataFrame, bought: DataFrame, folder: ModelFolder) ->
     return Recommender(*side_by_side(lines.sparkSession, [neighbours, popularity]))
 
 
-def recommend_at_cutoff(shop: Shop, folder: ModelFolder, k: int = 10) -> Scored:
+def recommend_at_cutoff(
+    shop: Shop, folder: ModelFolder, k: int = 10, n_neighbours: int = NEIGHBOURS
+) -> Scored:
     """Recommend as of 180 days before the latest order, and count the offers that were then really bought."""
     orders = customer_orders(shop)
     is_past = F.col("date_placed") <= latest_order_date(shop.orders) - HOLDOUT
     past, future = (shop.with_tables(orders=orders.where(period)) for period in (is_past, ~is_past))
     lines = past.orderline.join(past.orders, "order_id", "left_semi")
     bought = materialize(purchases(past))
-    model = fit_recommender(lines, bought, folder)
+    model = fit_recommender(lines, bought, folder, n_neighbours)
 
     offers = materialize(model.recommend(bought, k))
     rivals = union_all([offers.withColumn("is_learned", F.lit(True)), model.best_sellers(bought, k)])
@@ -105,9 +112,13 @@ def recommend_now(shop: Shop, folder: ModelFolder, k: int = 10) -> DataFrame:
     return model.recommend(materialize(purchases(shop)), k)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, n_neighbours: int = NEIGHBOURS
+) -> DataFrame:
     """Ten products to offer each customer who had bought something by the cutoff.
 
-    One row per customer and `place`. The cutoff is 180 days before the latest order.
+    One row per customer and `place`. The cutoff is 180 days before the latest order. Each product that a
+    customer has votes for the `n_neighbours` that most often share an order with it.
     """
-    return recommend_at_cutoff(Shop.from_folder(spark, data_dir), ModelFolder(spark, model_dir)).rows
+    shop, folder = Shop.from_folder(spark, data_dir), ModelFolder(spark, model_dir)
+    return recommend_at_cutoff(shop, folder, n_neighbours=n_neighbours).rows

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.ordered import Ordered
 from tillbook.plans.facts import customer_orders
-from tillbook.plans.models.lifecycle import HOLDOUT, ModelFolder, Quality, Scored, latest_order_date, or_prior
+from tillbook.plans.models.lifecycle import HOLDOUT, ModelFolder, Quality, Scored, latest_order_date
 from tillbook.session import side_by_side
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
@@ -65,7 +65,7 @@ def predict_repeat_purchases(shop: Shop, folder: ModelFolder) -> Scored:
     examples = earlier.withColumn("label", F.col("ordered_again").cast("double"))
     even_odds = [{"features": array_to_vector(F.lit([0.0] * _N_FEATURES)), "label": n} for n in (0.0, 1.0)]
     regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4)
-    model = folder.keep(regression.fit(or_prior(examples, "label", even_odds)))
+    model = folder.keep(regression.fit(folder.or_prior(examples, "label", even_odds)))
     scored = _scored(model, current)
     area = area_under_curve(scored, "probability", "ordered_again")
     return folder.report(scored, Quality("area under the ROC curve", area, ">=", _MIN_AREA_UNDER_CURVE))

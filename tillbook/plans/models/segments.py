@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.plans.models.lifecycle import ModelFolder, Quality, Scored, latest_order_date, or_prior
+from tillbook.plans.models.lifecycle import ModelFolder, Quality, Scored, latest_order_date
 from tillbook.plans.reports.customers import customer_activity
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
@@ -23,7 +23,7 @@ def segment_customers(shop: Shop, folder: ModelFolder, k: int = 5, seed: int = 1
     logarithms = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES))
     customers = activity.withColumns({"point": logarithms, "logarithms": array_to_vector(logarithms)})
     all_alike = [{"logarithms": array_to_vector(F.lit([0.0] * len(_MEASURES)))}]
-    examples = or_prior(customers, "point", all_alike)
+    examples = folder.or_prior(customers, "point", all_alike)
 
     scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True).fit(examples)
     # The row solver also copes with fewer distinct customers than segments.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
 from tillbook.plans.facts import dated_orders, with_destination
-from tillbook.plans.models.lifecycle import HOLDOUT, ModelFolder, Quality, Scored, latest_order_date, or_prior
+from tillbook.plans.models.lifecycle import HOLDOUT, ModelFolder, Quality, Scored, latest_order_date
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
 
@@ -35,7 +35,8 @@ def predict_shipping_times(shop: Shop, folder: ModelFolder) -> Scored:
         CountVectorizer(inputCol="traits", outputCol="features"),
         LinearRegression(weightCol="orders", regParam=1e-3, solver="normal"),
     ]
-    model = folder.keep(Pipeline(stages=stages).fit(or_prior(materialize(cells), "label", always_usual)))
+    cells = folder.or_prior(materialize(cells), "label", always_usual)
+    model = folder.keep(Pipeline(stages=stages).fit(cells))
 
     predicted = _predicted(model, orders.where(F.col("date_placed") > cutoff), "actual_days")
     learned, naive = (F.abs(F.col("actual_days") - guess) for guess in (F.col("predicted_days"), usual_days))

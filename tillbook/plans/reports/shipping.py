@@ -10,6 +10,7 @@ from tillbook.functions.money import or_zero, unit_sum
 from tillbook.functions.months import month_of
 from tillbook.operators.ordered import Ordered
 from tillbook.plans.facts import dated_orders, with_destination, with_products
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
 
 
@@ -62,9 +63,14 @@ def stock_cover(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame
     Free stock is what unshipped orders leave. A product without recent sales has no such figure.
     """
     shop = Shop.from_folder(spark, data_dir)
-    sold = shop.orderline.where(F.col("quantity") > 0).join(shop.orders, "order_id")
+    sold = materialize(
+        shop.orderline.where(F.col("quantity") > 0)
+        .join(shop.orders, "order_id")
+        .groupBy("product_id", "date_placed", F.isnull("date_shipped").alias("is_open"))
+        .agg(F.sum("quantity").alias("quantity"))
+    )
     is_recent = F.col("date_placed") > sold.agg(F.date_sub(F.max("date_placed"), days)).scalar()
-    shares = {"open_units": F.isnull("date_shipped"), "recent_units": is_recent}
+    shares = {"open_units": F.col("is_open"), "recent_units": is_recent}
     units = sold.withColumns({name: F.when(counts, F.col("quantity")) for name, counts in shares.items()})
     demand = units.groupBy("product_id").agg(*(F.sum(name).alias(name) for name in shares))
     stocked = shop.product.where(F.isnotnull("available_quantity")).join(demand, "product_id", "left")

@@ -23,6 +23,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._uri.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
