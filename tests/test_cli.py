@@ -39,6 +39,9 @@ def test_from_delivery_through_changes_to_answers(run, tmp_path):
     assert "24000.00" in run("ask", shop, "large-orders", "--threshold", "20000")
     assert "24000.00" in run("sql", shop, "SELECT total_after FROM edited_orders WHERE listed")
     assert "2 Ana Ruiz, 13 Ed Oz" in run("sql", shop, "SELECT customers FROM product_buyers")
+    assert "2 Ana Ruiz, 13 Ed Oz" in run("sql", shop, "SELECT customers FROM buyer_summary")
+    assert "13519.99" in run("ask", shop, "dispatch", "--day", "2024-01-07")
+    assert "current_price" in run("preview", shop, tmp_path / "in", "--escape", "\\")
     assert "refresh" in run("sql", shop, "SELECT job FROM run_log")
 
 

@@ -5,9 +5,11 @@ from itertools import product
 
 import pytest
 
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, in_order, rows
 from tillbook.schemas import Table
-from tillbook.sources.csv_files import read_csv, write_csv
+from tillbook.sources import csv_files
+from tillbook.sources.csv_files import Dialect, read_csv, write_csv
+from tillbook.streaming.runner import catch_up, follow, read_feed
 
 PAIR = Table("pair", "a string, b string")
 ON_ONE_LINE = [
@@ -62,10 +64,55 @@ def test_mixed_endings_and_a_row_that_looks_like_the_header(spark, tmp_path, las
 
 def test_a_marker_can_stand_for_null(spark, tmp_path):
     (tmp_path / "dump.csv").write_text("a,b\n\\N,\\No\n")
-    assert rows(read_csv(spark, str(tmp_path / "dump.csv"), PAIR, null_text="\\N")) == [(None, "\\No")]
+    read = read_csv(spark, str(tmp_path / "dump.csv"), PAIR, Dialect(null_text="\\N"))
+    assert rows(read) == [(None, "\\No")]
 
 
 def test_a_quote_that_never_closes_fails_the_read(spark, tmp_path):
     (tmp_path / "open.csv").write_text('a,b\n1,2\n3,"cut\n5,6\n')
     with pytest.raises(Exception, match="Unbalanced quote in .*open.csv, line 3"):
         read_csv(spark, str(tmp_path / "open.csv"), PAIR).collect()
+
+
+@pytest.mark.parametrize("escape", ["\\", "^"])
+def test_escaped_files_keep_null_and_the_empty_string_apart(spark, tmp_path, escape):
+    pairs = list(product([*WITH_BREAKS, "NULL", "\\n", "^N", "\0"], repeat=2))
+    write_csv(spark.createDataFrame(pairs, PAIR.ddl), str(tmp_path / "parts"), Dialect(escape))
+    assert_same_rows(read_csv(spark, str(tmp_path / "parts"), PAIR, Dialect(escape)), pairs)
+
+
+def test_escaped_values_are_enclosed_only_where_they_must_be(spark, tmp_path):
+    pairs = [('24" Desk', None), ('"a"', "b,\t"), ("NULL", "")]
+    write_csv(spark.createDataFrame(pairs, PAIR.ddl).coalesce(1), str(tmp_path / "parts"), Dialect("\\"))
+    (file,) = tmp_path.glob("parts/part-*")
+    assert file.read_text().splitlines() == ["a,b", r'24" Desk,\N', r'"\"a\"","b,\t"', '"NULL",']
+
+
+PLAIN_RECORDS = {
+    '1,24" Desk\r\n': ("1", '24" Desk'),
+    '2,"two\n""lines"",\r\n"\n': ("2", 'two\n"lines",\r\n'),
+    '3",4"\n': ('3"', '4"'),
+    '"5\n","\n6"\r\n': ("5\n", "\n6"),
+    '"Big" Desk\n': ('"Big" Desk', None),
+    "7,8,9\n": ("7", "8"),
+}
+ESCAPED_RECORDS = {
+    '1,"Big \\"Oak\\", Desk"\n': ("1", 'Big "Oak", Desk'),
+    'a\\,b\\\n"c,\\0\\b\\Z\\q\\\\\n': ('a,b\n"c', "\0\b\x1aq\\"),
+    'NULL,"NULL"\r\n': (None, "NULL"),
+    '"a\\\n""b",c\\\r\n': ('a\n"b', "c\r"),
+}
+
+
+@pytest.mark.parametrize("block_lines", [1, 2, 1024])
+@pytest.mark.parametrize("escape", ["", "\\"], ids=["plain", "escaped"])
+def test_batch_and_stream_read_each_record_by_itself(warehouse, tmp_path, monkeypatch, escape, block_lines):
+    monkeypatch.setattr(csv_files, "BLOCK_LINES", block_lines)
+    records = PLAIN_RECORDS | ESCAPED_RECORDS if escape else PLAIN_RECORDS
+    folder, streamed = tmp_path / "feed", []
+    folder.mkdir()
+    (folder / "till [1] 5%.csv").write_bytes(("a,b\n" + "".join(records) * 2).encode())
+    assert_same_rows(read_csv(warehouse.spark, str(folder), PAIR, Dialect(escape)), [*records.values()] * 2)
+    feed = read_feed(warehouse.spark, str(folder), PAIR, file_format="csv", dialect=Dialect(escape))
+    catch_up(follow(warehouse, "read", feed, lambda _, batch: streamed.extend(rows(batch))))
+    assert streamed == in_order([*records.values()] * 2)

@@ -1,6 +1,7 @@
 """Building, exporting, refreshing and querying the collections."""
 
 import json
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -14,13 +15,14 @@ from tillbook.plans.documents import refresh as refresh_module
 from tillbook.plans.documents.changed_customers import store_customer_collection, update_customer_collection
 from tillbook.plans.documents.export import export_documents, export_folder, read_export
 from tillbook.plans.documents.refresh import collection_summary, refresh, refresh_collections
-from tillbook.queries import plain_sql
+from tillbook.queries import all_queries, plain_sql
 from tillbook.schemas import (
     BRANCH_LINES,
     CUSTOMER_DOCUMENTS,
     DEMAND_DOCUMENTS,
     LINE_CHANGES,
     MANIFEST_DOCUMENTS,
+    ORDERS,
     PAGED,
     PRODUCT,
     PRODUCT_DOCUMENTS,
@@ -106,7 +108,7 @@ def test_paging_loses_nothing_on_the_way_through_an_export(paged, awkward_dir, s
     assert_matches_sql(flattened(pages), awkward_dir, plain_sql(query))
 
 
-@pytest.mark.parametrize("shape", list(KINDS)[:3], ids=by_name)
+@pytest.mark.parametrize("shape", KINDS, ids=by_name)
 def test_a_paged_document_is_still_one_line(paged, awkward_shop, warehouse, shape):
     with warehouse.transaction() as tx:
         export_documents(tx, shape, KINDS[shape][0](awkward_shop))
@@ -114,6 +116,18 @@ def test_a_paged_document_is_still_one_line(paged, awkward_shop, warehouse, shap
     assert unordered(in_pages) == unordered(whole)
 
 
+@pytest.mark.parametrize("page_lines", [False, True])
+def test_products_sold_only_to_walk_ins_survive_paging(spark, corner, page_lines):
+    with corner.transaction() as tx:
+        walk_ins = [(order_id, date(2024, 1, 5), None, None) for order_id in range(100, 106)]
+        tx.replace(ORDERS, literal_rows(spark, walk_ins, ORDERS.ddl))
+    refresh(corner, page_size=1, page_lines=page_lines)
+    products = flatten.flatten_products(corner.read(PRODUCT_DOCUMENTS.stored))
+    assert rows(products, "product_id", "n_customers") == [(1, 0), (2, 0), (3, 0), (4, 0)]
+    demand = flatten.flatten_demand(corner.read(DEMAND_DOCUMENTS.stored))
+    assert rows(demand, "product_id", "total_units_ordered") == [(1, 4), (2, 3), (3, 1)]
+
+
 def test_pages_can_go_on_lines_of_their_own(awkward_shop, awkward_dir, warehouse):
     with warehouse.transaction() as tx:
         export_documents(tx, CUSTOMER_DOCUMENTS, build.customer_documents(awkward_shop, 5), page_lines=True)
@@ -189,6 +203,29 @@ def test_questions_read_only_the_fields_they_need(published):
         assert scans and not any(field in scan for scan in scans)
 
 
+def test_a_refreshed_warehouse_answers_without_its_tables(spark, corner, corner_dir):
+    refresh(corner)
+    asked = [query for query in all_queries().values() if query.__module__ == questions.__name__]
+    assert len(asked) == 9
+    for query in asked:
+        assert "pos_" not in plan_of(query(spark, str(corner.root)))
+    for folder in (corner_dir, str(corner.root)):
+        shipments = questions.state_shipments(spark, folder, "NY", day=date(2024, 2, 3))
+        assert rows(shipments) == [(date(2024, 2, 3), "NY", 1, None)]
+        assert questions.state_shipments(spark, folder, "NY", day=date(2024, 1, 7)).isEmpty()
+    assert re.search(r"PartitionFilters: .*state.* = NY", plan_of(shipments))
+    sheet = questions.daily_dispatch_sheet(spark, str(corner.root))
+    assert set(rows(sheet, "n_orders", "manifest_total")) == {(2, Decimal("13519.99"))}
+    assert questions.daily_dispatch_sheet(spark, str(corner.root), "ZZ").isEmpty()
+
+
+@pytest.mark.parametrize("query", [questions.product_recall, questions.recalled_product_buyers])
+def test_a_recall_nests_only_the_lines_of_the_recalled_products(spark, corner_dir, query):
+    answer = query(spark, corner_dir, "Sofa")
+    assert rows(answer, "customer_name") == [("Ana Ruiz",)]
+    assert not any("pos_order" in file for file in answer.inputFiles())
+
+
 def test_a_projection_spares_the_work_for_the_other_fields(awkward_shop):
     assert "pos_orderline" not in plan_of(build.manifest_documents(awkward_shop, only=["customer_name"]))
     assert "collect_list" not in plan_of(build.demand_documents(awkward_shop, only=["total_revenue"]))
@@ -254,12 +291,14 @@ def test_an_import_quarantines_raw_text_and_replaces_the_last_one(spark, warehou
         (2, 1, "Products", '{"ProductID": 2, "customers": [{"CustomerID": 1}'),
         (3, 1, "Products", '{"ProductID": "three"}'),
         (4, 1, "Invoices", "{}"),
+        (5, 1, "Customers", '{"customer_name":"x"}],"z":[{}'),
+        (6, 1, "Customers", '{"customer_name":"x"},"z":{}'),
     ]
     branch_files.import_branch_lines(
         warehouse, spark.createDataFrame([(9, 1, "Custom1", "{}")], BRANCH_LINES.ddl)
     )
     branch_files.import_branch_lines(warehouse, spark.createDataFrame(lines, BRANCH_LINES.ddl))
-    reasons = ("not_a_json_object", "wrong_shape", "unknown_collection")
+    reasons = ("not_a_json_object", "wrong_shape", "unknown_collection", *["not_a_json_object"] * 2)
     assert rows(warehouse.read(branch_files.REJECTED_LINES)) == [
         (*line, why) for line, why in zip(lines[1:], reasons)
     ]

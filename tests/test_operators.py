@@ -190,3 +190,11 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     for node, component in rows(connected_components(edges)):
         members[component].append(node)
     assert sorted(members.values()) == [[-2, -1], list(range(301)), list(range(1000, 1100))]
+
+
+def test_a_batch_of_few_rows_but_many_bytes_is_not_broadcast(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("tillbook.operators.batches.MAX_BROADCAST_BYTES", 1000)
+    for length, is_broadcast in ((10, True), (500, False)):
+        batch = Batch.of(spark.range(3).selectExpr("id", f"repeat('x', {length} + int(id)) AS note"))
+        assert ("BroadcastExchange" in plan_of(batch.join_to(spark.range(9), ["id"]))) == is_broadcast

@@ -2,16 +2,18 @@
 
     samples   the sample tables
     awkward   made-up tables full of nulls, ties and hot keys, in a time zone that is not UTC
-    as_large  the same tables, sent down the paths that only large data takes: salted and never broadcast
+    as_large  the same tables, on the paths that only large data takes: salted, bucketed, never broadcast
 """
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_sql, plan_of
 from tillbook.operators import batches, joins
 from tillbook.queries import all_queries, plain_sql
+from tillbook.sources import warehouse
 
 EXACT = {name: query for name, query in all_queries().items() if plain_sql(query)}
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
@@ -26,10 +28,20 @@ SETTINGS = {
 }
 
 
+def assert_scales(frame):
+    plan = plan_of(frame)
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+
+
+def checked_write(writer, *arguments, write=DataFrameWriter.parquet, **options):
+    """Most jobs do their work in what they write, so those plans are checked as well."""
+    assert_scales(writer._df)
+    write(writer, *arguments, **options)
+
+
 def check(query, session, data_dir):
     result = query(session, data_dir)
-    plan = plan_of(result)
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    assert_scales(result)
     assert_matches_sql(result, data_dir, plain_sql(query))
 
 
@@ -48,6 +60,8 @@ def checks(request, spark):
             patch.setattr(batches, "MAX_BROADCAST_ROWS", 0)
             patch.setattr(joins, "ROWS_PER_SALT", 8)
             patch.setattr(joins, "COUNTING_STEP", 2)
+            patch.setattr(warehouse.Transaction, "_buckets_needed", lambda *_: 3)
+            patch.setattr(DataFrameWriter, "parquet", checked_write)
         yield {name: pool.submit(check, EXACT[name], session, data_dir) for name in names}
         pool.shutdown(cancel_futures=True)
 

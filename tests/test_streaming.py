@@ -6,11 +6,13 @@ from pyspark.errors import StreamingQueryException
 from tests import made_up
 from tests.support import assert_matches_sql, assert_same_rows, local_path, rows, run_sql
 from tillbook import defaults
+from tillbook.plans.ingest.cleanse import orderline_rollup
 from tillbook.plans.upkeep.catalog import price_history
 from tillbook.plans.upkeep.demand import MONTHLY_DEMAND, store_monthly_demand
 from tillbook.queries import plain_sql
 from tillbook.schemas import LINE_CHANGES, PRODUCT_UPDATES, RAW_ORDERLINES
-from tillbook.sources.tables import adopt_tables
+from tillbook.sources.csv_files import write_csv
+from tillbook.sources.tables import adopt_tables, read_table
 from tillbook.streaming import activity, alerts, lines, prices, units
 from tillbook.streaming.runner import catch_up, follow, read_feed, replay_feed
 
@@ -98,6 +100,13 @@ def test_a_batch_of_csv_files_is_tried_again_after_a_conflict(spark, warehouse,
     assert len(attempts) == 2 and rows(warehouse.read(units.UNIT_COUNTS)) == [(1, 2, 3)]
 
 
+def test_unit_rows_streamed_as_csv_equal_their_rollup(spark, warehouse, awkward_dir, tmp_path):
+    write_csv(read_table(spark, awkward_dir, RAW_ORDERLINES).repartition(3), str(tmp_path / "feed"))
+    feed = read_feed(spark, str(tmp_path / "feed"), RAW_ORDERLINES, files_per_batch=2, file_format="csv")
+    catch_up(units.follow_unit_rows(warehouse, feed))
+    assert_same_rows(warehouse.read(units.UNIT_COUNTS), orderline_rollup(spark, awkward_dir).collect())
+
+
 def test_a_replay_delivers_every_row_in_several_batches(spark, warehouse, awkward_dir):
     sizes, stream = [], replay_feed(spark, awkward_dir, LINE_CHANGES)
     catch_up(follow(warehouse, "count", stream, lambda _, batch: sizes.append(batch.count())))

@@ -67,16 +67,16 @@ def test_writers_of_different_tables_both_commit(stocked):
         slow.replace(COPY, slow.start.read(STOCK))
         with stocked.transaction() as fast:
             fast.upsert(STOCK, stock(fast, (9, 90)))
-        assert stocked.superseded_folders(keep_versions=1) == []
+        assert stocked.superseded_folders(keep_versions=1) == slow.start.folders[STOCK.name]
     assert (stocked.read(COPY).count(), stocked.read(STOCK).count()) == (3, 4)
 
 
-def test_upserts_survive_merging_and_compaction(stocked, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 3)
+@pytest.mark.parametrize("bucket_bytes", [2**20, 300])
+def test_upserts_survive_new_buckets_and_compaction(stocked, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(warehouse_module, "BUCKET_BYTES", bucket_bytes)
     for change in ([(1, 11), (1, 12), (2, None)], [(4, 40), (3, None)], [(3, 31)], [(4, None)]):
         with stocked.transaction() as tx:
             tx.upsert(STOCK, stock(tx, *change), remove=F.isnull("units"))
-        assert len(tx.folders[STOCK.name]) <= 3
     expected = [(1, 11), (1, 12), (3, 31)]
     assert rows(stocked.read(STOCK)) == expected
     with stocked.transaction() as tx:
@@ -85,15 +85,29 @@ def test_upserts_survive_merging_and_compaction(stocked, monkeypatch):
     assert stocked.snapshot().read_with_removed(STOCK).count() == 5
 
 
-def test_small_appends_do_not_rewrite_a_large_earlier_one(spark, stocked, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 3)
+def test_a_small_upsert_rewrites_one_bucket_of_a_large_table(spark, stocked, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "BUCKET_BYTES", 10_000)
     with stocked.transaction() as tx:
         tx.upsert(STOCK, spark.range(20_000).selectExpr("id AS item", "0 AS units"))
-        earlier = tx.folders[STOCK.name]
-        for units in (1, 2, 3):
-            tx.upsert(STOCK, stock(tx, (7, units)))
-    assert tx.folders[STOCK.name][:-1] == earlier
+        tx.spread(STOCK)
+    earlier = set(tx.folders[STOCK.name])
+    with stocked.transaction() as tx:
+        tx.upsert(STOCK, stock(tx, (7, 3)))
+    assert len(earlier) == len(tx.folders[STOCK.name]) > 4
+    assert stocked.superseded_folders(keep_versions=1).count(*earlier - set(tx.folders[STOCK.name])) == 1
+    assert not any(used.startswith(tuple(stocked.superseded_folders(1))) for used in tx.folders[STOCK.name])
     assert rows(stocked.read(STOCK).where("item = 7 OR units > 0")) == [(7, 3)]
+    assert stocked.read(STOCK).count() == 20_000
+
+
+def test_partition_folders_keep_null_and_the_empty_string_apart(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "BUCKET_BYTES", 1000)
+    table = Table("places", "n int, state string", key=("state",), partition_by=("state",))
+    places = list(enumerate([None, "", "_", "007", "tx", "TX", "a/b=c"]))
+    with warehouse.transaction() as tx:
+        tx.replace(table, literal_rows(spark, places, table.ddl))
+        tx.upsert(table, literal_rows(spark, places[:2], table.ddl))
+    assert rows(warehouse.read(table)) == places
 
 
 def test_superseded_folders_are_listed_but_kept(spark, stocked):

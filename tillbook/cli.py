@@ -12,9 +12,10 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import defaults
-from tillbook.plans.documents import branch_files, changed_customers, questions
+from tillbook.plans.documents import branch_books, branch_files, changed_customers, questions, sql_catalog
 from tillbook.plans.documents.export import export_folder
 from tillbook.plans.documents.refresh import export_collections, refresh
+from tillbook.plans.ingest import preview
 from tillbook.plans.ingest.first_run import first_run
 from tillbook.plans.ingest.load import load_delivery, load_strict
 from tillbook.plans.models import forecast, recommendations, repeat_purchase, shipping_time
@@ -42,13 +43,14 @@ from tillbook.schemas import (
     Table,
 )
 from tillbook.session import build_session
-from tillbook.sources.csv_files import read_csv
+from tillbook.sources.csv_files import Dialect, read_csv
+from tillbook.sources.delivery import Delivery
 from tillbook.sources.json_lines import read_branch_files
 from tillbook.sources.run_log import read_run_log
 from tillbook.sources.tables import Shop, adopt_tables
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming import activity, alerts, lines, prices, units
-from tillbook.streaming.runner import catch_up, read_feed
+from tillbook.streaming import activity, alerts, collections, lines, prices, units
+from tillbook.streaming.runner import Feed, catch_up, read_feed
 
 REFUSED = 3
 
@@ -71,16 +73,25 @@ class DeliveryRefused(Exception):
     """A strict load found errors and published nothing. Its argument is the report."""
 
 
-def _load(warehouse: Warehouse, input_folder: str, strict: bool = False, null_text: str = "") -> DataFrame:
+def _load(
+    warehouse: Warehouse, input_folder: str, strict: bool = False, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Load a CSV delivery, setting faulty rows aside; with --strict, refuse it if it has any."""
     if not strict:
-        return load_delivery(warehouse, input_folder, null_text)
-    published, report = load_strict(warehouse, input_folder, null_text)
+        return load_delivery(warehouse, input_folder, dialect)
+    published, report = load_strict(warehouse, input_folder, dialect)
     if not published:
         raise DeliveryRefused(report)
     return report
 
 
+def _preview(warehouse: Warehouse, input_folder: str, dialect: Dialect = Dialect()) -> DataFrame:
+    """List the rows that loading a CSV delivery would insert, update or delete, and change none."""
+    with warehouse.transaction() as tx:
+        preview.write_reload_feeds(tx, Delivery.from_csv(warehouse.spark, input_folder, dialect))
+    return preview.reload_report(tx)
+
+
 def _adopt(warehouse: Warehouse, data_dir: str) -> None:
     """Start a warehouse from typed Parquet tables, without copying them."""
     adopt_tables(warehouse.spark, data_dir, str(warehouse.root))
@@ -127,11 +138,11 @@ def _apply(
     return None
 
 
-def _merge_catalog(warehouse: Warehouse, products_csv: str) -> DataFrame:
+def _merge_catalog(warehouse: Warehouse, products_csv: str, dialect: Dialect = Dialect()) -> DataFrame:
     """Merge a delivered product file into the catalogue."""
     with warehouse.transaction() as tx:
         before = tx.read(PRODUCT)
-        catalog.merge_catalog_file(tx, read_csv(warehouse.spark, products_csv, RAW_PRODUCTS))
+        catalog.merge_catalog_file(tx, read_csv(warehouse.spark, products_csv, RAW_PRODUCTS, dialect))
     return catalog.compare_catalogs(before, tx.read(PRODUCT)).groupBy("outcome").count()
 
 
@@ -147,30 +158,40 @@ def _import_branches(warehouse: Warehouse, folder: str) -> DataFrame:
     return report.groupBy("collection", "status").count()
 
 
+def _restore_branches(warehouse: Warehouse, folder: str) -> None:
+    """Rebuild the branch_sales table from exports laid out as FOLDER/<export id>/<collection>.json."""
+    with warehouse.transaction() as tx:
+        branch_books.store_restored_sales(tx, read_branch_files(warehouse.spark, folder))
+
+
 def _follow(
     warehouse: Warehouse,
-    job: Literal["lines", "catalog", "prices", "units", "best-sellers", "recall", "windows", "sessions"],
+    job: Literal[
+        "lines", "catalog", "collections", "prices", "units", "best-sellers", "recall", "windows", "sessions"
+    ],
     feeds: str,
     every: str | None = None,
     files_per_batch: int | None = None,
     file_format: str = "parquet",
+    dialect: Dialect = Dialect(),
     product_name: str = defaults.RECALLED_PRODUCT,
 ) -> None:
     """Stream the files in FEEDS/<feed name>/: what has arrived, or --every '2 minutes'."""
 
-    def feed(table: Table) -> DataFrame:
-        return read_feed(warehouse.spark, f"{feeds}/{table.name}", table, files_per_batch, file_format)
+    def feed(table: Table) -> Feed:
+        folder = f"{feeds}/{table.name}"
+        return read_feed(warehouse.spark, folder, table, files_per_batch, file_format, dialect)
 
+    both = map(feed, (LINE_CHANGES, PRODUCT_UPDATES))
     jobs = {
         "lines": lambda: lines.follow_line_changes(warehouse, feed(LINE_CHANGES)),
         "catalog": lambda: prices.follow_catalog(warehouse, feed(PRODUCT_UPDATES)),
+        "collections": lambda: collections.follow_collections(warehouse, *both),
         "prices": lambda: prices.follow_price_updates(warehouse, feed(PRODUCT_UPDATES)),
         "units": lambda: units.follow_unit_rows(warehouse, feed(RAW_ORDERLINES)),
         "best-sellers": lambda: units.follow_best_sellers(warehouse, feed(RAW_ORDERLINES)),
         "recall": lambda: alerts.follow_recall(warehouse, feed(LINE_CHANGES), product_name),
-        "windows": lambda: activity.follow_refresh_windows(
-            warehouse, feed(LINE_CHANGES), feed(PRODUCT_UPDATES)
-        ),
+        "windows": lambda: activity.follow_refresh_windows(warehouse, *both),
         "sessions": lambda: activity.follow_edit_sessions(warehouse, feed(LINE_CHANGES)),
     }
     writer = jobs[job]()
@@ -183,7 +204,14 @@ def _follow(
 def _ask(
     warehouse: Warehouse,
     question: Literal[
-        "address", "best-customers", "recall", "buyers", "large-orders", "shipments", "best-products"
+        "address",
+        "best-customers",
+        "recall",
+        "buyers",
+        "large-orders",
+        "shipments",
+        "dispatch",
+        "best-products",
     ],
     pattern: str = defaults.STATE,
     state: str = defaults.STATE,
@@ -191,6 +219,7 @@ def _ask(
     threshold: Decimal = defaults.FRAUD_THRESHOLD,
     k: int = 5,
     limit: int | None = None,
+    day: date | None = None,
 ) -> DataFrame:
     """Answer a business question from the stored collections."""
     answers = {
@@ -199,7 +228,8 @@ def _ask(
         "recall": (CUSTOMER_DOCUMENTS, questions.buyers_by_name, product_name),
         "buyers": (PRODUCT_DOCUMENTS, questions.buyers_of_products, product_name),
         "large-orders": (CUSTOMER_DOCUMENTS, questions.suspicious_customers, threshold),
-        "shipments": (MANIFEST_DOCUMENTS, questions.manifest_recipients, state, limit),
+        "shipments": (MANIFEST_DOCUMENTS, questions.manifest_recipients, state, limit, day),
+        "dispatch": (MANIFEST_DOCUMENTS, questions.dispatch_sheet, state, day),
         "best-products": (DEMAND_DOCUMENTS, questions.best_product_months, k),
     }
     shape, answer, *settings = answers[question]
@@ -214,19 +244,18 @@ def _predict(warehouse: Warehouse, what: Literal[*_PREDICTIONS], model_dir: str)
 
 def _sql(warehouse: Warehouse, statement: str) -> DataFrame:
     """Run Spark SQL on the stored tables, the product_buyers view and run_log."""
-    snapshot = warehouse.snapshot()
-    warehouse.expose(*snapshot.tables)
+    sql_catalog.expose_all(warehouse)
     read_run_log(warehouse).createOrReplaceTempView("run_log")
-    if snapshot.has(ORDERLINE):
+    if warehouse.snapshot().has(ORDERLINE):
         buyers.define_buyers_view(warehouse)
     return warehouse.spark.sql(statement)
 
 
 def _compact(warehouse: Warehouse, keep_versions: int = 2) -> None:
-    """Rewrite each changed table as one folder, and print the folders that may now be deleted."""
+    """Merge the folders of each table that is appended to, and print the folders that may now be deleted."""
     with warehouse.transaction() as tx:
         for table in tx.tables:
-            if len(tx.folders[table.name]) > 1:
+            if not table.key and len(tx.folders[table.name]) > 1:
                 tx.compact(table)
     for folder in warehouse.superseded_folders(keep_versions):
         print(folder)
@@ -235,6 +264,7 @@ def _compact(warehouse: Warehouse, keep_versions: int = 2) -> None:
 _COMMANDS = {
     "first-run": first_run,
     "load": _load,
+    "preview": _preview,
     "adopt": _adopt,
     "refresh": refresh,
     "export": _export,
@@ -244,10 +274,12 @@ _COMMANDS = {
     "merge-catalog": _merge_catalog,
     "repair-buyers": _repair_buyers,
     "import-branches": _import_branches,
+    "restore-branches": _restore_branches,
     "follow": _follow,
     "ask": _ask,
     "predict": _predict,
     "sql": _sql,
+    "publish": sql_catalog.publish,
     "compact": _compact,
 }
 
@@ -272,7 +304,10 @@ def _add_command(subparsers, name: str, function: Callable) -> None:
         kind, option = parameter.annotation, "--" + parameter.name.replace("_", "-")
         if kind is SparkSession:
             continue
-        if kind is bool:
+        if kind is Dialect:
+            parser.add_argument("--escape", default="", help="the CSV files' escape character, if any")
+            parser.add_argument("--null-text", default="", help="a value that stands for null in them")
+        elif kind is bool:
             parser.add_argument(option, action="store_true")
         elif typing.get_origin(kind) is Literal:
             parser.add_argument(parameter.name, choices=typing.get_args(kind))
@@ -305,6 +340,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(build_parser().parse_args(argv))
     function = arguments.pop("function")
     output, rows = arguments.pop("output", None), arguments.pop("rows", 0)
+    if "escape" in arguments and "null_text" in arguments:
+        arguments["dialect"] = Dialect(arguments.pop("escape"), arguments.pop("null_text"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
 

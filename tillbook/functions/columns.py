@@ -19,6 +19,11 @@ def differs(left: ColumnOrName, right: ColumnOrName) -> Column:
     return ~as_column(left).eqNullSafe(as_column(right))
 
 
+def as_one_key(parts: Iterable[str]) -> Column:
+    """SQL expressions as one value. Unlike their parts, two such keys are equal where both hold null."""
+    return F.struct(*(F.expr(part).alias(f"part{n}") for n, part in enumerate(parts)))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 

@@ -1,6 +1,6 @@
 """Looking up a batch of changes in tables that are far larger than it.
 
-A batch is measured once. While it is small its keys are broadcast, so the tables are scanned but never
+A batch is measured once. While it has few rows and bytes it is broadcast, so the tables are scanned but never
 shuffled. Beyond that the same lookups become shuffle joins. Either way the scans are limited to the span of
 the batch's ids, which lets Parquet skip the files and row groups outside it.
 """
@@ -10,12 +10,16 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
 from tillbook.functions.columns import all_of
 from tillbook.operators.joins import is_broadcast, matching, skew_join
 from tillbook.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+# No value of these types takes more than so many bytes.
+_FIXED_TYPES, _FIXED_BYTES = (BooleanType, DatetimeType, NumericType), 16
 
 
 @dataclass(frozen=True)
@@ -33,10 +37,6 @@ class Batch:
         size, *spans = rows.selectExpr("count(*)", *(f"array(min({n}), max({n}))" for n in ids)).first()
         return cls(rows, size, dict(zip(ids, spans)))
 
-    @property
-    def is_small(self) -> bool:
-        return self.size <= MAX_BROADCAST_ROWS
-
     def derive(self, rows: DataFrame, per_row: int = 1) -> "Batch":
         """A batch that needs no measuring: it has the same ids, and at most `per_row` rows for each row."""
         return replace(self, rows=rows, size=self.size * per_row)
@@ -44,13 +44,13 @@ class Batch:
     def find_in(self, table: DataFrame, on: Sequence[str]) -> DataFrame:
         """The rows of `table` whose `on` columns occur in the batch."""
         table = self._within_spans(table, on)
-        if self.is_small:
-            return table.join(F.broadcast(self.rows.select(*on)), list(on), "left_semi")
+        if self._can_broadcast(keys := self.rows.select(*on)):
+            return table.join(F.broadcast(keys), list(on), "left_semi")
         return matching(table, self.rows, on)
 
     def join_to(self, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """`table` joined with the batch, which must be unique on `on`."""
-        if self.is_small:
+        if self._can_broadcast(self.rows):
             return table.join(F.broadcast(self.rows), list(on), how)
         return skew_join(table, self.rows, on, how)
 
@@ -58,8 +58,8 @@ class Batch:
         """The batch's rows, left-joined with each (table, key). A key must be unique in its table."""
         rows = self.rows
         for table, key in lookups:
-            if self.is_small:
-                rows = rows.join(F.broadcast(self.find_in(table, key)), list(key), "left")
+            if self._can_broadcast(found := self.find_in(table, key)):
+                rows = rows.join(F.broadcast(found), list(key), "left")
             else:
                 rows = skew_join(rows, self._within_spans(table, key), key, "left")
         return rows
@@ -69,6 +69,14 @@ class Batch:
         marked = self.look_up((seen.selectExpr("seq", "true AS _seen"), ["seq"]))
         return marked.where("_seen IS NULL").drop("_seen").distinct()
 
+    def _can_broadcast(self, rows: DataFrame) -> bool:
+        """Whether `rows`, at most as many as the batch has, are small. Texts and arrays are measured."""
+        if self.size > MAX_BROADCAST_ROWS:
+            return False
+        varying = [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_TYPES)]
+        measured = varying and rows.agg(F.sum(F.octet_length(F.to_json(F.struct(*varying))))).first()[0]
+        return self.size * len(rows.columns) * _FIXED_BYTES + (measured or 0) <= MAX_BROADCAST_BYTES
+
     def _within_spans(self, table: DataFrame, on: Sequence[str]) -> DataFrame:
         return table.where(all_of(F.col(n).between(*self.spans[n]) for n in on if n in self.spans))
 

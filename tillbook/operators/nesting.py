@@ -49,10 +49,17 @@ class Pager:
         return spread_by(self._with_page(children, F.pmod(F.xxhash64(salt), "_pages")), *self.page_key)
 
     def nest(self, parents: DataFrame, children: DataFrame, name: str, entry: Column) -> DataFrame:
-        """One row per page of each parent, with an array `name` of the `spread` children on it."""
-        arrays = children.groupBy(*self.page_key).agg(sorted_list(entry).alias(name))
+        """One row per page of each parent, with an array `name` of the `spread` children on it.
+
+        Only a parent's first page may be empty.
+        """
+        is_filled = F.lit(True).alias("_filled")
+        arrays = children.groupBy(*self.page_key).agg(sorted_list(entry).alias(name), is_filled)
         pages = self._with_page(parents, F.explode(F.sequence(F.lit(0), F.col("_pages") - 1)))
-        return with_arrays(pages, arrays, self.page_key, name).drop(_PAGE)
+        pages = with_arrays(pages, arrays, self.page_key, name)
+        if self._oversized.size:
+            pages = pages.where(f"_filled OR {_PAGE} = 0")
+        return pages.drop(_PAGE, "_filled")
 
     def _with_page(self, rows: DataFrame, page: Column) -> DataFrame:
         if not self._oversized.size:

@@ -5,6 +5,8 @@ that is never split. Arrays are sorted by id within a page, so equal tables give
 
 `only` is a projection, as in a document store: the entries of the top-level array keep just the fields that
 it names. Spark then leaves out the joins and aggregations that only the other fields needed.
+
+Builders that are given the stored result of `itemized_orders` do not read the orders or their lines again.
 """
 
 from collections.abc import Container
@@ -18,6 +20,7 @@ from tillbook.functions.labels import customer_name
 from tillbook.functions.money import line_total, money_sum, or_zero
 from tillbook.functions.months import month_label, month_number
 from tillbook.operators.frames import spread_by
+from tillbook.operators.joins import salted_join
 from tillbook.operators.nesting import Pager, sorted_list, with_arrays
 from tillbook.plans import facts
 from tillbook.schemas import (
@@ -39,7 +42,7 @@ _ITEMS_PER_ORDER = 16
 
 
 def itemized_orders(shop: Shop) -> DataFrame:
-    """Every order with its `order_total` and `items`. Customer documents and manifests both start here."""
+    """Every order with its `order_total` and `items`."""
     item = F.struct("product_id", "quantity", "product_name")
     baskets = (
         spread_by(facts.priced_lines(shop), "order_id")
@@ -50,11 +53,14 @@ def itemized_orders(shop: Shop) -> DataFrame:
     return orders.withColumn("order_total", or_zero("order_total"))
 
 
-def product_documents(shop: Shop, page_size: int | None = None) -> DataFrame:
+def product_documents(
+    shop: Shop, page_size: int | None = None, itemized: DataFrame | None = None
+) -> DataFrame:
     """Products: every product with its price and its distinct buyers."""
     shape, key = PRODUCT_DOCUMENTS, ["product_id"]
-    pager = Pager(shop.orderline.groupBy(*key).count(), key, page_size or shape.page_size)
-    buyers = pager.spread(facts.purchases(shop).join(shop.customer, "customer_id"), salt="customer_id")
+    bought = materialize(facts.purchases(shop, itemized and _lines_of(itemized)))
+    pager = Pager(bought.groupBy(*key).count(), key, page_size or shape.page_size)
+    buyers = pager.spread(salted_join(bought, shop.customer, ["customer_id"], salt=key), salt="customer_id")
     pages = pager.nest(shop.product, buyers, "buyers", _entry(shape, None, "customer_id", customer_name()))
     return _shaped(pages, shape, "product_id", "current_price", "product_name", entries="buyers")
 
@@ -65,7 +71,7 @@ def customer_documents(
     """Customers: every customer with a printed address and all orders, even undated, unshipped or empty."""
     shape, key = CUSTOMER_DOCUMENTS, ["customer_id"]
     with_items = _keeps(only, "Items")
-    sizes = _weighed_orders(shop, with_items).groupBy(*key).agg(F.sum("weight").alias("count"))
+    sizes = _weighed_orders(shop, itemized, with_items).groupBy(*key).agg(F.sum("weight").alias("count"))
     pager = Pager(sizes, key, page_size or shape.page_size)
     orders = itemized or (itemized_orders(shop) if with_items else facts.priced_orders(shop))
     orders = pager.spread(orders.dropna(subset=key), salt="order_id")
@@ -94,7 +100,7 @@ def manifest_documents(
         shipped = facts.with_customers(orders.where(F.isnotnull("date_shipped")), shop)
         return facts.with_address(shipped, shop).where("has_city")
 
-    weighed = deliveries(_weighed_orders(shop, _keeps(only, "items")))
+    weighed = deliveries(_weighed_orders(shop, itemized, _keeps(only, "items")))
     manifests = materialize(weighed.groupBy(*key).agg(F.sum("weight").alias("count")))
     pager = Pager(manifests, key, page_size or shape.page_size)
     routed = deliveries(itemized or itemized_orders(shop)).where(F.isnotnull("state"))
@@ -104,21 +110,25 @@ def manifest_documents(
     return _shaped(pages, shape, *key, entries="orders")
 
 
-def demand_documents(shop: Shop, page_size: int | None = None, only: Projection = None) -> DataFrame:
+def demand_documents(
+    shop: Shop, page_size: int | None = None, itemized: DataFrame | None = None, only: Projection = None
+) -> DataFrame:
     """Custom2: per order month, the products sold, their buyers and each buyer's order lines.
 
     A month holds a fixed share of all sales, so it always comes as one piece per product. A product with more
-    than a page of lines in the month takes several pages, which each show its whole totals. Walk-in orders
-    count in the totals but have no buyer to be listed under.
+    than a page of lines in the month takes several pages, and one buyer's lines may lie on several of them.
+    Walk-in orders count in the totals but have no buyer to be listed under.
     """
     shape, key = DEMAND_DOCUMENTS, ["product_id", "month_number"]
-    orders = facts.dated_orders(shop).withColumn("month_number", month_number())
-    totals = materialize(facts.with_revenue(facts.monthly_units(shop), shop))
+    orders = (itemized or shop.orders).dropna(subset="date_placed").withColumn("month_number", month_number())
+    units = facts.monthly_units(shop, itemized and _lines_of(itemized))
+    totals = materialize(facts.with_revenue(units, shop))
     pager = Pager(totals.withColumnRenamed("n_lines", "count"), key, page_size or shape.page_size)
 
     named_orders = facts.with_customers(orders, shop).select(*orders.columns, customer_name())
+    lines = _lines_of(named_orders) if itemized else shop.orderline.join(named_orders, "order_id")
     buyers = (
-        pager.spread(shop.orderline.join(named_orders, "order_id"), salt="order_id")
+        pager.spread(lines, salt="order_id")
         .groupBy(*pager.page_key, "customer_id", "customer_name")
         .agg(sorted_list(F.struct("order_id", "date_placed", "quantity")).alias("lines"))
     )
@@ -133,10 +143,26 @@ def demand_documents(shop: Shop, page_size: int | None = None, only: Projection
     return pieces.union(idle_months.select(month_label(), F.array(), F.lit(False)))
 
 
-def _weighed_orders(shop: Shop, with_items: bool) -> DataFrame:
+BUILDERS = {
+    PRODUCT_DOCUMENTS: product_documents,
+    CUSTOMER_DOCUMENTS: customer_documents,
+    MANIFEST_DOCUMENTS: manifest_documents,
+    DEMAND_DOCUMENTS: demand_documents,
+}
+
+
+def _lines_of(itemized: DataFrame) -> DataFrame:
+    items = F.inline(F.arrays_zip("items.product_id", "items.quantity"))
+    return itemized.select(*itemized.drop("items").columns, items)
+
+
+def _weighed_orders(shop: Shop, itemized: DataFrame | None, with_items: bool) -> DataFrame:
     """Every order with its `weight`: the room that it takes on a page, in ordinary orders."""
     if not with_items:
         return shop.orders.withColumn("weight", F.lit(1))
+    if itemized:
+        n_items = F.greatest(F.size("items.product_id"), F.lit(1))
+        return itemized.withColumn("weight", F.ceil(n_items / _ITEMS_PER_ORDER))
     weights = shop.orderline.groupBy("order_id").agg(F.ceil(F.count("*") / _ITEMS_PER_ORDER).alias("weight"))
     return shop.orders.join(weights.where("weight > 1"), "order_id", "left").fillna({"weight": 1})
 

@@ -44,7 +44,7 @@ def update_customer_collection(
         .groupBy("customer_id")
         .agg(F.count("*").alias("changed_orders"), money_sum("gain").alias("gain"))
     )
-    tx.upsert(_CUSTOMERS, customer_documents(_part_of(shop, Batch.of(changed))))
+    tx.upsert(_CUSTOMERS, customer_documents(shop.only_customers(Batch.of(changed))))
     return changed.join(customer_spending(tx.read(_CUSTOMERS)), "customer_id").select(
         "customer_id",
         "changed_orders",
@@ -79,16 +79,6 @@ def _changed_orders(lines_before: DataFrame, products: Batch, effects: Batch) ->
     )
 
 
-def _part_of(shop: Shop, customers: Batch) -> Shop:
-    """The shop with only these customers, their orders and their lines."""
-    orders = Batch.of(materialize(customers.find_in(shop.orders, ["customer_id"])))
-    return shop.with_tables(
-        customer=customers.find_in(shop.customer, ["customer_id"]),
-        orders=orders.rows,
-        orderline=orders.find_in(shop.orderline, ["order_id"]),
-    )
-
-
 def refresh_changed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the Customers collection, apply both change feeds, and list the documents that were replaced.
 

@@ -45,16 +45,21 @@ def customer_orders(shop: Shop) -> DataFrame:
     return dated_orders(shop).where(F.col("customer_id").isNotNull())
 
 
-def purchases(shop: Shop) -> DataFrame:
+def sold_lines(shop: Shop) -> DataFrame:
+    """Order lines with their order's columns."""
+    return shop.orderline.join(shop.orders, "order_id")
+
+
+def purchases(shop: Shop, sold: DataFrame | None = None) -> DataFrame:
     """Each (product_id, customer_id) for which some order has a line, once."""
-    owned = shop.orders.where(F.col("customer_id").isNotNull())
-    return shop.orderline.join(owned, "order_id").select("product_id", "customer_id").distinct()
+    owned = (sold or sold_lines(shop)).where(F.isnotnull("customer_id"))
+    return owned.select("product_id", "customer_id").distinct()
 
 
-def monthly_units(shop: Shop) -> DataFrame:
+def monthly_units(shop: Shop, sold: DataFrame | None = None) -> DataFrame:
     """`units` and `n_lines` per product and `month_number` in which it has a line."""
-    sold = shop.orderline.join(dated_orders(shop).select("order_id", month_number()), "order_id")
-    return sold.groupBy("product_id", "month_number").agg(
+    dated = (sold or sold_lines(shop)).where(F.isnotnull("date_placed"))
+    return dated.groupBy("product_id", month_number()).agg(
         unit_sum().alias("units"), F.count("*").alias("n_lines")
     )
 

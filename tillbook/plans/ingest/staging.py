@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import unit_sum
 from tillbook.functions.parsing import is_blank, parse_birthdate, parse_order_date
 from tillbook.operators.frames import literal_rows, union_all
+from tillbook.sources.csv_files import Dialect
 from tillbook.sources.delivery import RAW_TABLES, Delivery
 
 
@@ -85,6 +86,15 @@ def csv_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return records_by_position(Delivery.from_csv(spark, folder))
 
 
+def escaped_csv_load(spark: SparkSession, data_dir: str, escape: str = "\\") -> DataFrame:
+    """Write the staged delivery as a database would dump it, with escapes, and read every record back.
+
+    Null, the empty string and a text that spells the null marker all stay apart.
+    """
+    folder = Delivery.from_folder(spark, data_dir).to_csv(dialect=Dialect(escape))
+    return records_by_position(Delivery.from_csv(spark, folder, Dialect(escape)))
+
+
 def delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of the staged delivery."""
     return profile_columns(Delivery.from_folder(spark, data_dir))

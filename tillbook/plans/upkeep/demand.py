@@ -16,6 +16,7 @@ MONTHLY_DEMAND = Table(
     "monthly_demand",
     "month string, product_id bigint, n_lines bigint, units bigint, revenue decimal(18,2)",
     key=("month", "product_id"),
+    bucket_by=("product_id",),
 )
 
 
@@ -34,7 +35,7 @@ def update_monthly_demand(tx: Transaction, effects: Batch) -> None:
         F.col("lines_gained").alias("n_lines"),
         F.col("units_gained").alias("units"),
     )
-    stored = effects.derive(gains).find_in(tx.read(MONTHLY_DEMAND), MONTHLY_DEMAND.key)
+    stored = effects.derive(gains).find_in(tx.read(MONTHLY_DEMAND, near=gains), MONTHLY_DEMAND.key)
     sums = (unit_sum(name).alias(name) for name in ("n_lines", "units"))
     entries = (
         union_all([stored, gains])
@@ -46,7 +47,8 @@ def update_monthly_demand(tx: Transaction, effects: Batch) -> None:
 
 def reprice_monthly_demand(tx: Transaction, repriced: Batch) -> None:
     """Restate the revenue of the products in `repriced` at their new `current_price`."""
-    tx.upsert(MONTHLY_DEMAND, _priced(repriced.join_to(tx.read(MONTHLY_DEMAND), ["product_id"])))
+    stored = tx.read(MONTHLY_DEMAND, near=repriced.rows)
+    tx.upsert(MONTHLY_DEMAND, _priced(repriced.join_to(stored, ["product_id"])))
 
 
 def _priced(entries: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tillbook.operators.batches import Batch
 from tillbook.operators.frames import union_all
 from tillbook.operators.joins import matching
 from tillbook.plans.facts import priced_lines
-from tillbook.schemas import ORDERLINE, Table
+from tillbook.schemas import ORDERLINE, PRODUCT, Table
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
 from tillbook.sources.warehouse import Snapshot, Transaction
@@ -52,9 +52,10 @@ def reprice_watch_list(tx: Transaction, repriced: Batch) -> None:
 
 def _judge(tx: Transaction, edits: Batch) -> None:
     """Bring each edited order's lines, edits and stored row together in a single aggregation."""
-    shop = Shop.from_snapshot(tx)
-    lines = priced_lines(shop.with_tables(orderline=edits.find_in(shop.orderline, ["order_id"])))
-    stored = edits.find_in(tx.read(EDITED_ORDERS), ["order_id"])
+    lines, stored = (
+        edits.find_in(tx.read(table, near=edits.rows), ["order_id"]) for table in (ORDERLINE, EDITED_ORDERS)
+    )
+    lines = priced_lines(Shop.from_snapshot(tx).with_tables(orderline=lines, product=tx.read(PRODUCT, lines)))
     total, threshold = money_sum("line_total"), Decimal(tx.notes[EDITED_ORDERS.name]["threshold"])
     judged = (
         union_all([lines.select("order_id", "line_total"), edits.rows, stored])

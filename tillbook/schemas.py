@@ -10,13 +10,15 @@ from pyspark.sql.types import StructType
 class Table:
     """A named set of typed columns.
 
-    An upsert replaces all rows that share `key`. Each value of `partition_by` gets a folder of its own.
+    An upsert replaces all rows that share `key`, whose parts are SQL expressions. A large table that changes
+    is spread over buckets by `bucket_by`, or else its key. Each value of `partition_by` gets its own folder.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -59,6 +61,7 @@ ORDERLINE = Table(
     "pos_orderline",
     "order_id bigint, product_id bigint, quantity int, last_seq bigint",
     key=("order_id", "product_id"),
+    bucket_by=("order_id",),
 )
 PRICE_HISTORY = Table(
     "price_history",
@@ -85,6 +88,7 @@ PRODUCT_UPDATES = Table(
     new_quantity int""",
 )
 BRANCH_LINES = Table("export_lines", "line_id bigint, export_id bigint, collection string, doc string")
+MIDDAY_BRANCH_LINES = Table("midday_export_lines", BRANCH_LINES.ddl)
 
 PAGED = "_paged"
 
@@ -96,10 +100,12 @@ class Collection(Table):
     In DataFrames and in storage a very long document takes several rows, called pages. Each page repeats
     the document's other fields, holds a part of the array and has `_paged` set. `page_size` is how many
     children make a page of a few megabytes. `amount` names the money field of the array's entries.
+    With `piece_by`, each entry of the array is kept and exported as if it were a document of its own.
     """
 
     page_size: int
     amount: str | None = None
+    piece_by: tuple[str, ...] = ()
 
     @property
     def array(self) -> str:
@@ -112,7 +118,8 @@ class Collection(Table):
 
     @cached_property
     def stored(self) -> Table:
-        return Table(self.name, f"{self.ddl}, {PAGED} boolean", self.key)
+        key = (*self.key, *self.piece_by)
+        return Table(self.name, f"{self.ddl}, {PAGED} boolean", key, self.partition_by)
 
 
 PRODUCT_DOCUMENTS = Collection(
@@ -140,6 +147,7 @@ MANIFEST_DOCUMENTS = Collection(
         order_total: decimal(18,2),
         items: array<struct<ProductID: bigint, productName: string, quantity: int>>>>""",
     key=("shipping_date", "state"),
+    partition_by=("state",),
     page_size=8_192,
     amount="order_total",
 )
@@ -153,6 +161,8 @@ DEMAND_DOCUMENTS = Collection(
             orders: array<struct<
                 OrderID: bigint, `Order Date`: date, Quantity: int, `Line Total`: decimal(18,2)>>>>>>""",
     key=("month",),
+    partition_by=("month",),
+    piece_by=("get(products.ProductID, 0)",),
     page_size=32_768,
     amount="total_revenue",
 )

@@ -1,10 +1,14 @@
-"""CSV files with one header line, optional double quotes and inner quotes doubled.
+"""Comma-separated files with one header line, read in splits by one grammar.
 
-Spark's `multiLine` mode gives each file to a single task, rewrites CRLF inside values and loses records when
-line endings are mixed. So files are always read in splits here. If a value holds a line break, the lines of
-its split are shuffled to put such records together again.
+A quote opens a value only at the start of a field, so `24" Desk` is ordinary text. Spark's `multiLine` mode
+is not used: it gives each file to a single task, rewrites CRLF inside values and loses records when line
+endings are mixed. Records that span lines are put together here instead, and then parsed like all others.
 """
 
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,84 +16,197 @@ from tillbook.operators.nesting import sorted_list
 from tillbook.schemas import Table
 from tillbook.sources.scratch import materialize
 
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+BLOCK_LINES = 1024
+# What the letters after an escape character stand for. Any other character stands for itself.
+_ESCAPED = {"n": "\n", "r": "\r", "t": "\t", "0": "\0", "b": "\b", "Z": "\x1a"}
+_UNTRIMMED = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
-_OPEN_FIELD = '"(?:[^"]++|"")*+'
-_FIELD = f'(?:{_OPEN_FIELD}"|(?!")[^,\\n]*+)'
-_ENDS_INSIDE_VALUE = rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z"
-_WHOLE_RECORD = rf"\A(?:{_FIELD},)*+{_FIELD}\r?\z"
-_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
+@dataclass(frozen=True)
+class Dialect:
+    """How values are spelt. Enclosed in double quotes, they may hold doubled ones and line breaks.
 
+    Without an `escape` character, empty fields are null. With one, as in database dumps, the empty string is
+    a value, and null is an escaped N or a bare NULL. Values equal to `null_text` are null too.
+    """
 
-def write_csv(rows: DataFrame, path: str) -> None:
+    escape: str = ""
+    null_text: str = ""
+
+    def __post_init__(self):
+        if not re.fullmatch(r'[^\w\s",]?', self.escape):
+            raise ValueError("The escape character must be one symbol other than the quote and the comma.")
+
+    def pattern(self, template: str) -> str:
+        """A regular expression in which FIELD is a whole field, and INSIDE what lies between its quotes."""
+        escape = self.escape and rf"\x{{{ord(self.escape):x}}}"
+        escaped = escape and f"|{escape}."
+        field = rf'(?:"INSIDE"|(?!"))(?:[^,\n{escape}]++{escaped})*+'
+        inside = f'(?:[^"{escape}]++|""{escaped})*+'
+        return "(?s)" + template.replace("FIELD", field).replace("INSIDE", inside)
+
+    def escapes_end(self, text: Column, ending: str) -> Column:
+        """Whether `text` ends with an odd number of escape characters, and then `ending`."""
+        if not self.escape:
+            return F.lit(False)
+        body = F.left(text, F.length(text) - len(ending))
+        is_odd = (F.length(body) - F.length(F.rtrim(body, F.lit(self.escape)))) % 2 == 1
+        return text.endswith(self.escape + ending) & is_odd
+
+    def split(self, record: Column) -> Column:
+        is_plain = ~record.contains('"') & ~record.contains(self.escape or '"')
+        fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(self.pattern(r"\G(FIELD),")))
+        return F.when(is_plain, F.split(record, ",")).otherwise(fields)
+
+    def decode(self, field: Column) -> Column:
+        is_enclosed = field.startswith('"') & field.endswith('"')
+        inside = F.substring(field, 2, F.length(field) - 2)
+        value = F.when(is_enclosed, _replace(inside, {'""': '"'})).otherwise(field)
+        if self.escape:
+            value = (
+                F.when(field.isin("NULL", f"{self.escape}N"), None)
+                .when(~field.contains(self.escape), value)
+                .when(field.rlike(self.pattern(r'\A"INSIDE"\z')), self._unescape(inside, doubled='"(")'))
+                .otherwise(self._unescape(field, doubled="(?!)()"))
+            )
+        nulls = {self.null_text} - {""} if self.escape else {self.null_text, ""}
+        return F.when(~value.isin(*nulls), value) if nulls else value
+
+    def encode(self, value: Column) -> Column:
+        """A value as a field with escapes, enclosed only where it has to be."""
+        spellings = {self.escape: self.escape, **{_ESCAPED[letter]: letter for letter in "nrt"}}
+        bare = _replace(value, {char: self.escape + letter for char, letter in spellings.items()})
+        enclosed = F.concat(F.lit('"'), _replace(bare, {'"': f'{self.escape}"'}), F.lit('"'))
+        is_ambiguous = value.contains(",") | value.startswith('"') | (value == "NULL")
+        return F.coalesce(F.when(is_ambiguous, enclosed), bare, F.lit(f"{self.escape}N"))
+
+    def _unescape(self, text: Column, doubled: str) -> Column:
+        """Between the escaped escape characters, every remaining one starts a sequence."""
+        escape = rf"\x{{{ord(self.escape):x}}}"
+        letters = {self.escape + letter: char for letter, char in _ESCAPED.items()}
+
+        def unescape(part: Column) -> Column:
+            return F.regexp_replace(_replace(part, letters), f"(?s){escape}(.)|{doubled}", "$1$2")
+
+        return F.array_join(F.transform(F.split(text, escape * 2), unescape), self.escape)
+
+
+def write_csv(rows: DataFrame, path: str, dialect: Dialect = Dialect()) -> None:
     """Write text columns so that every value reads back unchanged."""
-    rows.write.options(header=True, quoteAll=True, **CSV_DIALECT).csv(path)
+    if not dialect.escape:
+        rows.write.options(quoteAll=True, escape='"', **_UNTRIMMED).csv(path)
+        return
+    # Spark adds only the header to the finished records: they hold no return, so nothing is quoted.
+    records = F.concat_ws(",", *(dialect.encode(F.col(name)) for name in rows.columns))
+    verbatim = {"sep": "\t", "quote": "\r", "escapeQuotes": "false", "comment": "\t", **_UNTRIMMED}
+    rows.select(records.alias(",".join(rows.columns))).write.options(**verbatim).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, table: Table, null_text: str = "") -> DataFrame:
-    """Parse a file, or a folder of files, and stage it in scratch space as text columns bound by position.
+def read_csv(
+    spark: SparkSession, paths: str | Sequence[str], table: Table, dialect: Dialect = Dialect()
+) -> DataFrame:
+    """The records of files or folders, as the columns of `table` by position, all as text.
 
-    Records may end in LF or CRLF, and quoted values may hold either. Fields that are empty or equal to
-    `null_text` become null.
+    Records may end in LF or CRLF. Blank lines are skipped, missing fields are null, and extra ones ignored.
     """
-    lines = spark.read.text(path, lineSep="\n")
-    opens_value = F.expr(f"{_ODD_QUOTES} = 1") & F.col("value").rlike(_ENDS_INSIDE_VALUE)
-    holds_return = F.left("value", F.length("value") - 1).contains("\r")
-    if lines.where(opens_value | holds_return).isEmpty():
-        rows = spark.read.schema(table.ddl).options(header=True, **CSV_DIALECT).csv(path)
-    else:
-        fields = F.from_csv("value", table.ddl, CSV_DIALECT)
-        rows = _records(lines).select(fields.alias("fields")).select("fields.*")
-    return materialize(rows.replace(list({"", null_text}), None))
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    """The text of every record after the header.
-
-    A line with an odd number of quotes opens or closes a value that spans lines, so counting those lines
-    from the top of the file tells which record a line belongs to.
-    """
-    placed = lines.selectExpr(
+    value = F.col("value")
+    lines = spark.read.text(paths, lineSep="\n").select(
         "value",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS position",
-        f"{_ODD_QUOTES} AS odd",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
     )
+    records = _records(lines, dialect).where(F.btrim(value, F.lit(" \r\n")) != "")
+    ends_in_return = value.endswith("\r\n") & ~dialect.escapes_end(value, "\r\n")
+    record = F.left(value, F.length(value) - F.when(ends_in_return, 2).otherwise(1))
+    # Generators keep Spark from splitting and decoding anew in each expression that uses a field.
+    fields = records.select(F.explode(F.array(dialect.split(record))))
+    values = (dialect.decode(F.get("col", at)).alias(name) for at, name in enumerate(table.columns))
+    return fields.select(F.inline(F.array(F.struct(*values))))
+
+
+def _records(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """The text of every record after the header, with its line ending.
+
+    Blocks of lines are cut into records independently, each behind an `opening` that stands for the part of a
+    field that came before it. Only the records that cross a block's border are shuffled again.
+    """
+    in_block = F.concat(F.array_join(sorted_list(F.struct("position", "value"))["value"], "\n"), F.lit("\n"))
     # Written out because a second scan may be split differently once executors have come or gone.
-    placed = materialize(placed)
-    in_file = Window.partitionBy("file").orderBy("split")
-    # One row per split, so no more than the list of splits that Spark holds to plan the scan.
-    splits = F.broadcast(
-        placed.groupBy("file", "split")
-        .agg(F.sum("odd").alias("odd_in_split"))
-        .withColumn("odd_before", F.sum("odd_in_split").over(in_file) - F.col("odd_in_split"))
+    blocks = materialize(
+        lines.groupBy("file", "split", F.expr(f"position DIV {BLOCK_LINES}").alias("block")).agg(
+            in_block.alias("text"), F.count("*").alias("n_lines")
+        )
+    )
+    record_or_rest = F.lit(dialect.pattern(r"\G((?:FIELD,)*+FIELD\n|.+)"))
+    cut = blocks.join(_borders(blocks, dialect), ["file", "split", "block"]).select(
+        *("file", "last_line", "is_first", "opening", "ends_record"),
+        F.regexp_extract_all(F.concat("opening", "text"), record_or_rest).alias("pieces"),
+    )
+    numbered = cut.withColumn("n_pieces", F.size("pieces")).select("*", F.posexplode("pieces")).drop("pieces")
+    pieces = numbered.withColumns(
+        {
+            "value": F.expr("if(pos = 0, substring(col, length(opening) + 1), col)"),
+            "ends_record": F.expr("ends_record OR pos < n_pieces - 1"),
+        }
     )
-    located = placed.join(splits, ["file", "split"])
-    is_plain = F.expr("split > 0 AND odd_in_split = 0 AND odd_before % 2 = 0")
-    records = located.where(is_plain).select("value").union(_rejoin(located.where(~is_plain)))
-    return records.select(F.regexp_replace("value", r"\r\z", "").alias("value")).where("trim(value) != ''")
-
-
-def _rejoin(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record that has several, and drop the first record of each file."""
-    in_split = Window.partitionBy("file", "split").orderBy("position")
-    odd_before = F.col("odd_before") + F.sum("odd").over(in_split) - F.col("odd")
-    counted = lines.withColumns({"odd_before": odd_before, "line": F.row_number().over(in_split)})
-    is_whole = F.expr("odd = 0 AND odd_before % 2 = 0")
-    joined = (
-        counted.where(~is_whole)
-        .groupBy("file", F.expr("odd_before DIV 2"))
-        .agg(sorted_list(F.struct("split", "line", "value")).alias("parts"))
-        .selectExpr("file", "parts[0] AS first", r"array_join(parts.value, '\n') AS value")
-        .select("first.split", "first.line", _checked_record().alias("value"))
+    is_whole = F.expr("ends_record AND (pos > 0 OR opening = '' AND NOT is_first)")
+    return pieces.where(is_whole).select("value").union(_rejoin(pieces.where(~is_whole)))
+
+
+def _borders(blocks: DataFrame, dialect: Dialect) -> DataFrame:
+    """Per block, its `opening` and whether it ends a record. A file's window holds one short row per block.
+
+    A block is parsed once for each way it could begin. Then it either settles whether a value is open after
+    it, or passes that on from the block before, as it was or flipped.
+    """
+    open_at_end = dialect.pattern(r'\A(?:FIELD[,\n])*+"INSIDE\z')
+    ways = {"from_inside": '"', "from_start": "", "from_bare": "x" if dialect.escape else ""}
+    outcomes = (F.concat(F.lit(text), "text").rlike(open_at_end).alias(name) for name, text in ways.items())
+    runs_on = dialect.escapes_end(F.col("text"), "\n").alias("runs_on")
+    in_file = Window.partitionBy("file").orderBy("split", "block")
+
+    def before(name: str) -> Column:
+        return F.lag(name, default=False).over(in_file)
+
+    from_outside = F.when(before("runs_on"), F.col("from_bare")).otherwise(F.col("from_start"))
+    settled = F.expr("if(from_outside = from_inside, int(from_outside) + flips, NULL)")
+    last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(in_file), F.lit(0))
+    return (
+        materialize(blocks.select("file", "split", "block", "n_lines", runs_on, *outcomes))
+        .withColumn("from_outside", from_outside)
+        .withColumn("flips", F.count_if(F.expr("from_outside AND NOT from_inside")).over(in_file))
+        .withColumn("is_open", (last_settled + F.col("flips")) % 2 == 1)
+        .select(
+            *("file", "split", "block"),
+            F.sum("n_lines").over(in_file).alias("last_line"),
+            (F.row_number().over(in_file) == 1).alias("is_first"),
+            F.when(before("is_open"), '"').when(before("runs_on"), "x").otherwise("").alias("opening"),
+            F.expr("NOT (is_open OR runs_on)").alias("ends_record"),
+        )
+    )
+
+
+def _rejoin(pieces: DataFrame) -> DataFrame:
+    """Join the pieces of each record, and drop each file's first record.
+
+    A value that never closes fails the read, since it would swallow the records after it.
+    """
+    in_file = Window.partitionBy("file").orderBy("last_line", "pos")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    text = F.array_join(sorted_list(F.struct("last_line", "value"))["value"], "").alias("value")
+    records = (
+        pieces.withColumn("record", F.count_if("ends_record").over(earlier))
+        .groupBy("file", "record")
+        .agg(text, F.bool_or("ends_record").alias("is_closed"), F.max("last_line").alias("end"))
     )
-    records = counted.where(is_whole).select(*joined.columns).union(joined)
-    return records.where("split > 0 OR line > 1").select("value")
+    first_line = F.col("end") - F.regexp_count("value", F.lit("\n")) + 1
+    complaint = F.raise_error(F.format_string("Unbalanced quote in %s, line %d", "file", first_line))
+    checked = F.when(F.col("is_closed"), F.col("value")).otherwise(complaint)
+    return records.where("record > 0 OR NOT is_closed").select(checked)
 
 
-def _checked_record() -> Column:
-    """Fail on a stray quote, which would otherwise swallow the records after it."""
-    place = "file", "first.line", "first.split"
-    complaint = F.format_string("Unbalanced quote in %s, line %d after byte %d", *place)
-    return F.when(F.col("value").rlike(_WHOLE_RECORD), F.col("value")).otherwise(F.raise_error(complaint))
+def _replace(text: Column, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

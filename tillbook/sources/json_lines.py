@@ -6,47 +6,53 @@ An export has up to three subfolders, and any JSON-lines reader can take all the
     form=long/    one file per longer document, still on a single line
     form=pages/   instead of that on request: every page on a line of its own
 
-A long line is never held in memory. Its pages are rendered in parallel and streamed into the file with a tab
+A long line is never held in memory. Its pieces are rendered in parallel and streamed into the file with a tab
 between them. To JSON that is white space, and it cannot occur inside a string, so the import splits the line
-at the tabs and parses the pages in parallel again.
+at the tabs and parses the pieces in parallel again. There are three kinds of piece besides closing brackets:
+
+    head      the document up to the bracket that opens its paged array
+    entries   some entries of that array
+    buyer     in monthly demand, a buyer up to the bracket that opens their orders, which are the entries
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import as_one_key, differs
 from tillbook.operators.batches import Batch
 from tillbook.operators.frames import union_all
-from tillbook.schemas import PAGED, Collection
+from tillbook.operators.ordered import Ordered
+from tillbook.schemas import DEMAND_DOCUMENTS, PAGED, Collection
 from tillbook.sources.files import Location, OwnFolder
 from tillbook.sources.scratch import materialize
 
 _WHOLE, _LONG, _PAGES = "form=whole", "form=long", "form=pages"
 _WRITING = {"ignoreNullFields": "false"}
 _READING = {"mode": "FAILFAST"}
-_PAGE_BREAK = "\t"
+_BREAK, _CLOSE = "\t", "]}"
+_PARTS = ("document", "head", "buyer", "entries")
 _CONCURRENT_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def write_documents(
     pages: DataFrame, shape: Collection, folder: OwnFolder, *, page_lines: bool = False, with_id: bool = True
 ) -> None:
-    """Export documents into an empty folder, computing them once.
+    """Export documents into an empty folder, computing them once. A month comes as one line per product.
 
     One line has to be written by one task. `page_lines` lifts that limit, for readers that can merge pages
     by key. `with_id=False` leaves `_id` out, for document stores that make their own.
     """
     fields = [name for name in shape.columns if with_id or name != "_id"]
-    line = F.to_json(F.struct(*shape.columns), _WRITING)
-    if fields != shape.columns:
-        if page_lines:
-            raise ValueError("Pages on lines of their own need their key to be merged again.")
-        line = F.when(F.col(PAGED), line).otherwise(F.to_json(F.struct(*fields), _WRITING))
-    form = F.when(F.col(PAGED), "pages").otherwise("whole")
-    pages.select(line, form.alias("form")).write.mode("append").partitionBy("form").text(str(folder))
+    if page_lines and fields != shape.columns:
+        raise ValueError("Pages on lines of their own need their key to be merged again.")
+    lines = F.array(F.to_json(F.struct(*fields), _WRITING))
+    if not page_lines:
+        lines = F.when(F.col(PAGED), _rendered_parts(shape, fields)).otherwise(lines)
+    form = F.when(F.col(PAGED), "pages").otherwise("whole").alias("form")
+    pages.select(F.explode(lines), form).write.mode("append").partitionBy("form").text(str(folder))
 
     if not page_lines and (folder / _PAGES).exists():
-        written = _read_lines(pages.sparkSession, shape, folder / _PAGES)
-        _write_long_lines(written, shape, fields, str(folder / _LONG))
+        _write_long_lines(pages.sparkSession.read.text(str(folder / _PAGES)), shape, str(folder / _LONG))
         folder.remove_subfolder(_PAGES)
 
 
@@ -54,9 +60,10 @@ def read_documents(spark: SparkSession, shape: Collection, path: str) -> DataFra
     """Import an export with its declared schema, so that money and dates keep their types."""
     export = Location(spark, path)
     parts = [_read_lines(spark, shape, export / _WHOLE).withColumn(PAGED, F.lit(False))]
-    for form, read in ((_PAGES, _read_lines), (_LONG, _read_long_lines)):
-        if (export / form).exists():
-            parts.append(read(spark, shape, export / form).withColumn(PAGED, F.lit(True)))
+    if (export / _PAGES).exists():
+        parts.append(_read_lines(spark, shape, export / _PAGES).withColumn(PAGED, F.lit(True)))
+    if (export / _LONG).exists():
+        parts.append(_read_long_lines(spark, shape, export / _LONG))
     return union_all(parts)
 
 
@@ -76,37 +83,72 @@ def _read_lines(spark: SparkSession, shape: Collection, folder: Location) -> Dat
     return spark.read.schema(shape.ddl).options(**_READING).json([str(folder)] if folder.exists() else [])
 
 
-def _write_long_lines(pages: DataFrame, shape: Collection, fields: list[str], path: str) -> None:
-    if int(pages.sparkSession.conf.get(_CONCURRENT_WRITERS)):
+def _tail(shape: Collection) -> str:
+    return _CLOSE * (2 if shape is DEMAND_DOCUMENTS else 1)
+
+
+def _rendered_parts(shape: Collection, fields: list[str]) -> Column:
+    """A page as lines of `_PARTS`. Monthly demand has one per buyer, who may be on other pages too."""
+
+    def opening(document: Column, tail: str) -> Column:
+        text = F.to_json(document, _WRITING)
+        return F.left(text, F.length(text) - len(tail))
+
+    def emptied(entry: Column, array: str) -> Column:
+        return entry.withField(array, F.slice(entry[array], 1, 0))
+
+    def line(top_array: Column, buyer: Column, entries: Column) -> Column:
+        document = F.sha2(F.to_json(as_one_key(shape.stored.key), _WRITING), 256)
+        head = opening(F.struct(*fields[:-1], top_array.alias(shape.array)), _tail(shape))
+        return F.concat_ws(_BREAK, document, head, buyer, F.btrim(F.to_json(entries, _WRITING), F.lit("[]")))
+
+    if shape is not DEMAND_DOCUMENTS:
+        return F.array(line(F.slice(shape.array, 1, 0), F.lit(""), F.col(shape.array)))
+    product = F.get(shape.array, 0)
+    products, buyers = F.array(emptied(product, "customers")), product["customers"]
+    lines = F.transform(buyers, lambda b: line(products, opening(emptied(b, "orders"), _CLOSE), b["orders"]))
+    return F.when(F.size(buyers) > 0, lines).otherwise(F.array(line(products, F.lit(""), buyers)))
+
+
+def _write_long_lines(rendered: DataFrame, shape: Collection, path: str) -> None:
+    if int(rendered.sparkSession.conf.get(_CONCURRENT_WRITERS)):
         raise ValueError(f"{_CONCURRENT_WRITERS} may reorder the pages of a line. Set it to 0.")
-    entries = F.col(shape.array)
-    without_entries = F.struct(*fields[:-1], F.slice(entries, 1, 0).alias(shape.array))
-    rendered = pages.select(
-        F.sha2(F.to_json(F.struct(*shape.key)), 256).alias("document"),
-        F.regexp_replace(F.to_json(without_entries, _WRITING), r"\]\}\z", "").alias("opening"),
-        F.btrim(F.to_json(entries, _WRITING), F.lit("[]")).alias("entries"),
-        F.size(entries).alias("size"),
-    )
+    parts = rendered.select(*(F.split("value", _BREAK)[at].alias(name) for at, name in enumerate(_PARTS)))
+    buyer, is_filled = F.col("buyer"), F.col("entries") != ""
     # Empty pages sort last, so a comma goes before every page with entries except the first.
-    in_line = Window.partitionBy("document").orderBy(F.desc("size"))
-    numbered = rendered.withColumns({"n": F.row_number().over(in_line), "more": F.lead("size").over(in_line)})
-    before = F.when(F.col("n") == 1, F.concat("opening", F.lit(_PAGE_BREAK))).when(F.col("size") > 0, ",")
-    after = F.when(F.col("more").isNull(), _PAGE_BREAK + "]}\n")
-    pieces = numbered.sortWithinPartitions("document", "n").select(
-        "document", F.concat_ws("", before, "entries", after)
+    in_line = Window.partitionBy("document").orderBy(~is_filled, buyer)
+    neighbours = {"earlier": F.lag(buyer).over(in_line), "later": F.lead(buyer).over(in_line)}
+    text = F.concat_ws(
+        "",
+        F.when(F.isnull("earlier"), F.concat("head", F.lit(_BREAK))).when(is_filled, ","),
+        F.when((buyer != "") & differs(buyer, "earlier"), F.concat(buyer, F.lit(_BREAK))),
+        "entries",
+        F.when((buyer != "") & differs(buyer, "later"), _BREAK + _CLOSE),
+        F.when(F.isnull("later"), f"{_BREAK}{_tail(shape)}\n"),
     )
-    pieces.write.partitionBy("document").text(path, lineSep=_PAGE_BREAK)
+    numbered = parts.withColumns({"n": F.row_number().over(in_line), **neighbours})
+    pieces = numbered.sortWithinPartitions("document", "n").select("document", text)
+    pieces.write.partitionBy("document").text(path, lineSep=_BREAK)
 
 
 def _read_long_lines(spark: SparkSession, shape: Collection, folder: Location) -> DataFrame:
-    text = spark.read.text(str(folder), lineSep=_PAGE_BREAK, recursiveFileLookup=True)
-    pieces = text.select("value", F.col("_metadata.file_path").alias("file"))
-    piece = F.col("value")
-    opening = F.from_json(F.concat(piece, F.lit("]}")), shape.schema, _READING)
-    openings = pieces.where(piece.endswith("[")).select("file", opening.alias("document"))
-    array = F.concat(F.lit("["), F.ltrim(piece, F.lit(",")), F.lit("]"))
-    entries = F.from_json(array, shape.schema[shape.array].dataType, _READING)
-    pages = Batch.of(materialize(openings)).join_to(pieces.where(piece.endswith("}")), ["file"])
-    return pages.select(
-        *(F.col("document")[name].alias(name) for name in shape.columns[:-1]), entries.alias(shape.array)
+    """A page for each piece with entries, and an empty one for a document that has no such piece."""
+    text = spark.read.text(str(folder), lineSep=_BREAK, recursiveFileLookup=True)
+    pieces = text.select(
+        F.ltrim("value", F.lit(",")).alias("piece"),
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
     )
+    piece = F.col("piece")
+    is_head, has_entries = piece.endswith("["), piece.startswith("{") & piece.endswith("}")
+    filled = pieces.where(has_entries)
+    if shape is DEMAND_DOCUMENTS:
+        in_order = Ordered.of(materialize(pieces), ["place"], within=["file"])
+        filled = in_order.previous("buyer", F.when(is_head, piece)).rows.where(has_entries)
+        filled = filled.withColumn("piece", F.concat("buyer", piece, F.lit(_CLOSE)))
+        is_head &= piece.startswith(f'{{"{shape.columns[0]}"')
+    heads = Batch.of(materialize(pieces.where(is_head).select("file", piece.alias("head"))))
+    empty = heads.rows.join(pieces.where(has_entries).select("file").distinct(), "file", "left_anti")
+    page = F.from_json(F.concat_ws("", "head", piece, F.lit(_tail(shape))), shape.schema, _READING)
+    pages = union_all([heads.join_to(filled, ["file"]), empty])
+    return pages.select(F.inline(F.array(page)), piece.isNotNull().alias(PAGED))

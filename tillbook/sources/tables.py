@@ -5,8 +5,10 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.batches import Batch
 from tillbook.schemas import CITY, CUSTOMER, LIVE_TABLES, ORDERLINE, ORDERS, PRICE_HISTORY, PRODUCT, Table
 from tillbook.sources.files import Location
+from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Snapshot, Warehouse
 
 
@@ -43,6 +45,23 @@ class Shop:
         given = {LIVE_TABLES[name]: rows for name, rows in tables.items()}
         return Shop(lambda table: given[table] if table in given else self.read(table))
 
+    def only_products(self, products: DataFrame) -> "Shop":
+        """The shop with just these rows of its products, and their lines."""
+        kept = Batch.of(materialize(products))
+        lines = materialize(kept.find_in(self.orderline, ["product_id"]))
+        return self.with_tables(product=kept.rows, orderline=lines)
+
+    def only_orders(self, orders: DataFrame) -> "Shop":
+        """The shop with just these rows of its orders, and their lines."""
+        kept = Batch.of(materialize(orders.select(*ORDERS.columns)))
+        lines = materialize(kept.find_in(self.orderline, ["order_id"]))
+        return self.with_tables(orders=kept.rows, orderline=lines)
+
+    def only_customers(self, customers: Batch) -> "Shop":
+        """The shop with just the customers that a batch names, their orders and their lines."""
+        part = self.only_orders(customers.find_in(self.orders, ["customer_id"]))
+        return part.with_tables(customer=customers.find_in(self.customer, ["customer_id"]))
+
     @property
     def city(self) -> DataFrame:
         return self.read(CITY)

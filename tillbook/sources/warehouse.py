@@ -2,33 +2,39 @@
 
 Jobs only ever write new folders. A small numbered commit file then says which folders make up each table,
 and readers follow the latest one. So a reader never sees half a change, and a job that stops leaves the
-earlier tables as they were. An append or upsert adds a folder holding just its own rows.
+earlier tables as they were. A large table that changes has one folder per hash bucket of its key, and a
+change reads and rewrites only the buckets that it touches.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from tillbook.operators import batches
-from tillbook.operators.joins import is_broadcast, skew_join
+from tillbook.functions.columns import as_one_key
+from tillbook.operators.joins import skew_join
 from tillbook.schemas import Table
 from tillbook.sources.files import Location, OwnFolder
-from tillbook.sources.scratch import scratch_path
+from tillbook.sources.scratch import materialize, scratch_path
 
 REMOVED = "_removed"
-# Beyond this many, the newest folders of a table are merged into one.
-MAX_FOLDERS = 16
+# A table gets buckets of about this size, and new ones whenever they have grown to twice that.
+BUCKET_BYTES = 64 * 2**20
 
-# Written with every row: the position of its folder in the table.
-_LAYER = "_layer"
-_NO_COMMIT = {"tables": {}, "folders": {}, "notes": {}}
+_BUCKET = "_bucket"
+_NO_COMMIT = {"tables": {}, "folders": {}, "buckets": {}, "notes": {}}
 # Parquet first checks the size of a row group after 100 rows, which is late for rows that are whole pages.
 _WRITING = {"parquet.page.size.row.check.min": "10"}
+# A folder name cannot tell the empty string from null, so texts of nothing but underscores get one more.
+_TO_FOLDER_NAME, _FROM_FOLDER_NAME = (r"\A(_*)\z", "_$1"), (r"\A_(_*)\z", "$1")
+
+# For each session and view name, the root of the warehouse that it shows and how it is read.
+_views: dict[tuple[SparkSession, str], tuple[str, Callable[["Snapshot"], DataFrame]]] = {}
 
 
 class WriteConflict(FileExistsError):
@@ -43,24 +49,32 @@ class Snapshot:
         self.folders: dict[str, list[str]] = commit["folders"]
         self.notes: dict = commit["notes"]
         self._definitions: dict[str, list] = commit["tables"]
+        self._buckets: dict[str, int] = commit["buckets"]
         self._read_folders = warehouse.read_folders
 
     @property
     def tables(self) -> list[Table]:
-        definitions = self._definitions.items()
-        return [Table(name, ddl, tuple(key), tuple(parts)) for name, (ddl, key, parts) in definitions]
+        return [Table(name, ddl, *map(tuple, lists)) for name, (ddl, *lists) in self._definitions.items()]
 
     def has(self, table: Table) -> bool:
         return table.name in self.folders
 
-    def read(self, table: Table) -> DataFrame:
-        return self.read_with_removed(table).where(f"NOT {REMOVED}").drop(REMOVED)
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows. With `near`, the buckets that none of those rows falls into are left out."""
+        return self.read_with_removed(table, near).where(f"NOT {REMOVED}").drop(REMOVED)
 
-    def read_with_removed(self, table: Table) -> DataFrame:
-        """The table together with the last image of each removed row, told apart by `_removed`."""
+    def read_with_removed(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The same together with the last image of each removed row, told apart by `_removed`."""
         if not self.has(table):
             raise LookupError(f"The warehouse has no table {table.name}.")
-        return self._read_folders(table, *self.folders[table.name])
+        return self._read_folders(table, *self._folders_near(table, near))
+
+    def _folders_near(self, table: Table, rows: DataFrame | None) -> list[str]:
+        folders, buckets = self.folders[table.name], self._buckets.get(table.name, 1)
+        if rows is None or buckets == 1:
+            return folders
+        touched = {f"{_BUCKET}={n}" for (n,) in rows.select(_bucket(table, buckets)).distinct().collect()}
+        return [folder for folder in folders if folder.rpartition("/")[2] in touched]
 
 
 class Transaction(Snapshot):
@@ -79,10 +93,11 @@ class Transaction(Snapshot):
         self.relied_on.add(table.name)
         return super().has(table)
 
-    def define(self, table: Table, folders: Sequence[str] = ()) -> None:
+    def define(self, table: Table, folders: Sequence[str] = (), buckets: int = 1) -> None:
         """Make the table consist of existing Parquet folders, or of nothing. Nothing is copied."""
-        self._definitions[table.name] = [table.ddl, list(table.key), list(table.partition_by)]
-        self.folders[table.name] = list(folders)
+        lists = table.key, table.partition_by, table.bucket_by
+        self._definitions[table.name] = [table.ddl, *map(list, lists)]
+        self.folders[table.name], self._buckets[table.name] = list(folders), buckets
 
     def ensure(self, table: Table) -> None:
         """Create the table, empty, unless it exists."""
@@ -91,11 +106,11 @@ class Transaction(Snapshot):
 
     def drop(self, table: Table) -> None:
         """Forget the table. Its files stay where they are."""
-        self._definitions.pop(table.name, None)
-        self.folders.pop(table.name, None)
+        for section in (self._definitions, self.folders, self._buckets):
+            section.pop(table.name, None)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self.define(table, [self._write(table, rows, layer=0)])
+        self.define(table, self._write(table, _typed(rows, table)))
 
     def replace_files(self, name: str) -> OwnFolder:
         """An empty folder for files that are no table, such as an export, in place of the last one."""
@@ -104,40 +119,49 @@ class Transaction(Snapshot):
         return folder
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        earlier = self.folders.get(table.name, [])
-        folders = [*earlier, self._write(table, rows, layer=len(earlier))]
-        if len(folders) > MAX_FOLDERS:
-            folders = self._merge_newest(table, folders)
-        self.define(table, folders)
+        """Add a folder of rows to a table that is only ever appended to."""
+        self.define(table, [*self.folders.get(table.name, []), *self._write(table, _typed(rows, table))])
 
     def upsert(self, table: Table, rows: DataFrame, remove: Column | None = None) -> None:
         """Replace the stored rows whose key occurs in `rows`. Where `remove` holds, the key is deleted."""
         if not table.key:
             raise ValueError(f"{table.name} has no key to upsert by.")
-        self.append(table, rows if remove is None else rows.withColumn(REMOVED, remove))
+        self.spread(table)
+        rows = materialize(_typed(rows if remove is None else rows.withColumn(REMOVED, remove), table))
+        touched, buckets = self._folders_near(table, rows), self._buckets.get(table.name, 1)
+        key = as_one_key(table.key).alias("_key")
+        stored = self._read_folders(table, *touched).select("*", key)
+        kept = skew_join(stored, rows.select(key).distinct(), ["_key"], "left_anti").drop("_key")
+        written = self._write(table, kept.unionByName(rows).hint("rebalance"), buckets)
+        self.define(table, [*sorted(set(self.folders[table.name]) - set(touched)), *written], buckets)
+
+    def spread(self, table: Table) -> None:
+        """Give the table buckets if it has outgrown those it has, so that lookups can skip most of it."""
+        self.ensure(table)
+        if self._buckets_needed(table) >= 2 * self._buckets.get(table.name, 1):
+            self.compact(table)
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table as one folder in key order, which is the fastest to read and to search."""
-        rows = self.read_with_removed(table)
-        self.replace(table, in_key_order(rows, table) if table.key else rows.hint("rebalance"))
-
-    def _merge_newest(self, table: Table, folders: list[str]) -> list[str]:
-        """A folder is rewritten only once those after it are as large, so old rows are rarely copied."""
-        sizes = [Location(self.spark, folder).size() for folder in folders]
-        first = len(folders) - 2
-        while first > 1 and sizes[first - 1] <= sum(sizes[first:]):
-            first -= 1
-        return [*folders[:first], self._write(table, self._read_folders(table, *folders[first:]), first)]
-
-    def _write(self, table: Table, rows: DataFrame, layer: int) -> str:
-        columns = [F.col(field.name).cast(field.dataType) for field in table.schema]
-        removed = [REMOVED] if REMOVED in rows.columns else []
-        rows = rows.select(*columns, *removed, F.lit(layer).alias(_LAYER))
-        if table.partition_by:
-            rows = rows.hint("rebalance", *table.partition_by)
-        path = f"{self._folder}/{table.name}-{uuid.uuid4().hex[:8]}"
-        rows.write.options(**_WRITING).parquet(path, partitionBy=list(table.partition_by))
-        return path
+        """Rewrite the table in few files: as one folder, or as the buckets that its size calls for."""
+        buckets = self._buckets_needed(table) if table.key else 1
+        rows = self.read_with_removed(table).hint("rebalance")
+        self.define(table, self._write(table, rows, buckets), buckets)
+
+    def _buckets_needed(self, table: Table) -> int:
+        """Judged by the median of a few folders, so that a hot key's bucket does not mislead."""
+        folders = self.folders[table.name]
+        sizes = sorted(Location(self.spark, folder).size() for folder in folders[-9:]) or [0]
+        return max(sizes[(len(sizes) - 1) // 2] * len(folders) // BUCKET_BYTES, 1)
+
+    def _write(self, table: Table, rows: DataFrame, buckets: int = 1) -> list[str]:
+        partition_by = list(table.partition_by)
+        if buckets > 1:
+            rows, partition_by = rows.withColumn(_BUCKET, _bucket(table, buckets)), [_BUCKET, *partition_by]
+        if partition_by:
+            rows = _respelt(rows, table, *_TO_FOLDER_NAME).hint("rebalance", *partition_by)
+        path = self._folder / f"{table.name}-{uuid.uuid4().hex[:8]}"
+        rows.write.options(**_WRITING).parquet(str(path), partitionBy=partition_by)
+        return _bucket_folders(path) if buckets > 1 else [str(path)]
 
 
 class Warehouse:
@@ -148,7 +172,6 @@ class Warehouse:
         self.root = Location(spark, root)
         # Published folders never change, so their file listings are kept from one micro-batch to the next.
         self.read_folders = lru_cache(maxsize=32)(self._read_folders)
-        self._exposed: set[Table] = set()
         self._known_version = 0
 
     @classmethod
@@ -180,15 +203,27 @@ class Warehouse:
         elif not self._publish(before, commit, tx.relied_on, str(folder)):
             folder.remove()
             raise WriteConflict(f"Another job has changed the same tables in {self.root}.")
-        elif self._exposed:
-            self.expose()
-
-    def expose(self, *tables: Table) -> None:
-        """Offer tables to Spark SQL under their names. The views follow commits made through this object."""
-        self._exposed.update(tables)
-        snapshot = self.snapshot()
-        for table in filter(snapshot.has, self._exposed):
-            snapshot.read(table).createOrReplaceTempView(table.name)
+        else:
+            self.refresh_views()
+
+    def expose(self, *tables: Table, **readers: Callable[[Snapshot], DataFrame]) -> None:
+        """Offer tables to Spark SQL under their names, and what `readers` derive from them under theirs.
+
+        The views follow every commit that this application makes under the same root.
+        """
+        readers = {**{table.name: partial(Snapshot.read, table=table) for table in tables}, **readers}
+        _views.update({(self.spark, name): (str(self.root), read) for name, read in readers.items()})
+        self.refresh_views()
+
+    def refresh_views(self) -> None:
+        """Move the views to the latest commit, which picks up what other applications have committed."""
+        snapshot_in = lru_cache(lambda session: Warehouse(session, str(self.root)).snapshot())
+        for (session, name), (root, read) in list(_views.items()):
+            if root == str(self.root):
+                try:
+                    read(snapshot_in(session)).createOrReplaceTempView(name)
+                except LookupError:
+                    session.catalog.dropTempView(name)
 
     def version(self) -> int:
         """The number of the latest commit, found by doubling steps so that a long history is never listed."""
@@ -207,7 +242,10 @@ class Warehouse:
         kept = commits[-max(keep_versions, 1) :]
         in_use = {path for commit in kept for paths in commit["folders"].values() for path in paths}
         written = (Location(self.spark, commit["written"]) for commit in commits)
-        return sorted({str(child) for folder in written for child in folder.children()} - in_use)
+        partly_used = {path.rpartition(f"/{_BUCKET}=")[0] for path in in_use}
+        tables = [child for folder in written for child in folder.children()]
+        buckets = [path for table in tables if str(table) in partly_used for path in _bucket_folders(table)]
+        return sorted({*map(str, tables), *buckets} - in_use - partly_used)
 
     def _publish(self, before: dict, after: dict, relied_on: set[str], written: str) -> bool:
         """Commit the changes from `before` to `after` on top of other jobs' commits, unless they overlap."""
@@ -230,29 +268,36 @@ class Warehouse:
                     raise
 
     def _read_folders(self, table: Table, *folders: str) -> DataFrame:
-        """For each key, the rows of the last folder that has it."""
-        reader = self.spark.read.schema(f"{table.ddl}, {REMOVED} boolean, {_LAYER} int")
-        rows = reader.parquet(*folders)
-        if table.key and len(folders) > 1:
-            changes = reader.parquet(*folders[1:])
-            latest = changes.groupBy(*table.key).agg(F.max(_LAYER).alias("_latest"))
-            if is_broadcast(latest) or changes.count() <= batches.MAX_BROADCAST_ROWS:
-                rows = rows.join(F.broadcast(latest), list(table.key), "left")
-            else:
-                rows = skew_join(rows, latest, table.key, "left")
-            rows = rows.where(f"_latest IS NULL OR {_LAYER} = _latest")
+        reader = self.spark.read.schema(f"{table.ddl}, {REMOVED} boolean")
+        # Each bucket has partition folders of its own, which Spark would take for a mistake.
+        rows = reader.option("ignoreInvalidPartitionPaths", True).parquet(*folders)
+        rows = _respelt(rows, table, *_FROM_FOLDER_NAME)
         return rows.selectExpr(*table.columns, f"{REMOVED} IS TRUE AS {REMOVED}")
 
     def _commit_file(self, version: int) -> Location:
         return self.root / f"commits/{version}.json"
 
     def _read_commit(self, version: int) -> dict:
-        return self._commit_file(version).read_json() if version else deepcopy(_NO_COMMIT)
+        return deepcopy(_NO_COMMIT) | (self._commit_file(version).read_json() if version else {})
+
+
+def _typed(rows: DataFrame, table: Table) -> DataFrame:
+    removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False).alias(REMOVED)
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in table.schema), removed)
+
+
+def _bucket(table: Table, buckets: int) -> Column:
+    parts = (F.expr(part).cast("string") for part in table.bucket_by or table.key)
+    return F.pmod(F.xxhash64(*parts), F.lit(buckets))
+
+
+def _bucket_folders(written: Location) -> list[str]:
+    return [str(child) for child in written.children() if child.name.startswith(_BUCKET)]
 
 
-def in_key_order(rows: DataFrame, table: Table) -> DataFrame:
-    """Give each file its own range of keys, so that a search for a span of keys skips the others."""
-    return rows.repartitionByRange(*table.key).sortWithinPartitions(*table.key)
+def _respelt(rows: DataFrame, table: Table, pattern: str, replacement: str) -> DataFrame:
+    texts = (name for name in table.partition_by if isinstance(table.schema[name].dataType, StringType))
+    return rows.withColumns({name: F.regexp_replace(name, pattern, replacement) for name in texts})
 
 
 def _changes(before: dict, after: dict) -> set[tuple[str, str]]:

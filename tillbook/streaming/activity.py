@@ -18,7 +18,7 @@ from tillbook.schemas import LINE_CHANGES, PRODUCT_UPDATES, Table
 from tillbook.session import side_by_side
 from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Transaction, Warehouse
-from tillbook.streaming.runner import catch_up, follow, replay_feed
+from tillbook.streaming.runner import Feed, catch_up, follow, replay_feed
 
 REFRESH_INTERVAL = timedelta(minutes=2)
 SESSION_GAP = timedelta(minutes=10)
@@ -26,7 +26,9 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 # `window_no` counts refresh intervals from 1970.
 WINDOWED_CHANGES = Table(
-    "windowed_changes", "window_no bigint, feed string, seq bigint, op string, product_id bigint"
+    "windowed_changes",
+    "window_no bigint, feed string, seq bigint, op string, product_id bigint",
+    key=("window_no",),
 )
 REFRESH_WINDOWS = Table(
     "refresh_windows",
@@ -34,7 +36,9 @@ REFRESH_WINDOWS = Table(
     key=("window_start",),
 )
 ORDER_EDITS = Table(
-    "order_edits", "seq bigint, ts timestamp_ntz, op string, order_id bigint, product_id bigint"
+    "order_edits",
+    "seq bigint, ts timestamp_ntz, op string, order_id bigint, product_id bigint",
+    key=("order_id",),
 )
 EDIT_SESSIONS = Table(
     "edit_sessions",
@@ -50,26 +54,19 @@ def _window_number(length: timedelta) -> Column:
     return F.call_function("div", start - F.expr(_EPOCH), F.lit(length))
 
 
-def follow_refresh_windows(warehouse: Warehouse, changes: DataFrame, updates: DataFrame) -> DataStreamWriter:
+def follow_refresh_windows(warehouse: Warehouse, changes: Feed, updates: Feed) -> DataStreamWriter:
     """Keep `refresh_windows` current: how much each refresh of the collections has to pick up."""
-    feeds = {"lines": changes, "products": updates}
-    windowed = (
-        union_all(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
-        .where(F.isnotnull("ts"))
-        .withColumn("window_no", _window_number(REFRESH_INTERVAL))
-        .select(*WINDOWED_CHANGES.columns)
-    )
     tables = [WINDOWED_CHANGES, REFRESH_WINDOWS]
-    return follow(warehouse, "refresh_windows", windowed, count_windows, creates=tables)
+    return follow(warehouse, "refresh_windows", [changes, updates], count_windows, creates=tables)
 
 
-def count_windows(tx: Transaction, changes: DataFrame) -> None:
+def count_windows(tx: Transaction, changes: DataFrame, updates: DataFrame) -> None:
     """Recount the windows that a batch falls into. Copies share a window, so they meet and count once."""
-    earlier = Batch.of(changes).find_in(tx.read(WINDOWED_CHANGES), ["window_no"])
+    feeds = {"lines": changes, "products": updates}
+    both = union_all(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
+    seen = _with_earlier(tx, WINDOWED_CHANGES, both.withColumn("window_no", _window_number(REFRESH_INTERVAL)))
     counts = (
-        changes.unionByName(earlier)
-        .distinct()
-        .groupBy("window_no")
+        seen.groupBy("window_no")
         .agg(
             F.count_if(F.col("op") == "insert").alias("n_inserts"),
             F.count_if(F.col("op") == "delete").alias("n_deletes"),
@@ -78,24 +75,29 @@ def count_windows(tx: Transaction, changes: DataFrame) -> None:
         )
         .withColumn("window_start", F.expr(_EPOCH) + F.col("window_no") * F.lit(REFRESH_INTERVAL))
     )
-    writes = [partial(tx.upsert, REFRESH_WINDOWS, counts), partial(tx.append, WINDOWED_CHANGES, changes)]
+    writes = [partial(tx.upsert, REFRESH_WINDOWS, counts), partial(tx.upsert, WINDOWED_CHANGES, seen)]
     side_by_side(tx.spark, writes)
 
 
-def follow_edit_sessions(warehouse: Warehouse, changes: DataFrame) -> DataStreamWriter:
+def follow_edit_sessions(warehouse: Warehouse, changes: Feed) -> DataStreamWriter:
     """Keep `edit_sessions` current, to spot orders that are edited and voided again and again."""
-    timed = changes.where(F.isnotnull("ts")).select(*ORDER_EDITS.columns)
-    return follow(warehouse, "edit_sessions", timed, regroup_sessions, creates=[ORDER_EDITS, EDIT_SESSIONS])
+    return follow(warehouse, "edit_sessions", changes, regroup_sessions, creates=[ORDER_EDITS, EDIT_SESSIONS])
 
 
 def regroup_sessions(tx: Transaction, changes: DataFrame) -> None:
     """Replace all sessions of the orders that a batch touches, since a late change may join two of them."""
-    earlier = Batch.of(changes).find_in(tx.read(ORDER_EDITS), ["order_id"])
-    sessions = edit_sessions(materialize(changes.unionByName(earlier).distinct()))
-    writes = [partial(tx.upsert, EDIT_SESSIONS, sessions), partial(tx.append, ORDER_EDITS, changes)]
+    seen = _with_earlier(tx, ORDER_EDITS, changes)
+    writes = [partial(tx.upsert, EDIT_SESSIONS, edit_sessions(seen)), partial(tx.upsert, ORDER_EDITS, seen)]
     side_by_side(tx.spark, writes)
 
 
+def _with_earlier(tx: Transaction, history: Table, changes: DataFrame) -> DataFrame:
+    """The changes that have a time, and those in `history` that share a key with one of them, once each."""
+    timed = changes.where(F.isnotnull("ts")).select(*history.columns)
+    earlier = Batch.of(timed).find_in(tx.read(history, near=timed), history.key)
+    return materialize(timed.unionByName(earlier).distinct())
+
+
 def edit_sessions(edits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Per order, the runs of changes in which no pause is longer than `gap`.
 

@@ -13,7 +13,7 @@ from tillbook.schemas import CUSTOMER, LINE_CHANGES, ORDERS, Table
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop, adopt_tables
 from tillbook.sources.warehouse import Transaction, Warehouse
-from tillbook.streaming.runner import catch_up, follow, replay_feed
+from tillbook.streaming.runner import Feed, catch_up, follow, replay_feed
 
 RECALL_ALERTS = Table(
     "recall_alerts",
@@ -23,16 +23,16 @@ RECALL_ALERTS = Table(
 
 
 def follow_recall(
-    warehouse: Warehouse, changes: DataFrame, product_name: str = defaults.RECALLED_PRODUCT
+    warehouse: Warehouse, changes: Feed, product_name: str = defaults.RECALLED_PRODUCT
 ) -> DataStreamWriter:
     """Append to `recall_alerts` whenever a line for a product of this name is inserted."""
     apply = partial(raise_alerts, product_name=product_name)
-    return follow(warehouse, "recall", changes.where(F.col("op") == "insert"), apply, creates=[RECALL_ALERTS])
+    return follow(warehouse, "recall", changes, apply, creates=[RECALL_ALERTS])
 
 
-def raise_alerts(tx: Transaction, inserts: DataFrame, product_name: str) -> None:
+def raise_alerts(tx: Transaction, changes: DataFrame, product_name: str) -> None:
     """One alert per insert, even if it comes twice or its order is unknown. A delete withdraws none."""
-    shop = Shop.from_snapshot(tx.start)
+    shop, inserts = Shop.from_snapshot(tx.start), changes.where(F.col("op") == "insert")
     recalled = shop.product.where(F.col("product_name") == product_name)
     hits = Batch.of(materialize(skew_join(inserts, recalled, ["product_id"], "left_semi")))
     if hits.size:

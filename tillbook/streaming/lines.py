@@ -15,10 +15,10 @@ from tillbook.plans.upkeep.watch_list import read_watch_list, start_watch_list
 from tillbook.schemas import LINE_CHANGES
 from tillbook.sources.tables import adopt_tables
 from tillbook.sources.warehouse import Snapshot, Transaction, Warehouse
-from tillbook.streaming.runner import catch_up, follow, replay_feed
+from tillbook.streaming.runner import Feed, catch_up, follow, replay_feed
 
 
-def follow_line_changes(warehouse: Warehouse, changes: DataFrame) -> DataStreamWriter:
+def follow_line_changes(warehouse: Warehouse, changes: Feed) -> DataStreamWriter:
     """Keep the order lines current, and any stored buyer summary, monthly demand and watch list."""
     return follow(warehouse, "line_changes", changes, apply_line_changes)
 

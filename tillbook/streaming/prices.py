@@ -1,75 +1,31 @@
 """Following the product update feed: the catalogue, and a price audit that late updates correct."""
 
-from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook import defaults
-from tillbook.operators.batches import Batch
-from tillbook.operators.frames import union_all, with_unique_ids
-from tillbook.operators.ranking import latest_per_key
 from tillbook.plans.upkeep.catalog import apply_product_updates
-from tillbook.plans.upkeep.prices import is_price_change, opening_prices, price_steps, run_timestamp
-from tillbook.schemas import PRICE_HISTORY, PRODUCT, PRODUCT_UPDATES, Table
-from tillbook.sources.scratch import materialize
+from tillbook.plans.upkeep.live_audit import LIVE_PRICE_HISTORY, audit_price_updates
+from tillbook.schemas import PRODUCT, PRODUCT_UPDATES
 from tillbook.sources.tables import adopt_tables
-from tillbook.sources.warehouse import Transaction, Warehouse
-from tillbook.streaming.runner import catch_up, follow, replay_feed
+from tillbook.sources.warehouse import Warehouse
+from tillbook.streaming.runner import Feed, catch_up, follow, replay_feed
 
-LIVE_PRICE_HISTORY = replace(PRICE_HISTORY, name="live_price_history", key=("seq",))
-OPENING_PRICES = Table("opening_prices", "product_id bigint, new_price decimal(6,2)")
-# Every update gets its history id on arrival, since a late one can turn any later one into a price change.
-SEEN_UPDATES = Table(
-    "seen_price_updates",
-    "history_id bigint, seq bigint, ts timestamp_ntz, product_id bigint, new_price decimal(6,2)",
-)
 
-
-def follow_catalog(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter:
-    """Keep the catalogue current. `price_history` gets the prices it really took on, so no late ones."""
+def follow_catalog(warehouse: Warehouse, updates: Feed) -> DataStreamWriter:
+    """Keep the catalogue current. Updates that come too late to change it go to `late_product_updates`."""
     return follow(warehouse, "catalog", updates, apply_product_updates)
 
 
 def follow_price_updates(
-    warehouse: Warehouse, updates: DataFrame, run_time: datetime | None = None
+    warehouse: Warehouse, updates: Feed, run_time: datetime | None = None
 ) -> DataStreamWriter:
     """Keep `live_price_history` current, starting from the catalogue as it is when the first batch comes."""
     apply = partial(audit_price_updates, run_time=run_time)
-    return follow(warehouse, "price_updates", updates, apply, creates=[SEEN_UPDATES, LIVE_PRICE_HISTORY])
-
-
-def audit_price_updates(tx: Transaction, batch: DataFrame, run_time: datetime | None = None) -> None:
-    """Work out each product's history again from its earliest new update on, and store what that changes."""
-    if not tx.has(OPENING_PRICES):
-        tx.replace(OPENING_PRICES, opening_prices(tx.start.read(PRODUCT)))
-    fresh = _remember(tx, batch.withColumn("ts", F.coalesce("ts", run_timestamp(run_time))))
-
-    if not fresh.size:
-        return
-
-    earliest = fresh.derive(fresh.rows.groupBy("product_id").agg(F.min("seq").alias("earliest")))
-    seen = earliest.join_to(tx.read(SEEN_UPDATES), ["product_id"])
-    is_settled = F.col("seq") < F.col("earliest")
-    settled = union_all([seen.where(is_settled), fresh.find_in(tx.read(OPENING_PRICES), ["product_id"])])
-    opening = latest_per_key(settled, ["product_id"]).select(*OPENING_PRICES.columns)
-    steps = price_steps(opening, seen.where(~is_settled)).rows.withColumn("old_price", F.col("before.price"))
-
-    first_id, last_id = fresh.spans["history_id"]
-    may_be_stored = F.col("history_id") < first_id
-    tx.upsert(LIVE_PRICE_HISTORY, steps.where(is_price_change() | may_be_stored), remove=~is_price_change())
-    tx.notes[SEEN_UPDATES.name] = last_id
-
-
-def _remember(tx: Transaction, updates: DataFrame) -> Batch:
-    """Store the updates that have not been seen yet, each with an id above all earlier ones."""
-    new = Batch.of(updates.select("seq", "ts", "product_id", "new_price")).unseen(tx.read(SEEN_UPDATES))
-    fresh = materialize(with_unique_ids(new, "history_id", ["seq"], after=tx.notes.get(SEEN_UPDATES.name, 0)))
-    tx.append(SEEN_UPDATES, fresh)
-    return Batch.of(fresh)
+    return follow(warehouse, "price_updates", updates, apply, creates=[LIVE_PRICE_HISTORY])
 
 
 def stream_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,13 @@ from tillbook.schemas import RAW_ORDERLINES, Table
 from tillbook.session import side_by_side
 from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Snapshot, Transaction, Warehouse
-from tillbook.streaming.runner import catch_up, follow, replay_feed
+from tillbook.streaming.runner import Feed, catch_up, follow, replay_feed
 
 UNIT_COUNTS = Table(
-    "unit_counts", "order_id bigint, product_id bigint, quantity int", key=("order_id", "product_id")
+    "unit_counts",
+    "order_id bigint, product_id bigint, quantity int",
+    key=("order_id", "product_id"),
+    bucket_by=("order_id",),
 )
 REJECTED_UNITS = Table("rejected_units", f"{RAW_ORDERLINES.ddl}, reason string")
 BEST_SELLER_COUNTERS = Table("best_seller_counters", "product_id bigint, units bigint")
@@ -28,7 +31,7 @@ def _has_ids() -> Column:
     return parse_id("order_id").isNotNull() & parse_id("product_id").isNotNull()
 
 
-def follow_unit_rows(warehouse: Warehouse, rows: DataFrame) -> DataStreamWriter:
+def follow_unit_rows(warehouse: Warehouse, rows: Feed) -> DataStreamWriter:
     """Keep order line quantities current in `unit_counts`; rows without two ids go to `rejected_units`."""
     return follow(warehouse, "unit_rows", rows, add_unit_rows, creates=[UNIT_COUNTS, REJECTED_UNITS])
 
@@ -38,7 +41,7 @@ def add_unit_rows(tx: Transaction, batch: DataFrame) -> None:
 
     def count() -> None:
         added = Batch.of(materialize(roll_up_units(batch)))
-        lines = added.rows.unionByName(added.find_in(tx.read(UNIT_COUNTS), UNIT_COUNTS.key))
+        lines = added.rows.unionByName(added.find_in(tx.read(UNIT_COUNTS, near=added.rows), UNIT_COUNTS.key))
         tx.upsert(UNIT_COUNTS, lines.groupBy(*UNIT_COUNTS.key).agg(F.sum("quantity").alias("quantity")))
 
     def set_aside() -> None:
@@ -48,7 +51,7 @@ def add_unit_rows(tx: Transaction, batch: DataFrame) -> None:
     side_by_side(tx.spark, [count, set_aside])
 
 
-def follow_best_sellers(warehouse: Warehouse, rows: DataFrame) -> DataStreamWriter:
+def follow_best_sellers(warehouse: Warehouse, rows: Feed) -> DataStreamWriter:
     """Keep a summary of the best sellers whose size does not depend on the catalogue."""
     return follow(warehouse, "best_sellers", rows, count_best_sellers, creates=[BEST_SELLER_COUNTERS])
 
