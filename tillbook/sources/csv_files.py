@@ -45,6 +45,10 @@ class Dialect:
         inside = f'(?:[^"{escape}]++|""{escaped})*+'
         return "(?s)" + template.replace("FIELD", field).replace("INSIDE", inside)
 
+    def ends_inside(self, text: Column) -> Column:
+        """Whether `text`, which starts with a record, ends inside an enclosed value."""
+        return text.contains('"') & text.rlike(self.pattern(r'\A(?:FIELD[,\n])*+"INSIDE\z'))
+
     def escapes_end(self, text: Column, ending: str) -> Column:
         """Whether `text` ends with an odd number of escape characters, and then `ending`."""
         if not self.escape:
@@ -115,8 +119,10 @@ def read_csv(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
+        (dialect.ends_inside(value) | dialect.escapes_end(value, "")).alias("continues"),
     )
-    records = _records(lines, dialect).where(F.btrim(value, F.lit(" \r\n")) != "")
+    # Written out because a second scan may be split differently once executors have come or gone.
+    records = _records(materialize(lines), dialect).where(F.btrim(value, F.lit(" \r\n")) != "")
     ends_in_return = value.endswith("\r\n") & ~dialect.escapes_end(value, "\r\n")
     record = F.left(value, F.length(value) - F.when(ends_in_return, 2).otherwise(1))
     # Generators keep Spark from splitting and decoding anew in each expression that uses a field.
@@ -126,18 +132,25 @@ def read_csv(
 
 
 def _records(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """The text of every record after the header, with its line ending.
+    """The text of every record after the header, with its line ending. One-line records need no shuffle."""
+    if not lines.where("continues").isEmpty():
+        return materialize(_records_across_lines(lines, dialect))
+    # One row per file, so no more than the listing that Spark holds to plan the scan.
+    headers = lines.where("split = 0").groupBy("file").agg(F.min("position").alias("position")).drop("file")
+    body = lines.join(F.broadcast(headers), "position", "left_anti")
+    return body.select(F.concat("value", F.lit("\n")).alias("value"))
+
 
-    Blocks of lines are cut into records independently, each behind an `opening` that stands for the part of a
-    field that came before it. Only the records that cross a block's border are shuffled again.
+def _records_across_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """Cut blocks of lines into records independently, and join the records that cross a block's border.
+
+    Each block is read behind an `opening` that stands for the part of a field that came before it.
     """
     in_block = F.concat(F.array_join(sorted_list(F.struct("position", "value"))["value"], "\n"), F.lit("\n"))
-    # Written out because a second scan may be split differently once executors have come or gone.
-    blocks = materialize(
-        lines.groupBy("file", "split", F.expr(f"position DIV {BLOCK_LINES}").alias("block")).agg(
-            in_block.alias("text"), F.count("*").alias("n_lines")
-        )
+    blocks = lines.groupBy("file", "split", F.expr(f"position DIV {BLOCK_LINES}").alias("block")).agg(
+        in_block.alias("text"), F.count("*").alias("n_lines")
     )
+    blocks = materialize(blocks)
     record_or_rest = F.lit(dialect.pattern(r"\G((?:FIELD,)*+FIELD\n|.+)"))
     cut = blocks.join(_borders(blocks, dialect), ["file", "split", "block"]).select(
         *("file", "last_line", "is_first", "opening", "ends_record"),
@@ -160,9 +173,8 @@ def _borders(blocks: DataFrame, dialect: Dialect) -> DataFrame:
     A block is parsed once for each way it could begin. Then it either settles whether a value is open after
     it, or passes that on from the block before, as it was or flipped.
     """
-    open_at_end = dialect.pattern(r'\A(?:FIELD[,\n])*+"INSIDE\z')
     ways = {"from_inside": '"', "from_start": "", "from_bare": "x" if dialect.escape else ""}
-    outcomes = (F.concat(F.lit(text), "text").rlike(open_at_end).alias(name) for name, text in ways.items())
+    outcomes = (dialect.ends_inside(F.concat(F.lit(way), "text")).alias(name) for name, way in ways.items())
     runs_on = dialect.escapes_end(F.col("text"), "\n").alias("runs_on")
     in_file = Window.partitionBy("file").orderBy("split", "block")
 
@@ -173,7 +185,7 @@ def _borders(blocks: DataFrame, dialect: Dialect) -> DataFrame:
     settled = F.expr("if(from_outside = from_inside, int(from_outside) + flips, NULL)")
     last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(in_file), F.lit(0))
     return (
-        materialize(blocks.select("file", "split", "block", "n_lines", runs_on, *outcomes))
+        blocks.select("file", "split", "block", "n_lines", runs_on, *outcomes)
         .withColumn("from_outside", from_outside)
         .withColumn("flips", F.count_if(F.expr("from_outside AND NOT from_inside")).over(in_file))
         .withColumn("is_open", (last_settled + F.col("flips")) % 2 == 1)

@@ -219,7 +219,7 @@ class Warehouse:
         """Move the views to the latest commit, which picks up what other applications have committed."""
         snapshot_in = lru_cache(lambda session: Warehouse(session, str(self.root)).snapshot())
         for (session, name), (root, read) in list(_views.items()):
-            if root == str(self.root):
+            if root == str(self.root) and session.sparkContext is self.spark.sparkContext:
                 try:
                     read(snapshot_in(session)).createOrReplaceTempView(name)
                 except LookupError:
@@ -278,7 +278,10 @@ class Warehouse:
         return self.root / f"commits/{version}.json"
 
     def _read_commit(self, version: int) -> dict:
-        return deepcopy(_NO_COMMIT) | (self._commit_file(version).read_json() if version else {})
+        commit = self._commit_file(version).read_json() if version else deepcopy(_NO_COMMIT)
+        if "buckets" not in commit:
+            raise ValueError(f"{self.root} was written by tillbook 0.1. Load its data into a new warehouse.")
+        return commit
 
 
 def _typed(rows: DataFrame, table: Table) -> DataFrame:
