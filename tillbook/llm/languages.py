@@ -131,7 +131,7 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from `text` and `lang`. Rows where either is null, or whose text has no letter, teach nothing.
 
-    The machines are fitted on the driver from at most `sample_size` rows, shared evenly among the languages,
+    The machines are fitted in one process from at most `sample_size` rows, shared evenly among the languages,
     and at most `excerpt_length` characters from anywhere in each. Excerpts vary in length so that short texts
     are learned too. Hashes of `doc_id` choose both, so equal input gives an equal model.
     """

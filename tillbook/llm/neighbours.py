@@ -8,7 +8,7 @@
 5. Each group is solved by matrix products, in tiles of bounded size, and the best of its tiles are merged.
 
 The bounds prune clustered data well. Data without structure is copied to every group, which no exact method
-can avoid. The driver holds only the pivots and k + 1 distances for each.
+can avoid. Only the pivots, and k + 1 distances for each, are collected.
 """
 
 import math

@@ -75,7 +75,7 @@ class SecretTagger:
 
 
 def fit_secret_tagger(docs: DataFrame, sample_size: int = 4000, excerpt_length: int = 80) -> SecretTagger:
-    """A tagger for this corpus, fitted on the driver from `sample_size` examples with planted secrets.
+    """A tagger for this corpus, fitted in one process from `sample_size` examples with planted secrets.
 
     Each holds at most `excerpt_length` characters from anywhere in a `text`. Hashes of the texts choose them,
     so equal input gives an equal model. Null texts are skipped, and an empty table still gives a tagger.

@@ -10,8 +10,8 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def finish_step(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared checkpoint folder and free the shuffle files that led to them.
 
-    Nothing reads those again, but Spark would keep them until the driver happens to collect its garbage. So
-    the disks have to hold the largest step, not the sum of all steps.
+    Nothing reads those again, but Spark would keep them until it happens to collect its garbage. So the
+    disks have to hold the largest step, not the sum of all steps.
     """
     settings = rows.sparkSession.conf
     before = settings.get(SHUFFLE_CLEANUP)
