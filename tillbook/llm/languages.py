@@ -15,11 +15,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.llm import arrays
 from tillbook.llm.columns import whole_text, with_computed
+from tillbook.llm.sampling import collect_sample, uniform
 
 # Language families by ISO 639-1 code. Any other label is a family of its own.
 FAMILIES = {
@@ -169,17 +170,14 @@ def keep_languages(
 
 def _balanced_sample(rows: DataFrame, size: int, excerpt_length: int) -> list[Row]:
     """Languages take turns in a random order of their rows. A sample cannot hold more of them than rows."""
-
-    def draw(purpose: str) -> Column:
-        return F.pmod(F.xxhash64(F.lit(purpose), "doc_id", "text"), F.lit(2**53)) / 2**53
-
+    key = "doc_id", "text"
     counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(size)
-    length = (SHORTEST_EXCERPT * F.pow(excerpt_length / SHORTEST_EXCERPT, F.sqrt(draw("length")))).cast("int")
-    start = (draw("start") * F.greatest(F.length("text") - length, F.lit(0))).cast("int")
-    turns = rows.join(F.broadcast(counts), "lang").withColumn("turn", draw("turn") * F.col("count"))
-    excerpt = F.substring("text", start + 1, length).alias("excerpt")
-    early = turns.where(F.col("turn") < size).select("turn", "lang", excerpt)
-    return early.orderBy(*early.columns).limit(size).collect()
+    growth = F.pow(excerpt_length / SHORTEST_EXCERPT, F.sqrt(uniform("length", *key)))
+    length = (SHORTEST_EXCERPT * growth).cast("int")
+    start = (uniform("start", *key) * F.greatest(F.length("text") - length, F.lit(0))).cast("int")
+    turn, excerpt = uniform("turn", *key) * F.col("count"), F.substring("text", start + 1, length)
+    counted = rows.join(F.broadcast(counts), "lang")
+    return collect_sample(counted, turn, size, "lang", excerpt.alias("excerpt"))
 
 
 def _fit_machine(positives: Sequence[Example], negatives: Sequence[Example]) -> np.ndarray:

@@ -22,6 +22,7 @@ from pyspark.sql.types import IntegralType
 
 from tillbook.llm import arrays
 from tillbook.llm.columns import with_computed
+from tillbook.llm.sampling import collect_sample, uniform
 from tillbook.operators.frames import shuffle_partitions, spread_by
 from tillbook.operators.ranking import top_k_per_group
 from tillbook.sources.scratch import materialize
@@ -151,7 +152,7 @@ def _choose_pivots(data: DataFrame, most: int) -> Voronoi:
     """Random data rows, about the square root of their number."""
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     rows, scale = data.agg(F.count("*"), F.sqrt(F.max(square))).first()
-    drawn = data.orderBy(F.xxhash64("id")).limit(min(most, 2 * math.isqrt(rows))).collect()
+    drawn = collect_sample(data, uniform("pivot", "id") * rows, min(most, 2 * math.isqrt(rows)), "vector")
     vectors = pa.array([row.vector for row in drawn if row.vector] or [[0.0]])
     return Voronoi(np.unique(_lift(vectors, scale or 1.0), axis=0), scale or 1.0)
 
@@ -161,7 +162,8 @@ def _locate(voronoi: Voronoi, rows: DataFrame, are_queries: bool) -> DataFrame:
         distances = voronoi.distances(_lift(vectors, None if are_queries else voronoi.scale))
         return [distances.argmin(axis=1), distances.min(axis=1)]
 
-    return materialize(with_computed(rows, F.col("vector"), nearest, "cell bigint, distance double"))
+    located = with_computed(rows, F.col("vector"), nearest, "cell bigint, distance double")
+    return materialize(located if are_queries else located.select("cell", "distance"))
 
 
 def _summarize(located: DataFrame, cells: int) -> tuple[np.ndarray, np.ndarray]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.columns import unpack, whole_text, with_computed
 from tillbook.llm.crf import Chain
+from tillbook.llm.sampling import collect_sample, uniform
 from tillbook.llm.secret_examples import Example, planted_examples
 from tillbook.llm.secret_features import Tokens
 
@@ -77,13 +78,13 @@ class SecretTagger:
 def fit_secret_tagger(docs: DataFrame, sample_size: int = 4000, excerpt_length: int = 80) -> SecretTagger:
     """A tagger for this corpus, fitted in one process from `sample_size` examples with planted secrets.
 
-    Each holds at most `excerpt_length` characters from anywhere in a `text`. Hashes of the texts choose them,
-    so equal input gives an equal model. Null texts are skipped, and an empty table still gives a tagger.
+    Each holds at most `excerpt_length` characters from anywhere in a `text`. Hashes choose them, so equal
+    input gives an equal model. Null texts count as empty, and an empty table still gives a tagger.
     """
-    texts = docs.select(whole_text().alias("text")).where(F.col("text") != "")
-    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - excerpt_length, F.lit(1))) + 1
-    drawn = texts.select(F.xxhash64("text").alias("turn"), F.substring("text", start, excerpt_length))
-    excerpts = [row[1] for row in drawn.distinct().orderBy("turn").limit(sample_size).collect()]
+    texts, key = docs.select("doc_id", whole_text().alias("text")), ("doc_id", "text")
+    start = (uniform("start", *key) * F.greatest(F.length("text") - excerpt_length, F.lit(0))).cast("int")
+    turn, excerpt = uniform("turn", *key) * docs.count(), F.substring("text", start + 1, excerpt_length)
+    excerpts = [row.excerpt for row in collect_sample(texts, turn, sample_size, excerpt.alias("excerpt"))]
     clean = [text for text, spans in zip(excerpts, rule_spans(pa.array(excerpts, pa.string()))) if not spans]
     return SecretTagger.fit(planted_examples(clean, sample_size))
 
