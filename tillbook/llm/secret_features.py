@@ -43,7 +43,10 @@ class Template(NamedTuple):
 
 
 class Tokens:
-    """Texts cut into words and single marks, each with the blanks before it. Line feeds are `breaks`."""
+    """Texts cut into words and single marks, each with the blanks before it.
+
+    Line feeds and runs of wide characters are `breaks`: no secret reaches across them.
+    """
 
     def __init__(self, texts: pa.Array):
         data, offsets = arrays.flat_bytes(arrays.surround(texts, "", PADDING))
@@ -54,7 +57,9 @@ class Tokens:
         ids, spaced, self.offsets = arrays.cut_before(data, offsets, starts)
         self._ids, self._bare = ids.astype(np.intp), pc.ascii_ltrim(spaced, " \t\v\f\r")
         self._widths, self._lengths = (pc.utf8_length(tokens).to_numpy() for tokens in (spaced, self._bare))
-        self.breaks = pc.equal(self._bare, "\n").to_numpy(zero_copy_only=False)[self._ids]
+        data, offsets = arrays.flat_bytes(self._bare)
+        first_bytes = data[offsets[:-1]]
+        self.breaks = ((first_bytes == ord("\n")) | (ROLES[first_bytes] == WIDE))[self._ids]
 
     def places(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text of each given token, and its start and end there in code points."""
@@ -107,7 +112,7 @@ class Tokens:
     def _file_kinds(self, alphabets: np.ndarray, last_bytes: np.ndarray) -> np.ndarray:
         """Whether each token's file is a list of settings, is dense with marks, and is dense with digits."""
         is_assignment = (last_bytes == ord("=")) | (last_bytes == ord(":"))
-        counted = self.breaks, is_assignment, alphabets == 0, alphabets & 1
+        counted = last_bytes == ord("\n"), is_assignment, alphabets == 0, alphabets & 1
         breaks, assignments, marks, numbers = (row_sums(values, self.offsets) for values in counted)
         tokens, lines = np.diff(self.offsets) - breaks, breaks - len(PADDING) + 1
         settings = (lines > 2) & (2 * assignments > lines)
