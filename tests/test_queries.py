@@ -18,7 +18,7 @@ from tillbook.sources import warehouse
 EXACT = {name: query for name, query in all_queries().items() if plain_sql(query)}
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 SETTINGS = {
-    "samples": {},
+    "samples": {"spark.sql.codegen.wholeStage": "true"},
     "awkward": {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "7",
