@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillbook.llm import arrays, darts
 from tillbook.llm.columns import unpack, whole_text, with_computed
 from tillbook.llm.steps import finish_step
-from tillbook.operators.components import connected_components
+from tillbook.llm.union_find import components
 from tillbook.operators.frames import spread_by, union_all
 from tillbook.operators.joins import skew_join
 from tillbook.operators.ranking import top_k_per_group
@@ -115,29 +115,33 @@ def _linked_documents(docs: DataFrame, similarity: Similarity, block_size: int)
             "doc_id", "buckets", F.unhex(F.sha2("text", 256)).alias("digest"), _bytes()
         )
     )
-    originals = signed.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
-    copies = skew_join(signed, originals.where(F.col("copies") > 1), ["digest"])
-    copies = finish_step(copies.where(F.col("doc_id") != F.col("original")).drop("buckets"))
+    alike = (F.any_value(name).alias(name) for name in ("bytes", "buckets"))
+    originals = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), *alike)
+    copied = originals.where(F.col("n") > 1).select("digest", F.col("doc_id").alias("original"))
+    copies = skew_join(signed, copied, ["digest"])
 
-    seats = _seats(signed.join(copies, ["doc_id", "digest"], "left_anti"), block_size)
-    blocks = finish_step(_settle_blocks(texts.join(seats, "doc_id"), similarity))
+    seats = _seats(originals, block_size)
+    blocks = finish_step(_settle_blocks(texts.join(seats, "doc_id").distinct(), similarity))
     contested = finish_step(_without_loners(blocks.where(F.col("blocks") > 1), similarity))
     links = [
         copies.select("doc_id", "original"),
         blocks.select("doc_id", "class"),
         _settle_strays(contested, similarity, block_size),
     ]
-    components = connected_components(union_all(part.toDF("node", "neighbour") for part in links))
+    links = union_all(part.toDF("node", "neighbour") for part in links)
+    linked = components(links.where(F.col("node") != F.col("neighbour")))
     names = F.min("node").alias("class_id"), F.count("*").alias("class_size")
-    named = skew_join(components, components.groupBy("component").agg(*names), ["component"])
+    named = skew_join(linked, linked.groupBy("component").agg(*names), ["component"])
     return named.select(F.col("node").alias("doc_id"), "class_id", "class_size")
 
 
-def _seats(signed: DataFrame, block_size: int) -> DataFrame:
+def _seats(originals: DataFrame, block_size: int) -> DataFrame:
     """Each document's `circles`, one per band at most: their leaders and how many blocks they have."""
-    placed = signed.select("doc_id", "bytes", F.explode("buckets").alias("bucket"))
-    ends = placed.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    shared = skew_join(placed, ends.where(F.col("leader") < F.col("last")), ["bucket"])
+    placed = originals.select("doc_id", "bytes", F.explode("buckets").alias("bucket"))
+    # Both sides of the join use all three columns, so they share the shuffle that reduces equal texts.
+    is_shared = (F.count("bytes") > 1).alias("is_shared")
+    leaders = placed.groupBy("bucket").agg(F.min("doc_id").alias("leader"), is_shared).where("is_shared")
+    shared = skew_join(placed, leaders, ["bucket"])
     members = finish_step(shared.select("leader", "doc_id", "bytes").distinct())
     circles = members.groupBy("leader").agg(_blocks_needed(block_size).alias("blocks"))
     seated = skew_join(members, circles, ["leader"])
@@ -157,7 +161,7 @@ def _settle_blocks(seated: DataFrame, similarity: Similarity) -> DataFrame:
     block = F.explode(F.when(leads, _every("blocks")).otherwise(F.array(_one_of("blocks"))))
     members = seated.select("doc_id", "text", F.inline("circles")).withColumn("block", block)
     ddl = "doc_id bigint, leader bigint, blocks bigint, block bigint, text string, class bigint"
-    blocks = spread_by(members.distinct(), "leader", "block").groupBy("leader", "block")
+    blocks = spread_by(members, "leader", "block").groupBy("leader", "block")
     return blocks.applyInArrow(settle, ddl)
 
 
@@ -206,7 +210,7 @@ def _settle_strays(members: DataFrame, similarity: Similarity, block_size: int)
     tile = "leader", "block", "batch"
     tiles = union_all([hosts.withColumn("probes", F.lit(False)), guests])
     tiles = spread_by(tiles.select(*tile, "class", "text", "probes"), *tile)
-    return tiles.groupBy(*tile).applyInArrow(settle, "before bigint, after bigint")
+    return tiles.groupBy(*tile).applyInArrow(settle, "before bigint, after bigint").distinct()
 
 
 def _bytes() -> Column:
