@@ -10,6 +10,7 @@ however many they are. Full buckets are split into tiles, and a semi-join stops
 pairs are never emitted.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 from tillbook.llm.columns import unpack
 from tillbook.llm.edit_distance import bigram_parity, may_be_within_edits, within_edits
 from tillbook.llm.steps import finish_step
-from tillbook.operators.frames import spread_by
+from tillbook.operators.frames import shuffle_partitions, spread_by
 from tillbook.operators.joins import skew_join
 
 # A row is known by its id and the hash of its text, since ids may be null or repeated.
 DOCUMENT = ["doc", "version"]
 PLACE = [*DOCUMENT, "number"]
 LAST_ID = 2**63 - 1
+SMALL_TILE = 128
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ class Segments:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, edits: int = 2, min_length: int = 10, min_near_length: int = 32, tile_size: int = 512
+    docs: DataFrame, edits: int = 2, min_length: int = 10, min_near_length: int = 32, tile_size: int = 4096
 ) -> DataFrame:
     """Remove from `text` every line that an earlier line repeats, and add `n_lines` and `n_removed`.
 
@@ -118,12 +120,15 @@ def _first_occurrences(texts: DataFrame, min_length: int, segments: Segments) ->
 
 
 def _in_shared_buckets(firsts: DataFrame, edits: int, tile_size: int) -> DataFrame:
-    """The entries of the buckets in which a line's segment meets another probe."""
+    """The entries of the buckets in which a line's segment meets another probe, with its `tiles` a side."""
     entries = firsts.select(*PLACE, F.posexplode("keys").alias("turn", "key"))
     entries = entries.select(*PLACE, "key", (F.col("turn") <= edits).alias("indexed"))
     buckets = entries.groupBy("key").agg(F.count("*").alias("size"), F.bool_or("indexed").alias("filled"))
     shared = buckets.where(F.col("filled") & (F.col("size") > 1))
-    return skew_join(entries, shared.select("key", F.ceil(F.col("size") / tile_size).alias("tiles")), ["key"])
+    # Small tiles spread a bucket over the partitions. Once it reaches them all, larger ones save copies.
+    spreading = F.least(F.ceil(F.col("size") / SMALL_TILE), F.lit(math.isqrt(shuffle_partitions(firsts))))
+    tiles = F.greatest(F.ceil(F.col("size") / tile_size), spreading)
+    return skew_join(entries, shared.select("key", tiles.alias("tiles")), ["key"])
 
 
 def _with_lines(entries: DataFrame, texts: DataFrame) -> DataFrame:
