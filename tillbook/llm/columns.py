@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,11 @@ from pyspark.sql.types import StructType
 
 from tillbook.llm.arrays import offsets_of
 
-# A chunk holds at most so many rows and so many bytes or list elements, unless one row alone has more.
-CHUNK_ROWS = 2048
-CHUNK_SIZE = 1 << 22
+# A chunk holds about so many bytes or list elements, unless one row alone has more. A row counts extra.
+CHUNK_SIZE, ROW_SIZE = 1 << 20, 1024
+# Work that is done once per distinct word gains from larger chunks.
+LARGE_CHUNK_SIZE = 1 << 22
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Compute = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
@@ -25,21 +28,27 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
-def with_computed(rows: DataFrame, source: Column, compute: Compute, ddl: str) -> DataFrame:
+def with_computed(
+    rows: DataFrame, source: Column, compute: Compute, ddl: str, chunk_size: int = CHUNK_SIZE
+) -> DataFrame:
     """Add the columns of `ddl`, which `compute` derives from the strings or lists in `source`.
 
     `compute` sees a bounded chunk of rows at a time. Only `source` travels to Python, so Spark still prunes
-    the other columns, whatever their types.
+    the other columns, whatever their types. Unless the session has a limit of its own, Arrow batches are
+    limited to a large chunk, since both sides of the transfer hold several copies of one.
     """
+    if rows.sparkSession.conf.get(BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES, str(LARGE_CHUNK_SIZE))
     schema = StructType.fromDDL(ddl)
     fields = list(to_arrow_type(schema))
 
     @F.arrow_udf(schema)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for chunk in _chunks(batch):
+            for chunk in _chunks(batch, chunk_size):
                 columns = [_typed(values, field.type) for values, field in zip(compute(chunk), fields)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+        pa.default_memory_pool().release_unused()
 
     # No filter is pushed below a generator, where it would compute the columns a second time.
     kept = rows.drop(*schema.names).columns
@@ -66,12 +75,8 @@ def _typed(values: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
-def _chunks(batch: pa.Array) -> Iterator[pa.Array]:
+def _chunks(batch: pa.Array, size: int) -> Iterator[pa.Array]:
     measure = pc.list_value_length if pa.types.is_nested(batch.type) else pc.binary_length
-    offsets = offsets_of(measure(batch).fill_null(0).to_numpy())
-    start = 0
-    while start < len(batch):
-        fitting = np.searchsorted(offsets, offsets[start] + CHUNK_SIZE, "right") - 1 - start
-        count = int(np.clip(fitting, 1, CHUNK_ROWS))
-        yield batch.slice(start, count)
-        start += count
+    offsets = offsets_of(measure(batch).fill_null(0).to_numpy() + ROW_SIZE)
+    bounds = np.searchsorted(offsets, np.linspace(0, offsets[-1], max(round(offsets[-1] / size), 1) + 1))
+    return (batch[start:end] for start, end in pairwise(np.unique(bounds)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import arrays
 from tillbook.llm.byte_pairs import TokenCoder
-from tillbook.llm.columns import whole_text, with_computed
+from tillbook.llm.columns import LARGE_CHUNK_SIZE, whole_text, with_computed
 
 ID_TYPE = np.dtype("<u4")
 
@@ -75,7 +75,8 @@ def pack_documents(
 
     cut = partial(_cut, coder=coder, end_id=end_id, length=sequence_length, narrow_type=narrow_type)
     ddl = "pieces array<struct<start: bigint, length: bigint, doc_tokens: bigint, ids: binary>>"
-    pieces = with_computed(texts, F.col("text"), cut, ddl).select("doc_id", F.inline("pieces"))
+    pieces = with_computed(texts, F.col("text"), cut, ddl, LARGE_CHUNK_SIZE)
+    pieces = pieces.select("doc_id", F.inline("pieces"))
     dealt = (
         pieces.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "ids"), F.lit(groups)))
         .repartition("group")

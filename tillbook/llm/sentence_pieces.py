@@ -18,8 +18,9 @@ from sentencepiece import SentencePieceProcessor
 
 from tillbook.llm import arrays
 from tillbook.llm.arrays import expand, offsets_of, run_starts, steps_since
-from tillbook.llm.columns import whole_text, with_computed
+from tillbook.llm.columns import LARGE_CHUNK_SIZE, whole_text, with_computed
 
+IDS_DDL = "ids array<int>"
 SPACE_MARK = "▁"
 SPACE = ord(" ")
 NO_RANK = np.iinfo(np.int32).max
@@ -34,7 +35,7 @@ def encode_texts(docs: DataFrame, model: "PieceModel") -> DataFrame:
 
     Each row is encoded by itself, in memory proportional to its length, and nothing is shuffled.
     """
-    return with_computed(docs, whole_text(), lambda texts: [model.encode(texts)], "ids array<int>")
+    return with_computed(docs, whole_text(), lambda texts: [model.encode(texts)], IDS_DDL, LARGE_CHUNK_SIZE)
 
 
 def decode_ids(rows: DataFrame, model: "PieceModel") -> DataFrame:
@@ -50,7 +51,7 @@ def round_trip(docs: DataFrame, model: "PieceModel") -> DataFrame:
         ids = model.encode(texts)
         return [ids, model.decode(ids)]
 
-    return with_computed(docs, whole_text(), there_and_back, "ids array<int>, decoded string")
+    return with_computed(docs, whole_text(), there_and_back, f"{IDS_DDL}, decoded string", LARGE_CHUNK_SIZE)
 
 
 def load_piece_model(path: str) -> "PieceModel":
