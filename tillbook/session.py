@@ -1,5 +1,7 @@
 """Spark sessions, and running independent Spark actions side by side."""
 
+import re
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -22,17 +24,36 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A micro-batch compiles more than the default of 100 classes, and the next one needs the same again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # With a class loader per session, generated code is compiled anew for each, and every stream has its own.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+SINGLE_MACHINE_SETTINGS = {
+    # Local files open quickly. At the default of 4 MB, a smaller CSV file would be parsed by one core.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Batch jobs want throughput, not short pauses. And without its native library, Hadoop starts a process
+    # for every file and folder that it makes.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC"
+    + (" -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""),
+    # A job for listing folders gains nothing when there is only one machine to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, `spark-submit` decides where it runs."""
-    builder = SparkSession.builder.appName("tillbook").config(map={**SETTINGS, **(settings or {})})
+    local = SINGLE_MACHINE_SETTINGS if master and master.partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("tillbook").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def byte_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as `10m`, `10MB` or `-1`, in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that the tail of one does not leave executors idle.
 
