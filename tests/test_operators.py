@@ -14,7 +14,7 @@ from tillbook.operators.batches import Batch
 from tillbook.operators.components import connected_components
 from tillbook.operators.cooccurrence import Cooccurrence
 from tillbook.operators.frames import with_unique_ids
-from tillbook.operators.joins import join_in_tiles, salted_join, skew_join
+from tillbook.operators.joins import has_small_input, join_in_tiles, pairs_in_tiles, salted_join, skew_join
 from tillbook.operators.nesting import Pager
 from tillbook.operators.ordered import Ordered
 from tillbook.operators.ranking import latest_per_key
@@ -104,6 +104,23 @@ def test_tiles_give_every_match_once(spark, many_partitions):
     assert largest_partition(tiled) < tiled.count() / 3
 
 
+@pytest.mark.parametrize("tile_size", [4, 1000])
+def test_a_table_is_paired_with_itself_once(spark, many_partitions, tile_size):
+    members = [(0, n) for n in range(40)] + [(0, 7), (1, 3), (1, 2), (2, 9), (3, 5), (3, 5)]
+    frame = spark.createDataFrame([*members, (None, 1), (None, 2), (0, None)], "key long, id long")
+    expected = [(key, a, b) for (key, a), (other, b) in permutations(members, 2) if key == other and a < b]
+    assert_same_rows(pairs_in_tiles(frame, ["key"], "id", tile_size), expected)
+
+
+def test_only_files_within_the_broadcast_threshold_are_a_small_input(spark, configure, tmp_path):
+    folder = str(tmp_path / "100% of a table")
+    spark.range(1000).write.parquet(folder)
+    for threshold, is_small in (("1MB", True), ("1k", False), ("-1", False), ("10485760b", True)):
+        configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+        assert has_small_input(spark.read.parquet(folder)) == is_small
+    assert not has_small_input(spark.range(10**12))
+
+
 def test_latest_per_key_prunes_before_the_shuffle(spark):
     frame = spark.range(0, 100, numPartitions=4).select(
         (F.col("id") % 2).alias("key"), F.col("id").alias("seq")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
 from tillbook.functions.columns import all_of
-from tillbook.operators.joins import is_broadcast, matching, skew_join
+from tillbook.operators.joins import has_small_input, matching, skew_join
 from tillbook.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -82,7 +82,7 @@ class Batch:
 
 
 def join_measured(rows: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Join `rows` with a result that is usually small. If Spark's estimate doubts that, it is measured."""
-    if is_broadcast(few):
-        return rows.join(F.broadcast(few), list(on))
+    """Join `rows` with a result that is usually small. If it comes from large files, it is measured."""
+    if not few.inputFiles() or has_small_input(few):
+        return rows.join(few, list(on))
     return Batch.of(materialize(few)).join_to(rows, on)

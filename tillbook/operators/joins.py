@@ -3,29 +3,39 @@
     salted_join     a fact table with a dimension; the hot keys are found first and salted
     skew_join       rows that are too costly to read twice; adaptive execution splits the hot keys
     join_in_tiles   keys with many rows on both sides
+    pairs_in_tiles  the same for a table with itself, each pair once
 
 Spark broadcasts a side while it is under its size threshold, and then no key is hot.
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import any_of
 from tillbook.operators.frames import shuffle_partitions, spread_by
+from tillbook.session import byte_setting
+from tillbook.sources.files import Location
 from tillbook.sources.scratch import materialize
 
+FEW_FILES = 64
 TILE_SIZE = 1024
 ROWS_PER_SALT = 4096
 # The sizes of hot keys are estimated from one row in this many.
 COUNTING_STEP = 128
 
 
-def is_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate for `rows` is within its broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether `rows` come from a few files that together are within Spark's broadcast threshold.
+
+    This only decides whether hot keys are worth looking for. What is broadcast is still left to Spark.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    threshold = byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    sizes = (Location(spark, unquote(uri)).size() for uri in files)
+    return 0 < len(files) <= FEW_FILES and sum(sizes) <= threshold
 
 
 def salted_join(
@@ -42,7 +52,7 @@ def salted_join(
     Only the dimension rows of hot keys are copied. Finding them takes a second read of `rows`, or of the
     stored table that they come from if it is given as `source`.
     """
-    if is_broadcast(dimension):
+    if has_small_input(dimension):
         return rows.join(dimension, list(on), how)
     hot, salts = F.broadcast(_hot_keys(source or rows, on, salt)), F.coalesce("_salts", F.lit(1))
     # Null keys match nothing, so they may go anywhere.
@@ -71,15 +81,13 @@ def matching(table: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def join_in_tiles(
-    left: DataFrame, right: DataFrame, on: Sequence[str], *, min_rows: int = 1, tile_size: int = TILE_SIZE
+    left: DataFrame, right: DataFrame, on: Sequence[str], *, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """An inner join that salts both sides, so that a tile has about `tile_size` rows of `right` at most.
 
     Adaptive execution splits a key by the size of its input, which misses keys whose output is what is large.
-    Keys with fewer than `min_rows` rows in `right` are skipped.
     """
-    sizes = right.groupBy(*on).count().where(F.col("count") >= min_rows)
-    tiles = materialize(sizes.select(*on, F.ceil(F.col("count") / tile_size).alias("_tiles")))
+    tiles = _tiles_a_side(right, on, tile_size)
 
     def lay_out(rows: DataFrame, own: str, across: str) -> DataFrame:
         placed = skew_join(rows, tiles, on).withColumn(own, F.pmod(F.xxhash64(*rows.columns), "_tiles"))
@@ -90,6 +98,26 @@ def join_in_tiles(
     return by_row.join(by_column, [*on, "_row", "_column"]).drop("_row", "_column")
 
 
+def pairs_in_tiles(rows: DataFrame, on: Sequence[str], member: str, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Every two rows with equal `on` and a different `member`, once: `on`, and the members `low` and `high`.
+
+    Only the tiles on and above the diagonal are laid out, which halves both the copies and the comparisons.
+    """
+    placed = skew_join(rows.select(*on, member), _tiles_a_side(rows, on, tile_size, min_rows=2), on)
+    own = F.pmod(F.xxhash64(member), "_tiles")
+    later, earlier = F.explode(F.sequence(own, F.col("_tiles") - 1)), F.explode(F.sequence(F.lit(0), own))
+    tile = [*on, "_row", "_column"]
+    by_row = spread_by(placed.select(*on, own, later, member).toDF(*tile, "_one"), *tile)
+    by_column = spread_by(placed.select(*on, earlier, own, member).toDF(*tile, "_other"), *tile)
+    met = by_row.join(by_column, tile).where("_one < _other OR _one > _other AND _row < _column")
+    return met.select(*on, F.least("_one", "_other").alias("low"), F.greatest("_one", "_other").alias("high"))
+
+
+def _tiles_a_side(rows: DataFrame, on: Sequence[str], tile_size: int, min_rows: int = 1) -> DataFrame:
+    sizes = rows.groupBy(*on).count().where(F.col("count") >= min_rows)
+    return materialize(sizes.select(*on, F.ceil(F.col("count") / tile_size).alias("_tiles")))
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str], salt: Sequence[str]) -> DataFrame:
     """The most frequent keys, with the `_salts` that each needs. A poor estimate costs balance, never a row.
 

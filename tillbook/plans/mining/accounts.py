@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.components import connected_components
 from tillbook.operators.frames import spread_by
-from tillbook.operators.joins import join_in_tiles, salted_join
+from tillbook.operators.joins import join_in_tiles, pairs_in_tiles, salted_join, skew_join
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
 
@@ -32,18 +32,19 @@ def likely_duplicates(customers: DataFrame, max_distance: int = 2, small_block:
 
     forms = materialize(_forms(accounts.drop("customer_id").distinct(), max_distance, small_block))
     accounts = accounts.drop("block_size")
-    met = join_in_tiles(forms, forms.withColumnRenamed("name", "other_name"), [*_BLOCK, "form"], min_rows=2)
-    same_name = accounts.select(*_BLOCK, "name", F.col("name").alias("other_name"))
     close = (
-        met.select(*same_name.columns)
-        .unionByName(same_name)
+        pairs_in_tiles(forms, [*_BLOCK, "form"], "name")
+        .select(*_BLOCK, F.col("low").alias("name"), F.col("high").alias("other_name"))
         .distinct()
         .withColumn("distance", F.levenshtein("name", "other_name"))
         .where(F.col("distance") <= max_distance)
     )
     others = accounts.withColumnsRenamed({"customer_id": "other_id", "name": "other_name"})
-    pairs = join_in_tiles(accounts.join(close, [*_BLOCK, "name"]), others, [*_BLOCK, "other_name"])
-    return pairs.where(F.col("customer_id") < F.col("other_id")).select("customer_id", "other_id", "distance")
+    met = join_in_tiles(skew_join(accounts, close, [*_BLOCK, "name"]), others, [*_BLOCK, "other_name"])
+    ids = "customer_id", "other_id"
+    misspelt = met.where("customer_id != other_id").select(F.least(*ids), F.greatest(*ids), "distance")
+    namesakes = pairs_in_tiles(accounts, [*_BLOCK, "name"], "customer_id").select("low", "high", F.lit(0))
+    return misspelt.union(namesakes).toDF(*ids, "distance")
 
 
 def _forms(names: DataFrame, deletions: int, small_block: int) -> DataFrame:

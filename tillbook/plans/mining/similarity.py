@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import spread_in_ranges
-from tillbook.operators.joins import join_in_tiles
+from tillbook.operators.joins import pairs_in_tiles
 from tillbook.plans.facts import purchases
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
@@ -68,8 +68,8 @@ def candidate_pairs(signatures: DataFrame) -> DataFrame:
     second = F.col("signature")[(F.col("position") + 1) % _HASHES]
     two_customers = F.col("first").bitwiseXOR(second).bitwiseAND(_CUSTOMER_BITS) != 0
     buckets = hashes.where(two_customers).select(F.xxhash64("first", second).alias("bucket"), "product_id")
-    met = join_in_tiles(buckets, buckets.toDF("bucket", "other_id"), ["bucket"], min_rows=2)
-    return met.where(F.col("product_id") < F.col("other_id")).select("product_id", "other_id").distinct()
+    met = pairs_in_tiles(buckets, ["bucket"], "product_id")
+    return met.select(F.col("low").alias("product_id"), F.col("high").alias("other_id")).distinct()
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
