@@ -1,5 +1,7 @@
 """The bit-parallel edit distance and the edit join against a comparison of all pairs."""
 
+import string
+import unicodedata
 from random import Random
 
 import pytest
@@ -21,13 +23,17 @@ def is_within(left, right, edits):
     return at is None or any(is_within(left[at + a :], right[at + b :], edits - 1) for a, b in steps)
 
 
+def is_exempt(line):
+    return all(c.isspace() or c in string.punctuation or unicodedata.category(c)[0] == "P" for c in line)
+
+
 def brute_force(docs, edits=2):
     seen = set()
     for doc_id, text in sorted(docs):
         lines, kept = text.split("\n"), []
         for line in lines:
             is_near = len(line) >= 32 and any(is_within(line, old, edits) for old in seen if len(old) >= 32)
-            if len(line.strip(" ")) < 10 or not (line in seen or is_near):
+            if is_exempt(line) or not (line in seen or is_near):
                 kept.append(line)
             seen.add(line)
         yield doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)
@@ -64,6 +70,15 @@ def test_no_near_repeat_is_missed_at_any_length_or_in_any_tile(spark, edits, til
     assert rows(cleaned, "doc_id", "text", "n_lines", "n_removed") == list(brute_force(docs, edits))
 
 
+def test_a_short_footer_stays_only_in_the_first_document(spark):
+    footer = ["Top", "Read on.", "7", "梦", "😀", "  (é)"]
+    layout = ["", " \t\u00a0\r", "}", "});", "…»", "|------|------|"]
+    bodies = {n: [prose(n, 20), *layout] for n in range(40)}
+    docs = [(n, "\n".join([*body, *footer])) for n, body in bodies.items()]
+    expected = [(*docs[0], 0), *((n, "\n".join(body), len(footer)) for n, body in bodies.items() if n)]
+    assert rows(drop_repeated_lines(documents(spark, docs)), "doc_id", "text", "n_removed") == expected
+
+
 def test_odd_rows_with_built_in_functions_only(spark, monkeypatch):
     plans, finish_step = [], line_dedup.finish_step
     monkeypatch.setattr(line_dedup, "finish_step", lambda df: plans.append(plan_of(df)) or finish_step(df))

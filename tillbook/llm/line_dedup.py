@@ -27,6 +27,7 @@ DOCUMENT = ["doc", "version"]
 PLACE = [*DOCUMENT, "number"]
 LAST_ID = 2**63 - 1
 SMALL_TILE = 128
+CONTENT = r"[^\p{IsWhite_Space}\p{Punct}\p{P}]"
 
 
 @dataclass(frozen=True)
@@ -66,28 +67,28 @@ class Segments:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, edits: int = 2, min_length: int = 10, min_near_length: int = 32, tile_size: int = 4096
+    docs: DataFrame, edits: int = 2, min_near_length: int = 32, tile_size: int = 4096
 ) -> DataFrame:
     """Remove from `text` every line that an earlier line repeats, and add `n_lines` and `n_removed`.
 
     Lines end at line feeds and are ordered by integer `doc_id`, then by position. A line goes if an earlier
     one equals it, or if both have `min_near_length` characters and are at most `edits` edits apart, whether
-    or not that earlier line stays. Lines with fewer than `min_length` characters between their outer spaces
-    always stay, as blank lines and closing brackets repeat by nature. Lines and texts may have any length.
+    or not that earlier line stays. Lines of nothing but white space and punctuation always stay, as blank
+    lines and closing brackets repeat by nature. Lines and texts may have any length.
 
     A null text stays null with no lines, and a text that loses all its lines becomes empty. Every row comes
     back once. Rows without an id come last, rows with equal ids in an order that their texts fix, and rows
     equal in both are one document with one result.
     """
-    if min_near_length < max(min_length, edits + 1, 2):
-        raise ValueError("min_near_length must reach min_length and leave every segment a character.")
+    if min_near_length < max(edits + 1, 2):
+        raise ValueError("min_near_length must be 2 or more and leave every segment a character.")
     rows = docs.select(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)).alias("doc"),
         F.xxhash64("text").alias("version"),
         F.struct("*").alias("row"),
     )
     texts = rows.select(*DOCUMENT, F.make_valid_utf8("row.text").alias("text"))
-    firsts = finish_step(_first_occurrences(texts, min_length, Segments(edits, min_near_length)))
+    firsts = finish_step(_first_occurrences(texts, Segments(edits, min_near_length)))
     candidates = finish_step(_with_lines(_in_shared_buckets(firsts, edits, tile_size), texts))
     kept = _line_numbers(firsts, "firsts").join(
         _line_numbers(_near_repeats(candidates, edits), "repeats"), DOCUMENT, "left"
@@ -95,8 +96,8 @@ def drop_repeated_lines(
     kept = kept.select(*DOCUMENT, F.coalesce(F.array_except("firsts", "repeats"), "firsts").alias("kept"))
 
     split = skew_join(rows, kept, DOCUMENT, "left").withColumn("lines", F.split("row.text", "\n"))
-    short = F.array_compact(F.transform("lines", lambda line, at: F.when(~_is_long(line, min_length), at)))
-    split = split.withColumn("kept", F.sort_array(F.concat(short, F.coalesce("kept", F.array()))))
+    exempt = F.array_compact(F.transform("lines", lambda line, at: F.when(~has_content(line), at)))
+    split = split.withColumn("kept", F.sort_array(F.concat(exempt, F.coalesce("kept", F.array()))))
     return unpack(
         split,
         text=F.array_join(F.transform("kept", lambda at: F.get("lines", at)), "\n"),
@@ -105,15 +106,17 @@ def drop_repeated_lines(
     )
 
 
-def _is_long(line: Column, min_length: int) -> Column:
-    return F.substring(F.trim(line), max(min_length, 1), 1) != ""
+def has_content(text: Column) -> Column:
+    """Whether `text` holds more than white space and punctuation, in any script."""
+    # The first character mostly settles it, which saves decoding the rest.
+    return F.substring(text, 1, 1).rlike(CONTENT) | text.rlike(CONTENT)
 
 
-def _first_occurrences(texts: DataFrame, min_length: int, segments: Segments) -> DataFrame:
+def _first_occurrences(texts: DataFrame, segments: Segments) -> DataFrame:
     """The place and the `keys` of the first of each set of equal lines. Lines are told apart by 96 bits."""
     line = F.col("line")
     lines = texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.where(_is_long(line, min_length)).withColumn("length", F.length(line))
+    lines = lines.where(has_content(line)).withColumn("length", F.length(line))
     occurrence = F.struct(*PLACE, segments.keys(line, F.col("length")).alias("keys")).alias("first")
     hashed = lines.select(F.xxhash64(line).alias("high"), F.hash(line).alias("low"), occurrence)
     return hashed.groupBy("high", "low").agg(F.min("first").alias("first")).select("first.*")
