@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.columns import unpack
 from tillbook.llm.languages import fit_languages, keep_languages
-from tillbook.llm.line_dedup import drop_repeated_lines
+from tillbook.llm.line_dedup import drop_repeated_lines, has_content
 from tillbook.llm.near_duplicates import drop_near_duplicates
 from tillbook.llm.packing import pack_documents
 from tillbook.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, read_documents, tokenizer_file
@@ -26,9 +26,9 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines. A document goes only if that leaves it without a word."""
+    """Remove repeated lines. A document goes only if that leaves it nothing but white space and punctuation."""
     cleaned = drop_repeated_lines(_packed(docs))
-    return _with_new_text(cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")), docs)
+    return _with_new_text(cleaned.where((F.col("n_removed") == 0) | has_content(F.col("text"))), docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
