@@ -32,10 +32,11 @@ def brute_force(docs, edits=2):
     for doc_id, text in sorted(docs):
         lines, kept = text.split("\n"), []
         for line in lines:
-            is_near = len(line) >= 32 and any(is_within(line, old, edits) for old in seen if len(old) >= 32)
+            is_near = any(is_within(line, old, min(edits, len(line) // 10, len(old) // 10)) for old in seen)
             if is_exempt(line) or not (line in seen or is_near):
                 kept.append(line)
-            seen.add(line)
+            if not is_exempt(line):
+                seen.add(line)
         yield doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
@@ -70,6 +71,25 @@ def test_no_near_repeat_is_missed_at_any_length_or_in_any_tile(spark, edits, til
     assert rows(cleaned, "doc_id", "text", "n_lines", "n_removed") == list(brute_force(docs, edits))
 
 
+def test_the_allowed_edits_grow_with_the_length_of_the_shorter_line(spark):
+    random = Random(0)
+    originals = [prose(seed, 40)[: 8 + seed % 32] for seed in range(800)]
+    pairs = [random.sample([line, edited(line, random.randint(1, 3), random)], 2) for line in originals]
+    # The typing errors are made up for the test.
+    by_hand = [
+        ("Chapter 1", "Chapter 2", 0),
+        ("Read more.", "Read more!", 1),
+        ("Share this article", "Share that article", 0),
+        ("All rights reserved", "All rights reserved.", 1),
+        ("Skip to the content.", "Skip to the content", 1),
+        ("Sign up for our news", "Sign-up for our new5", 1),
+    ]
+    docs = list(enumerate("\n".join(pair[:2]) for pair in [*by_hand, *pairs]))
+    cleaned = rows(drop_repeated_lines(documents(spark, docs)), "doc_id", "text", "n_lines", "n_removed")
+    assert [row[-1] for row in cleaned[: len(by_hand)]] == [pair[-1] for pair in by_hand]
+    assert cleaned == list(brute_force(docs))
+
+
 def test_a_short_footer_stays_only_in_the_first_document(spark):
     footer = ["Top", "Read on.", "7", "梦", "😀", "  (é)"]
     layout = ["", " \t\u00a0\r", "}", "});", "…»", "|------|------|"]

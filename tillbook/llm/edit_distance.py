@@ -15,13 +15,17 @@ MAX_EDITS = 30
 CHAR_BYTES = 4
 
 
-def within_edits(left: Column, right: Column, edits: int) -> Column:
-    """Whether at most `edits` insertions, deletions and substitutions turn one string into the other."""
+def within_edits(left: Column, right: Column, edits: int, limit: Column | None = None) -> Column:
+    """Whether at most `edits` insertions, deletions and substitutions turn one string into the other.
+
+    `limit` lowers that number row by row.
+    """
     if not 0 <= edits <= MAX_EDITS:
         raise ValueError(f"The band of more than {MAX_EDITS} edits does not fit a machine word.")
     surplus = F.length(left) - F.length(right)
-    test = _let(lambda rows, columns: _banded(rows, columns, edits), _fixed_width(left), _fixed_width(right))
-    return (F.abs(surplus) <= edits) & test
+    allowed = F.lit(edits) if limit is None else F.least(limit, F.lit(edits))
+    distance = _let(partial(_banded, edits=edits), _fixed_width(left), _fixed_width(right))
+    return (F.abs(surplus) <= allowed) & (distance <= allowed)
 
 
 def bigram_parity(text: Column) -> Column:
@@ -47,6 +51,7 @@ def _banded(rows: Column, columns: Column, edits: int) -> Column:
 
     Bit b stands for the cell b - `edits` rows below the main diagonal. `up` and `down` mark the cells that
     are one more and one less than the cell above them. Rows above the first count upwards from it.
+    The result is the distance, or some number above `edits` if the distance is.
     """
     band = range(2 * edits + 1)
     surplus = ((F.length(rows) - F.length(columns)) / CHAR_BYTES).cast("int")
@@ -77,7 +82,7 @@ def _banded(rows: Column, columns: Column, edits: int) -> Column:
         above = (1 << edits) - 1
         first = state(_word((1 << len(band)) - 1 - above), _word(above), F.abs(surplus))
         starts = F.sequence(F.lit(1), F.length(columns) + 1, F.lit(CHAR_BYTES))
-        return F.aggregate(starts, first, advance).distance <= edits
+        return F.aggregate(starts, first, advance).distance
 
     no_chars = F.lit(b"\xff" * CHAR_BYTES * edits)
     return _let(scan, F.concat(no_chars, rows), _bit(surplus + edits))

@@ -36,62 +36,75 @@ class Segments:
 
     The first half of the segments is counted from the start of a line and the rest from its end. Some segment
     that no edit touches has at most as many edits on that side as segments, which bounds its shift.
+    Lines too short for a second edit are a class of their own, with two segments.
     """
 
     edits: int
-    min_length: int
+    chars_per_edit: int
+
+    @property
+    def long_length(self) -> int:
+        return 2 * self.chars_per_edit
 
     def keys(self, line: Column, length: Column) -> Column:
         """The hashes of a line's own segments, then of the other substrings that it probes with."""
         own, low, high = (self._class(length + step) for step in (0, -self.edits, self.edits))
         other = F.when(low < own, low).otherwise(high)
-        near, far = (F.array(*self._probes(line, length, start)) for start in (own, other))
-        far = F.when(other != own, far).otherwise(F.array())
-        return F.when(length >= self.min_length, F.concat(near, far))
+        near, far = (self._probes(line, length, start, self.edits) for start in (own, other))
+        short = self._probes(line, length, F.lit(self.chars_per_edit), 1)
+        keys = F.concat(
+            _only_if(length < self.long_length, short),
+            _only_if(length >= self.long_length - 1, near),
+            _only_if(other != own, far),
+            _only_if(length == self.long_length, short),
+        )
+        return F.when(length >= self.chars_per_edit, keys)
 
     def _class(self, length: Column) -> Column:
         """The lowest length in the class of `length`. A line's partners lie in two classes at most."""
-        above = F.greatest(length - self.min_length, F.lit(0))
-        return self.min_length + above - above % max(8 * self.edits, 1)
+        above = F.greatest(length - self.long_length, F.lit(0))
+        return self.long_length + above - above % max(8 * self.edits, 1)
 
-    def _probes(self, line: Column, length: Column, length_class: Column) -> list[Column]:
-        width = (length_class / (self.edits + 1)).cast("int")
+    @staticmethod
+    def _probes(line: Column, length: Column, length_class: Column, edits: int) -> Column:
+        width = (length_class / (edits + 1)).cast("int")
         probes = []
-        for shift in sorted(range(-self.edits, self.edits + 1), key=abs):
-            for before in range(abs(shift), self.edits + 1 - abs(shift)):
-                after = self.edits - before
+        for shift in sorted(range(-edits, edits + 1), key=abs):
+            for before in range(abs(shift), edits + 1 - abs(shift)):
+                after = edits - before
                 start = before * width if before <= after else length - (after + 1) * width
                 substring = F.substring(line, start + shift + 1, width)
                 probes.append(F.xxhash64(length_class, F.lit(before), substring))
-        return probes
+        return F.array(*probes)
 
 
 def drop_repeated_lines(
-    docs: DataFrame, edits: int = 2, min_near_length: int = 32, tile_size: int = 4096
+    docs: DataFrame, edits: int = 2, chars_per_edit: int = 10, tile_size: int = 4096
 ) -> DataFrame:
     """Remove from `text` every line that an earlier line repeats, and add `n_lines` and `n_removed`.
 
     Lines end at line feeds and are ordered by integer `doc_id`, then by position. A line goes if an earlier
-    one equals it, or if both have `min_near_length` characters and are at most `edits` edits apart, whether
-    or not that earlier line stays. Lines of nothing but white space and punctuation always stay, as blank
-    lines and closing brackets repeat by nature. Lines and texts may have any length.
+    one equals it or is near it, whether or not that earlier line stays. Near lines differ by one edit per
+    `chars_per_edit` characters of the shorter one, and by `edits` at most, since an edit turns a short word
+    into another. Lines of nothing but white space and punctuation are compared with none and always stay, as
+    blank lines and closing brackets repeat by nature. Lines and texts may have any length.
 
     A null text stays null with no lines, and a text that loses all its lines becomes empty. Every row comes
     back once. Rows without an id come last, rows with equal ids in an order that their texts fix, and rows
     equal in both are one document with one result.
     """
-    if min_near_length < max(edits + 1, 2):
-        raise ValueError("min_near_length must be 2 or more and leave every segment a character.")
+    if chars_per_edit < 2 or 2 * chars_per_edit <= edits:
+        raise ValueError("chars_per_edit must leave every segment a character.")
     rows = docs.select(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)).alias("doc"),
         F.xxhash64("text").alias("version"),
         F.struct("*").alias("row"),
     )
     texts = rows.select(*DOCUMENT, F.make_valid_utf8("row.text").alias("text"))
-    firsts = finish_step(_first_occurrences(texts, Segments(edits, min_near_length)))
+    firsts = finish_step(_first_occurrences(texts, Segments(edits, chars_per_edit)))
     candidates = finish_step(_with_lines(_in_shared_buckets(firsts, edits, tile_size), texts))
     kept = _line_numbers(firsts, "firsts").join(
-        _line_numbers(_near_repeats(candidates, edits), "repeats"), DOCUMENT, "left"
+        _line_numbers(_near_repeats(candidates, edits, chars_per_edit), "repeats"), DOCUMENT, "left"
     )
     kept = kept.select(*DOCUMENT, F.coalesce(F.array_except("firsts", "repeats"), "firsts").alias("kept"))
 
@@ -112,6 +125,10 @@ def has_content(text: Column) -> Column:
     return F.substring(text, 1, 1).rlike(CONTENT) | text.rlike(CONTENT)
 
 
+def _only_if(condition: Column, values: Column) -> Column:
+    return F.when(condition, values).otherwise(F.array())
+
+
 def _first_occurrences(texts: DataFrame, segments: Segments) -> DataFrame:
     """The place and the `keys` of the first of each set of equal lines. Lines are told apart by 96 bits."""
     line = F.col("line")
@@ -147,8 +164,8 @@ def _with_lines(entries: DataFrame, texts: DataFrame) -> DataFrame:
     return found.withColumns({"length": F.length("line"), "parity": bigram_parity(F.col("line"))})
 
 
-def _near_repeats(candidates: DataFrame, edits: int) -> DataFrame:
-    """The places of the lines with an earlier line within `edits` edits, once per tile that shows it."""
+def _near_repeats(candidates: DataFrame, edits: int, chars_per_edit: int) -> DataFrame:
+    """The places of the lines that are near an earlier line, once per tile that shows it."""
     line = F.struct(F.struct(*PLACE).alias("place"), "length", "parity", "line")
     entries = candidates.dropDuplicates(PLACE).select(line.alias("entry"), F.inline("entries"))
     tile = ["key", "probe_tile", "index_tile"]
@@ -158,12 +175,13 @@ def _near_repeats(candidates: DataFrame, edits: int) -> DataFrame:
         across = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(f"{other_side}_tile")
         return spread_by(rows.select("key", own, across, "entry.*"), *tile).alias(side)
 
+    limit = F.floor(F.least("probe.length", "index.length") / chars_per_edit)
     repeats = [
         *(F.col(f"probe.{name}") == F.col(f"index.{name}") for name in tile),
         F.abs(F.col("probe.length") - F.col("index.length")) <= edits,
         may_be_within_edits(F.col("probe.parity"), F.col("index.parity"), edits),
         F.col("index.place") < F.col("probe.place"),
-        within_edits(F.col("probe.line"), F.col("index.line"), edits),
+        within_edits(F.col("probe.line"), F.col("index.line"), edits, limit),
     ]
     index = lay_out(entries.where("indexed"), "index", "probe")
     return lay_out(entries, "probe", "index").join(index, repeats, "left_semi").select("place.*")
