@@ -26,7 +26,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines. A document goes only if that leaves it nothing but white space and punctuation."""
+    """Remove repeated lines. A document goes only if that leaves it nothing but blanks and punctuation."""
     cleaned = drop_repeated_lines(_packed(docs))
     return _with_new_text(cleaned.where((F.col("n_removed") == 0) | has_content(F.col("text"))), docs)
 
