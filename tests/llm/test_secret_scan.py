@@ -21,8 +21,8 @@ ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 FRAGMENTS = ["Token", "API_KEY", "to\u212aen", "ſecret", *'= :"', "AKIA", "0123456789ab", "Z9", "é😀"]
 
 
-def by_the_rules(text):
-    found = [(m.span(2), 0, "assign") for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 6]
+def by_the_rules(text, group=2):
+    found = [(m.span(group), 0, "assign") for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 6]
     found += [(m.span(), 1, "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [(m.span(), 2, "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return [(kind, *span) for span, _, kind in sorted(found, key=lambda hit: (hit[0][0], hit[1]))]
@@ -114,10 +114,17 @@ def test_an_empty_table_still_gives_a_tagger(spark):
 
 def test_the_query(spark, medium_dir):
     def expected(text):
-        spans = by_the_rules(text)
+        spans = by_the_rules(text, group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         return *counts, sha256(listed.encode()).hexdigest(), listed
 
     texts = rows(read_documents(spark, medium_dir), "doc_id", "text")
     assert rows(secret_spans(spark, medium_dir)) == [(n, *expected(text)) for n, text in texts]
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    docs = documents(spark, [(1, f'é😀 Token = "{"0a1b" * 6}"')])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows(secret_spans(spark, str(tmp_path)), "n_assign", "n_access", "n_hex", "base_sha256")
+    assert found == [(1, 0, 1, sha256(b"assign:3:36,hex:12:36").hexdigest())]

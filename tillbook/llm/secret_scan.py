@@ -71,8 +71,8 @@ class SecretTagger:
             found[row].append(Span(TAGGED, start, end))
         return found
 
-    def find(self, texts: pa.Array) -> list[list[Span]]:
-        return [_combine(by_rule, tagged) for by_rule, tagged in zip(rule_spans(texts), self.tag(texts))]
+    def find(self, texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
+        return list(map(_combine, rule_spans(texts, whole_matches), self.tag(texts)))
 
 
 def fit_secret_tagger(docs: DataFrame, sample_size: int = 4000, excerpt_length: int = 80) -> SecretTagger:
@@ -89,14 +89,16 @@ def fit_secret_tagger(docs: DataFrame, sample_size: int = 4000, excerpt_length:
     return SecretTagger.fit(planted_examples(clean, sample_size))
 
 
-def scan_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
+def scan_secrets(docs: DataFrame, tagger: SecretTagger, whole_matches: bool = False) -> DataFrame:
     """Add the `spans` of the secrets in each whole `text`: kind, start and exclusive end in code points.
 
     They are ordered by start, then by kind: assign, access, hex, tagged. Every span of a rule stays, even
     where kinds overlap; a tagged one is added unless a rule's span contains it. A null or empty text has no
     spans. Each row is scanned by itself, in memory proportional to its length, and nothing is shuffled.
+
+    The span of an assignment is its value. With `whole_matches` it begins at the name before the value.
     """
-    return with_computed(docs, whole_text(), lambda texts: [tagger.find(texts)], SPANS_DDL)
+    return with_computed(docs, whole_text(), lambda texts: [tagger.find(texts, whole_matches)], SPANS_DDL)
 
 
 def redact_secrets(docs: DataFrame, tagger: SecretTagger, marker: str = "[REDACTED]") -> DataFrame:
@@ -118,13 +120,13 @@ def redact_secrets(docs: DataFrame, tagger: SecretTagger, marker: str = "[REDACT
     return unpack(scanned, text=F.coalesce("redacted", "row.text"), n_secrets=F.col("n_secrets"))
 
 
-def rule_spans(texts: pa.Array) -> list[list[Span]]:
+def rule_spans(texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
     """The leftmost matches of each rule that do not overlap, less those that are too short."""
-    found = [[] for _ in range(len(texts))]
+    found, group = [[] for _ in range(len(texts))], 0 if whole_matches else 1
     for kind, (pattern, min_length) in RULES.items():
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
-            found[row] += (Span(kind, *match.span(1)) for match in matches if len(match[1]) >= min_length)
+            found[row] += (Span(kind, *hit.span(group)) for hit in matches if len(hit[1]) >= min_length)
     return found
 
 
