@@ -97,10 +97,12 @@ def _adopt(warehouse: Warehouse, data_dir: str) -> None:
     adopt_tables(warehouse.spark, data_dir, str(warehouse.root))
 
 
-def _export(warehouse: Warehouse, page_lines: bool = False, without_id: bool = False) -> None:
+def _export(
+    warehouse: Warehouse, page_lines: bool = False, without_id: bool = False, compress: bool = False
+) -> None:
     """Export the four collections as JSON lines, and print where they are."""
     with warehouse.transaction() as tx:
-        export_collections(tx, page_lines=page_lines, with_id=not without_id)
+        export_collections(tx, page_lines=page_lines, with_id=not without_id, compress=compress)
     for shape in COLLECTIONS:
         print(shape.name, export_folder(tx, shape))
 
