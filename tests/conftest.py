@@ -2,8 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import made_up
+from tests.support import plan_of
+from tillbook.operators import batches
 from tillbook.session import build_session
 from tillbook.sources.tables import Shop, adopt_tables
 from tillbook.sources.warehouse import Warehouse
@@ -92,3 +95,23 @@ def configure(spark):
 def many_partitions(configure):
     """Keeps even a few rows spread over several partitions, as large data would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"})
+
+
+@pytest.fixture
+def large_batches(configure, monkeypatch):
+    """Treats every table and batch as too large to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(batches, "MAX_BROADCAST_ROWS", 0)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of everything that is written as Parquet from here on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans

@@ -1,6 +1,7 @@
 """Helpers for comparing results."""
 
 import json
+import re
 from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
@@ -59,3 +60,9 @@ def exported_documents(folder):
 def plan_of(frame):
     """What `explain("formatted")` prints. Capturing that would not be safe while other tests run."""
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def shuffles_of(column, *plans):
+    """How many shuffles in these plans carry a column of that name."""
+    carried = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: (.*)", "\n".join(plans))
+    return sum(bool(re.search(rf"\b{column}#", columns)) for columns in carried)
