@@ -215,3 +215,14 @@ def test_a_batch_of_few_rows_but_many_bytes_is_not_broadcast(spark, configure, m
     for length, is_broadcast in ((10, True), (500, False)):
         batch = Batch.of(spark.range(3).selectExpr("id", f"repeat('x', {length} + int(id)) AS note"))
         assert ("BroadcastExchange" in plan_of(batch.join_to(spark.range(9), ["id"]))) == is_broadcast
+
+
+def test_a_large_batch_lets_few_other_rows_into_its_shuffle_and_stays_exact(spark, large_batches):
+    table = materialize(spark.range(20_000).selectExpr("nullif(id, 1) AS id", "id AS value"))
+    batch = Batch.of(spark.range(0, 20_000, 50).selectExpr("int(nullif(id, 0)) AS id"))
+    found = set(range(50, 20_000, 50))
+    likely = {row.value for row in batch.narrow(table, ["id"]).collect()}
+    assert found < likely and len(likely) < 2 * len(found)
+    assert rows(batch.find_in(table, ["id"])) == [(n, n) for n in sorted(found)]
+    assert rows(batch.look_up((table, ["id"]))) == [(None, None), *((n, n) for n in sorted(found))]
+    assert rows(batch.drop_from(table, ["id"]), "value") == [(n,) for n in range(20_000) if n not in found]
