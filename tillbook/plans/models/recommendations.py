@@ -6,8 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.batches import Batch
 from tillbook.operators.cooccurrence import Cooccurrence
-from tillbook.operators.frames import spread_by, spread_in_ranges, union_all
+from tillbook.operators.frames import partitions_for, small_tasks, spread_by, union_all
 from tillbook.operators.joins import skew_join
 from tillbook.operators.ordered import Ordered
 from tillbook.operators.ranking import top_k_per_group
@@ -37,13 +38,11 @@ class Recommender(NamedTuple):
         veto = F.array(F.struct(F.col("product_id").alias("other_id"), F.lit(-math.inf).alias("weight")))
         vote = F.struct("other_id", "weight")
         ballots = self.neighbours.groupBy("product_id").agg(F.collect_list(vote).alias("votes"))
-        # Ranges keep most customers in one partition, where their votes are added up before the shuffle.
-        scored = (
-            skew_join(spread_in_ranges(bought, *_PAIR), ballots, ["product_id"], "left")
-            .select("customer_id", F.inline(F.concat(veto, F.coalesce("votes", F.array()))))
-            .groupBy("customer_id", F.col("other_id").alias("product_id"))
-            .agg(F.sum("weight").alias("score"))
+        most_votes = ballots.agg(F.max(F.size("votes"))).first()[0] or 0
+        cast = skew_join(bought, ballots, ["product_id"], "left").select(
+            "customer_id", F.concat(veto, F.coalesce("votes", F.array())).alias("votes")
         )
+        scored = _add_up(cast, bought, partitions_for(bought, most_votes + 1))
         personal = materialize(_best(scored.where("score > 0"), k))
         short_of_k = skew_join(bought, personal.where(F.col("place") == k), ["customer_id"], "left_anti")
         offers = personal.drop("place").unionByName(self.best_sellers(short_of_k, k).drop("place"))
@@ -62,6 +61,27 @@ class Recommender(NamedTuple):
         return _best(new.select(*_PAIR, (1 / F.col("popularity") - 1).alias("score")), k)
 
 
+def _add_up(ballots: DataFrame, bought: DataFrame, partitions: int) -> DataFrame:
+    """The `score` of each customer and product that they have `votes` for.
+
+    Ballots travel whole to their customer's task and are opened there, so a task holds a known number of
+    votes. Only a trade customer's are opened first, and spread by the product that they are for.
+    """
+    is_trade = (F.count("*") > _BLOCK).alias("is_trade")
+    trade = Batch.of(materialize(bought.groupBy("customer_id").agg(is_trade).where("is_trade")))
+    parts = F.expr("if(is_trade, transform(votes, vote -> array(vote)), array(votes))")
+    lane = F.expr("if(is_trade, votes[0].other_id, 0)").alias("lane")
+    return (
+        trade.join_to(ballots, ["customer_id"], "left")
+        .withColumn("votes", F.explode(parts))
+        .select("customer_id", lane, "votes.other_id", "votes.weight")
+        .repartition(partitions, "customer_id", "lane")
+        .select("customer_id", "lane", F.inline(F.arrays_zip("other_id", "weight")))
+        .groupBy("customer_id", "lane", F.col("other_id").alias("product_id"))
+        .agg(F.sum("weight").alias("score"))
+    )
+
+
 def _best(offers: DataFrame, k: int) -> DataFrame:
     best = top_k_per_group(offers, ["customer_id"], [F.desc("score"), "product_id"], k)
     return best.select("customer_id", "place", "product_id", "score")
@@ -96,13 +116,14 @@ def recommend_at_cutoff(
     is_past = F.col("date_placed") <= latest_order_date(shop.orders) - HOLDOUT
     past, future = (shop.with_tables(orders=orders.where(period)) for period in (is_past, ~is_past))
     lines = past.orderline.join(past.orders, "order_id", "left_semi")
-    bought = materialize(purchases(past))
-    model = fit_recommender(lines, bought, folder, n_neighbours)
-
-    offers = materialize(model.recommend(bought, k))
-    rivals = union_all([offers.withColumn("is_learned", F.lit(True)), model.best_sellers(bought, k)])
-    hits = rivals.join(purchases(future), _PAIR, "left_semi")
-    learned, bar = hits.agg(F.count("is_learned"), F.count_if(F.isnull("is_learned"))).first()
+    with small_tasks(shop.orderline):
+        bought = materialize(purchases(past))
+        model = fit_recommender(lines, bought, folder, n_neighbours)
+
+        offers = materialize(model.recommend(bought, k))
+        rivals = union_all([offers.withColumn("is_learned", F.lit(True)), model.best_sellers(bought, k)])
+        hits = rivals.join(purchases(future), _PAIR, "left_semi")
+        learned, bar = hits.agg(F.count("is_learned"), F.count_if(F.isnull("is_learned"))).first()
     return folder.report(offers, Quality("offers bought after the cutoff", learned, ">", bar))
 
 
