@@ -55,6 +55,8 @@ def _judge(tx: Transaction, edits: Batch) -> None:
     lines, stored = (
         edits.find_in(tx.read(table, near=edits.rows), ["order_id"]) for table in (ORDERLINE, EDITED_ORDERS)
     )
+    # Pricing reads the lines up to three times: for their buckets, for hot products and for the join.
+    lines = materialize(lines)
     lines = priced_lines(Shop.from_snapshot(tx).with_tables(orderline=lines, product=tx.read(PRODUCT, lines)))
     total, threshold = money_sum("line_total"), Decimal(tx.notes[EDITED_ORDERS.name]["threshold"])
     judged = (
