@@ -1,15 +1,19 @@
 """Which products anchor the range: weighted PageRank on the graph of products that share orders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from math import ceil, isqrt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.cooccurrence import MAX_SHORT, Cooccurrence
-from tillbook.operators.frames import shuffle_partitions, spread_by
+from tillbook.operators.frames import shuffle_partitions, small_tasks
 from tillbook.operators.joins import skew_join
+from tillbook.operators.nesting import sorted_list
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Shop
 
 EDGES_PER_SALT = 65_536
+PRODUCTS_PER_BLOCK = 524_288
 _STEPS_PER_CHECKPOINT = 5
 
 
@@ -22,23 +26,25 @@ def copurchase_rank(
 ) -> DataFrame:
     """Scores that add up to 1, for the products that share an order with another, and their `n_partners`.
 
-    The edges are shuffled once, and those of a hub are salted over as many tasks as they need. Each step
-    sends the scores to the edges, one copy per salt, and partial sums back.
+    The edges are laid out once in tiles: by the block of products that they come from, and by a salt of the
+    product that they lead to. Each step sends a block's shares to its tiles as one array, in which an edge
+    finds its share by position. A tile leads to few products, so it sends back few sums.
     """
     graph = Cooccurrence.of(lines, max_short)
-    nodes = materialize(graph.degrees())
-    # A product's weight is at least its number of edges.
-    salts = F.least(F.ceil(F.col("weight") / edges_per_salt), F.lit(shuffle_partitions(lines))).alias("salts")
-    hubs = nodes.select(F.col("product_id").alias("other_id"), salts).where(F.col("salts") > 1)
-    salt = F.pmod(F.xxhash64("product_id"), F.coalesce("salts", F.lit(1)))
-    edges = skew_join(graph.short_pairs, hubs, ["other_id"], "left").withColumn("salt", salt).drop("salts")
-    edges = spread_by(edges, "other_id", "salt").persist()
+    with small_tasks(lines):
+        nodes = materialize(graph.degrees())
+    n, most_partners = (figure or 1 for figure in nodes.agg(F.count("*"), F.max("n_partners")).first())
+    blocks = max(isqrt(4 * lines.sparkSession.sparkContext.defaultParallelism), ceil(n / PRODUCTS_PER_BLOCK))
+    salts = max(blocks, min(ceil(most_partners / edges_per_salt), isqrt(shuffle_partitions(lines))))
+    edges = _tiled_edges(graph.short_pairs, nodes, blocks, salts)
     try:
-        n = max(nodes.count(), 1)
+        with small_tasks(lines):
+            # Spark relies on the layout of a cached table only once it is filled.
+            edges.persist().count()
         scores = nodes.withColumn("score", F.lit(1 / n))
         for step in range(1, steps + 1):
-            shares = scores.select("product_id", (F.col("score") / F.col("weight")).alias("share"), salts)
-            gathered = _gather(graph, edges, shares)
+            shares = scores.select("product_id", (F.col("score") / F.col("weight")).alias("share"))
+            gathered = _gather(graph, edges, shares, blocks, salts)
             scores = gathered.withColumn("score", (1 - damping) / n + damping * F.col("received"))
             if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
                 scores = materialize(scores)
@@ -47,19 +53,38 @@ def copurchase_rank(
     return nodes.join(scores, "product_id").select("product_id", "n_partners", "score")
 
 
-def _gather(graph: Cooccurrence, edges: DataFrame, shares: DataFrame) -> DataFrame:
+def _lane(lanes: int) -> Column:
+    return F.pmod(F.xxhash64("product_id"), F.lit(lanes))
+
+
+def _in_blocks(products: DataFrame, blocks: int) -> DataFrame:
+    return products.dropna(subset="product_id").withColumn("block", _lane(blocks))
+
+
+def _tiled_edges(pairs: DataFrame, nodes: DataFrame, blocks: int, salts: int) -> DataFrame:
+    """Each edge with its `tile`, and the `slot` that its other product has in its block, in id order."""
+    slot = F.row_number().over(Window.partitionBy("block").orderBy("product_id")) - 1
+    slots = _in_blocks(nodes, blocks).select("product_id", "block", slot).toDF("other_id", "block", "slot")
+    tile = (F.col("block") * salts + _lane(salts)).alias("tile")
+    edges = skew_join(pairs, slots, ["other_id"]).select(tile, "product_id", "slot", "together")
+    return edges.repartition(blocks * salts, "tile")
+
+
+def _gather(graph: Cooccurrence, edges: DataFrame, shares: DataFrame, blocks: int, salts: int) -> DataFrame:
     """Per product, the `weight` of all its edges and what it has `received` of its partners' shares.
 
     A long order has no edges. It pools the shares of its products, and each takes out all but its own.
     """
     if graph.long:
         shares = materialize(shares)
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
-    copies = shares.select(F.col("product_id").alias("other_id"), "share", every_salt)
-    flows = edges.join(copies, ["other_id", "salt"]).select(
+    by_id = sorted_list(F.struct("product_id", "share"))["share"].alias("shares")
+    every_tile = F.explode(F.sequence(F.col("block") * salts, (F.col("block") + 1) * salts - 1)).alias("tile")
+    copies = _in_blocks(shares, blocks).repartition(2 * blocks, "block").groupBy("block").agg(by_id)
+    copies = copies.select(every_tile, "shares").repartition(blocks * salts, "tile")
+    flows = edges.join(copies.hint("shuffle_hash"), "tile").select(
         "product_id",
         F.col("together").alias("weight"),
-        (F.col("together") * F.col("share")).alias("received"),
+        (F.col("together") * F.get("shares", "slot")).alias("received"),
     )
     if graph.long:
         members = graph.long.lines.join(shares, "product_id")
