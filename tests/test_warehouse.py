@@ -5,13 +5,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import local_path, rows
+from tests.support import local_path, rows, shuffles_of
 from tillbook.operators.frames import literal_rows
 from tillbook.schemas import Table
 from tillbook.session import side_by_side
 from tillbook.sources import warehouse as warehouse_module
 from tillbook.sources.scratch import materialize, scratch_path, scratch_scope
-from tillbook.sources.warehouse import Warehouse, WriteConflict
+from tillbook.sources.warehouse import Transaction, Warehouse, WriteConflict
 
 STOCK = Table("stock", "item bigint, units int", key=("item",))
 COPY = Table("stock_copy", STOCK.ddl)
@@ -139,3 +139,18 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_rows_that_stay_are_shuffled_only_to_merge_small_files(
+    spark, stocked, large_batches, written_plans, monkeypatch
+):
+    monkeypatch.setattr(Transaction, "_buckets_needed", lambda *_: 2)
+    monkeypatch.setattr("tillbook.operators.batches.MAX_BROADCAST_ROWS", 20)
+    with stocked.transaction() as tx:
+        tx.upsert(STOCK, spark.range(100).selectExpr("id AS item", "0 AS units"))
+        for most_files, shuffles in ((100, 1), (0, 2)):
+            monkeypatch.setattr(warehouse_module, "_FILES_PER_FOLDER", most_files)
+            written_plans.clear()
+            tx.upsert(STOCK, spark.range(0, 100, 2).selectExpr("id AS item", f"id + {shuffles} AS units"))
+            assert shuffles_of("units", *written_plans) == shuffles
+    assert rows(stocked.read(STOCK)) == [(n, 0 if n % 2 else n + 2) for n in range(100)]
