@@ -103,7 +103,10 @@ def manifest_documents(
     weighed = deliveries(_weighed_orders(shop, itemized, _keeps(only, "items")))
     manifests = materialize(weighed.groupBy(*key).agg(F.sum("weight").alias("count")))
     pager = Pager(manifests, key, page_size or shape.page_size)
-    routed = deliveries(itemized or itemized_orders(shop)).where(F.isnotnull("state"))
+    routed = deliveries(itemized or shop.orders).where(F.isnotnull("state"))
+    if not itemized:
+        # The items are most of an order, so they are added after the join with the customers.
+        routed = itemized_orders(shop.with_tables(orders=routed))
     items = F.arrays_zip("items.product_id", "items.product_name", "items.quantity")
     entry = _entry(shape, only, "order_id", *_LABEL, "order_total", items)
     pages = pager.nest(manifests, pager.spread(routed, salt="order_id"), "orders", entry)
