@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY, from_cents, money_sum, to_cents, unit_sum
 from tillbook.functions.months import month_label, month_of
-from tillbook.operators.frames import spread_by, union_all
+from tillbook.operators.frames import small_tasks, spread_by, union_all
 from tillbook.operators.ordered import Ordered
 from tillbook.operators.ranking import top_k
 from tillbook.plans.facts import (
@@ -51,10 +51,11 @@ def store_monthly_sales(tx: Transaction) -> None:
         F.count("*").alias("n_orders"),
         F.count_distinct("customer_id").alias("n_buyers"),
     )
-    sales = materialize(with_revenue(counted, shop).select(*counted.columns, "revenue"))
-    ties = Ordered.of(sales.groupBy("month", "revenue").count(), [F.desc("revenue")], within=["month"])
-    ranks = ties.sum_before("ahead", "count").rows.withColumn("revenue_rank", F.col("ahead") + 1)
-    tx.replace(MONTHLY_SALES, sales.join(ranks, ["month", "revenue"]))
+    with small_tasks(shop.orderline):
+        sales = materialize(with_revenue(counted, shop).select(*counted.columns, "revenue"))
+        ties = Ordered.of(sales.groupBy("month", "revenue").count(), [F.desc("revenue")], within=["month"])
+        ranks = ties.sum_before("ahead", "count").rows.withColumn("revenue_rank", F.col("ahead") + 1)
+        tx.replace(MONTHLY_SALES, sales.join(ranks, ["month", "revenue"]))
 
 
 def monthly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
