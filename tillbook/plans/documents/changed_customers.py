@@ -9,6 +9,7 @@ from tillbook import defaults
 from tillbook.functions.columns import differs
 from tillbook.functions.money import MONEY, line_total, money_sum, or_zero
 from tillbook.operators.batches import Batch
+from tillbook.operators.frames import small_tasks
 from tillbook.plans.documents.build import customer_documents
 from tillbook.plans.documents.questions import customer_spending
 from tillbook.plans.upkeep.catalog import apply_product_updates
@@ -22,7 +23,9 @@ _CUSTOMERS = CUSTOMER_DOCUMENTS.stored
 
 
 def store_customer_collection(tx: Transaction) -> None:
-    tx.replace(_CUSTOMERS, customer_documents(Shop.from_snapshot(tx)))
+    shop = Shop.from_snapshot(tx)
+    with small_tasks(shop.orderline):
+        tx.replace(_CUSTOMERS, customer_documents(shop))
 
 
 def update_customer_collection(
@@ -38,13 +41,15 @@ def update_customer_collection(
     effects = apply_line_changes(tx, line_changes)
     shop = Shop.from_snapshot(tx)
 
-    changed = materialize(
-        _changed_orders(lines_before, products, effects)
-        .join(shop.orders.dropna(subset="customer_id"), "order_id")
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("changed_orders"), money_sum("gain").alias("gain"))
-    )
-    tx.upsert(_CUSTOMERS, customer_documents(shop.only_customers(Batch.of(changed))))
+    with small_tasks(shop.orderline):
+        changed = materialize(
+            _changed_orders(lines_before, products, effects)
+            .join(shop.orders.dropna(subset="customer_id"), "order_id")
+            .groupBy("customer_id")
+            .agg(F.count("*").alias("changed_orders"), money_sum("gain").alias("gain"))
+        )
+        customers = Batch.of(changed)
+        tx.upsert(_CUSTOMERS, customer_documents(shop.only_customers(customers)), size=customers.size)
     return changed.join(customer_spending(tx.read(_CUSTOMERS)), "customer_id").select(
         "customer_id",
         "changed_orders",
@@ -62,11 +67,10 @@ def _changed_orders(lines_before: DataFrame, products: Batch, effects: Batch) ->
     rise = or_zero("current_price") - or_zero("old.current_price")
     is_renamed = differs("old.product_name", "product_name")
     shown = products.rows.select("product_id", rise.alias("rise"), is_renamed.alias("item_differs"))
-    by_product = (
-        products.derive(shown.where("item_differs OR rise != 0"))
-        .join_to(lines_before, ["product_id"])
-        .select("order_id", "item_differs", line_total("rise").alias("gain"))
-    )
+    # A feed holds many updates per product, so the products are counted anew.
+    restated = Batch.of(shown.where("item_differs OR rise != 0"))
+    reached = restated.join_to(restated.narrow(lines_before, ["product_id"]), ["product_id"])
+    by_product = reached.select("order_id", "item_differs", line_total("rise").alias("gain"))
     is_requantified = (F.col("op") == "insert") & differs("old_quantity", "quantity")
     by_line = effects.rows.select(
         "order_id", (F.col("lines_gained") != 0) | is_requantified, line_total(quantity="units_gained")
