@@ -58,3 +58,8 @@ def test_orders_are_put_together_on_their_page(awkward_shop, configure, monkeypa
 def test_customer_documents_are_replaced_without_being_shuffled(plans_in_bulk):
     plans = plans_in_bulk("refresh_changed_customers")
     assert shuffles_of("Orders", *plans) == shuffles_of("items", *plans) == 0
+
+
+def test_a_stream_of_bulk_batches_rebalances_neither_demand_nor_lines_nor_orders(plans_in_bulk):
+    rebalanced = "".join(plan for plan in plans_in_bulk("stream_monthly_demand") if "REBALANCE" in plan)
+    assert not [name for name in ("revenue", "last_seq", "date_shipped") if shuffles_of(name, rebalanced)]
