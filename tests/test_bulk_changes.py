@@ -63,3 +63,9 @@ def test_customer_documents_are_replaced_without_being_shuffled(plans_in_bulk):
 def test_a_stream_of_bulk_batches_rebalances_neither_demand_nor_lines_nor_orders(plans_in_bulk):
     rebalanced = "".join(plan for plan in plans_in_bulk("stream_monthly_demand") if "REBALANCE" in plan)
     assert not [name for name in ("revenue", "last_seq", "date_shipped") if shuffles_of(name, rebalanced)]
+
+
+def test_buyers_are_made_after_their_shuffle_and_pages_that_stay_are_not_rebalanced(plans_in_bulk):
+    plans = plans_in_bulk("buyers_after_delete")
+    assert shuffles_of("buyer", *plans) == 0
+    assert shuffles_of("buyers", *(plan for plan in plans if "REBALANCE" in plan)) == 0
