@@ -69,3 +69,9 @@ def test_buyers_are_made_after_their_shuffle_and_pages_that_stay_are_not_rebalan
     plans = plans_in_bulk("buyers_after_delete")
     assert shuffles_of("buyer", *plans) == 0
     assert shuffles_of("buyers", *(plan for plan in plans if "REBALANCE" in plan)) == 0
+
+
+def test_a_merge_shuffles_nothing_of_orders_and_products_but_their_keys(plans_in_bulk):
+    plans = plans_in_bulk("orderline_merge")
+    details = ("product_name", "current_price", "date_placed", "date_shipped", "customer_id")
+    assert not [name for name in details if shuffles_of(name, *plans)]

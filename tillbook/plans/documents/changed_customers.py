@@ -38,7 +38,7 @@ def update_customer_collection(
     """
     lines_before = tx.read(ORDERLINE)
     products = apply_product_updates(tx, product_updates, run_time)
-    effects = apply_line_changes(tx, line_changes)
+    effects = apply_line_changes(tx, line_changes, details=["current_price"])
     shop = Shop.from_snapshot(tx)
 
     with small_tasks(shop.orderline):

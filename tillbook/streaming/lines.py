@@ -20,7 +20,7 @@ from tillbook.streaming.runner import Feed, catch_up, follow, replay_feed
 
 def follow_line_changes(warehouse: Warehouse, changes: Feed) -> DataStreamWriter:
     """Keep the order lines current, and any stored buyer summary, monthly demand and watch list."""
-    return follow(warehouse, "line_changes", changes, apply_line_changes)
+    return follow(warehouse, "line_changes", changes, partial(apply_line_changes, details=()))
 
 
 def _after_replay(
